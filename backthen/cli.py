@@ -19,6 +19,7 @@ from backthen.session import build_session
 from backthen.sources.jdbc import Database
 from backthen.sources.tables import MissingTableError, ParquetFolder, scan_tables
 from backthen.stores.parquet import write_parquet
+from backthen.stores.scratch import clear_scratch
 from backthen.stores.snapshot_store import SnapshotStore
 
 # PostgreSQL's own clients read the password from this environment variable too.
@@ -30,10 +31,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("backthen").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(spark, args)
     except (ValueError, OSError, MissingTableError) as error:
         sys.exit(f"error: {error}")
+    finally:
+        clear_scratch(spark)
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,7 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name, run, parents, *positional) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        summary = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.set_defaults(run=run)
         for argument in positional:
             added.add_argument(argument)

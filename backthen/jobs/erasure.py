@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backthen.functions.columns import union_all
+from backthen.functions.columns import column, union_all
 from backthen.functions.time import Moment
 from backthen.history import versions_of
 from backthen.operators.lookup import cutoff
@@ -24,11 +24,11 @@ def leavers(history: DataFrame, final_values: Collection[object], left_by: Momen
     return cutoff(ends, left_by).where("last_open IS DISTINCT FROM t").select("id")
 
 
-def erase(histories: Mapping[str, StoredTable], due: DataFrame, journal: StoredTable) -> DataFrame:
-    """Rewrite the histories without the ids in `due`, and account for the rows removed.
+def erase(tables: Mapping[str, StoredTable], due: DataFrame, journal: StoredTable) -> DataFrame:
+    """Rewrite the tables without the rows whose first column is an `id` in `due`.
 
     The ids are first noted in `journal`. A run that finds unfinished work there erases those ids
-    instead, since the history that `due` came from may already have lost them. Returns
+    instead, since the table that `due` came from may already have lost them. Returns the account
     `(table_name, n_before, n_after, n_entities)`.
 
     Folders that earlier runs wrote and that no table uses any more still hold erased rows. They
@@ -40,12 +40,11 @@ def erase(histories: Mapping[str, StoredTable], due: DataFrame, journal: StoredT
     erasure = f"{journal.path}@{journal.revision()}"
 
     accounts = []
-    for name, history in histories.items():
-        if history.facts().get("erasure") != erasure:
-            rows = history.read()
-            history.replace(rows.join(ids, "id", "left_anti"), erasure=erasure, **_tally(rows, ids))
-        facts = history.facts()
-        account = history.read().agg(
+    for name, table in tables.items():
+        if table.facts().get("erasure") != erasure:
+            _rewrite_without(table, ids, erasure)
+        facts = table.facts()
+        account = table.read().agg(
             F.lit(name).alias("table_name"),
             F.lit(facts["n_before"]).cast("long").alias("n_before"),
             F.count("*").alias("n_after"),
@@ -54,13 +53,18 @@ def erase(histories: Mapping[str, StoredTable], due: DataFrame, journal: StoredT
         accounts.append(account)
 
     journal.replace(ids.where(F.lit(False)), unfinished=False)
-    for table in (*histories.values(), journal):
+    for table in (*tables.values(), journal):
         for folder in table.drop_superseded():
             log.warning("Remove %s to complete the erasure", folder)
     return union_all(accounts)
 
 
-def _tally(rows: DataFrame, ids: DataFrame) -> dict[str, int]:
-    sizes = rows.groupBy("id").count().join(ids.withColumn("due", F.lit(True)), "id", "left")
-    n_before = F.coalesce(F.sum("count"), F.lit(0))
-    return sizes.agg(n_before.alias("n_before"), F.count("due").alias("n_erased")).first().asDict()
+def _rewrite_without(table: StoredTable, ids: DataFrame, erasure: str) -> None:
+    """Erase the ids, and record with the change the counts that can't be taken afterwards."""
+    rows = table.read()
+    key = rows.columns[0]
+    due = ids.select(F.col("id").alias(key), F.lit(True).alias("_due"))
+    sizes = rows.groupBy(column(key)).agg(F.count("*").alias("_rows")).join(due, key, "left")
+    n_before, n_erased = sizes.agg(F.sum("_rows"), F.count("_due")).first()
+    kept = rows.join(due, key, "left_anti")
+    table.replace(kept, erasure=erasure, n_before=n_before or 0, n_erased=n_erased)

@@ -12,7 +12,7 @@ from backthen.functions.columns import column, union_all
 from backthen.functions.time import Moment
 from backthen.history import attributes_of, stack, unstack
 from backthen.operators.calendar import Calendar
-from backthen.operators.changes import apply_changes, winning_changes
+from backthen.operators.changes import apply_changes, valid_changes
 from backthen.operators.lookup import current
 from backthen.operators.series import snapshot_series
 from backthen.operators.snapshots import snapshot
@@ -74,26 +74,25 @@ def stored_counts(store: SnapshotStore) -> DataFrame:
     )
 
 
-def restate(histories: Sequence[DataFrame], changes: DataFrame, store: SnapshotStore) -> DataFrame:
-    """Bring the stored snapshots in line with the histories after a change feed.
+def restate(
+    histories: Sequence[DataFrame], changes: DataFrame, calendar: Calendar, store: SnapshotStore
+) -> DataFrame:
+    """Bring the calendar's stored snapshots in line with the histories after a change feed.
 
     Returns `(as_of, id, a1..an, delta)`, the number of rows gained or lost. Only the entities that
-    the feed names are evaluated again, and only the days that differ are rewritten.
+    the feed names are evaluated again, and only the days that differ are rewritten. Days that a
+    stop left unfinished are first written afresh.
     """
-    attributes = attributes_of(histories)
-    named = union_all(winning_changes(changes, name).select("id") for name in attributes)
+    backfill([apply_changes(history, changes) for history in histories], calendar, store)
+
+    named = valid_changes(changes, attributes_of(histories)).select("id")
     affected = materialize(named.distinct(), "affected")
     corrected = [
         apply_changes(history.join(affected, "id", "left_semi"), changes) for history in histories
     ]
-    calendar = Calendar(store.spark, store.finished_days())
     fresh = materialize(snapshot_series(corrected, calendar), "restated")
-
-    published = store.read() if calendar.days else fresh
-    outdated = published.join(affected, "id", "left_semi")
-    signed = [fresh.withColumn("_sign", F.lit(1)), outdated.withColumn("_sign", F.lit(-1))]
-    totals = union_all(signed).groupBy(*map(column, fresh.columns)).agg(F.sum("_sign").alias("delta"))
-    deltas = materialize(totals.where("delta != 0"), "deltas")
+    published = store.read().where(F.col("as_of").isin(calendar.days)) if calendar.days else fresh
+    deltas = materialize(_deltas(published.join(affected, "id", "left_semi"), fresh), "deltas")
 
     days = Calendar.read(deltas).days
     if days:
@@ -126,5 +125,11 @@ def rolled_snapshot(state: StoredTable) -> DataFrame:
     return snapshot(unstack(state.read()), _day_of(state), keep_dates=True)
 
 
+def _deltas(before: DataFrame, after: DataFrame) -> DataFrame:
+    signed = [after.withColumn("_sign", F.lit(1)), before.withColumn("_sign", F.lit(-1))]
+    rows = union_all(signed).groupBy(*map(column, after.columns))
+    return rows.agg(F.sum("_sign").alias("delta")).where("delta != 0")
+
+
 def _day_of(state: StoredTable) -> date:
     return date.fromisoformat(state.facts()["day"])

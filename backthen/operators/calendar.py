@@ -6,7 +6,9 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from backthen.functions.time import moment
 from backthen.history import require_dates
 from backthen.operators.lookup import cutoff
 from backthen.operators.versions import along, carry_forward
@@ -56,7 +58,7 @@ class Calendar:
 
     def runs(self, marks: DataFrame) -> DataFrame:
         """One row per entity and run of days on which the same marks are in force."""
-        first_day = F.lit(min(self.days, default=None)).cast("date")
+        first_day = moment(min(self.days, default=None), T.DateType())
         seen_from = F.coalesce(F.date_add("previous", 1), "as_of")
         slot_of_date = self._slots.select(
             F.explode(F.sequence(F.unix_date(seen_from), F.unix_date("as_of"))).alias("_day"),

@@ -28,9 +28,11 @@ def invalid_changes(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
 def winning_changes(changes: DataFrame, attribute: str) -> DataFrame:
     """`(id, t, op, attribute)`: the last valid change to each version. Works on streams too."""
     winner = F.max_by(F.struct("op", column(attribute)), F.struct("recorded_at", "change_id"))
+    # Grouped by id and t alone, the result would enter a join on them without a shuffle of its
+    # own, and Spark splits a hot key only between two shuffles.
     return (
         valid_changes(changes, [attribute])
-        .groupBy("id", "t")
+        .groupBy("attr", "id", "t")
         .agg(winner.alias("_winner"))
         .select("id", "t", "_winner.*")
     )

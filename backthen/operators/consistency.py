@@ -25,7 +25,7 @@ def reconcile(listed: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
     for name, history in zip(attributes, histories):
         stamp = column(date_column(name))
         stored = versions_of(history).distinct().toDF("_id", "_t", "_value")
-        same = [F.col("id") == stored._id, stamp == stored._t, column(name).eqNullSafe(stored._value)]
+        same = [F.expr("id = _id"), stamp == F.col("_t"), column(name).eqNullSafe(F.col("_value"))]
         verdict = (
             F.when(stamp.isNull(), "no_version")
             .when(F.col("_id").isNotNull(), "match")

@@ -49,9 +49,8 @@ def reverse_lookup(requests: DataFrame, history: DataFrame) -> DataFrame:
         F.sum("step").over(so_far).alias("n"), F.bit_xor("holder").over(so_far).alias("xor")
     )
     questions = requests.select(F.struct("*").alias("request"), column(name).alias("id"), "as_of")
-    answers = with_neighbours(
-        questions, steps.select("id", "t", holders.alias("holders")), F.max("value").alias("holders")
-    )
+    totals = steps.select("id", "t", holders.alias("value"))
+    answers = with_neighbours(questions, totals, F.max("value").alias("holders"))
     count = F.coalesce("_before.holders.n", F.lit(0))
     only_id = F.when(count == 1, F.col("_before.holders.xor"))
     return answers.select("request.*", count.alias("n_entities"), only_id.alias("only_id"))

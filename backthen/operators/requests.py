@@ -19,7 +19,7 @@ from backthen.history import (
     usable,
     versions_of,
 )
-from backthen.operators.versions import along, carry_forward, date_marks, fetch
+from backthen.operators.versions import along, carry_forward, date_marks, fetch, fetch_or_null
 
 
 def with_current_dates(requests: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
@@ -42,7 +42,8 @@ def asof_join(requests: DataFrame, histories: Sequence[DataFrame], how: str = "l
     taken = {name.lower() for name in requests.columns} & {name.lower() for name in added}
     if taken:
         raise ValueError(f"the requests already have columns {sorted(taken)}")
-    answered = fetch(with_current_dates(requests, histories), histories, how)
+    add_values = fetch if how == "inner" else fetch_or_null
+    answered = add_values(with_current_dates(requests, histories), histories)
     return answered.select(*map(column, requests.columns + added))
 
 

@@ -17,7 +17,7 @@ from backthen.history import (
     versions_of,
 )
 from backthen.operators.lookup import current, cutoff, with_distance
-from backthen.operators.versions import date_marks, fetch, latest
+from backthen.operators.versions import date_marks, fetch, fetch_or_null, latest
 
 
 def snapshot(
@@ -67,7 +67,7 @@ def snapshot_outer(histories: Sequence[DataFrame], d: Moment) -> DataFrame:
     attributes = attributes_of(histories)
     known = [cutoff(history, d) for history in histories]
     flags = (column(date_column(name)).isNotNull().alias(f"has_{name}") for name in attributes)
-    rows = fetch(latest(date_marks(known)), known, "left")
+    rows = fetch_or_null(latest(date_marks(known)), known)
     return rows.select("id", *map(column, attributes), *flags)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from backthen.functions.columns import column, union_all
 from backthen.history import attribute_of, attributes_of, date_column, usable
 
+_BLANKS = 4096
+
 
 def along(position: str = "t") -> WindowSpec:
     """Each entity's rows in time order. Meant for frames already reduced to a row per day."""
@@ -55,9 +57,32 @@ def carry_forward(marks: DataFrame, position: str = "t") -> DataFrame:
     return steps.select("id", position, *carried)
 
 
-def fetch(dates: DataFrame, histories: Sequence[DataFrame], how: str = "inner") -> DataFrame:
-    """Add each history's attribute to rows that name an `id` and a date in `<attribute>_t`."""
+def fetch(dates: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
+    """Add each history's attribute to rows that name an `id` and a date in `<attribute>_t`.
+
+    A row is repeated for tied versions, and dropped if one of its dates is null.
+    """
     for history in histories:
         stamp = date_column(attribute_of(history))
-        dates = dates.join(history.withColumnRenamed("t", stamp), ["id", stamp], how)
+        dates = dates.join(history.withColumnRenamed("t", stamp), ["id", stamp])
+    return dates
+
+
+def fetch_or_null(dates: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
+    """Like `fetch`, but a null date gives a null value instead of dropping the row.
+
+    Spark can't split a hot date on the history's side of an outer join. So the join stays inner,
+    and the rows without a date are spread over blank rows that are added to the history.
+    """
+    blanks = dates.sparkSession.range(_BLANKS, numPartitions=1).toDF("_blank")
+    for history in histories:
+        stamp = column(date_column(attribute_of(history)))
+        rows = usable(history).withColumnsRenamed({"id": "_id", "t": "_t"})
+        wanted = {
+            "_id": F.when(stamp.isNotNull(), F.col("id")),
+            "_t": stamp,
+            "_blank": F.when(stamp.isNull(), F.pmod(F.xxhash64("id"), F.lit(_BLANKS))),
+        }
+        matches = [key.eqNullSafe(F.col(name)) for name, key in wanted.items()]
+        dates = dates.join(union_all([rows, blanks]), matches).drop(*wanted)
     return dates

@@ -1,9 +1,11 @@
 """A snapshot as one Spark SQL statement whose date is the open parameter `:d`.
 
-The text needs nothing from this library, so it can be reviewed, kept under version control and
+The text needs nothing from this library, so it can be edited, kept under version control and
 run by any tool that speaks Spark SQL.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -14,34 +16,57 @@ from backthen.plans.settings import Settings
 from backthen.sources.tables import FoundTable
 from backthen.stores.location import Location
 
-_LOOKUP = """\
-  {alias} AS (
-    SELECT h.{id} AS id, h.{attribute}
-    FROM {table} AS h
-    LEFT SEMI JOIN (
-      SELECT {id} AS id, max({time}) AS t FROM {table} WHERE {time} <= :d GROUP BY {id}
-    ) AS latest ON h.{id} = latest.id AND {same_time}
-  )"""
+_STATEMENT = """\
+WITH latest AS (
+  SELECT id, {latest_dates}
+  FROM (
+    {known_dates}
+  )
+  GROUP BY id
+)
+SELECT {selected}
+FROM latest
+{joins}
+"""
 
 
 def snapshot_sql(
     spark: SparkSession, settings: Settings, *, mirror: bool = False, keep_id: bool = True
 ) -> str:
-    """The statement that gives the rows of `snapshots.snapshot` for any `:d`."""
+    """The statement that gives the rows of `snapshots.snapshot`, by the same plan, for any `:d`."""
     tables = settings.find(spark)
-    attributes = attributes_of([bind_roles(found.rows, *found.role_columns) for found in tables])
-    aliases = [f"history_{number}" for number in range(1, len(tables) + 1)]
-    lookups = (
-        _lookup_sql(alias, settings.source.sql_name(found), found, mirror)
-        for alias, found in zip(aliases, tables)
+    attributes_of([bind_roles(found.rows, *found.role_columns) for found in tables])
+
+    known_dates, latest_dates, joins = [], [], []
+    selected = ["latest.id"] if keep_id else []
+    for n, found in enumerate(tables, start=1):
+        table = settings.source.sql_name(found)
+        entity, time, attribute = map(quote, found.role_columns)
+        key = _distance_sql(found) if mirror else "{}"
+        known_dates.append(
+            f"SELECT {entity} AS id, {time} AS t, {n} AS n FROM {table} WHERE {time} <= :d"
+        )
+        latest_dates.append(f"max(t) FILTER (WHERE n = {n}) AS t{n}")
+        joins.append(
+            f"JOIN {table} AS h{n}\n  ON h{n}.{entity} = latest.id"
+            f" AND {key.format(f'h{n}.{time}')} = {key.format(f'latest.t{n}')}"
+        )
+        selected.append(f"h{n}.{attribute}")
+    return _STATEMENT.format(
+        latest_dates=", ".join(latest_dates),
+        known_dates="\n    UNION ALL\n    ".join(known_dates),
+        selected=", ".join(selected),
+        joins="\n".join(joins),
     )
-    selected = map(quote, ["id", *attributes] if keep_id else attributes)
-    lines = ["WITH", ",\n".join(lookups), f"SELECT {', '.join(selected)}", f"FROM {aliases[0]}"]
-    return "\n".join(lines + [f"JOIN {alias} USING (id)" for alias in aliases[1:]]) + "\n"
 
 
 def save_query(
-    spark: SparkSession, settings: Settings, path: str, *, mirror: bool = False, keep_id: bool = True
+    spark: SparkSession,
+    settings: Settings,
+    path: str,
+    *,
+    mirror: bool = False,
+    keep_id: bool = True,
 ) -> None:
     """Write `snapshot_sql` to a file, replacing an earlier one."""
     Location(spark, path).write_text(snapshot_sql(spark, settings, mirror=mirror, keep_id=keep_id))
@@ -49,21 +74,16 @@ def save_query(
 
 def run_query(spark: SparkSession, path: str, d: Moment) -> DataFrame:
     """Evaluate a saved query for one date. The date is bound as a parameter, never pasted in."""
-    return spark.sql(Location(spark, path).read_text(), args={"d": d})
+    # As text, a date or timestamp takes the time column's type, whatever Python's time zone is.
+    value = d.isoformat() if isinstance(d, date) else d
+    return spark.sql(Location(spark, path).read_text(), args={"d": value})
 
 
-def _lookup_sql(alias: str, table: str, found: FoundTable, mirror: bool) -> str:
-    entity, time, attribute = map(quote, found.role_columns)
+def _distance_sql(found: FoundTable) -> str:
+    """The distance from `:d` on the table's time axis, with `{}` in place of the time."""
     axis = found.rows.schema[found.role_columns[1]].dataType
-    if not mirror:
-        key = "{}"
-    elif isinstance(axis, T.DateType):
-        key = "abs(datediff({}, :d))"
-    elif isinstance(axis, T.NumericType):
-        key = "abs({} - :d)"
-    else:
-        raise TypeError(f"mirror mode needs a date or numeric time axis, not {axis.simpleString()}")
-    same_time = f"{key.format(f'h.{time}')} = {key.format('latest.t')}"
-    return _LOOKUP.format(
-        alias=alias, table=table, id=entity, time=time, attribute=attribute, same_time=same_time
-    )
+    if isinstance(axis, T.DateType):
+        return "abs(datediff({}, :d))"
+    if isinstance(axis, T.NumericType):
+        return "abs({} - :d)"
+    raise TypeError(f"mirror mode needs a date or numeric time axis, not {axis.simpleString()}")

@@ -108,7 +108,8 @@ SELECT id AS id_stud, table_name,
 FROM (
     SELECT id, unnest(['stud_fam', 'stud_rost', 'stud_status', 'stud_group']) AS table_name
     FROM everything WHERE id IS NOT NULL GROUP BY id)
-LEFT JOIN (SELECT id, table_name, count(*) AS n, min(dat) AS first_date FROM everything GROUP BY ALL)
+LEFT JOIN (
+    SELECT id, table_name, count(*) AS n, min(dat) AS first_date FROM everything GROUP BY ALL)
     USING (id, table_name)
 WHERE first_date IS NULL OR first_date > DATE '2020-06-15'"""
 

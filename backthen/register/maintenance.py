@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import union_all
 from backthen.functions.text import parse_int, parse_text
-from backthen.history import stack
+from backthen.history import bind_roles, stack
 from backthen.jobs.erasure import erase, leavers
 from backthen.jobs.ingest import decompose, load_dump
 from backthen.jobs.upkeep import archive, compact_stored, merge_changes
@@ -121,8 +121,11 @@ def history_purge_leavers(
 ) -> DataFrame:
     """Erase students who graduated or withdrew long ago from four stored histories."""
     register, root = Register(spark, folder), scratch_path(spark, "histories")
-    stored = {name: _store(register, name, root) for name in STUDENT_HISTORIES}
-    due = leavers(stored["stud_status"].read(), ("graduated", "withdrawn"), left_by)
+    stored = {
+        name: StoredTable.create(register.table(name), f"{root}/{name}")
+        for name in STUDENT_HISTORIES
+    }
+    due = leavers(bind_roles(stored["stud_status"].read()), ("graduated", "withdrawn"), left_by)
     return in_register_terms(erase(stored, due, StoredTable(spark, f"{root}/journal")))
 
 

@@ -39,24 +39,25 @@ SELECT id_stud, fam, rost FROM ({sql.dated_surnames_and_heights("2024-12-31")})"
 def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store the snapshots of two days, write the first again, and read the store back."""
     histories = Register(spark, folder).histories("stud_fam", "stud_rost")
-    store = SnapshotStore(spark, scratch_path(spark, "snapshots"))
+    store = _new_store(spark)
     for day in (YEAR_END_2020, NEW_YEAR_2022, YEAR_END_2020):
-        store.write_day(in_register_terms(snapshot(histories, day)), day)
-    return store.read()
+        store.write_day(snapshot(histories, day), day)
+    return in_register_terms(store.read())
 
 
 SNAPSHOT_WRITE_SQL = f"""
 SELECT id_stud, fam, rost, DATE '2020-06-15' AS as_of
 FROM ({sql.dated_surnames_and_heights("2020-06-15")})
 UNION ALL
-SELECT id_stud, fam, rost, DATE '2022-01-01' FROM ({sql.dated_surnames_and_heights("2022-01-01")})"""
+SELECT id_stud, fam, rost, DATE '2022-01-01'
+FROM ({sql.dated_surnames_and_heights("2022-01-01")})"""
 
 
 def snapshot_backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill all reporting days in a run that stops early and one that finishes; count them."""
     register = Register(spark, folder)
     histories = register.histories("stud_fam", "stud_status", "stud_group")
-    calendar, store = register.calendar(), SnapshotStore(spark, scratch_path(spark, "snapshots"))
+    calendar, store = register.calendar(), _new_store(spark)
     backfill(histories, calendar, store, max_days=len(calendar.days) // 2)
     backfill(histories, calendar, store)
     return in_register_terms(stored_counts(store))
@@ -87,9 +88,9 @@ def snapshot_restate(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the surnames of all reporting days, restate them after the feed, and list how."""
     register = Register(spark, folder)
     surnames = register.histories("stud_fam")
-    store = SnapshotStore(spark, scratch_path(spark, "snapshots"))
-    backfill(surnames, register.calendar(), store)
-    return in_register_terms(restate(surnames, register.changes(), store))
+    calendar, store = register.calendar(), _new_store(spark)
+    backfill(surnames, calendar, store)
+    return in_register_terms(restate(surnames, register.changes(), calendar, store))
 
 
 SNAPSHOT_RESTATE_SQL = f"""
@@ -97,3 +98,7 @@ SELECT as_of, id AS id_stud, fam, sum(sign)::BIGINT AS delta FROM (
     SELECT *, 1 AS sign FROM {sql.on_report_days(sql.after_changes("fam"))}
     UNION ALL SELECT *, -1 FROM {sql.on_report_days(sql.versions("stud_fam"))})
 GROUP BY ALL HAVING sum(sign) <> 0"""
+
+
+def _new_store(spark: SparkSession) -> SnapshotStore:
+    return SnapshotStore(spark, scratch_path(spark, "snapshots"), id_name="id_stud")

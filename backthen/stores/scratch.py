@@ -9,25 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from backthen.stores.location import OwnFolder
 from backthen.stores.parquet import write_parquet
 
+# The working folder of each Spark application that this process has run.
+_roots: dict[str, OwnFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder, which every executor can reach.
+    """The folder that every executor can reach.
 
-    A local session without one gets a temporary folder. On a cluster that would lose data with
+    A local session that names none gets a temporary folder. On a cluster that would lose data with
     any machine, so there it is an error.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="backthen-"))
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="backthen-"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    """A path in the application's working folder that nothing else uses."""
+    return _new_folder(spark, label).path
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the application's working folder. Frames that read from it stop working."""
+    root = _roots.pop(spark.sparkContext.applicationId, None)
+    if root:
+        root.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -42,9 +53,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy lasts only as long as the block."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), label)
+    folder = _new_folder(rows.sparkSession, label)
     try:
         yield write_parquet(rows, folder.path)
     finally:
         folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _roots:
+        _roots[application] = OwnFolder(spark, shared_folder(spark), "backthen")
+    return OwnFolder(spark, _roots[application].path, label)

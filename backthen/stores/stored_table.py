@@ -83,8 +83,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make `rows` the table's content. They may be derived from the table itself."""
-        folder = self._write(rows)
-        self._commit(self._latest(), rows.schema.jsonValue(), [], [folder], facts)
+        last = self._latest()
+        self._commit(last, rows.schema.jsonValue(), [], [self._write(rows)], facts)
 
     def upsert(self, keys: DataFrame, rows: DataFrame, **facts: Any) -> None:
         """Remove all rows that match a row of `keys` on its columns, then add `rows`."""

@@ -1,6 +1,7 @@
 """Handing micro-batches to batch code."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,6 +26,14 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output}/_progress")
 
 
+def ids_in(batch: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The batch's distinct ids, written out so that Spark knows their size.
+
+    Few ids are then broadcast, and a stored table is narrowed to them without being shuffled.
+    """
+    return temporary_copy(batch.select("id").distinct(), "ids")
+
+
 def has_batch(table: StoredTable, number: int) -> bool:
     """Whether a change with the fact `batch=number`, or a later one, is already in the table."""
     return table.facts().get("batch", -1) >= number

@@ -11,7 +11,7 @@ from backthen.operators.requests import with_current_dates
 from backthen.operators.versions import fetch
 from backthen.stores.parquet import write_parquet
 from backthen.stores.scratch import temporary_copy
-from backthen.streaming.batches import for_each_batch
+from backthen.streaming.batches import for_each_batch, ids_in
 
 
 def answer_requests(
@@ -23,15 +23,15 @@ def answer_requests(
     have one partition per batch, which a replayed batch overwrites, so none is answered twice.
     """
     attributes = attributes_of(histories)
+    complete = all_of(column(date_column(name)).isNotNull() for name in attributes)
 
     def answer(batch: DataFrame, number: int) -> None:
-        asked_about = batch.select("id").distinct()
-        relevant = [history.join(asked_about, "id", "left_semi") for history in histories]
-        complete = all_of(column(date_column(name)).isNotNull() for name in attributes)
-        with temporary_copy(with_current_dates(batch, relevant), "requests") as dated:
-            answers = fetch(dated, histories).select(*map(column, batch.columns + attributes))
-            unanswered = dated.where(~complete).select(*map(column, batch.columns))
-            write_parquet(answers, f"{output}/answers/batch={number}")
-            write_parquet(unanswered, f"{output}/unanswered/batch={number}")
+        with ids_in(batch) as ids:
+            relevant = [history.join(ids, "id", "left_semi") for history in histories]
+            with temporary_copy(with_current_dates(batch, relevant), "requests") as dated:
+                answers = fetch(dated, relevant).select(*map(column, batch.columns + attributes))
+                unanswered = dated.where(~complete).select(*map(column, batch.columns))
+                write_parquet(answers, f"{output}/answers/batch={number}")
+                write_parquet(unanswered, f"{output}/unanswered/batch={number}")
 
     return for_each_batch(requests, answer, output)

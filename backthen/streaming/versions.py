@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from backthen.functions.columns import column, union_all
+from backthen.functions.columns import union_all
 from backthen.functions.time import Moment
 from backthen.history import stack, unstack, usable
 from backthen.operators.intervals import as_intervals, validity_intervals
 from backthen.operators.lookup import cutoff
 from backthen.operators.snapshots import snapshot
+from backthen.stores.scratch import temporary_copy
 from backthen.stores.stored_table import StoredTable
-from backthen.streaming.batches import for_each_batch, has_batch
+from backthen.streaming.batches import for_each_batch, has_batch, ids_in
 
 
 def maintain_snapshot(
@@ -28,12 +29,12 @@ def maintain_snapshot(
     arrivals = stack([usable(cutoff(history, d)) for history in histories])
 
     def update(batch: DataFrame, number: int) -> None:
-        affected = batch.select("id").distinct()
-        if not has_batch(state, number):
-            rows = batch.unionByName(_rows_of(affected, state)) if state.exists() else batch
-            newest = rows.groupBy("attr", "id").agg(F.max("t").alias("t"))
-            state.upsert(affected, rows.join(newest, newest.columns, "left_semi"), batch=number)
-        table.upsert(affected, snapshot(unstack(_rows_of(affected, state)), d, keep_dates=True))
+        with ids_in(batch) as ids:
+            if not has_batch(state, number):
+                rows = batch.unionByName(_rows_of(ids, state)) if state.exists() else batch
+                newest = rows.groupBy("id", "attr").agg(F.max("t").alias("t"))
+                state.upsert(ids, rows.join(newest, newest.columns, "left_semi"), batch=number)
+            table.upsert(ids, snapshot(unstack(_rows_of(ids, state)), d, keep_dates=True))
 
     return for_each_batch(arrivals, update, table.path)
 
@@ -50,17 +51,18 @@ def maintain_intervals(history: DataFrame, table: StoredTable) -> DataStreamWrit
         if not table.exists():
             table.replace(validity_intervals(batch), batch=number)
             return
-        stored = _rows_of(batch.select("id").distinct(), table).withColumnRenamed("valid_from", "t")
-        spans = _changed_spans(batch, stored)
-        rows = batch.unionByName(stored.drop("valid_to")).withColumnRenamed("t", "valid_from")
-        table.upsert(spans.drop("valid_to"), rows.join(spans, ["id", "valid_from"]), batch=number)
+        with ids_in(batch) as ids:
+            stored = _rows_of(ids, table).withColumnRenamed("valid_from", "t")
+            rows = batch.unionByName(stored.drop("valid_to")).withColumnRenamed("t", "valid_from")
+            with temporary_copy(_changed_spans(batch, stored), "spans") as spans:
+                key = ["id", "valid_from"]
+                table.upsert(spans.select(*key), rows.join(spans, key), batch=number)
 
     return for_each_batch(usable(history), update, table.path)
 
 
 def _rows_of(ids: DataFrame, table: StoredTable) -> DataFrame:
-    rows = table.read()
-    return rows.join(ids, "id", "left_semi").select(*map(column, rows.columns))
+    return table.read().join(ids, "id", "left_semi")
 
 
 def _changed_spans(arrived: DataFrame, stored: DataFrame) -> DataFrame:
