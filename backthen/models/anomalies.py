@@ -1,11 +1,15 @@
 """Scoring measurements for being recording mistakes.
 
-Everything is learned with medians, so the mistakes in the data don't bend what counts as normal.
+Growth and noise are learned as quantiles, so mistakes in the data don't bend what counts as normal.
 """
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backthen.functions.columns import any_of
 from backthen.functions.time import years_between
 from backthen.history import attribute_of, require_dates, versions_of
 from backthen.operators.versions import along
@@ -13,12 +17,12 @@ from backthen.stores.scratch import materialize
 
 # Growth is learned separately for this many equal bands of the plausible range.
 _BANDS = 20
-# A date is judged by up to this many of the entity's dates on either side.
-_WITNESSES = 3
-# Two measurements show a rate of growth if they are between this many years apart.
-_RATE_SPAN_YEARS = (0.5, 3.0)
-# Growth is not projected further than this, and noise is learned per whole year up to it.
-_REACH_YEARS = 3
+# A date is judged by the entity's three dates on either side: their offsets and column names.
+_WITNESSES = {offset: (f"years{n}", f"level{n}") for n, offset in enumerate((3, 2, 1, -1, -2, -3))}
+# Two measurements begin to show a rate of growth when they are this many years apart.
+_RATE_SPAN = 0.5
+# Growth is not projected over more than this many years.
+_REACH = 3
 # For normal noise, nine in ten absolute errors are below this many standard deviations.
 _NINTH_DECILE_SIGMAS = 1.645
 # The factors by which a value in the wrong unit is off.
@@ -30,10 +34,10 @@ def anomaly_scores(
 ) -> DataFrame:
     """Score every usable row by how far it lies from what the entity's other dates suggest.
 
-    Gives `(id, t, attribute, expected, score, verdict, valid_to)`. `expected` is the median of
-    nearby measurements, each moved to the row's date at the usual rate of growth for its level;
-    for an entity without any it is the median of everyone. `score` is the distance from it in
-    learned standard deviations. `valid_to` tells until when the row shows in snapshots.
+    Gives `(id, t, attribute, expected, score, verdict, valid_to)`. `expected` follows from the
+    entity's nearby measurements and the usual growth at their level; for an entity without any it
+    is the median of everyone. `score` is the distance from it in learned standard deviations.
+    `valid_to` tells until when the row shows in snapshots.
 
     The verdict is 'missing' for a null, 'normal' for a plausible value scoring under the
     threshold, else 'placeholder' (not positive), 'wrong_unit' or 'outlier'.
@@ -41,26 +45,24 @@ def anomaly_scores(
     require_dates(history)
     versions = versions_of(history)
     credible = F.when(F.col("value").between(*plausible), F.col("value").cast("double"))
-    levels = versions.groupBy("id", "t").agg(F.percentile_approx(credible, 0.5, 200).alias("level"))
+    levels = versions.groupBy("id", "t").agg(F.avg(credible).alias("level"))
     days = materialize(_with_witnesses(levels), "days")
 
     width = (plausible[1] - plausible[0]) / _BANDS
-    typical = days.agg(F.percentile_approx("level", 0.5)).first()[0]
-    judged = _with_expectation(days, _learn_growth(days, width), width, typical)
+    (typical,) = days.agg(F.percentile_approx("level", 0.5)).first()
+    growth = _learn_growth(days, width)
+    judged = materialize(_with_expectation(days, growth, width, typical), "expectations")
     # Values recorded in whole units are never more exact than half a unit.
     noise = F.greatest(_lookup(_learn_noise(judged), F.col("remoteness")), F.lit(0.5))
 
     value, expected = F.col("value"), F.col("expected")
     tolerance = threshold * F.col("noise")
-    rescaled = F.exists(
-        F.lit([float(factor) for factor in _UNIT_FACTORS]),
-        lambda factor: F.abs(value - expected * factor) <= tolerance * factor + 1,
-    )
+    rescaled = (F.abs(value - expected * unit) <= tolerance * unit + 1 for unit in _UNIT_FACTORS)
     verdict = (
         F.when(value.isNull(), "missing")
         .when(credible.isNotNull() & (F.abs(value - expected) < tolerance), "normal")
         .when(value <= 0, "placeholder")
-        .when(rescaled, "wrong_unit")
+        .when(any_of(rescaled), "wrong_unit")
         .otherwise("outlier")
     )
     return versions.join(judged.withColumn("noise", noise), ["id", "t"]).select(
@@ -75,53 +77,66 @@ def anomaly_scores(
 
 
 def _with_witnesses(levels: DataFrame) -> DataFrame:
-    """Add the levels of nearby dates, with the years from each of them to the row's own date."""
-    nearby = (
-        F.struct(
-            F.lag("level", offset).over(along()).alias("level"),
-            years_between(F.lag("t", offset).over(along()), "t").alias("years"),
+    """Add `valid_to`, and for each nearby date the years since it and its level, or nulls."""
+    nearby = {"valid_to": F.lead("t").over(along())}
+    for offset, (years, level) in _WITNESSES.items():
+        since = years_between(F.lag("t", offset).over(along()), "t")
+        nearby[level] = F.lag("level", offset).over(along())
+        nearby[years] = F.when(
+            nearby[level].isNotNull(), F.greatest(F.least(since, F.lit(_REACH)), F.lit(-_REACH))
         )
-        for offset in range(-_WITNESSES, _WITNESSES + 1)
-        if offset
-    )
-    return levels.select(
-        "*", F.array(*nearby).alias("witnesses"), F.lead("t").over(along()).alias("valid_to")
-    ).withColumn("witnesses", F.filter("witnesses", lambda seen: seen.level.isNotNull()))
+    return levels.withColumns(nearby)
 
 
 def _learn_growth(days: DataFrame, width: float) -> dict[int, float]:
     """The median growth per year in each band of levels."""
-    pairs = days.select(F.col("level").alias("later"), F.inline("witnesses"))
-    rates = pairs.where(F.col("years").between(*_RATE_SPAN_YEARS)).select(
-        F.floor((F.col("level") + F.col("later")) / 2 / width).alias("band"),
-        ((F.col("later") - F.col("level")) / F.col("years")).alias("rate"),
+    seen = (F.expr(f"struct({x} AS years, {y} AS earlier)") for x, y in _WITNESSES.values())
+    rates = (
+        days.where("level IS NOT NULL")
+        .select("level", F.inline(F.array(*seen)))
+        .where((F.col("years") >= _RATE_SPAN) & (F.col("years") < _REACH))
+        .groupBy(F.floor(F.expr("(earlier + level) / 2") / width))
+        .agg(F.percentile_approx(F.expr("(level - earlier) / years"), 0.5))
     )
-    return dict(rates.dropna().groupBy("band").agg(F.percentile_approx("rate", 0.5)).collect())
+    return dict(rates.collect())
 
 
 def _with_expectation(
     days: DataFrame, growth: dict[int, float], width: float, typical: float | None
 ) -> DataFrame:
-    """Add `expected`, and `remoteness`: whole years to the nearest witness, or -1 without one."""
-
-    def moved(seen: Column) -> Column:
-        rate = F.coalesce(_lookup(growth, F.floor(seen.level / width)), F.lit(0.0))
-        years = F.greatest(F.least(seen.years, F.lit(_REACH_YEARS)), F.lit(-_REACH_YEARS))
-        return seen.level + rate * years
+    """`(id, t, level, valid_to, expected, remoteness)` from a robust line through the witnesses.
 
-    n = F.size("guesses")
-    middle = [F.get("guesses", F.floor(half).cast("int")) for half in ((n - 1) / 2, n / 2)]
-    nearest = F.array_min(F.transform("witnesses", lambda seen: F.floor(F.abs(seen.years))))
-    return days.withColumn("guesses", F.sort_array(F.transform("witnesses", moved))).select(
+    The line's slope is the median over pairs of witnesses, as in the Theil-Sen estimator. A pair
+    that is close in time says little, so its slope is pulled towards the usual growth.
+    `remoteness` is the whole years to the nearest witness, or -1 without one.
+    """
+    seen = [(F.col(years), F.col(level)) for years, level in _WITNESSES.values()]
+    band = F.floor(F.coalesce(*(level for _, level in seen)) / width)
+    slopes = [
+        ((y1 - y2) * (x2 - x1) + _RATE_SPAN**2 * F.col("usual")) / ((x2 - x1) ** 2 + _RATE_SPAN**2)
+        for (x1, y1), (x2, y2) in [*pairwise(seen), *zip(seen, seen[2:])]
+    ]
+    days = days.withColumn("usual", F.coalesce(_lookup(growth, band), F.lit(0.0)))
+    days = _with_median(days, "rate", [F.col("usual"), *slopes])
+    days = _with_median(days, "expected", [level + F.col("rate") * years for years, level in seen])
+    nearest = F.floor(F.least(*(F.abs(years) for years, _ in seen)))
+    return days.select(
         "id",
         "t",
         "level",
         "valid_to",
-        F.coalesce(sum(middle) / 2, F.lit(typical)).alias("expected"),
-        F.when(n > 0, F.least(nearest, F.lit(_REACH_YEARS))).otherwise(-1).alias("remoteness"),
+        F.coalesce("expected", F.lit(typical)).alias("expected"),
+        F.coalesce(nearest, F.lit(-1)).alias("remoteness"),
     )
 
 
+def _with_median(rows: DataFrame, name: str, terms: list[Column]) -> DataFrame:
+    """Add the median of each row's non-null terms."""
+    filled = F.array_remove(F.array(*(F.coalesce(t, F.lit(math.inf)) for t in terms)), math.inf)
+    low, high = (F.get("_sorted", F.shiftright(F.size("_sorted") - n, 1)) for n in (1, 0))
+    return rows.withColumn("_sorted", F.sort_array(filled)).withColumn(name, (low + high) / 2)
+
+
 def _learn_noise(judged: DataFrame) -> dict[int, float]:
     """The standard deviation of good measurements around the expectation, by remoteness."""
     errors = judged.select("remoteness", F.abs(F.col("level") - F.col("expected")).alias("error"))

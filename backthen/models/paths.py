@@ -1,5 +1,7 @@
 """Grouping entities by the sequence of states they go through."""
 
+import json
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,6 +17,9 @@ from backthen.operators.skew import salted_join
 from backthen.operators.versions import along
 from backthen.stores.scratch import materialize
 
+# The chance given to a state that no member of a cluster is in.
+_RARE = 0.01
+
 
 def term_paths(
     history: DataFrame, states: Sequence[str], first: date, last: date, n_terms: int, term_days: int
@@ -39,34 +44,33 @@ def term_paths(
 
 
 def cluster_paths(paths: DataFrame, states: Sequence[str], k: int, seed: int = 0) -> DataFrame:
-    """Add to `(id, path)` a `cluster`, its `typical_path` and the `distance` from its centre.
+    """Add to `(id, path)` a `cluster`, that cluster's `typical_path`, and the path's `fit` to it.
 
-    K-means runs on the distinct paths of full length, weighted by their number of entities.
-    Shorter paths are still under way: each joins the centre nearest in the terms it has, instead
-    of forming clusters of newcomers. Clusters are numbered from 0 by falling size. The distance
-    runs from 0 (always in the centre's only state) to 1.
+    K-means runs on the distinct paths of full length, weighted by their number of entities. Every
+    path then joins the cluster that is most probable given the terms it has, so entities that are
+    still under way don't form clusters of newcomers. Clusters are numbered from 0 by falling
+    size. `fit` is the share of the cluster that is in the path's own state, averaged over terms.
     """
     paths = materialize(paths, "paths")
-    kinds = materialize(paths.groupBy("path").count(), "kinds")
-    n_terms = kinds.agg(F.max(F.size("path"))).first()[0]
-    encoded = kinds.withColumn("point", _one_hot(F.col("path"), states))
-    centres = _centres(encoded.where(F.size("path") == n_terms), k, seed) if n_terms else [[]]
-
-    def candidate(number: int, centre: list[float]) -> Column:
-        coordinates = F.lit(centre).cast("array<double>")
-        gaps = F.transform("point", lambda x, i: (x - coordinates[i]) ** 2)
-        distance = F.aggregate(gaps, F.lit(0.0), lambda a, b: a + b) / (2 * F.size("path"))
+    kinds = paths.groupBy("path").count().withColumn("point", _one_hot(F.col("path"), states))
+    kinds = materialize(kinds, "kinds")
+    (n_terms,) = kinds.agg(F.max(F.size("path"))).first()
+    clusters = _k_means(kinds.where(F.size("path") == n_terms), k, seed) if n_terms else [(1, [])]
+
+    def candidate(number: int, size: int, centre: list[float]) -> Column:
+        log_likelihood = _dot(F.col("point"), [math.log(share + _RARE) for share in centre])
         likeliest = [states[i] for i in np.reshape(centre, (-1, len(states))).argmax(axis=1)]
         return F.struct(
-            distance.alias("distance"),
+            (log_likelihood + math.log(size)).alias("evidence"),
             F.lit(number).alias("cluster"),
             F.lit(likeliest).cast("array<string>").alias("typical_path"),
+            (_dot(F.col("point"), centre) / F.size("path")).alias("fit"),
         )
 
-    nearest = F.array_min(F.array(*(candidate(*numbered) for numbered in enumerate(centres))))
-    assigned = encoded.select("path", nearest.alias("nearest")).select("path", "nearest.*")
+    best = F.array_max(F.array(*(candidate(n, *cluster) for n, cluster in enumerate(clusters))))
+    assigned = kinds.select("path", best.alias("best")).select("path", "best.*")
     return salted_join(paths, assigned, "path", spread_by="id").select(
-        "id", "path", "cluster", "typical_path", "distance"
+        "id", "path", "cluster", "typical_path", "fit"
     )
 
 
@@ -77,10 +81,16 @@ def _one_hot(path: Column, states: Sequence[str]) -> Column:
     return F.flatten(F.transform(path, flags))
 
 
-def _centres(complete: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """At most `k` cluster centres, the one with the most entities first."""
+def _dot(point: Column, weights: list[float]) -> Column:
+    constants = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+    products = F.transform(point, lambda x, i: x * constants[i])
+    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+
+def _k_means(complete: DataFrame, k: int, seed: int) -> list[tuple[int, list[float]]]:
+    """The number of entities and the centre of at most `k` clusters, the largest first."""
     points = complete.select(array_to_vector(F.col("point")).alias("features"), "count")
     model = KMeans(k=k, seed=seed, weightCol="count").fit(points)
-    sizes = dict(model.transform(points).groupBy("prediction").sum("count").collect())
+    sizes = model.transform(points).groupBy("prediction").sum("count").collect()
     centres = model.clusterCenters()
-    return [centres[number].tolist() for number in sorted(sizes, key=lambda n: (-sizes[n], n))]
+    return sorted(((size, centres[number].tolist()) for number, size in sizes), reverse=True)
