@@ -26,6 +26,11 @@ def moment(d: Moment, axis: T.DataType) -> Column:
     return F.lit(d).cast(axis) if d is None or isinstance(d, str) else F.lit(d)
 
 
+def date_literal(day: date | None) -> Column:
+    """A day as a literal. Unlike `F.lit`, this works for the years before 1000 too."""
+    return moment(day, T.DateType())
+
+
 def distance(t: Column, d: Moment, axis: T.DataType) -> Column:
     """How far `t` lies from `d` in either direction: whole days for dates, else the difference."""
     if isinstance(axis, T.DateType):

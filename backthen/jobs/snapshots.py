@@ -91,13 +91,13 @@ def restate(
         apply_changes(history.join(affected, "id", "left_semi"), changes) for history in histories
     ]
     fresh = materialize(snapshot_series(corrected, calendar), "restated")
-    published = store.read().where(F.col("as_of").isin(calendar.days)) if calendar.days else fresh
+    published = calendar.restrict(store.read()) if calendar.days else fresh
     deltas = materialize(_deltas(published.join(affected, "id", "left_semi"), fresh), "deltas")
 
-    days = Calendar.read(deltas).days
-    if days:
+    differing = Calendar.read(deltas)
+    if differing.days:
         rows = fresh.unionByName(published.join(affected, "id", "left_anti"))
-        store.write_days(rows.where(F.col("as_of").isin(days)), days)
+        store.write_days(differing.restrict(rows), differing.days)
     return deltas
 
 

@@ -6,9 +6,8 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from backthen.functions.time import moment
+from backthen.functions.time import date_literal
 from backthen.history import require_dates
 from backthen.operators.lookup import cutoff
 from backthen.operators.versions import along, carry_forward
@@ -51,6 +50,10 @@ class Calendar:
         pairs = self._slots.selectExpr("previous AS from_date", "as_of AS to_date")
         return F.broadcast(pairs.where("from_date IS NOT NULL"))
 
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `as_of` is one of the days. The condition prunes partitions."""
+        return rows.where(F.col("as_of").isin([date_literal(day) for day in self.days]))
+
     def visible(self, history: DataFrame) -> DataFrame:
         """The rows that at least one of the days can see."""
         require_dates(history)
@@ -58,7 +61,7 @@ class Calendar:
 
     def runs(self, marks: DataFrame) -> DataFrame:
         """One row per entity and run of days on which the same marks are in force."""
-        first_day = moment(min(self.days, default=None), T.DateType())
+        first_day = date_literal(min(self.days, default=None))
         seen_from = F.coalesce(F.date_add("previous", 1), "as_of")
         slot_of_date = self._slots.select(
             F.explode(F.sequence(F.unix_date(seen_from), F.unix_date("as_of"))).alias("_day"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backthen.history import bind_roles
 from backthen.jobs.snapshots import backfill, restate, roll_forward, rolled_snapshot, stored_counts
+from backthen.operators.intervals import timeline, valid_on
 from backthen.operators.snapshots import snapshot
 from backthen.register import plain_sql as sql
 from backthen.register.tables import (
@@ -16,7 +17,10 @@ from backthen.register.tables import (
     Register,
     in_register_terms,
 )
+from backthen.sources.tables import Catalog, read_histories
 from backthen.sources.text_files import read_csv, read_json, write_csv, write_json
+from backthen.stores.catalog import publish_bucketed
+from backthen.stores.parquet import write_parquet
 from backthen.stores.scratch import scratch_path
 from backthen.stores.snapshot_store import SnapshotStore
 from backthen.stores.stored_table import StoredTable
@@ -100,5 +104,39 @@ SELECT as_of, id AS id_stud, fam, sum(sign)::BIGINT AS delta FROM (
 GROUP BY ALL HAVING sum(sign) <> 0"""
 
 
+def snapshot_bucketed(spark: SparkSession, folder: str, d: date = YEAR_END_2020) -> DataFrame:
+    """Publish surnames and heights as bucketed tables, and take the snapshot from the catalog.
+
+    This pays for histories that are asked often: no later snapshot shuffles their values.
+    """
+    register = Register(spark, folder)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    published = {f"{name}_bucketed": register.history(name) for name in ("stud_fam", "stud_rost")}
+    for name, history in published.items():
+        publish_bucketed(history, name, buckets, scratch_path(spark, name))
+    histories = read_histories(spark, Catalog(), published)
+    return in_register_terms(snapshot(histories, d, keep_dates=True))
+
+
+SNAPSHOT_BUCKETED_SQL = sql.dated_surnames_and_heights("2020-06-15")
+
+
+def snapshot_from_timeline(spark: SparkSession, folder: str, d: date = NEW_YEAR_2022) -> DataFrame:
+    """Store the timeline of surname, status and group, and read a day from it with just a filter.
+
+    This pays when many single days are asked for: none of them needs a join or a shuffle.
+    """
+    histories = Register(spark, folder).histories("stud_fam", "stud_status", "stud_group")
+    stored = write_parquet(timeline(histories), scratch_path(spark, "timeline"))
+    return in_register_terms(valid_on(stored, d), "id_stud", "fam", "status", "id_unit")
+
+
+SNAPSHOT_FROM_TIMELINE_SQL = f"""
+SELECT id AS id_stud, fam, status, id_unit
+FROM {sql.current("stud_fam", "2022-01-01")}
+JOIN {sql.current("stud_status", "2022-01-01")} USING (id)
+JOIN {sql.current("stud_group", "2022-01-01")} USING (id)"""
+
+
 def _new_store(spark: SparkSession) -> SnapshotStore:
     return SnapshotStore(spark, scratch_path(spark, "snapshots"), id_name="id_stud")

@@ -54,4 +54,4 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
         F.from_json("value", fields, {"mode": "FAILFAST"})
     )
     lines = spark.read.text(path).where(F.trim("value") != "")
-    return materialize(lines.select(F.inline(F.array(record))), "json")
+    return materialize(lines.select(record.alias("record")).select("record.*"), "json")

@@ -39,7 +39,7 @@ class Location:
             stream.write(bytearray(text.encode("utf-8")))
 
     def move_to(self, path: str) -> None:
-        """Rename the file. Raises `FileExistsError` if the new name is taken."""
+        """Rename the file or folder. Raises `FileExistsError` if the new name is taken."""
         target = Location(self._spark, path)
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):

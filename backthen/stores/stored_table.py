@@ -36,6 +36,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.max_patches = max_patches
+        self._n_commits = len(Location(spark, f"{path}/commits").names())
         self._written: list[OwnFolder] = []
 
     @classmethod
@@ -128,13 +129,18 @@ class StoredTable:
         commit = _Commit(number, schema, key, folders, earlier_facts | facts)
         draft = Location(self.spark, f"{self.path}/data/{folders[-1]}/_commit.json")
         draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(f"{self.path}/commits/{number:012d}.json")
+        draft.move_to(self._commit_path(number))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:012d}.json"
 
     def _latest(self) -> _Commit | None:
-        names = Location(self.spark, f"{self.path}/commits").names()
-        if not names:
+        # Commits are numbered without gaps, so a long-running stream needn't list them again.
+        while Location(self.spark, self._commit_path(self._n_commits)).exists():
+            self._n_commits += 1
+        if not self._n_commits:
             return None
-        text = Location(self.spark, f"{self.path}/commits/{names[-1]}").read_text()
+        text = Location(self.spark, self._commit_path(self._n_commits - 1)).read_text()
         return _Commit(**json.loads(text))
 
     def _require_latest(self) -> _Commit:

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from backthen.stores.location import Location
 from backthen.stores.scratch import scratch_path
 
 
@@ -32,10 +34,23 @@ def replay(
     saved progress for the next.
     """
     spark = tables[0].sparkSession
-    inboxes = [scratch_path(spark, "inbox") for _ in tables]
-    for delivery in zip(*(table.randomSplit([1.0] * deliveries, seed=0) for table in tables)):
-        streams = []
-        for part, inbox in zip(delivery, inboxes):
-            part.write.mode("append").parquet(inbox)
-            streams.append(spark.readStream.schema(part.schema).parquet(inbox))
+    folders = [_stage(table, deliveries) for table in tables]
+    streams = [
+        spark.readStream.schema(table.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+        for table, folder in zip(tables, folders)
+    ]
+    for number in range(deliveries):
+        for folder in folders:
+            part = Location(spark, f"{folder}/staged/delivery={number}")
+            if part.exists():
+                part.move_to(f"{folder}/inbox/{number}")
         drain(*(job(*streams) for job in jobs))
+
+
+def _stage(table: DataFrame, deliveries: int) -> str:
+    """A new folder with an `inbox` that has no rows yet, and every row in one `staged` part."""
+    folder = scratch_path(table.sparkSession, "replay")
+    table.where(F.lit(False)).write.parquet(f"{folder}/inbox")
+    dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+    dealt.write.partitionBy("delivery").parquet(f"{folder}/staged")
+    return folder
