@@ -1,7 +1,7 @@
 """Literals and distances on a time axis, which may hold dates, timestamps or numbers."""
 
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,15 +15,18 @@ DAYS_PER_YEAR = 365
 def moment(d: Moment, axis: T.DataType) -> Column:
     """`d` as a literal that compares correctly with a time column of type `axis`.
 
-    Text is read as a value of the axis. A value that fits only by losing something, such as a
-    time of day on a date axis, raises `TypeError`.
+    Text is read as a value of the axis, in ISO form, and raises `ValueError` if it isn't one. A
+    value that fits only by losing something, such as a time of day on a date axis, raises
+    `TypeError`.
     """
+    if isinstance(d, str):
+        d = _parse(d, axis)
     if not _fits(d, axis):
         raise TypeError(f"{d!r} is not a point on a time axis of type {axis.simpleString()}")
     if isinstance(d, date):
         # Going through text keeps Python's local time zone out of the value.
-        d = d.isoformat()
-    return F.lit(d).cast(axis) if d is None or isinstance(d, str) else F.lit(d)
+        return F.lit(d.isoformat()).cast(axis)
+    return F.lit(None).cast(axis) if d is None else F.lit(d)
 
 
 def date_literal(day: date | None) -> Column:
@@ -47,11 +50,22 @@ def years_between(earlier: Column | str, later: Column | str) -> Column:
     return F.datediff(later, earlier) / DAYS_PER_YEAR
 
 
+def _parse(text: str, axis: T.DataType) -> date | int | Decimal:
+    if isinstance(axis, T.IntegralType):
+        return int(text)
+    if isinstance(axis, T.NumericType):
+        try:
+            return Decimal(text)
+        except InvalidOperation:
+            raise ValueError(f"{text!r} is not a number") from None
+    return (date if isinstance(axis, T.DateType) else datetime).fromisoformat(text)
+
+
 def _fits(d: Moment, axis: T.DataType) -> bool:
     zoned, zoneless = isinstance(axis, T.TimestampType), isinstance(axis, T.TimestampNTZType)
     temporal = zoned or zoneless or isinstance(axis, T.DateType)
     numeric = isinstance(axis, T.NumericType)
-    if d is None or isinstance(d, str):
+    if d is None:
         return temporal or numeric
     if isinstance(d, datetime):
         return zoned or (zoneless and d.tzinfo is None)

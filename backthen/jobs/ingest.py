@@ -10,8 +10,8 @@ from backthen.functions.columns import column
 from backthen.history import unusable
 from backthen.operators.compaction import compact
 from backthen.sources.dump import DumpedTable, parse_dump
-from backthen.stores.parquet import write_parquet
-from backthen.stores.scratch import materialize
+from backthen.stores.parquet import partition_path, write_parquet
+from backthen.stores.scratch import temporary_copy
 
 
 @dataclass(frozen=True)
@@ -29,27 +29,29 @@ def load_dump(lines: DataFrame, tables: Sequence[DumpedTable], target: str, dump
     `<target>/quarantine` with their verdict. Each dump has its own partition there, so loading it
     again adds nothing.
     """
-    parsed = parse_dump(lines, tables)
+
+    def store(rows: DataFrame, folder: str) -> DataFrame:
+        return write_parquet(rows, partition_path(f"{target}/{folder}", "dump", dump))
+
     bad_text = F.when(F.col("verdict") != "ok", F.col("raw_line"))
-    parsed = materialize(parsed.withColumn("raw_line", bad_text), "dump")
-    loaded = {}
-    for table in tables:
-        own = parsed.where((F.col("verdict") == "ok") & (F.col("source_table") == table.name))
-        rows = own.select("id", "t", column(table.attribute), "line_id")
-        loaded[table.attribute] = write_parquet(rows, f"{target}/{table.name}/dump={dump}")
-    bad = parsed.where("verdict != 'ok'").select("line_id", "source_table", "raw_line", "verdict")
-    return Ingested(loaded, write_parquet(bad, f"{target}/quarantine/dump={dump}"))
+    with temporary_copy(parse_dump(lines, tables).withColumn("raw_line", bad_text), "dump") as rows:
+        loaded = {}
+        for table in tables:
+            own = rows.where((F.col("verdict") == "ok") & (F.col("source_table") == table.name))
+            typed = own.select("id", "t", column(table.attribute), "line_id")
+            loaded[table.attribute] = store(typed, table.name)
+        bad = rows.where("verdict != 'ok'").select("line_id", "source_table", "raw_line", "verdict")
+        return Ingested(loaded, store(bad, "quarantine"))
 
 
 def decompose(lists: DataFrame, target: str) -> Ingested:
     """Split periodic wide lists `(id, t, a1..an)` into one history per attribute.
 
-    `<target>/<attribute>` gets a version only where the listed values changed. Rows without an id
-    or a date go to `<target>/quarantine`.
+    `<target>/attr=<attribute>` gets a version only where the listed values changed. Rows without
+    an id or a date go to `<target>/quarantine`.
     """
-    histories = {
-        name: write_parquet(compact(lists.select("id", "t", column(name))), f"{target}/{name}")
-        for name in lists.columns
-        if name not in ("id", "t")
-    }
+    histories = {}
+    for name in lists.drop("id", "t").columns:
+        changes = compact(lists.select("id", "t", column(name)))
+        histories[name] = write_parquet(changes, partition_path(target, "attr", name))
     return Ingested(histories, write_parquet(unusable(lists), f"{target}/quarantine"))

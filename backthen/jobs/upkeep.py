@@ -9,7 +9,7 @@ from backthen.history import attributes_of, unusable
 from backthen.operators.changes import invalid_changes, put_rows, winning_changes
 from backthen.operators.compaction import compact
 from backthen.operators.lookup import with_retention_tier
-from backthen.stores.parquet import write_parquet
+from backthen.stores.parquet import partition_path, replace_partitions, write_parquet
 from backthen.stores.stored_table import StoredTable
 
 
@@ -36,10 +36,15 @@ def compact_stored(history: StoredTable, quarantine: str) -> None:
     the revision they come from. A retry overwrites that partition, and a later run adds its own.
     """
     rows = history.read()
-    write_parquet(unusable(rows), f"{quarantine}/revision={history.revision()}")
+    write_parquet(unusable(rows), partition_path(quarantine, "revision", history.revision()))
     history.replace(compact(rows))
 
 
 def archive(history: DataFrame, horizon: Moment, target: str) -> DataFrame:
-    """Write a history to one folder per retention tier, `<target>/tier=...`, and read it back."""
-    return write_parquet(with_retention_tier(history, horizon), target, "tier")
+    """Write a history to one folder per retention tier, `<target>/tier=...`, and read it back.
+
+    To move the horizon, pass all rows of `target` as the history.
+    """
+    tiered = with_retention_tier(history, horizon)
+    replace_partitions(tiered, target, "tier", ("live", "archive", "unusable"))
+    return history.sparkSession.read.schema(tiered.schema).parquet(target)

@@ -4,6 +4,7 @@ Growth and noise are learned as quantiles, so mistakes in the data don't bend wh
 """
 
 import math
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,16 @@ _NINTH_DECILE_SIGMAS = 1.645
 _UNIT_FACTORS = (10, 0.1, 0.01)
 
 
+@dataclass(frozen=True)
+class _Growth:
+    """The usual growth per year by band of levels, and how far an entity's own may differ."""
+
+    band_width: float
+    rate_by_band: dict[int, float]
+    leeway: float
+    typical_level: float | None
+
+
 def anomaly_scores(
     history: DataFrame, plausible: tuple[float, float], threshold: float = 6.0
 ) -> DataFrame:
@@ -48,10 +59,8 @@ def anomaly_scores(
     levels = versions.groupBy("id", "t").agg(F.avg(credible).alias("level"))
     days = materialize(_with_witnesses(levels), "days")
 
-    width = (plausible[1] - plausible[0]) / _BANDS
-    (typical,) = days.agg(F.percentile_approx("level", 0.5)).first()
-    growth = _learn_growth(days, width)
-    judged = materialize(_with_expectation(days, growth, width, typical), "expectations")
+    growth = _learn_growth(days, (plausible[1] - plausible[0]) / _BANDS)
+    judged = materialize(_with_expectation(days, growth), "expectations")
     # Values recorded in whole units are never more exact than half a unit.
     noise = F.greatest(_lookup(_learn_noise(judged), F.col("remoteness")), F.lit(0.5))
 
@@ -88,35 +97,36 @@ def _with_witnesses(levels: DataFrame) -> DataFrame:
     return levels.withColumns(nearby)
 
 
-def _learn_growth(days: DataFrame, width: float) -> dict[int, float]:
-    """The median growth per year in each band of levels."""
+def _learn_growth(days: DataFrame, band_width: float) -> _Growth:
     seen = (F.expr(f"struct({x} AS years, {y} AS earlier)") for x, y in _WITNESSES.values())
     rates = (
         days.where("level IS NOT NULL")
         .select("level", F.inline(F.array(*seen)))
         .where((F.col("years") >= _RATE_SPAN) & (F.col("years") < _REACH))
-        .groupBy(F.floor(F.expr("(earlier + level) / 2") / width))
-        .agg(F.percentile_approx(F.expr("(level - earlier) / years"), 0.5))
+        .selectExpr("(earlier + level) / 2 AS midway", "(level - earlier) / years AS rate")
+    )
+    bands = rates.groupBy(F.floor(F.col("midway") / band_width))
+    return _Growth(
+        band_width,
+        rate_by_band=dict(bands.agg(F.percentile_approx("rate", 0.5)).collect()),
+        leeway=rates.agg(F.percentile_approx(F.abs("rate"), 0.9)).first()[0] or 0.0,
+        typical_level=days.agg(F.percentile_approx("level", 0.5)).first()[0],
     )
-    return dict(rates.collect())
 
 
-def _with_expectation(
-    days: DataFrame, growth: dict[int, float], width: float, typical: float | None
-) -> DataFrame:
+def _with_expectation(days: DataFrame, growth: _Growth) -> DataFrame:
     """`(id, t, level, valid_to, expected, remoteness)` from a robust line through the witnesses.
 
-    The line's slope is the median over pairs of witnesses, as in the Theil-Sen estimator. A pair
-    that is close in time says little, so its slope is pulled towards the usual growth.
+    The line's slope is the median over pairs of witnesses, as in the Theil-Sen estimator.
     `remoteness` is the whole years to the nearest witness, or -1 without one.
     """
     seen = [(F.col(years), F.col(level)) for years, level in _WITNESSES.values()]
-    band = F.floor(F.coalesce(*(level for _, level in seen)) / width)
+    band = F.floor(F.coalesce(*(level for _, level in seen)) / growth.band_width)
     slopes = [
-        ((y1 - y2) * (x2 - x1) + _RATE_SPAN**2 * F.col("usual")) / ((x2 - x1) ** 2 + _RATE_SPAN**2)
+        _slope(y2 - y1, x1 - x2, growth.leeway)
         for (x1, y1), (x2, y2) in [*pairwise(seen), *zip(seen, seen[2:])]
     ]
-    days = days.withColumn("usual", F.coalesce(_lookup(growth, band), F.lit(0.0)))
+    days = days.withColumn("usual", F.coalesce(_lookup(growth.rate_by_band, band), F.lit(0.0)))
     days = _with_median(days, "rate", [F.col("usual"), *slopes])
     days = _with_median(days, "expected", [level + F.col("rate") * years for years, level in seen])
     nearest = F.floor(F.least(*(F.abs(years) for years, _ in seen)))
@@ -125,11 +135,20 @@ def _with_expectation(
         "t",
         "level",
         "valid_to",
-        F.coalesce("expected", F.lit(typical)).alias("expected"),
+        F.coalesce("expected", F.lit(growth.typical_level)).alias("expected"),
         F.coalesce(nearest, F.lit(-1)).alias("remoteness"),
     )
 
 
+def _slope(rise: Column, years: Column, leeway: float) -> Column:
+    """A pair's growth per year, pulled towards the `usual` the closer in time the pair is.
+
+    Null if it is so unusual that one of the two measurements is probably a mistake.
+    """
+    surplus = (rise - F.col("usual") * years) * years / (years * years + _RATE_SPAN**2)
+    return F.when(F.abs(surplus) <= leeway, F.col("usual") + surplus)
+
+
 def _with_median(rows: DataFrame, name: str, terms: list[Column]) -> DataFrame:
     """Add the median of each row's non-null terms."""
     filled = F.array_remove(F.array(*(F.coalesce(t, F.lit(math.inf)) for t in terms)), math.inf)

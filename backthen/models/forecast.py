@@ -87,7 +87,7 @@ def _examples(history: DataFrame, cut: date, horizon_days: int, earlier_cuts: in
 
 def _features(level: Column) -> Column:
     """Terms whose weighted sum is the change since the last value; `level` is standardised."""
-    years, doubt = F.col("years"), F.col("doubt")
-    rates = [years, years * years, years * doubt, years * F.col("trend")]
+    years, trend, doubt = F.col("years"), F.col("trend"), F.col("doubt")
+    rates = [years, years * years, years * doubt, years * trend, years * trend * doubt]
     terms = [rate * level**power for rate in rates for power in range(3)]
     return array_to_vector(F.array(F.col("level") - F.col("last"), *terms)).alias("features")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, union_all
 from backthen.history import attribute_of, attributes_of, date_column, versions_of
-from backthen.operators.intervals import as_intervals, clip, holdings, merge_adjoining
+from backthen.operators.intervals import as_intervals, clip, date_spans, merge_adjoining
 from backthen.operators.lookup import cutoff
 from backthen.operators.requests import with_current_dates, with_neighbours
 from backthen.operators.versions import carry_forward
@@ -49,8 +49,8 @@ def dangling_periods(links: DataFrame, targets: DataFrame) -> DataFrame:
         .selectExpr("source AS id", "id AS value", "as_of AS valid_from", "_after.t AS founded")
     )
     return (
-        holdings(links)
-        .join(early, ["id", "value", "valid_from"])
+        date_spans(links)
+        .join(early, ["id", "valid_from"])
         .select(
             "id",
             F.col("value").alias(attribute_of(links)),

@@ -19,11 +19,16 @@ def as_intervals(days: DataFrame) -> DataFrame:
     return ended.withColumnRenamed("t", "valid_from")
 
 
+def date_spans(history: DataFrame) -> DataFrame:
+    """`(id, valid_from, valid_to)` once for each of an entity's dates."""
+    return as_intervals(usable(history).select("id", "t").distinct())
+
+
 def validity_intervals(history: DataFrame) -> DataFrame:
     """`(id, attribute, valid_from, valid_to)` for every usable row; tied rows share an interval."""
     name = attribute_of(history)
-    spans = as_intervals(usable(history).select("id", "t").distinct())
-    rows = history.withColumnRenamed("t", "valid_from").join(spans, ["id", "valid_from"])
+    starts = history.withColumnRenamed("t", "valid_from")
+    rows = starts.join(date_spans(history), ["id", "valid_from"])
     return rows.select("id", column(name), "valid_from", "valid_to")
 
 

@@ -9,10 +9,11 @@ from backthen.history import attribute_of, versions_of
 from backthen.operators.intervals import clip, periods
 from backthen.operators.lookup import cutoff
 from backthen.operators.skew import salted_join
+from backthen.session import shuffle_partitions
 from backthen.stores.scratch import materialize
 
 
-def overlaps(history: DataFrame, first: date, last: date, tile_size: int = 2048) -> DataFrame:
+def overlaps(history: DataFrame, first: date, last: date, tile_size: int = 1024) -> DataFrame:
     """`(attribute, id_a, id_b, n_days, first_day, last_day)` for the days two entities shared.
 
     Two spells overlap exactly if one is running on the day the other begins. They are joined on
@@ -24,6 +25,7 @@ def overlaps(history: DataFrame, first: date, last: date, tile_size: int = 2048)
     """
     held = clip(periods(versions_of(cutoff(history, last))), first, last)
     spells = materialize(held.select("value", "id", "first_day", "last_day"), "spells")
+    # A value has at most as many start days as the period has days.
     layout = spells.groupBy("value").agg(
         F.collect_set("first_day").alias("start_days"),
         F.ceil(F.count("*") / tile_size).alias("n_tiles"),
@@ -41,8 +43,11 @@ def overlaps(history: DataFrame, first: date, last: date, tile_size: int = 2048)
         "value", "day", every_tile.alias("row"), own_tile.alias("col"), spell.alias("new")
     )
 
+    # Small tiles give many pairs, so a fixed count keeps Spark from merging them into few tasks.
+    tile = ["value", "day", "row", "col"]
+    running = running.repartition(shuffle_partitions(history.sparkSession), *tile)
     # Spells that begin on the same day find each other twice, and each finds itself.
-    met = running.join(beginning, ["value", "day", "row", "col"]).where("old < new")
+    met = running.join(beginning, tile).where("old < new")
     parted = F.least("old.last_day", "new.last_day")
     return met.groupBy(
         F.col("value").alias(attribute_of(history)),

@@ -17,6 +17,7 @@ from backthen.register.tables import (
     Register,
     in_register_terms,
 )
+from backthen.session import shuffle_partitions
 from backthen.sources.tables import Catalog, read_histories
 from backthen.sources.text_files import read_csv, read_json, write_csv, write_json
 from backthen.stores.catalog import publish_bucketed
@@ -110,10 +111,9 @@ def snapshot_bucketed(spark: SparkSession, folder: str, d: date = YEAR_END_2020)
     This pays for histories that are asked often: no later snapshot shuffles their values.
     """
     register = Register(spark, folder)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     published = {f"{name}_bucketed": register.history(name) for name in ("stud_fam", "stud_rost")}
     for name, history in published.items():
-        publish_bucketed(history, name, buckets, scratch_path(spark, name))
+        publish_bucketed(history, name, shuffle_partitions(spark), scratch_path(spark, name))
     histories = read_histories(spark, Catalog(), published)
     return in_register_terms(snapshot(histories, d, keep_dates=True))
 

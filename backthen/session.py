@@ -26,3 +26,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Cluster address and sizing come from `spark-submit`."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("backthen").config(map=merged).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session was sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,10 +1,36 @@
-"""The plainest store: a Parquet folder that is replaced as a whole."""
+"""The plainest stores: Parquet folders that are replaced as a whole or by partition."""
+
+from collections.abc import Iterable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from backthen.stores.location import Location
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of any earlier output, and return them as read from there."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def partition_path(path: str, name: str, value: object) -> str:
+    """The folder of one partition. No value can lead outside `path`."""
+    return f"{path}/{name}={quote(str(value), safe='')}"
+
+
+def replace_partitions(rows: DataFrame, path: str, name: str, values: Iterable[object]) -> None:
+    """Replace the partitions for the given values of the column `name`, and leave the others.
+
+    Every row must have one of the values. The rows are staged and then swapped in, so they may be
+    read from the same path, and a job that fails while computing them changes nothing.
+    """
+    folders = [partition_path(path, name, value) for value in values]
+    before = {folder: Location(rows.sparkSession, folder).names() for folder in folders}
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(name).parquet(path)
+    for folder in folders:
+        # A dynamic overwrite doesn't touch a partition that gets no rows.
+        if Location(rows.sparkSession, folder).names() == before[folder]:
+            write_parquet(rows.drop(name).where(F.lit(False)), folder)

@@ -51,11 +51,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy lasts only as long as the block."""
-    folder = _new_folder(rows.sparkSession, label)
+def temporary_copy(
+    rows: DataFrame, label: str, spark: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy lasts only as long as the block. `spark` reads it back."""
+    spark = spark or rows.sparkSession
+    folder = _new_folder(spark, label)
     try:
-        yield write_parquet(rows, folder.path)
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()
 

@@ -17,10 +17,13 @@ def for_each_batch(
 
     After a failure Spark hands over the same batch again under the same number, so `handle` must
     be safe to repeat. Progress is saved in `<output>/_progress`.
+
+    The rows are handed over in the caller's session, because the one that Spark makes for a
+    stateful stream has adaptive execution turned off.
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        with temporary_copy(batch, "batch") as rows:
+        with temporary_copy(batch, "batch", stream.sparkSession) as rows:
             handle(rows, number)
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output}/_progress")

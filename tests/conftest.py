@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "256k",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",

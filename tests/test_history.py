@@ -62,6 +62,14 @@ def test_a_moment_must_fit_the_time_axis(table, axis, d):
         asof(table(f"id int, t {axis}, v int", []), d)
 
 
+@pytest.mark.parametrize(
+    "axis, text", [("date", "2020-02-30"), ("date", "2020-01-01 12:00"), ("double", "soon")]
+)
+def test_text_must_be_exactly_a_value_of_the_time_axis(table, axis, text):
+    with pytest.raises(ValueError):
+        asof(table(f"id int, t {axis}, v int", []), text)
+
+
 def test_timestamps_are_never_cut_down_to_days(table):
     instants = table("id int, t timestamp_ntz, v int", [])
     for operator in (with_distance, min_distance, lambda h, d: asof(h, d, mirror=True)):

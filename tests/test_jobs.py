@@ -106,9 +106,9 @@ def test_compaction_neither_loses_nor_doubles_quarantined_rows(spark, history, t
     assert bag(spark.read.parquet(f"{tmp_path}/quarantine")) == bag([(1, None, "b", 0)])
 
 
-def test_archiving_again_leaves_no_stale_tier(history, tmp_path):
+def test_archiving_the_archive_again_loses_no_row_and_leaves_no_stale_tier(history, tmp_path):
     rows = history([(1, 0, "old"), (1, 1, "new"), (None, 1, "lost")])
-    archive(rows, day(1), str(tmp_path))
+    rows = archive(rows, day(1), str(tmp_path)).drop("tier")
     folders = {folder.name for folder in tmp_path.glob("tier=*")}
     assert folders == {"tier=archive", "tier=live", "tier=unusable"}
     tiers = archive(rows, day(0), str(tmp_path)).select("v", "tier")
@@ -147,11 +147,11 @@ def test_a_dump_loads_once_and_beside_other_dumps(spark, table, tmp_path):
     # The damaged line is made up for the test.
     lines = [(1, "stud_fam", "1\t2020-01-01\tAsh"), (2, "stud_fam", "damaged")]
     dump = table("line_id int, source_table string, raw_line string", lines)
-    for name in ("north", "north", "south"):
+    for name in ("north", "north", "../south"):
         loaded = load_dump(dump, DUMPED_TABLES, str(tmp_path), name)
     assert bag(loaded.quarantine) == bag([(2, "stud_fam", "damaged", "bad_fields")])
     surnames = spark.read.parquet(f"{tmp_path}/stud_fam").select("fam", "dump")
-    assert bag(surnames) == bag([("Ash", "north"), ("Ash", "south")])
+    assert bag(surnames) == bag([("Ash", "north"), ("Ash", "../south")])
 
 
 def test_lists_become_typed_histories_of_changes(table, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backthen.models.anomalies import anomaly_scores
-from backthen.models.forecast import forecast
+from backthen.models.forecast import forecast, forecast_errors
 from backthen.models.paths import cluster_paths, term_paths
 from backthen.models.risk import state_risk
 from backthen.register import plain_sql as sql
@@ -47,6 +47,17 @@ def test_the_forecast_beats_the_last_value_without_seeing_later_heights(spark, f
     assert again == pytest.approx({r.id_stud: r.predicted_rost for r in rows})
 
 
+def test_the_forecast_learns_steady_growth_despite_odd_rows(history):
+    rng = random.Random(6)
+    rows = [(None, 0, 150), (1, None, 150), (1, 5, None), (2, -40000, 150), (3, 30000, 150)]
+    for entity in range(300):
+        start, rate = rng.uniform(110, 150), rng.choice([0, 6])
+        days = range(rng.randrange(90), 1800, 90)
+        rows += [(entity, d, int(start + rate * d / 365)) for d in days] * rng.choice([1, 2])
+    errors = forecast_errors(forecast(history(rows, kind="int"), day(1400)))
+    assert errors["model"] < 0.6 and errors["last_value"] > 2.5
+
+
 def test_without_earlier_data_the_last_value_is_carried_forward(history):
     rows = history([(1, 0, 150), (1, 100, 152)], kind="int")
     assert bag(forecast(rows, day(10))) == bag([(1, 150.0, day(100), 152.0, 150.0)])
@@ -73,6 +84,19 @@ def test_the_risk_beats_flagging_warning_states_without_seeing_later_rows(spark,
     assert f"'simple': {simple:.6f}"[:-1] in caplog.text
 
 
+def test_risks_match_the_planted_rates_despite_odd_rows(history):
+    rng, rates = random.Random(7), {"fine": 0.1, "warned": 0.6}
+    rows = [(None, 0, "fine"), (-1, None, "fine"), (-2, 0, None), (-3, -40000, "fine")]
+    for entity in range(3000):
+        start, state = rng.choice([300, 665, 1030]), rng.choice(list(rates))
+        ending = "left" if rng.random() < rates[state] else "done"
+        rows += [(entity, start, state)] * rng.choice([1, 2]) + [(entity, start + 200, ending)]
+    risks = state_risk(history(rows), day(1095), list(rates), "left")
+    assert [row.id for row in risks.where("id < 0 OR id IS NULL").collect()] == [-3]
+    learned = risks.groupBy(F.col("states")[0]).avg("risk")
+    assert dict(learned.collect()) == pytest.approx(rates, abs=0.05)
+
+
 def test_planted_mistakes_are_found_and_good_measurements_left_alone(history):
     rng = random.Random(4)
     heights = {
@@ -93,9 +117,10 @@ def test_planted_mistakes_are_found_and_good_measurements_left_alone(history):
         key = rng.choice([key for key in heights if key[0] == entity])
         planted[entity, day(key[1])], heights[key] = verdict, spoil(heights[key])
 
-    rows = [(*key, height) for key, height in heights.items()] + [(999, 0, 140)]
+    lone, unusable = [(999, -40000, 140)] * 2, [(None, 0, 1), (1, None, 1)]
+    rows = [(*key, height) for key, height in heights.items()] + lone + unusable
     scored = anomaly_scores(history(rows, kind="int"), (50, 250)).collect()
-    assert len(scored) == len(heights) + 1
+    assert len(scored) == len(heights) + len(lone)
     assert {(r.id, r.t): r.verdict for r in scored if r.verdict != "normal"} == planted
     ranked = [(r.score, (r.id, r.t) in planted) for r in scored if r.v is not None]
     assert area_under_curve(*zip(*ranked)) == 1
@@ -104,6 +129,7 @@ def test_planted_mistakes_are_found_and_good_measurements_left_alone(history):
 def test_paths_are_looked_up_term_by_term_from_each_start(history):
     rows = [(1, 5, "in"), (1, 15, "out"), (1, 15, "in"), (1, 16, "junk"), (1, 26, "in")]
     rows += [(2, -999, "in"), (2, 30, "out"), (3, 25, "in"), (4, 41, "in")]
+    rows += [(None, 0, "in"), (1, None, "out"), (1, 6, None), (3, 25, "in")]
     paths = term_paths(history(rows), ["in", "out"], day(0), day(40), n_terms=4, term_days=10)
     assert dict(paths.collect()) == {
         1: ["in", "out", "out", "in"],

@@ -30,7 +30,7 @@ def drain_with_a_stop(writer, owner=OwnFolder, method="remove", call=1):
     drain(writer)
 
 
-def test_an_older_put_does_not_undo_a_newer_delete(spark, history, feed, tmp_path):
+def test_an_older_put_does_not_undo_a_newer_delete(spark, history, feed, deliver, tmp_path):
     stored = StoredTable.create(history([(1, 0, "a"), (1, 0, "b"), (2, 0, "c")]), f"{tmp_path}/h")
     for changes in (
         [(5, "del", 1, 0, None), (3, "put", 3, 0, "old"), (7, "upsert", 2, 0, "x")],
@@ -44,7 +44,7 @@ def test_an_older_put_does_not_undo_a_newer_delete(spark, history, feed, tmp_pat
     assert bag(faults) == bag([(7, "bad_op")])
 
 
-def test_a_change_counts_once_however_often_it_comes(spark, feed, tmp_path):
+def test_a_change_counts_once_however_often_it_comes(spark, feed, deliver, tmp_path):
     figures = StoredTable(spark, f"{tmp_path}/figures")
     for changes in (
         [(1, "put", 1, 4, "a"), (1, "put", 1, 4, "a"), (2, "put", 1, 5, "a")],
