@@ -67,5 +67,5 @@ def temporary_copy(
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     application = spark.sparkContext.applicationId
     if application not in _roots:
-        _roots[application] = OwnFolder(spark, shared_folder(spark), "backthen")
+        _roots.setdefault(application, OwnFolder(spark, shared_folder(spark), "backthen"))
     return OwnFolder(spark, _roots[application].path, label)

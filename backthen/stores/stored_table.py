@@ -68,7 +68,7 @@ class StoredTable:
         if not patches:
             return rows
 
-        reader = self.spark.read.schema(T.StructType(schema.fields[:]).add("_is_key", "boolean"))
+        reader = self.spark.read.schema(_patch_schema(schema))
         patched = union_all(
             reader.parquet(path).withColumn("_patch", F.lit(number))
             for number, path in enumerate(patches, start=1)
@@ -85,7 +85,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make `rows` the table's content. They may be derived from the table itself."""
         last = self._latest()
-        self._commit(last, rows.schema.jsonValue(), [], [self._write(rows)], facts)
+        self._commit(last, rows.schema.toNullable().jsonValue(), [], [self._write(rows)], facts)
 
     def upsert(self, keys: DataFrame, rows: DataFrame, **facts: Any) -> None:
         """Remove all rows that match a row of `keys` on its columns, then add `rows`."""
@@ -93,13 +93,15 @@ class StoredTable:
         if last is None:
             self.replace(rows, **facts)
             return
-        rows = rows.to(_nullable(last.schema))
+        schema = T.StructType.fromJson(last.schema)
+        if sorted(rows.columns) != sorted(schema.names):
+            raise ValueError(f"the table has columns {schema.names}, not {rows.columns}")
         if len(last.folders) > self.max_patches or last.key not in ([], keys.columns):
             kept = self.read().join(keys, keys.columns, "left_anti")
-            self.replace(rows.unionByName(kept), **facts)
+            self.replace(kept.unionByName(rows).to(schema), **facts)
             return
         patch = [rows.withColumn("_is_key", F.lit(False)), keys.withColumn("_is_key", F.lit(True))]
-        folder = self._write(union_all(patch))
+        folder = self._write(union_all(patch).to(_patch_schema(schema)))
         self._commit(last, last.schema, keys.columns, [*last.folders, folder], facts)
 
     def drop_superseded(self) -> list[str]:
@@ -150,5 +152,6 @@ class StoredTable:
         return commit
 
 
-def _nullable(schema: dict[str, Any]) -> T.StructType:
-    return T.StructType.fromJson(schema).toNullable()
+def _patch_schema(schema: T.StructType) -> T.StructType:
+    """A patch holds the rows to add and, flagged, the keys whose earlier rows no longer count."""
+    return T.StructType([*schema.fields, T.StructField("_is_key", T.BooleanType())])

@@ -114,10 +114,10 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, folder: str) -> None:
     """The result has the statement's columns, types and rows; doubles agree to six decimals."""
     with duckdb_over(folder) as connection:
-        connection.register("actual", result.toArrow())
+        connection.register("actual", result)
         connection.execute(f"CREATE TABLE expected AS {statement}")
         actual, expected = connection.sql("FROM actual"), connection.sql("FROM expected")
         assert (actual.columns, actual.types) == (expected.columns, expected.types)

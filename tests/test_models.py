@@ -34,7 +34,7 @@ def test_the_forecast_beats_the_last_value_without_seeing_later_heights(spark, f
             max(dat) AS target_dat, arg_max(height, dat) AS actual_rost
         FROM {sql.DAILY_HEIGHTS} WHERE dat <= DATE '2022-06-15' + 365
         GROUP BY id HAVING last_rost IS NOT NULL AND target_dat > DATE '2022-06-15'"""
-    assert_matches_sql(result.drop("predicted_rost"), facts, folder)
+    assert_matches_sql(result.drop("predicted_rost").toArrow(), facts, folder)
     rows = result.collect()
     model_error = sum(abs(r.predicted_rost - r.actual_rost) for r in rows)
     assert model_error < 0.5 * sum(abs(r.last_rost - r.actual_rost) for r in rows)
@@ -72,7 +72,7 @@ def test_the_risk_beats_flagging_warning_states_without_seeing_later_rows(spark,
             WHERE status = 'withdrawn' AND dat - DATE '2022-06-15' BETWEEN 1 AND 365) AS withdrew
         FROM {sql.current("stud_status", "2022-06-15")}
         WHERE status IN ('enrolled', 'probation', 'leave')"""
-    assert_matches_sql(result.drop("risk"), facts, folder)
+    assert_matches_sql(result.drop("risk").toArrow(), facts, folder)
 
     past = Register(spark, folder).history("stud_status").where(F.col("t") <= YEAR_END_2022)
     blind = sorted(state_risk(past, YEAR_END_2022, predictions.STUDYING, "withdrawn").collect())

@@ -1,6 +1,8 @@
 """Every register job with a fixed result agrees with the plain SQL that states it."""
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -23,12 +25,24 @@ def folder(request, spark, data_dir, tmp_path_factory) -> str:
     return write_register(tmp_path_factory.mktemp(request.param), rows)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder) -> Iterator[dict[str, Future]]:
+    """The rows of each selected job. Tiny jobs leave most cores idle, so several run at once."""
+    tests = [test for test in request.session.items if test.parent is request.node]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name])
+            for name in dict.fromkeys(test.callspec.params["name"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, folder, name):
-    assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
+def test_job_matches_its_sql(results, folder, name):
+    assert_matches_sql(results[name].result(), STATEMENTS[name], folder)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
-def test_estimating_job_gives_rows_unless_the_tables_are_empty(spark, folder, name):
+def test_estimating_job_gives_rows_unless_the_tables_are_empty(spark, results, folder, name):
     no_input = spark.read.parquet(f"{folder}/stud_fam.parquet").isEmpty()
-    assert (JOBS[name](spark, folder).toArrow().num_rows == 0) == no_input
+    assert (results[name].result().num_rows == 0) == no_input

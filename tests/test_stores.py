@@ -38,6 +38,15 @@ def test_upserts_may_use_different_keys(table, pairs, tmp_path):
     assert bag(stored.read()) == bag([(1, "c"), (3, "b")])
 
 
+def test_an_upsert_keeps_the_columns_and_types_of_the_table(table, pairs, tmp_path):
+    stored = StoredTable.create(pairs((1, "a")), str(tmp_path))
+    wider = table("v string, id bigint", [("b", 1)])
+    stored.upsert(wider.select("id"), wider)
+    assert (stored.read().dtypes, bag(stored.read())) == (pairs().dtypes, bag([(1, "b")]))
+    with pytest.raises(ValueError, match="has columns"):
+        stored.upsert(wider.select("id"), wider.withColumnRenamed("v", "w"))
+
+
 def test_a_stop_before_the_commit_leaves_rows_and_facts_as_they_were(spark, pairs, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     assert not stored.exists()
