@@ -45,6 +45,11 @@ def distance(t: Column, d: Moment, axis: T.DataType) -> Column:
     raise TypeError(f"distances need a date or numeric time axis, not {axis.simpleString()}")
 
 
+def mirror_image(t: Column | str, day: Column | str) -> Column:
+    """The date that lies as far after `day` as `t` lies before it."""
+    return F.date_add(day, F.datediff(day, t))
+
+
 def years_between(earlier: Column | str, later: Column | str) -> Column:
     """The time from one date to another in fractional years; negative if they are swapped."""
     return F.datediff(later, earlier) / DAYS_PER_YEAR

@@ -34,17 +34,22 @@ def forecast(
     """
     examples = materialize(_examples(history, cut, horizon_days, earlier_cuts), "examples")
     past, present = examples.where(F.col("cut") < cut), examples.where(F.col("cut") == cut)
-    centre, spread = past.agg(F.avg("level"), F.stddev_pop("level")).first()
+    past = past.withColumn("label", F.col("actual") - F.col("last"))
+    centre, spread, lowest, highest = past.agg(
+        F.avg("level"), F.stddev_pop("level"), F.min("label"), F.max("label")
+    ).first()
     if centre is None:
         log.warning("No measurements before %s to learn growth from", cut)
-        scored = present.withColumn("prediction", F.lit(0.0))
+        change = F.lit(0.0)
     else:
         features = _features((F.col("level") - centre) / (spread or 1.0))
-        training = past.select(features, (F.col("actual") - F.col("last")).alias("label"))
+        training = past.select(features, "label")
         model = LinearRegression(solver="normal", regParam=0.001).fit(training)
-        scored = model.transform(present.select("*", features))
-    predicted = F.col("last") + F.col("prediction")
-    return scored.select("id", "last", "target_t", "actual", predicted.alias("predicted"))
+        present = model.transform(present.select("*", features))
+        # Far from its examples a polynomial runs away, so no unheard-of change is predicted.
+        change = F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest))
+    predicted = (F.col("last") + change).alias("predicted")
+    return present.select("id", "last", "target_t", "actual", predicted)
 
 
 def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:

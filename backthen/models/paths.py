@@ -90,7 +90,8 @@ def _dot(point: Column, weights: list[float]) -> Column:
 def _k_means(complete: DataFrame, k: int, seed: int) -> list[tuple[int, list[float]]]:
     """The number of entities and the centre of at most `k` clusters, the largest first."""
     points = complete.select(array_to_vector(F.col("point")).alias("features"), "count")
-    model = KMeans(k=k, seed=seed, weightCol="count").fit(points)
+    # The default solver fails if there are fewer than k distinct points.
+    model = KMeans(k=k, seed=seed, weightCol="count", solver="row").fit(points)
     sizes = model.transform(points).groupBy("prediction").sum("count").collect()
     centres = model.clusterCenters()
     return sorted(((size, centres[number].tolist()) for number, size in sizes), reverse=True)

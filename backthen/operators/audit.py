@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, union_all
-from backthen.functions.time import Moment, moment
+from backthen.functions.time import Moment, mirror_image, moment
 from backthen.history import attributes_of, time_axis, versions_of
 from backthen.operators.calendar import Calendar
 from backthen.operators.versions import date_marks, value_marks
@@ -86,7 +86,7 @@ def mirror_leaks(history: DataFrame, calendar: Calendar) -> DataFrame:
         calendar.expand(calendar.runs(date_marks([versions])))
         .withColumnRenamed("value_t", "last_t")
         .where("last_t < as_of")
-        .withColumn("leaked_t", F.date_add("as_of", F.datediff("as_of", "last_t")))
+        .withColumn("leaked_t", mirror_image("last_t", "as_of"))
         .join(days, ["id", "leaked_t"])
         .select("as_of", "id", "last_t", "leaked_t", "n_leaked")
     )

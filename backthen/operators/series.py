@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import all_of, any_of, column, join_all
-from backthen.history import attribute_of, attributes_of, versions_of
+from backthen.functions.time import mirror_image
+from backthen.history import attribute_of, attributes_of, date_column, versions_of
 from backthen.operators.calendar import Calendar
 from backthen.operators.versions import along, date_marks, fetch
 
@@ -18,14 +19,20 @@ def snapshot_runs(histories: Sequence[DataFrame], calendar: Calendar) -> DataFra
     return fetch(calendar.runs(date_marks(visible)), visible)
 
 
-def snapshot_series(histories: Sequence[DataFrame], dates: Calendar | DataFrame) -> DataFrame:
+def snapshot_series(
+    histories: Sequence[DataFrame], dates: Calendar | DataFrame, *, mirror: bool = False
+) -> DataFrame:
     """`(as_of, id, a1..an)`: the snapshot of every day of a calendar or of a table's `as_of`.
 
-    The number of scans and shuffles doesn't depend on the number of days.
+    The number of scans and shuffles doesn't depend on the number of days. `mirror` is explained
+    at `lookup.current`; it costs more, since every day then has values of its own to fetch.
     """
     attributes = attributes_of(histories)
     calendar = dates if isinstance(dates, Calendar) else Calendar.read(dates)
-    rows = calendar.expand(snapshot_runs(histories, calendar))
+    if mirror:
+        rows = _fetch_mirrored(calendar.expand(calendar.runs(date_marks(histories))), histories)
+    else:
+        rows = calendar.expand(snapshot_runs(histories, calendar))
     return rows.select("as_of", "id", *map(column, attributes))
 
 
@@ -90,3 +97,13 @@ def flows(history: DataFrame, calendar: Calendar) -> DataFrame:
         .agg(F.sum("count").alias("n_entities"))
         .withColumnsRenamed({"from": f"from_{name}", "to": f"to_{name}"})
     )
+
+
+def _fetch_mirrored(days: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
+    """Like `fetch`, for each date and for its mirror image beyond `as_of`."""
+    for history in histories:
+        stamp = date_column(attribute_of(history))
+        both = F.array_distinct(F.array(column(stamp), mirror_image(column(stamp), "as_of")))
+        dated = days.where(column(stamp).isNotNull())
+        days = fetch(dated.withColumn(stamp, F.explode(both)), [history])
+    return days

@@ -83,6 +83,13 @@ def on_report_days(rows: str) -> str:
         QUALIFY dat = max(dat) OVER (PARTITION BY as_of, id))"""
 
 
+def mirrored_on_report_days(table: str) -> str:
+    """The versions once for each reporting day from which they are as far as the current ones."""
+    return f"""(FROM {versions(table)} JOIN (
+            SELECT DISTINCT as_of, id, as_of - dat AS age FROM {on_report_days(versions(table))})
+        USING (id) WHERE abs(dat - as_of) = age)"""
+
+
 def after_changes(attribute: str, known_by: str = "infinity") -> str:
     """All rows of the surname or height history after the changes recorded by an instant."""
     return f"""(

@@ -100,6 +100,19 @@ FROM {sql.on_report_days(sql.versions("stud_fam"))}
 JOIN {sql.on_report_days(sql.versions("stud_rost"))} USING (as_of, id)"""
 
 
+def snapshot_series_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproduce in one job the mirror-mode reports of every day of the reporting calendar."""
+    register = Register(spark, folder)
+    histories = register.histories("stud_fam", "stud_rost")
+    return in_register_terms(series.snapshot_series(histories, register.calendar(), mirror=True))
+
+
+SNAPSHOT_SERIES_MIRROR_SQL = f"""
+SELECT as_of, id AS id_stud, fam, rost
+FROM {sql.mirrored_on_report_days("stud_fam")}
+JOIN {sql.mirrored_on_report_days("stud_rost")} USING (as_of, id)"""
+
+
 def snapshot_diff(
     spark: SparkSession, folder: str, earlier: date = YEAR_END_2020, later: date = YEAR_END_2021
 ) -> DataFrame:

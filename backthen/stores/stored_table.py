@@ -28,8 +28,8 @@ class StoredTable:
     `commits/` that lists the folders in use. A stop before that step leaves the table as it was.
     A change can record *facts*, such as how far a job has come, which appear together with it.
 
-    An upsert writes only its own rows. After `max_patches` of them the table is rewritten as one
-    folder, which keeps reads cheap.
+    An upsert writes only its own rows, and more than `max_patches` of them are merged into one, so
+    neither costs more on a larger base. `table.replace(table.read())` folds them into the base.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_patches: int = 16):
@@ -63,24 +63,12 @@ class StoredTable:
         """The rows as they are now. Later changes don't affect the returned frame."""
         commit = self._require_latest()
         schema = T.StructType.fromJson(commit.schema)
-        base, *patches = (f"{self.path}/data/{name}" for name in commit.folders)
-        rows = self.spark.read.schema(schema).parquet(base)
-        if not patches:
-            return rows
-
-        reader = self.spark.read.schema(_patch_schema(schema))
-        patched = union_all(
-            reader.parquet(path).withColumn("_patch", F.lit(number))
-            for number, path in enumerate(patches, start=1)
-        )
-        rows = union_all([rows.withColumn("_patch", F.lit(0)), patched.where("NOT _is_key")])
-        cleared = patched.where("_is_key").select(
-            F.col("_patch").alias("_cleared_in"),
-            *(column(name).alias(f"_key_{name}") for name in commit.key),
-        )
-        outdated = [column(name) == column(f"_key_{name}") for name in commit.key]
-        outdated.append(F.col("_patch") < F.col("_cleared_in"))
-        return rows.join(cleared, outdated, "left_anti").drop("_patch", "_is_key")
+        base = self.spark.read.schema(schema).parquet(f"{self.path}/data/{commit.folders[0]}")
+        if not commit.key:
+            return base
+        patches = self._patches(commit)
+        rows = union_all([base.withColumn("_patch", F.lit(0)), patches.where("NOT _is_key")])
+        return _surviving(rows, patches, commit.key).drop("_is_key")
 
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make `rows` the table's content. They may be derived from the table itself."""
@@ -88,7 +76,10 @@ class StoredTable:
         self._commit(last, rows.schema.toNullable().jsonValue(), [], [self._write(rows)], facts)
 
     def upsert(self, keys: DataFrame, rows: DataFrame, **facts: Any) -> None:
-        """Remove all rows that match a row of `keys` on its columns, then add `rows`."""
+        """Remove all rows that match a row of `keys` on its columns, then add `rows`.
+
+        Patches share their key columns, so an upsert on other columns rewrites the table.
+        """
         last = self._latest()
         if last is None:
             self.replace(rows, **facts)
@@ -96,13 +87,19 @@ class StoredTable:
         schema = T.StructType.fromJson(last.schema)
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"the table has columns {schema.names}, not {rows.columns}")
-        if len(last.folders) > self.max_patches or last.key not in ([], keys.columns):
-            kept = self.read().join(keys, keys.columns, "left_anti")
+        key = keys.columns
+        if last.key not in ([], key):
+            kept = self.read().join(keys, key, "left_anti")
             self.replace(kept.unionByName(rows).to(schema), **facts)
             return
-        patch = [rows.withColumn("_is_key", F.lit(False)), keys.withColumn("_is_key", F.lit(True))]
-        folder = self._write(union_all(patch).to(_patch_schema(schema)))
-        self._commit(last, last.schema, keys.columns, [*last.folders, folder], facts)
+
+        parts = [rows.withColumn("_is_key", F.lit(False)), keys.withColumn("_is_key", F.lit(True))]
+        patch, earlier = union_all(parts), last.folders
+        if len(earlier) > self.max_patches:
+            numbered = patch.withColumn("_patch", F.lit(len(earlier)))
+            patch, earlier = _merged(self._patches(last).unionByName(numbered), key), earlier[:1]
+        folder = self._write(patch.to(_patch_schema(schema)))
+        self._commit(last, last.schema, key, [*earlier, folder], facts)
 
     def drop_superseded(self) -> list[str]:
         """Delete the folders that this object wrote and the table no longer uses.
@@ -118,6 +115,14 @@ class StoredTable:
         present = Location(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in present if name not in in_use]
 
+    def _patches(self, commit: _Commit) -> DataFrame:
+        """All patches, numbered from 1 in `_patch`."""
+        reader = self.spark.read.schema(_patch_schema(T.StructType.fromJson(commit.schema)))
+        return union_all(
+            reader.parquet(f"{self.path}/data/{name}").withColumn("_patch", F.lit(number))
+            for number, name in enumerate(commit.folders[1:], start=1)
+        )
+
     def _write(self, rows: DataFrame) -> str:
         folder = OwnFolder(self.spark, f"{self.path}/data", "rows")
         self._written.append(folder)
@@ -155,3 +160,19 @@ class StoredTable:
 def _patch_schema(schema: T.StructType) -> T.StructType:
     """A patch holds the rows to add and, flagged, the keys whose earlier rows no longer count."""
     return T.StructType([*schema.fields, T.StructField("_is_key", T.BooleanType())])
+
+
+def _surviving(rows: DataFrame, patches: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key no patch after their own `_patch` has cleared."""
+    cleared = patches.where("_is_key").select(
+        F.col("_patch").alias("_cleared_in"), *(column(name).alias(f"_key_{name}") for name in key)
+    )
+    outdated = [column(name) == column(f"_key_{name}") for name in key]
+    outdated.append(F.col("_patch") < F.col("_cleared_in"))
+    return rows.join(cleared, outdated, "left_anti").drop("_patch")
+
+
+def _merged(patches: DataFrame, key: list[str]) -> DataFrame:
+    """One patch with the effect of several."""
+    keys = patches.where("_is_key").select("_is_key", *map(column, key)).distinct()
+    return union_all([_surviving(patches.where("NOT _is_key"), patches, key), keys])

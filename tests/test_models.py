@@ -148,3 +148,8 @@ def test_planted_kinds_of_path_are_recovered_and_short_paths_join_them(table):
     found = cluster_paths(rows, "abc", k=3).orderBy("id").collect()
     assert ["".join(r.typical_path) for r in found] == [*kinds, "aabbbbbbbb"]
     assert [r.cluster for r in found] == [0] * 150 + [1] * 100 + [2] * 50 + [1]
+
+
+def test_fewer_kinds_of_path_than_clusters(table):
+    rows = table("id int, path array<string>", enumerate(map(list, ["ab", "ab", "bb"])))
+    assert [r.cluster for r in cluster_paths(rows, "ab", k=5).orderBy("id").collect()] == [0, 0, 1]

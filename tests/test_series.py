@@ -21,11 +21,13 @@ def calendar(spark):
     return Calendar(spark, map(day, DAYS))
 
 
-@given(brute_force.histories(), brute_force.histories())
-def test_a_series_is_one_snapshot_per_distinct_day(history, table, x, y):
+@pytest.mark.parametrize("mirror", [False, True])
+@given(x=brute_force.histories(), y=brute_force.histories())
+def test_a_series_is_one_snapshot_per_distinct_day(history, table, mirror, x, y):
     dates = table("as_of date", [(day(d),) for d in (*DAYS, 7, None)])
-    expected = [(day(d), *row) for d in DAYS for row in brute_force.snapshot([x, y], d)]
-    assert bag(snapshot_series([history(x, "x"), history(y, "y")], dates)) == bag(expected)
+    expected = [(day(d), *row) for d in DAYS for row in brute_force.snapshot([x, y], d, mirror)]
+    series = snapshot_series([history(x, "x"), history(y, "y")], dates, mirror=mirror)
+    assert bag(series) == bag(expected)
 
 
 def test_versions_from_before_the_first_day_carry_in(spark, history):

@@ -19,7 +19,7 @@ def pairs(table):
     return lambda *rows: table("id int, v string", rows)
 
 
-@pytest.mark.parametrize("max_patches", [1, 16])
+@pytest.mark.parametrize("max_patches", [1, 2, 16])
 def test_upserts_replace_and_remove_whole_keys_in_order(spark, table, pairs, tmp_path, max_patches):
     stored = StoredTable(spark, str(tmp_path), max_patches)
     stored.replace(pairs((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
@@ -29,6 +29,7 @@ def test_upserts_replace_and_remove_whole_keys_in_order(spark, table, pairs, tmp
     stored.upsert(table("id int", [(4,)]), pairs())
     assert bag(stored.read()) == bag([(1, "f"), (1, "f"), (2, "g"), (3, "d"), (None, "e")])
     assert first_read.count() == 5
+    assert set(first_read.inputFiles()) < set(stored.read().inputFiles())
 
 
 def test_upserts_may_use_different_keys(table, pairs, tmp_path):
