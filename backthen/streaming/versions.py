@@ -29,12 +29,15 @@ def maintain_snapshot(
     arrivals = stack([usable(cutoff(history, d)) for history in histories])
 
     def update(batch: DataFrame, number: int) -> None:
+        if has_batch(state, number):
+            return
         with ids_in(batch) as ids:
-            if not has_batch(state, number):
-                rows = batch.unionByName(_rows_of(ids, state)) if state.exists() else batch
-                newest = rows.groupBy("id", "attr").agg(F.max("t").alias("t"))
-                state.upsert(ids, rows.join(newest, newest.columns, "left_semi"), batch=number)
-            table.upsert(ids, snapshot(unstack(_rows_of(ids, state)), d, keep_dates=True))
+            rows = batch.unionByName(_rows_of(ids, state)) if state.exists() else batch
+            newest = rows.groupBy("id", "attr").agg(F.max("t").alias("t"))
+            with temporary_copy(rows.join(newest, newest.columns, "left_semi"), "rows") as current:
+                # The state comes last: until it has the batch, a replay repeats both steps.
+                table.upsert(ids, snapshot(unstack(current), d, keep_dates=True))
+                state.upsert(ids, current, batch=number)
 
     return for_each_batch(arrivals, update, table.path)
 

@@ -11,6 +11,7 @@ from backthen import Calendar, asof, asof_join, snapshot, snapshot_series, timel
 from backthen.operators.changes import apply_changes
 from backthen.operators.intervals import validity_intervals
 from backthen.operators.lookup import with_retention_tier
+from backthen.operators.overlap import overlaps
 from backthen.operators.snapshots import snapshot_outer, snapshot_single_pass
 from backthen.register.directory import JOBS
 from backthen.register.tables import YEAR_END_2020, Register
@@ -113,3 +114,10 @@ def test_a_third_of_all_rows_on_one_id_and_date_is_split_between_tasks(spark, us
         result = SKEWED_USES[use](skewed)
         result.collect()
         assert "skew=true" in plan(result)
+
+
+def test_the_pairs_of_one_crowded_value_are_made_in_many_tasks(spark):
+    crowd = spark.range(300).selectExpr("id", "DATE '2020-01-01' AS t", "'same' AS v")
+    pairs = overlaps(crowd, day(0), day(9), tile_size=30)
+    assert re.search(r"hashpartitioning\(value#\d+, day#\d+, row#\d+L, col#\d+L, 8\)", plan(pairs))
+    assert pairs.count() == 300 * 299 // 2
