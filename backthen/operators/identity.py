@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's
     length, the number of links never grows, and a hub's links are never gathered in one place.
     """
-    links = materialize(links.toDF("id", "other"), "links")
+    links = materialize(links.toDF("id", "other").distinct(), "links")
     edges = _downward(links)
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "links")
@@ -75,7 +75,8 @@ def _with_lowest(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the lowest id around it."""
     upward = edges.selectExpr("other AS id", "id AS other")
-    return _with_lowest(upward, _both_ways(edges)).selectExpr("other AS id", "lowest AS other")
+    moved = _with_lowest(upward, _both_ways(edges))
+    return moved.selectExpr("other AS id", "lowest AS other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

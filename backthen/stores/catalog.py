@@ -17,7 +17,8 @@ def publish_bucketed(
     """Publish a history bucketed by `(id, t)`, and return that table.
 
     That is the key on which every operator fetches values, so they are never shuffled again.
-    Unlike buckets by id alone, it also spreads a catch-all id over all buckets.
+    Unlike buckets by id alone, it spreads a catch-all id over all buckets. A single id and date
+    can't be split, though, so compact a history first if one date holds a large share of it.
     """
     attribute_of(history)
     writer = history.repartition(buckets, "id", "t").write.bucketBy(buckets, "id", "t")
