@@ -3,8 +3,11 @@
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_CHECKSUM_FILE_SYSTEM = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 class Location:
     """A path, resolved with the session's Hadoop settings just as Spark's readers resolve it."""
@@ -12,9 +15,10 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        # Local checksum files would make a hand-edited file unreadable.
-        self._files = files.getRaw() if files.getUri().getScheme() == "file" else files
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The local file system's checksum files would make a hand-edited file unreadable.
+        if is_instance_of(spark.sparkContext._gateway, self._files, _CHECKSUM_FILE_SYSTEM):
+            self._files = self._files.getRawFileSystem()
 
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
