@@ -7,7 +7,7 @@ import math
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import any_of
@@ -24,6 +24,8 @@ _WITNESSES = {offset: (f"years{n}", f"level{n}") for n, offset in enumerate((3,
 _RATE_SPAN = 0.5
 # Growth is not projected over more than this many years.
 _REACH = 3
+# An entity's own scatter counts once this many of its dates lie within a month of the one before.
+_SCATTER_DATES = 20
 # For normal noise, nine in ten absolute errors are below this many standard deviations.
 _NINTH_DECILE_SIGMAS = 1.645
 # The factors by which a value in the wrong unit is off.
@@ -56,13 +58,15 @@ def anomaly_scores(
     require_dates(history)
     versions = versions_of(history)
     credible = F.when(F.col("value").between(*plausible), F.col("value").cast("double"))
-    levels = versions.groupBy("id", "t").agg(F.avg(credible).alias("level"))
-    days = materialize(_with_witnesses(levels), "days")
+    levels = versions.groupBy("id", "t").agg(
+        F.avg(credible).alias("level"), F.var_pop(credible).alias("variance")
+    )
+    days = materialize(_with_scatter(_with_witnesses(levels)), "days")
 
     growth = _learn_growth(days, (plausible[1] - plausible[0]) / _BANDS)
     judged = materialize(_with_expectation(days, growth), "expectations")
     # Values recorded in whole units are never more exact than half a unit.
-    noise = F.greatest(_lookup(_learn_noise(judged), F.col("remoteness")), F.lit(0.5))
+    noise = F.greatest(_lookup(_learn_noise(judged), F.col("remoteness")), "scatter", F.lit(0.5))
 
     value, expected = F.col("value"), F.col("expected")
     tolerance = threshold * F.col("noise")
@@ -97,6 +101,21 @@ def _with_witnesses(levels: DataFrame) -> DataFrame:
     return levels.withColumns(nearby)
 
 
+def _with_scatter(days: DataFrame) -> DataFrame:
+    """Add how much an often measured entity's values typically differ within weeks, else null.
+
+    A catch-all id pools many people. Without this, nearly all its rows would count as mistakes
+    and drown out the real ones. The geometric mean keeps a few real ones from raising it.
+    """
+    years, previous = map(F.col, _WITNESSES[1])
+    variance = F.col("variance") + (F.col("level") - previous) ** 2 / 2
+    logarithm = F.when(years <= 1 / 12, F.log1p(variance))
+    entity = along().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scatter = F.sqrt(F.expm1(F.avg(logarithm).over(entity)))
+    enough = F.count(logarithm).over(entity) >= _SCATTER_DATES
+    return days.withColumn("scatter", F.when(enough, scatter)).drop("variance")
+
+
 def _learn_growth(days: DataFrame, band_width: float) -> _Growth:
     seen = (F.expr(f"struct({x} AS years, {y} AS earlier)") for x, y in _WITNESSES.values())
     rates = (
@@ -115,7 +134,7 @@ def _learn_growth(days: DataFrame, band_width: float) -> _Growth:
 
 
 def _with_expectation(days: DataFrame, growth: _Growth) -> DataFrame:
-    """`(id, t, level, valid_to, expected, remoteness)` from a robust line through the witnesses.
+    """Replace the witnesses with `expected`, from a robust line through them, and `remoteness`.
 
     The line's slope is the median over pairs of witnesses, as in the Theil-Sen estimator.
     `remoteness` is the whole years to the nearest witness, or -1 without one.
@@ -135,6 +154,7 @@ def _with_expectation(days: DataFrame, growth: _Growth) -> DataFrame:
         "t",
         "level",
         "valid_to",
+        "scatter",
         F.coalesce("expected", F.lit(growth.typical_level)).alias("expected"),
         F.coalesce(nearest, F.lit(-1)).alias("remoteness"),
     )

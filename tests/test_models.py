@@ -118,9 +118,10 @@ def test_planted_mistakes_are_found_and_good_measurements_left_alone(history):
         planted[entity, day(key[1])], heights[key] = verdict, spoil(heights[key])
 
     lone, unusable = [(999, -40000, 140)] * 2, [(None, 0, 1), (1, None, 1)]
-    rows = [(*key, height) for key, height in heights.items()] + lone + unusable
+    catch_all = [(998, rng.randrange(200), rng.randrange(120, 180)) for _ in range(100)]
+    rows = [(*key, height) for key, height in heights.items()] + lone + catch_all + unusable
     scored = anomaly_scores(history(rows, kind="int"), (50, 250)).collect()
-    assert len(scored) == len(heights) + len(lone)
+    assert len(scored) == len(rows) - len(unusable)
     assert {(r.id, r.t): r.verdict for r in scored if r.verdict != "normal"} == planted
     ranked = [(r.score, (r.id, r.t) in planted) for r in scored if r.v is not None]
     assert area_under_curve(*zip(*ranked)) == 1
