@@ -5,7 +5,7 @@ import getpass
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
@@ -108,7 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="backthen", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name, run, parents, *positional) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, parents: list[argparse.ArgumentParser], *positional: str
+    ) -> argparse.ArgumentParser:
         summary = run.__doc__
         added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.set_defaults(run=run)

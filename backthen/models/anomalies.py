@@ -3,7 +3,6 @@
 Growth and noise are learned as quantiles, so mistakes in the data don't bend what counts as normal.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -117,6 +116,7 @@ def _with_scatter(days: DataFrame) -> DataFrame:
 
 
 def _learn_growth(days: DataFrame, band_width: float) -> _Growth:
+    """Learn from all pairs of a date and a witness. One row per band is collected."""
     seen = (F.expr(f"struct({x} AS years, {y} AS earlier)") for x, y in _WITNESSES.values())
     rates = (
         days.where("level IS NOT NULL")
@@ -141,13 +141,15 @@ def _with_expectation(days: DataFrame, growth: _Growth) -> DataFrame:
     """
     seen = [(F.col(years), F.col(level)) for years, level in _WITNESSES.values()]
     band = F.floor(F.coalesce(*(level for _, level in seen)) / growth.band_width)
-    slopes = [
-        _slope(y2 - y1, x1 - x2, growth.leeway)
+    steps = [
+        F.struct((y2 - y1).alias("rise"), (x1 - x2).alias("years"))
         for (x1, y1), (x2, y2) in [*pairwise(seen), *zip(seen, seen[2:])]
     ]
+    slopes = F.transform(F.array(*steps), lambda step: _slope(step.rise, step.years, growth.leeway))
+    guesses = F.array(*(level + F.col("rate") * years for years, level in seen))
     days = days.withColumn("usual", F.coalesce(_lookup(growth.rate_by_band, band), F.lit(0.0)))
-    days = _with_median(days, "rate", [F.col("usual"), *slopes])
-    days = _with_median(days, "expected", [level + F.col("rate") * years for years, level in seen])
+    days = _with_median(days, "rate", F.array_append(slopes, F.col("usual")))
+    days = _with_median(days, "expected", guesses)
     nearest = F.floor(F.least(*(F.abs(years) for years, _ in seen)))
     return days.select(
         "id",
@@ -169,9 +171,9 @@ def _slope(rise: Column, years: Column, leeway: float) -> Column:
     return F.when(F.abs(surplus) <= leeway, F.col("usual") + surplus)
 
 
-def _with_median(rows: DataFrame, name: str, terms: list[Column]) -> DataFrame:
+def _with_median(rows: DataFrame, name: str, terms: Column) -> DataFrame:
     """Add the median of each row's non-null terms."""
-    filled = F.array_remove(F.array(*(F.coalesce(t, F.lit(math.inf)) for t in terms)), math.inf)
+    filled = F.array_compact(terms)
     low, high = (F.get("_sorted", F.shiftright(F.size("_sorted") - n, 1)) for n in (1, 0))
     return rows.withColumn("_sorted", F.sort_array(filled)).withColumn(name, (low + high) / 2)
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backthen.history import versions_of
@@ -18,7 +18,7 @@ def distinct_counts(history: DataFrame, calendar: Calendar, precision: int = 14)
     The relative standard error is about `1.04 / sqrt(2 ** precision)`, 0.8% by default.
     """
 
-    def estimate(name: str):
+    def estimate(name: str) -> Column:
         # Hashing first admits every type, and empty text, which the sketch would skip.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision))
@@ -53,7 +53,7 @@ def hot_entities(table: DataFrame, share: float = 0.01) -> DataFrame:
     """`(id, est_rows)` for the ids that hold an outsized part of a table's rows with an id.
 
     Every id with at least `share` of the rows is reported, and none with less than half of that.
-    One scan feeds a frequent-items sketch, so no row is shuffled.
+    One scan feeds a frequent-items sketch, so only the sketches are shuffled.
     """
     # The sketch errs by at most 3.5 / tracked of the rows: under a quarter of `share`.
     tracked, candidates = math.ceil(20 / share), math.ceil(2 / share)

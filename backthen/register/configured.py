@@ -89,7 +89,7 @@ def snapshot_skip_missing(
     tables: str = "stud_fam,, stud_absent, stud_status,stud_group,",
     d: date = YEAR_END_2020,
 ) -> DataFrame:
-    """Write the snapshot of an untidy list of tables, skipping with a warning those that lack."""
+    """Write the snapshot of an untidy list of tables, skipping missing ones with a warning."""
     settings = Settings(ParquetFolder(folder), tables, on_missing="skip")
     return in_register_terms(run_snapshot(spark, settings, d, scratch_path(spark, "snapshot")))
 
