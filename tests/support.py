@@ -1,13 +1,11 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs, comparing rows and stopping jobs."""
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -104,27 +102,3 @@ def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
         yield
     finally:
         setattr(owner, method, real)
-
-
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each Parquet file in the folder."""
-    connection = duckdb.connect()
-    for file in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(file)).create_view(file.stem)
-    return connection
-
-
-def assert_matches_sql(result: pa.Table, statement: str, folder: str) -> None:
-    """The result has the statement's columns, types and rows; doubles agree to six decimals."""
-    with duckdb_over(folder) as connection:
-        connection.register("actual", result)
-        connection.execute(f"CREATE TABLE expected AS {statement}")
-        actual, expected = connection.sql("FROM actual"), connection.sql("FROM expected")
-        assert (actual.columns, actual.types) == (expected.columns, expected.types)
-        compared = ", ".join(
-            f"({name} + 1e-9)::DECIMAL(30, 6)" if str(kind) == "DOUBLE" else name
-            for name, kind in zip(expected.columns, expected.types)
-        )
-        for one, other in (("actual", "expected"), ("expected", "actual")):
-            surplus = f"SELECT {compared} FROM {one} EXCEPT ALL SELECT {compared} FROM {other}"
-            assert connection.sql(surplus).limit(5).fetchall() == [], f"rows that only {one} has"

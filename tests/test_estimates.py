@@ -9,7 +9,8 @@ from backthen.register import estimates
 from backthen.register import plain_sql as sql
 from backthen.register.tables import YEAR_END_2020, Register
 from tests.crowded_register import crowded_rows, write_register
-from tests.support import bag, duckdb_over
+from tests.sql_support import duckdb_over
+from tests.support import bag
 
 
 @pytest.fixture(scope="module", params=["crowded", "sample"])

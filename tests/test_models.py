@@ -13,7 +13,8 @@ from backthen.models.risk import state_risk
 from backthen.register import plain_sql as sql
 from backthen.register import predictions
 from backthen.register.tables import YEAR_END_2022, Register
-from tests.support import assert_matches_sql, bag, day
+from tests.sql_support import assert_matches_sql
+from tests.support import bag, day
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ import pytest
 
 from backthen.register.directory import JOBS
 from tests.crowded_register import crowded_rows, write_register
-from tests.support import assert_matches_sql
+from tests.sql_support import assert_matches_sql
 
 STATEMENTS = {
     name: statement
