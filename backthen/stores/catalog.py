@@ -1,13 +1,14 @@
 """Tables that are published in the session's catalog under a name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from backthen.history import attribute_of
+from backthen.stores.location import Location
 
 
 def publish(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Publish the rows as a named table in place of an earlier one, and return that table."""
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", **_at(path))
+    _replacing(rows, path).saveAsTable(name)
     return rows.sparkSession.table(name)
 
 
@@ -21,10 +22,14 @@ def publish_bucketed(
     can't be split, though, so compact a history first if one date holds a large share of it.
     """
     attribute_of(history)
-    writer = history.repartition(buckets, "id", "t").write.bucketBy(buckets, "id", "t")
-    writer.sortBy("id", "t").saveAsTable(name, format="parquet", mode="overwrite", **_at(path))
+    writer = _replacing(history.repartition(buckets, "id", "t"), path)
+    writer.bucketBy(buckets, "id", "t").sortBy("id", "t").saveAsTable(name)
     return history.sparkSession.table(name)
 
 
-def _at(path: str | None) -> dict[str, str]:
-    return {"path": path} if path else {}
+def _replacing(rows: DataFrame, path: str | None) -> DataFrameWriter:
+    writer = rows.write.format("parquet").mode("overwrite")
+    if path is None:
+        return writer
+    Location(rows.sparkSession, path).require_replaceable()
+    return writer.option("path", path)

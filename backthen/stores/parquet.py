@@ -11,6 +11,7 @@ from backthen.stores.location import Location
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of any earlier output, and return them as read from there."""
+    Location(rows.sparkSession, path).require_replaceable()
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

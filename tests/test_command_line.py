@@ -77,6 +77,12 @@ def test_a_bad_job_fails_before_it_touches_the_output(settings, tmp_path, option
     assert list(earlier.parent.iterdir()) == [earlier]
 
 
+def test_a_folder_that_is_not_earlier_output_is_never_replaced(settings, tables):
+    with pytest.raises(SystemExit, match="isn't earlier output"):
+        main(["snapshot", settings(), str(day(5)), str(tables)])
+    assert {folder.name for folder in tables.iterdir()} == {"surnames", "heights"}
+
+
 def test_missing_arguments_settings_and_unwritable_output_fail(settings, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         main(["snapshot", settings()])
