@@ -49,9 +49,13 @@ class Location:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
     def write_text(self, text: str) -> None:
+        """Create or overwrite the file, in UTF-8."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or overwrite the file."""
         with closing(self._files.create(self._path, True)) as stream:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
 
     def move_to(self, path: str) -> None:
         """Rename the file or folder. Raises `FileExistsError` if the new name is taken."""
