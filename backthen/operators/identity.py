@@ -8,25 +8,10 @@ from pyspark.sql import functions as F
 from backthen.functions.columns import all_of, column
 from backthen.functions.time import Moment
 from backthen.history import attributes_of, date_column
+from backthen.operators.components import connected_components
 from backthen.operators.lookup import asof, cutoff
 from backthen.operators.skew import salted_join
 from backthen.operators.versions import latest, value_marks
-from backthen.stores.scratch import materialize
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """`(id, person_id)` for both ends of every link: the smallest id that it is connected to.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's
-    length, the number of links never grows, and a hub's links are never gathered in one place.
-    """
-    links = materialize(links.toDF("id", "other").distinct(), "links")
-    edges = _downward(links)
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
-    alone = _both_ways(links).select("id", F.col("id").alias("other"))
-    return edges.unionByName(alone).groupBy("id").agg(F.min("other").alias("person_id"))
 
 
 def resolve_aliases(aliases: DataFrame, d: Moment) -> DataFrame:
@@ -55,39 +40,5 @@ def merged_snapshot(histories: Sequence[DataFrame], aliases: DataFrame, d: Momen
 
 
 def _persons(aliases: DataFrame, d: Moment) -> DataFrame:
-    return connected_components(asof(aliases, d).toDF("id", "other").where("other IS NOT NULL"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("id", "other").union(edges.select("other", "id"))
-
-
-def _downward(edges: DataFrame) -> DataFrame:
-    ordered = edges.selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
-    return ordered.where("id != other")
-
-
-def _with_lowest(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
-    lowest = neighbours.groupBy("id").agg(F.min(F.least("id", "other")).alias("lowest"))
-    return salted_join(edges, lowest, "id", spread_by="other")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's greater neighbours to the lowest id around it."""
-    upward = edges.selectExpr("other AS id", "id AS other")
-    moved = _with_lowest(upward, _both_ways(edges))
-    return moved.selectExpr("other AS id", "lowest AS other").distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the lowest of them."""
-    moved = _with_lowest(edges, edges).select(
-        F.explode(F.array("id", "other")).alias("id"), F.col("lowest").alias("other")
-    )
-    return moved.where("id != other").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    tangled = F.bool_or(F.col("other") < F.col("id")) & (F.count("*") > 1)
-    return _both_ways(edges).groupBy("id").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    links = asof(aliases, d).toDF("id", "other").where("other IS NOT NULL")
+    return connected_components(links).toDF("id", "person_id")

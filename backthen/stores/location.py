@@ -22,6 +22,10 @@ class Location:
         if is_instance_of(spark.sparkContext._gateway, self._files, _CHECKSUM_FILE_SYSTEM):
             self._files = self._files.getRawFileSystem()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, so that it means the same in every process."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from backthen import Calendar
-from backthen.operators import hierarchy, identity
+from backthen.operators import components, hierarchy, identity
 from tests.support import bag, day
 
 
@@ -75,7 +75,7 @@ def test_components_of_chains_hubs_and_tangles_take_few_passes(table, passes):
     for a, b in links:
         merged = groups[a] | groups[b]
         groups |= dict.fromkeys(merged, merged)
-    found = identity.connected_components(table("a bigint, b bigint", links))
+    found = components.connected_components(table("a bigint, b bigint", links))
     assert bag(found) == bag((end, min(group)) for end, group in groups.items())
     assert passes["links"] <= 9
 
