@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from backthen.llm.runtime import ship_package, text_of
-from backthen.llm.words import WORD, Words, pair_codes, run_sums, slices, to_numpy
+from backthen.llm.words import WORD, Words, is_first, pair_codes, run_sums, slices, to_numpy
 
 MEASUREMENTS = {
     "n_words": "runs of characters other than ASCII white space",
@@ -70,7 +70,7 @@ def _characters(words: Words) -> dict[str, np.ndarray]:
 def _repetition(words: Words) -> dict[str, np.ndarray]:
     # With the text's number in the code, equal codes never come from different texts.
     codes = pair_codes(words.owners, words.ids)
-    first = _is_first(codes)
+    first = is_first(codes)
     top = np.zeros(len(words.lengths), np.int64)
     np.maximum.at(top, words.owners[first], np.bincount(codes))
     return {
@@ -105,12 +105,7 @@ def _lines(texts: pa.Array) -> dict[str, np.ndarray]:
     trailing = to_numpy(pc.match_substring_regex(lines, r"(\.\.\.|…)\s*$"))
     return {
         "n_lines": run_sums(worded, lengths),
-        "n_dup_lines": run_sums(worded & ~_is_first(codes), lengths),
+        "n_dup_lines": run_sums(worded & ~is_first(codes), lengths),
         "n_bullet_lines": run_sums(bulleted, lengths),
         "n_ellipsis_lines": run_sums(trailing, lengths),
     }
-
-
-def _is_first(codes: np.ndarray) -> np.ndarray:
-    """Codes are given in order of appearance, so a first occurrence raises the running maximum."""
-    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0

@@ -11,12 +11,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backthen.llm import bpe, discriminant, packing, rules
+from backthen.llm import (
+    bpe,
+    discriminant,
+    extraction,
+    jaccard,
+    katz_scoring,
+    neighbours,
+    packing,
+    rules,
+    surrogates,
+    web_archive,
+)
 from backthen.llm.runtime import fold_of
-from backthen.stores.scratch import scratch_path
+from backthen.stores.scratch import materialize, scratch_path
 
 QUALITY_THRESHOLD = 0.3
 SEQUENCE_WORDS = 1024
+LANGUAGE_MODEL_ORDER = 2
+NEIGHBOURS = 20
+QUERY_STRIDE = 20
+
+# The Spark setting with the key for surrogates. Its default is public, so set it for real data.
+SURROGATE_KEY_SETTING = "spark.backthen.surrogates.secret"
+_DEMONSTRATION_KEY = "demonstration"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -24,6 +42,11 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return jaccard.jaccard_join(read_table(spark, sf_dir, "documents"))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens and digests of both forms."""
     tokenizer = bpe.Tokenizer.named(spark, "byte_bpe_50k.tiktoken")
@@ -41,6 +64,21 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), SEQUENCE_WORDS)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a Katz model of four fifths of the documents."""
+    docs, path = read_table(spark, sf_dir, "documents"), scratch_path(spark, "katz")
+    model, scores = katz_scoring.fit_and_score(docs, path, LANGUAGE_MODEL_ORDER, ~_in_fold(1))
+    return scores.select(
+        "doc_id",
+        _in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's main measurements, its failed rules and the standard policy's verdict."""
     docs = read_table(spark, sf_dir, "documents")
@@ -59,6 +97,37 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text with surrogates for personal data, and the number of them."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key(spark), count="n_replaced")
+
+
+def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its record's type and its payload."""
+    pages = read_table(spark, sf_dir, "pages")
+    archives = web_archive.write_archives(pages, scratch_path(spark, "archives"))
+    summary = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = web_archive.read_records(web_archive.read_index(archives)).withColumns(summary)
+    records = materialize(records.drop("payload", "date"), "records")
+    resolved = web_archive.resolve_revisits(records, list(summary))
+    return resolved.select("page_id", *summary, "record_type", "refers_to", "url")
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's main text, with weights learnt from the pages that mark their article."""
+    pages = read_table(spark, sf_dir, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.fit_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors of greatest inner product with each vector whose id is divisible by 20."""
+    vectors = neighbours.usable_vectors(read_table(spark, sf_dir, "embeddings"))
+    asking = vectors.where(F.col("id") % QUERY_STRIDE == 0)
+    return neighbours.nearest_neighbours(asking, vectors, NEIGHBOURS)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being good, learnt from four fifths of the labels."""
     measured = discriminant.measure_documents(read_table(spark, sf_dir, "documents"))
@@ -75,5 +144,10 @@ def quality_model(
     return discriminant.fit_discriminant(measured, labels.where(~_in_fold(0)))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, _DEMONSTRATION_KEY)
+
+
 def _in_fold(fold: int) -> Column:
     return fold_of("doc_id").eqNullSafe(fold)

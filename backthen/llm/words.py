@@ -58,10 +58,19 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
-def pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Dense codes, by first appearance, that are equal exactly where both numbers are."""
-    keys = left.astype(np.int64) * (int(right.max(initial=0)) + 1) + right
-    return to_numpy(pa.array(keys).dictionary_encode().indices)
+def dense_codes(values: np.ndarray) -> np.ndarray:
+    """Number the different values from zero, in order of first appearance."""
+    return to_numpy(pa.array(values).dictionary_encode().indices)
+
+
+def pair_codes(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """`dense_codes` of pairs: they are equal exactly where both the code and the value are."""
+    return dense_codes(codes.astype(np.int64) * (int(values.max(initial=0)) + 1) + values)
+
+
+def is_first(codes: np.ndarray) -> np.ndarray:
+    """Where each of the `dense_codes` first appears: that is where the running maximum rises."""
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
 
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
