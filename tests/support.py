@@ -1,8 +1,9 @@
 """Building small inputs, comparing rows and stopping jobs."""
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -70,6 +71,13 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(freeze, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def plan(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in values}

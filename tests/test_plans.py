@@ -1,7 +1,5 @@
 """The physical plans have the shape that large and skewed tables need."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -16,7 +14,7 @@ from backthen.operators.snapshots import snapshot_outer, snapshot_single_pass
 from backthen.register.directory import JOBS
 from backthen.register.tables import YEAR_END_2020, Register
 from backthen.stores.catalog import publish_bucketed
-from tests.support import day, session_settings
+from tests.support import day, plan, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -27,12 +25,6 @@ READ_ONLY_JOBS = [
 ]
 
 
-def plan(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
-
-
 def count(operator: str, result: DataFrame) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan(result), re.MULTILINE))
 
