@@ -23,8 +23,8 @@ _WITNESSES = {offset: (f"years{n}", f"level{n}") for n, offset in enumerate((3,
 _RATE_SPAN = 0.5
 # Growth is not projected over more than this many years.
 _REACH = 3
-# An entity's own scatter counts once this many of its dates lie within a month of the one before.
-_SCATTER_DATES = 20
+# An entity's own scatter has the weight n / (n + this) when it was seen on n dates.
+_SCATTER_EVIDENCE = 20
 # For normal noise, nine in ten absolute errors are below this many standard deviations.
 _NINTH_DECILE_SIGMAS = 1.645
 # The factors by which a value in the wrong unit is off.
@@ -65,7 +65,8 @@ def anomaly_scores(
     growth = _learn_growth(days, (plausible[1] - plausible[0]) / _BANDS)
     judged = materialize(_with_expectation(days, growth), "expectations")
     # Values recorded in whole units are never more exact than half a unit.
-    noise = F.greatest(_lookup(_learn_noise(judged), F.col("remoteness")), "scatter", F.lit(0.5))
+    usual = F.greatest(_lookup(_learn_noise(judged), F.col("remoteness")), F.lit(0.5))
+    noise = usual + F.col("scatter_weight") * F.greatest(F.col("scatter") - usual, F.lit(0.0))
 
     value, expected = F.col("value"), F.col("expected")
     tolerance = threshold * F.col("noise")
@@ -101,7 +102,7 @@ def _with_witnesses(levels: DataFrame) -> DataFrame:
 
 
 def _with_scatter(days: DataFrame) -> DataFrame:
-    """Add how much an often measured entity's values typically differ within weeks, else null.
+    """Add how much an entity's values typically differ within weeks, and how far to trust that.
 
     A catch-all id pools many people. Without this, nearly all its rows would count as mistakes
     and drown out the real ones. The geometric mean keeps a few real ones from raising it.
@@ -111,8 +112,9 @@ def _with_scatter(days: DataFrame) -> DataFrame:
     logarithm = F.when(years <= 1 / 12, F.log1p(variance))
     entity = along().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     scatter = F.sqrt(F.expm1(F.avg(logarithm).over(entity)))
-    enough = F.count(logarithm).over(entity) >= _SCATTER_DATES
-    return days.withColumn("scatter", F.when(enough, scatter)).drop("variance")
+    n_dates = F.count(logarithm).over(entity)
+    weight = n_dates / (n_dates + _SCATTER_EVIDENCE)
+    return days.withColumns({"scatter": scatter, "scatter_weight": weight}).drop("variance")
 
 
 def _learn_growth(days: DataFrame, band_width: float) -> _Growth:
@@ -157,6 +159,7 @@ def _with_expectation(days: DataFrame, growth: _Growth) -> DataFrame:
         "level",
         "valid_to",
         "scatter",
+        "scatter_weight",
         F.coalesce("expected", F.lit(growth.typical_level)).alias("expected"),
         F.coalesce(nearest, F.lit(-1)).alias("remoteness"),
     )

@@ -1,20 +1,21 @@
 """Looking at a history from several earlier days at once, to make training examples."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def seen_from_cuts(rows: DataFrame, cut: date, horizon_days: int, earlier_cuts: int) -> DataFrame:
+def seen_from_cuts(
+    rows: DataFrame, cut: date, horizon_days: int, earlier_cuts: int | None = None
+) -> DataFrame:
     """Each row once per cut whose past or horizon it lies in, with `cut` and `ahead` in days.
 
-    Besides `cut` there are `earlier_cuts` more, each one horizon before the next. Their horizons
-    end by `cut`, so examples made from them hold nothing that was unknown on that day.
+    Before `cut` lie more cuts, one horizon apart, back to the oldest row unless `earlier_cuts`
+    limits them. Their horizons end by `cut`, so their examples hold nothing unknown on that day.
     """
-    cuts = [cut - timedelta(days=horizon_days * back) for back in range(earlier_cuts + 1)]
-    return (
-        rows.withColumn("cut", F.explode(F.lit(cuts)))
-        .withColumn("ahead", F.datediff("t", "cut"))
-        .where(F.col("ahead") <= horizon_days)
-    )
+    reach = F.floor(F.datediff(F.lit(cut), "t") / horizon_days).cast("int") + 1
+    steps = F.sequence(F.lit(0), F.least(reach, F.lit(earlier_cuts)))
+    cuts = F.transform(steps, lambda back: F.date_sub(F.lit(cut), back * horizon_days))
+    seen = rows.where(reach >= 0).withColumn("cut", F.explode(cuts))
+    return seen.withColumn("ahead", F.datediff("t", "cut"))

@@ -23,16 +23,14 @@ _OLDEST_YEARS = 6.0
 _TREND_EVIDENCE = 0.5
 
 
-def forecast(
-    history: DataFrame, cut: date, horizon_days: int = DAYS_PER_YEAR, earlier_cuts: int = 3
-) -> DataFrame:
+def forecast(history: DataFrame, cut: date, horizon_days: int = DAYS_PER_YEAR) -> DataFrame:
     """Predict each entity's last measurement within the horizon from what was known at `cut`.
 
-    Gives `(id, last, target_t, actual, predicted)`. A linear model learns at earlier cuts how to
-    blend an entity's own recent trend with the usual growth at its level. Without any example to
-    learn from, the last value is carried forward.
+    Gives `(id, last, target_t, actual, predicted)`. A linear model learns, from every earlier
+    horizon back to the history's start, how to blend an entity's own recent trend with the usual
+    growth at its level. Without any example to learn from, the last value is carried forward.
     """
-    examples = materialize(_examples(history, cut, horizon_days, earlier_cuts), "examples")
+    examples = materialize(_examples(history, cut, horizon_days), "examples")
     past, present = examples.where(F.col("cut") < cut), examples.where(F.col("cut") == cut)
     past = past.withColumn("label", F.col("actual") - F.col("last"))
     centre, spread, lowest, highest = past.agg(
@@ -60,7 +58,7 @@ def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
     return errors.first().asDict()
 
 
-def _examples(history: DataFrame, cut: date, horizon_days: int, earlier_cuts: int) -> DataFrame:
+def _examples(history: DataFrame, cut: date, horizon_days: int) -> DataFrame:
     """One row per entity and cut: a weighted line through its past, and the value to predict."""
     measured = versions_of(history).where("value IS NOT NULL")
     days = measured.groupBy("id", "t").agg(F.avg("value").alias("y"))
@@ -75,7 +73,7 @@ def _examples(history: DataFrame, cut: date, horizon_days: int, earlier_cuts: in
     evidence = F.sum(weight) * (mean(x * x) - mean(x) * mean(x))
     covariance = F.sum(weight) * (mean(x * y) - mean(x) * mean(y))
     return (
-        seen_from_cuts(days, cut, horizon_days, earlier_cuts)
+        seen_from_cuts(days, cut, horizon_days)
         .groupBy("id", "cut")
         .agg(
             F.max_by(y, F.when(known, F.col("t"))).alias("last"),

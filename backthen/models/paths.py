@@ -1,97 +1,138 @@
 """Grouping entities by the sequence of states they go through."""
 
 import json
-import math
 from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backthen.history import versions_of
 from backthen.operators.lookup import cutoff
 from backthen.operators.skew import salted_join
-from backthen.operators.versions import along
 from backthen.stores.scratch import materialize
 
+# The state of an entity whose current value is null or none of the listed states.
+UNKNOWN = "unknown"
+
 # The chance given to a state that no member of a cluster is in.
 _RARE = 0.01
+_MAX_PASSES = 30
 
 
 def term_paths(
-    history: DataFrame, states: Sequence[str], first: date, last: date, n_terms: int, term_days: int
+    history: DataFrame, states: Sequence[str], first: date, last: date, term_days: int
 ) -> DataFrame:
-    """`(id, path)`: an entity's state at its start and then term by term, as far as `last`.
+    """`(id, path)`: an entity's state at its start and then term by term, all the way to `last`.
 
-    The start is its first date, or `first` if that is later. Rows in none of the `states` are
-    ignored, and of tied rows the one listed last in `states` counts.
+    Dates before `first` are placeholders: their values hold, but the start is the first real date,
+    or `last` if there is none. A null or unlisted value hides older ones and shows as `UNKNOWN`.
+    Of tied rows the one listed last in `states` counts.
     """
-    known = versions_of(cutoff(history, last)).where(F.col("value").isin(*states))
-    rank = F.array_position(F.lit(list(states)), F.col("value")).cast("int")
-    days = known.groupBy("id", "t").agg(F.max(rank).alias("rank"))
-    started = days.withColumn("start", F.greatest(F.min("t").over(along()), F.lit(first)))
+    rank = F.coalesce(F.array_position(F.lit(list(states)), F.col("value")), F.lit(0)).cast("int")
+    days = versions_of(cutoff(history, last)).groupBy("id", "t").agg(F.max(rank).alias("rank"))
+    entities = days.groupBy("id").agg(
+        F.coalesce(F.min(F.when(F.col("t") >= first, F.col("t"))), F.lit(last)).alias("start"),
+        F.collect_list(F.struct("t", "rank")).alias("days"),
+    )
 
-    def state_in(term: int) -> Column:
-        day = F.date_add("start", term * term_days)
-        visible = F.when((F.col("t") <= day) & (day <= last), F.col("t"))
-        return F.element_at(F.lit(list(states)), F.max_by("rank", visible))
+    def state_in(term: Column) -> Column:
+        known = F.filter("days", lambda day: day.t <= F.date_add("start", term * term_days))
+        return F.get(F.lit([UNKNOWN, *states]), F.array_max(known).rank)
 
-    path = F.array_compact(F.array(*map(state_in, range(n_terms))))
-    return started.groupBy("id").agg(path.alias("path"))
+    terms = F.sequence(F.lit(0), F.floor(F.datediff(F.lit(last), "start") / term_days).cast("int"))
+    return entities.select("id", F.transform(terms, state_in).alias("path"))
 
 
-def cluster_paths(paths: DataFrame, states: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+def cluster_paths(paths: DataFrame, states: Sequence[str], k: int) -> DataFrame:
     """Add to `(id, path)` a `cluster`, that cluster's `typical_path`, and the path's `fit` to it.
 
-    K-means runs on the distinct paths of full length, weighted by their number of entities. Every
-    path then joins the cluster that is most probable given the terms it has, so entities that are
-    still under way don't form clusters of newcomers. Clusters are numbered from 0 by falling
-    size. `fit` is the share of the cluster that is in the path's own state, averaged over terms.
+    A cluster is a distribution of states for each term. Every path joins the cluster under which
+    its own terms are most probable, and shapes just those terms, until nothing moves. So all
+    entities count, and those still under way don't form clusters of newcomers. There are at most
+    `k` clusters, numbered from 0 by falling size. `fit` is the share of the cluster that is in the
+    path's own state, averaged over terms. Only tallies by cluster, term and state are collected.
     """
+    names = [*states, UNKNOWN]
+
+    def cell(state: Column, term: Column) -> Column:
+        return (term * len(names) + F.array_position(F.lit(names), state) - 1).cast("int")
+
     paths = materialize(paths, "paths")
-    kinds = paths.groupBy("path").count().withColumn("point", _one_hot(F.col("path"), states))
+    kinds = paths.groupBy("path").count().withColumn("cells", F.transform("path", cell))
     kinds = materialize(kinds, "kinds")
-    (n_terms,) = kinds.agg(F.max(F.size("path"))).first()
-    clusters = _k_means(kinds.where(F.size("path") == n_terms), k, seed) if n_terms else [(1, [])]
-
-    def candidate(number: int, size: int, centre: list[float]) -> Column:
-        log_likelihood = _dot(F.col("point"), [math.log(share + _RARE) for share in centre])
-        likeliest = [states[i] for i in np.reshape(centre, (-1, len(states))).argmax(axis=1)]
-        return F.struct(
-            (log_likelihood + math.log(size)).alias("evidence"),
-            F.lit(number).alias("cluster"),
-            F.lit(likeliest).cast("array<string>").alias("typical_path"),
-            (_dot(F.col("point"), centre) / F.size("path")).alias("fit"),
-        )
-
-    best = F.array_max(F.array(*(candidate(n, *cluster) for n, cluster in enumerate(clusters))))
-    assigned = kinds.select("path", best.alias("best")).select("path", "best.*")
+    tallies = _fit(kinds, len(names), k)
+
+    typical = [[names[term.argmax()] for term in own if term.any()] for own in tallies]
+    cluster = F.col("cluster")
+    assigned = kinds.withColumn("cluster", _likeliest(tallies)).select(
+        "path",
+        "cluster",
+        _constant(typical, "string")[cluster].alias("typical_path"),
+        (_total(_constant(_shares(tallies).tolist())[cluster]) / F.size("path")).alias("fit"),
+    )
     return salted_join(paths, assigned, "path", spread_by="id").select(
         "id", "path", "cluster", "typical_path", "fit"
     )
 
 
-def _one_hot(path: Column, states: Sequence[str]) -> Column:
-    def flags(state: Column) -> Column:
-        return F.array(*((state == known).cast("double") for known in states))
+def _fit(kinds: DataFrame, n_states: int, k: int) -> np.ndarray:
+    """The number of entities by cluster, term and state."""
+    n_terms = kinds.agg(F.max(F.size("path"))).first()[0]
+    if not n_terms:
+        return np.ones((1, 1, n_states))
+    tallies = _table(_seeds(kinds, k), n_terms, n_states)
+    for _ in range(_MAX_PASSES):
+        cells = kinds.select(_likeliest(tallies).alias("cluster"), "cells", "count")
+        cells = cells.select("cluster", F.explode("cells").alias("cell"), "count")
+        counts = cells.groupBy("cluster", "cell").sum("count").collect()
+        earlier, tallies = tallies, _table(counts, n_terms, n_states)
+        if np.array_equal(earlier, tallies):
+            break
+    return tallies
+
+
+def _seeds(kinds: DataFrame, k: int) -> list[tuple[int, int, int]]:
+    """Start each cluster from the path whose entities the earlier seeds explain least."""
+    seeds: list[list[int]] = []
+    while len(seeds) < k:
+        misses = F.transform(
+            _constant([[], *seeds], "int"), lambda seed: F.size(F.array_except("cells", seed))
+        )
+        worst = F.max(F.struct(F.array_min(misses) * F.col("count"), "cells"))
+        unexplained, cells = kinds.agg(worst).first()[0]
+        if not unexplained:
+            break
+        seeds.append(cells)
+    return [(number, cell, 1) for number, cells in enumerate(seeds) for cell in cells]
+
+
+def _table(counts: Sequence[tuple[int, int, int]], n_terms: int, n_states: int) -> np.ndarray:
+    """Rows of `(cluster, cell, count)` as an array, with the largest cluster first."""
+    clusters = {number: np.zeros((n_terms, n_states)) for number, _, _ in sorted(counts)}
+    for number, cell, count in counts:
+        clusters[number].flat[cell] = count
+    return np.array(sorted(clusters.values(), key=lambda own: -own[0].sum()))
+
+
+def _shares(tallies: np.ndarray) -> np.ndarray:
+    """By cluster and cell, the state's share. A term that a cluster lacks has everyone's shares."""
+    seen = np.where(tallies.any(axis=2, keepdims=True), tallies, tallies.sum(axis=0))
+    return (seen / np.maximum(seen.sum(axis=2, keepdims=True), 1)).reshape(len(tallies), -1)
+
 
-    return F.flatten(F.transform(path, flags))
+def _likeliest(tallies: np.ndarray) -> Column:
+    logs = np.log(_shares(tallies) + _RARE)
+    # Every path has exactly one cell of the first term, so those can carry the cluster's size.
+    logs[:, : tallies.shape[2]] += np.log(tallies[:, 0].sum(axis=1, keepdims=True))
+    ranked = F.transform(_constant(logs.tolist()), lambda own, n: F.struct(-_total(own), n.alias("n")))
+    return F.array_min(ranked).n
 
 
-def _dot(point: Column, weights: list[float]) -> Column:
-    constants = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-    products = F.transform(point, lambda x, i: x * constants[i])
-    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+def _total(by_cell: Column) -> Column:
+    return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + by_cell[cell])
 
 
-def _k_means(complete: DataFrame, k: int, seed: int) -> list[tuple[int, list[float]]]:
-    """The number of entities and the centre of at most `k` clusters, the largest first."""
-    points = complete.select(array_to_vector(F.col("point")).alias("features"), "count")
-    # The default solver fails if there are fewer than k distinct points.
-    model = KMeans(k=k, seed=seed, weightCol="count", solver="row").fit(points)
-    sizes = model.transform(points).groupBy("prediction").sum("count").collect()
-    centres = model.clusterCenters()
-    return sorted(((size, centres[number].tolist()) for number, size in sizes), reverse=True)
+def _constant(rows: list[list], kind: str = "double") -> Column:
+    return F.from_json(F.lit(json.dumps(rows)), f"array<array<{kind}>>")

@@ -27,13 +27,13 @@ def state_risk(
     at_risk: Sequence[str],
     outcome: str,
     horizon_days: int = DAYS_PER_YEAR,
-    earlier_cuts: int = 4,
+    earlier_cuts: int | None = 4,
 ) -> DataFrame:
     """The probability that an entity in an `at_risk` state at `cut` reaches `outcome` in time.
 
     Gives `(id, states, happened, risk)`, where `states` lists its current at-risk states. A
-    logistic model learns from earlier cuts, whose outcomes are all known by `cut`. Without any
-    example to learn from, every risk is one half.
+    logistic model learns from the labelled rows of the last `earlier_cuts` cuts, whose outcomes are
+    all known by `cut`; `None` takes all cuts. Without any example, every risk is one half.
     """
     rows = seen_from_cuts(versions_of(history), cut, horizon_days, earlier_cuts)
     examples = materialize(_examples(rows, at_risk, outcome), "examples")

@@ -45,8 +45,8 @@ def height_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_path_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
-    """Group students by their statuses in their first twelve half-year terms."""
+    """Group students by their statuses in every half-year term from their start."""
     statuses = Register(spark, folder).history("stud_status")
     tidy = statuses.selectExpr("id", "t", "lower(trim(status)) AS status")
-    paths = term_paths(tidy, STATUSES, FIRST_DAY, LAST_DAY, n_terms=12, term_days=183)
+    paths = term_paths(tidy, STATUSES, FIRST_DAY, LAST_DAY, term_days=183)
     return in_register_terms(cluster_paths(paths, STATUSES, k))

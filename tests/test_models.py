@@ -59,6 +59,13 @@ def test_the_forecast_learns_steady_growth_despite_odd_rows(history):
     assert errors["model"] < 0.6 and errors["last_value"] > 2.5
 
 
+def test_the_forecast_learns_from_the_earliest_years_too(history):
+    rows = [(entity, d, 100 + entity + d // 50) for entity in range(40) for d in (0, 300, 600)]
+    rows += [(99, 3350, 120), (99, 3650, 126), (99, 3950, 132)]
+    (row,) = forecast(history(rows, kind="int"), day(3650)).collect()
+    assert row.predicted == pytest.approx(132)
+
+
 def test_without_earlier_data_the_last_value_is_carried_forward(history):
     rows = history([(1, 0, 150), (1, 100, 152)], kind="int")
     assert bag(forecast(rows, day(10))) == bag([(1, 150.0, day(100), 152.0, 150.0)])
@@ -128,18 +135,37 @@ def test_planted_mistakes_are_found_and_good_measurements_left_alone(history):
     assert area_under_curve(*zip(*ranked)) == 1
 
 
-def test_paths_are_looked_up_term_by_term_from_each_start(history):
-    rows = [(1, 5, "in"), (1, 15, "out"), (1, 15, "in"), (1, 16, "junk"), (1, 26, "in")]
-    rows += [(2, -999, "in"), (2, 30, "out"), (3, 25, "in"), (4, 41, "in")]
-    rows += [(None, 0, "in"), (1, None, "out"), (1, 6, None), (3, 25, "in")]
-    paths = term_paths(history(rows), ["in", "out"], day(0), day(40), n_terms=4, term_days=10)
+def test_scores_change_smoothly_with_the_number_of_an_entitys_dates(history):
+    rows = [(entity, 7 * n, 150) for entity in range(100, 200) for n in range(40)]
+    rows += [(dates, 7 * n, 150 + 10 * (n % 2)) for dates in range(15, 27) for n in range(dates)]
+    scored = anomaly_scores(history(rows, kind="int"), (50, 250)).where("id < 100")
+    scores = np.array([r.score for r in scored.where(F.col("t") == day(35)).orderBy("id").collect()])
+    assert len(scores) == 12 and np.all(np.diff(scores) < 0)
+    assert np.all(scores[1:] > 0.95 * scores[:-1])
+
+
+def test_paths_are_looked_up_term_by_term_from_each_real_start_to_the_end(history):
+    rows = [(1, 165, "in"), (1, 175, "out"), (1, 175, "in"), (1, 176, "junk"), (1, 186, "in")]
+    rows += [(2, -999, "in"), (2, 190, "out"), (3, 185, "in"), (3, 185, "in"), (3, 186, None)]
+    rows += [(4, 201, "in"), (5, -999, "in"), (6, 0, "in"), (6, 150, "out")]
+    rows += [(None, 0, "in"), (1, None, "out")]
+    paths = term_paths(history(rows), ["in", "out"], day(0), day(200), term_days=10)
     assert dict(paths.collect()) == {
-        1: ["in", "out", "out", "in"],
-        2: ["in", "in", "in", "out"],
-        3: ["in", "in"],
+        1: ["in", "out", "unknown", "in"],
+        2: ["out", "out"],
+        3: ["in", "unknown"],
+        5: ["in"],
+        6: ["in"] * 15 + ["out"] * 6,
     }
 
 
+def test_a_pattern_of_recent_entities_alone_gets_a_cluster(table):
+    kinds = ["aaaaaacccc"] * 150 + ["aabbbbbbbb"] * 100 + ["aaa"] * 80 + ["cbc"] * 30
+    rows = table("id int, path array<string>", enumerate(map(list, kinds)))
+    found = {"".join(r.path): "".join(r.typical_path) for r in cluster_paths(rows, "abc", 3).collect()}
+    assert found == {kind: kind for kind in kinds} | {"aaa": "aaaaaacccc"}
+
+
 def test_planted_kinds_of_path_are_recovered_and_short_paths_join_them(table):
     rng = random.Random(5)
     kinds = ["aaaaaacccc"] * 150 + ["aabbbbbbbb"] * 100 + ["cccaaaaaaa"] * 50
