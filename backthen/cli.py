@@ -2,6 +2,7 @@
 
 import argparse
 import getpass
+import inspect
 import logging
 import os
 import sys
@@ -70,13 +71,16 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a snapshot for every day of a calendar that the store doesn't have yet."""
     calendar = Calendar.read(spark.read.parquet(args.calendar))
-    histories = _settings(spark, args).histories(spark)
+    histories = _settings(spark, args).histories(spark, until=max(calendar.days, default=None))
     backfill(histories, calendar, SnapshotStore(spark, args.store), max_days=args.max_days)
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the student register's jobs and write its result as Parquet."""
-    write_parquet(JOBS[args.job](spark, args.folder), args.output)
+    job, options = JOBS[args.job], {"store": args.store} if args.store else {}
+    if args.store and "store" not in inspect.signature(job).parameters:
+        raise ValueError(f"the job {args.job} stores nothing")
+    write_parquet(job(spark, args.folder, **options), args.output)
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
@@ -129,4 +133,5 @@ def _parser() -> argparse.ArgumentParser:
     register.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of: %(choices)s")
     register.add_argument("folder")
     register.add_argument("output")
+    register.add_argument("--store", help="keep what the job stores here, and resume from it")
     return parser

@@ -19,16 +19,22 @@ def moment(d: Moment, axis: T.DataType) -> Column:
     value that fits only by losing something, such as a time of day on a date axis, raises
     `TypeError`.
     """
-    if isinstance(d, str):
-        d = _parse(d, axis)
-    if not _fits(d, axis):
-        raise TypeError(f"{d!r} is not a point on a time axis of type {axis.simpleString()}")
+    d = point_on(d, axis)
     if isinstance(d, date):
         # Going through text keeps Python's local time zone out of the value.
         return F.lit(d.isoformat()).cast(axis)
     return F.lit(None).cast(axis) if d is None else F.lit(d)
 
 
+def point_on(d: Moment, axis: T.DataType) -> Moment:
+    """`d` as a Python value, parsed and checked as `moment` describes."""
+    if isinstance(d, str):
+        d = _parse(d, axis)
+    if not _fits(d, axis):
+        raise TypeError(f"{d!r} is not a point on a time axis of type {axis.simpleString()}")
+    return d
+
+
 def date_literal(day: date | None) -> Column:
     """A day as a literal. Unlike `F.lit`, this works for the years before 1000 too."""
     return moment(day, T.DateType())

@@ -21,6 +21,8 @@ from backthen.functions.columns import column, union_all
 # Names that the operators give to their own output; their working columns start with "_".
 RESERVED_NAMES = frozenset({"id", "t", "as_of", "attr", "valid_from", "valid_to"})
 
+_RENAME_HINT = "rename it with alias= or in the settings' [Rename] section"
+
 
 @dataclass(frozen=True)
 class Roles:
@@ -75,7 +77,7 @@ def attributes_of(histories: Sequence[DataFrame]) -> list[str]:
     names = [name.lower() for name in attributes + [date_column(name) for name in attributes]]
     for name in attributes:
         if names.count(name.lower()) > 1:
-            raise ValueError(f"attribute name {name!r} clashes; rename it with alias=")
+            raise ValueError(f"attribute name {name!r} clashes; {_RENAME_HINT}")
     return attributes
 
 
@@ -146,4 +148,4 @@ def _find(names: list[str], role: int | str) -> str:
 
 def _reject_reserved(name: str) -> None:
     if name.lower() in RESERVED_NAMES or name.startswith("_"):
-        raise ValueError(f"attribute name {name!r} is reserved; rename it with alias=")
+        raise ValueError(f"attribute name {name!r} is reserved; {_RENAME_HINT}")

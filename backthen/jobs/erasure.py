@@ -10,6 +10,7 @@ from backthen.functions.columns import column, union_all
 from backthen.functions.time import Moment
 from backthen.history import versions_of
 from backthen.operators.lookup import cutoff
+from backthen.operators.skew import rows_of
 from backthen.stores.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,10 @@ def erase(tables: Mapping[str, StoredTable], due: DataFrame, journal: StoredTabl
     instead, since the table that `due` came from may already have lost them. Returns the account
     `(table_name, n_before, n_after, n_entities)`.
 
-    Folders that earlier runs wrote and that no table uses any more still hold erased rows. They
-    are named in a warning, and the erasure is complete once their owner has removed them.
+    A table without rows to erase is not rewritten. The superseded folders that this process wrote
+    are deleted. Those of earlier processes still hold erased rows, and the library never deletes
+    what it didn't make: they are listed in the journal's fact `to_remove` and in a warning, by
+    every run, until their owner has removed them.
     """
     if not journal.facts().get("unfinished"):
         journal.replace(due.select("id").distinct(), unfinished=True)
@@ -53,18 +56,22 @@ def erase(tables: Mapping[str, StoredTable], due: DataFrame, journal: StoredTabl
         accounts.append(account)
 
     journal.replace(ids.where(F.lit(False)), unfinished=False)
-    for table in (*tables.values(), journal):
-        for folder in table.drop_superseded():
-            log.warning("Remove %s to complete the erasure", folder)
+    to_remove = [path for table in (*tables.values(), journal) for path in table.drop_superseded()]
+    journal.record(to_remove=to_remove)
+    for path in to_remove:
+        log.warning("Remove %s to complete the erasure", path)
     return union_all(accounts)
 
 
 def _rewrite_without(table: StoredTable, ids: DataFrame, erasure: str) -> None:
     """Erase the ids, and record with the change the counts that can't be taken afterwards."""
-    rows = table.read()
-    key = rows.columns[0]
-    due = ids.select(F.col("id").alias(key), F.lit(True).alias("_due"))
-    sizes = rows.groupBy(column(key)).agg(F.count("*").alias("_rows")).join(due, key, "left")
-    n_before, n_erased = sizes.agg(F.sum("_rows"), F.count("_due")).first()
-    kept = rows.join(due, key, "left_anti")
-    table.replace(kept, erasure=erasure, n_before=n_before or 0, n_erased=n_erased)
+    stored = table.read()
+    rows = stored.select(column(stored.columns[0]).alias("id"), F.struct("*").alias("row"))
+    sizes = rows.groupBy("id").count().join(ids.withColumn("due", F.lit(True)), "id", "left")
+    n_before, n_erased = sizes.agg(F.sum("count"), F.count("due")).first()
+    facts = {"erasure": erasure, "n_before": n_before or 0, "n_erased": n_erased}
+    # Under a patch, the files may hold rows of a due id that the table no longer shows.
+    if n_erased or (table.is_patched() and not ids.isEmpty()):
+        table.replace(rows_of(rows, ids, "left_anti").select("row.*"), **facts)
+    else:
+        table.record(**facts)

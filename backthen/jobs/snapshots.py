@@ -15,6 +15,7 @@ from backthen.operators.calendar import Calendar
 from backthen.operators.changes import apply_changes, valid_changes
 from backthen.operators.lookup import current
 from backthen.operators.series import snapshot_series
+from backthen.operators.skew import rows_of
 from backthen.operators.snapshots import snapshot
 from backthen.plans.settings import Settings
 from backthen.stores.parquet import write_parquet
@@ -38,8 +39,8 @@ def run_snapshot(
 
     Missing tables and bad roles are found before the output is touched.
     """
-    rows = snapshot(settings.histories(spark), d, mirror=mirror, keep_id=keep_id)
-    return write_parquet(rows, output)
+    histories = settings.histories(spark, until=None if mirror else d)
+    return write_parquet(snapshot(histories, d, mirror=mirror, keep_id=keep_id), output)
 
 
 def backfill(
@@ -80,25 +81,30 @@ def restate(
     """Bring the calendar's stored snapshots in line with the histories after a change feed.
 
     Returns `(as_of, id, a1..an, delta)`, the number of rows gained or lost. Only the entities that
-    the feed names are evaluated again, and only the days that differ are rewritten. Days that a
-    stop left unfinished are first written afresh.
-    """
-    backfill([apply_changes(history, changes) for history in histories], calendar, store)
-
-    named = valid_changes(changes, attributes_of(histories)).select("id")
-    affected = materialize(named.distinct(), "affected")
-    corrected = [
-        apply_changes(history.join(affected, "id", "left_semi"), changes) for history in histories
-    ]
-    fresh = materialize(snapshot_series(corrected, calendar), "restated")
-    published = calendar.restrict(store.read()) if calendar.days else fresh
-    deltas = materialize(_deltas(published.join(affected, "id", "left_semi"), fresh), "deltas")
+    the feed names are evaluated again, and only the days that differ are rewritten. A day that the
+    store lacks is first stored as it was before the changes.
 
-    differing = Calendar.read(deltas)
+    The deltas are committed beside the days before any day is rewritten. After a stop, a run with
+    the same feed finishes the rewriting and returns them all; another feed raises `ValueError`.
+    """
+    valid = valid_changes(changes, attributes_of(histories))
+    feed = list(valid.agg(F.count("*"), F.bit_xor(F.xxhash64("change_id"))).first())
+    journal = StoredTable(store.spark, f"{store.path}/_restatement")
+    if journal.facts().get("unfinished"):
+        if journal.facts()["feed"] != feed:
+            raise ValueError(f"finish the stopped restatement of {store.path} with its own feed")
+        differing = Calendar.read(journal.read())
+        rows = snapshot_series([apply_changes(history, changes) for history in histories], differing)
+    else:
+        store.require_columns(snapshot_series(histories, calendar))
+        backfill(histories, calendar, store)
+        deltas, rows = _restated(histories, valid, calendar, store)
+        journal.replace(deltas, unfinished=True, feed=feed)
+        differing = Calendar.read(journal.read())
     if differing.days:
-        rows = fresh.unionByName(published.join(affected, "id", "left_anti"))
         store.write_days(differing.restrict(rows), differing.days)
-    return deltas
+    journal.record(unfinished=False)
+    return journal.read()
 
 
 def roll_forward(state: StoredTable, histories: Sequence[DataFrame], day: date) -> None:
@@ -107,8 +113,7 @@ def roll_forward(state: StoredTable, histories: Sequence[DataFrame], day: date)
     Only versions dated after the stored day are read, so a version that arrives backdated needs a
     new state. Each history is kept apart, since an entity may get its other attributes later.
     """
-    if state.exists():
-        reached = _day_of(state)
+    if reached := day_reached(state):
         if day < reached:
             raise ValueError(f"the state is at {reached} and can't go back to {day}")
         if day == reached:
@@ -120,16 +125,29 @@ def roll_forward(state: StoredTable, histories: Sequence[DataFrame], day: date)
     state.replace(stack([current(history, day) for history in histories]), day=day.isoformat())
 
 
+def day_reached(state: StoredTable) -> date | None:
+    """The day to which `roll_forward` has brought the state, if it has run."""
+    return date.fromisoformat(state.facts()["day"]) if state.exists() else None
+
+
 def rolled_snapshot(state: StoredTable) -> DataFrame:
     """The snapshot, with dates, of the day to which `roll_forward` has brought the state."""
-    return snapshot(unstack(state.read()), _day_of(state), keep_dates=True)
+    return snapshot(unstack(state.read()), day_reached(state), keep_dates=True)
+
+
+def _restated(
+    histories: Sequence[DataFrame], changes: DataFrame, calendar: Calendar, store: SnapshotStore
+) -> tuple[DataFrame, DataFrame]:
+    """The deltas that valid changes cause, and all rows of the calendar's days after them."""
+    affected = materialize(changes.select("id").distinct(), "affected")
+    corrected = [apply_changes(rows_of(history, affected), changes) for history in histories]
+    fresh = materialize(snapshot_series(corrected, calendar), "restated")
+    published = calendar.restrict(store.read()) if calendar.days else fresh
+    untouched = rows_of(published, affected, "left_anti")
+    return _deltas(rows_of(published, affected), fresh), fresh.unionByName(untouched)
 
 
 def _deltas(before: DataFrame, after: DataFrame) -> DataFrame:
     signed = [after.withColumn("_sign", F.lit(1)), before.withColumn("_sign", F.lit(-1))]
     rows = union_all(signed).groupBy(*map(column, after.columns))
     return rows.agg(F.sum("_sign").alias("delta")).where("delta != 0")
-
-
-def _day_of(state: StoredTable) -> date:
-    return date.fromisoformat(state.facts()["day"])

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column
 from backthen.functions.time import Moment, moment
-from backthen.history import attribute_of
+from backthen.history import attribute_of, attributes_of
+from backthen.operators.lookup import cutoff
+from backthen.operators.skew import heavy_ids
+from backthen.operators.snapshots import snapshot
+from backthen.stores.scratch import materialize
 
 
 def valid_changes(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -27,15 +31,7 @@ def invalid_changes(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 def winning_changes(changes: DataFrame, attribute: str) -> DataFrame:
     """`(id, t, op, attribute)`: the last valid change to each version. Works on streams too."""
-    winner = F.max_by(F.struct("op", column(attribute)), F.struct("recorded_at", "change_id"))
-    # Grouped by id and t alone, the result would enter a join on them without a shuffle of its
-    # own, and Spark splits a hot key only between two shuffles.
-    return (
-        valid_changes(changes, [attribute])
-        .groupBy("attr", "id", "t")
-        .agg(winner.alias("_winner"))
-        .select("id", "t", "_winner.*")
-    )
+    return _winners(changes, [attribute]).drop("attr")
 
 
 def put_rows(winners: DataFrame) -> DataFrame:
@@ -45,14 +41,43 @@ def put_rows(winners: DataFrame) -> DataFrame:
 
 def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The history after the feed. Rows that no valid change names stay exactly as they are."""
-    winners = winning_changes(changes, attribute_of(history))
-    return history.join(winners, ["id", "t"], "left_anti").unionByName(put_rows(winners))
+    return _with_winners(history, winning_changes(changes, attribute_of(history)))
+
 
+def snapshot_as_known(
+    histories: Sequence[DataFrame], changes: DataFrame, d: Moment, instant: Moment
+) -> DataFrame:
+    """The snapshot at `d` as it stood at an instant, without the changes recorded after that.
 
-def as_known(history: DataFrame, changes: DataFrame, instant: Moment) -> DataFrame:
-    """The history as it stood at an instant, without the changes recorded after it."""
+    The feed is aggregated once, for all histories, and stored. Spark then knows its true size, and
+    leaves the histories in place for the corrections if it is small enough to broadcast.
+    """
+    attributes = attributes_of(histories)
     limit = moment(instant, changes.schema["recorded_at"].dataType)
-    return apply_changes(history, changes.where(F.col("recorded_at") <= limit))
+    known = cutoff(changes, d).where(F.col("recorded_at") <= limit)
+    winners = materialize(_winners(known, attributes), "winners")
+    corrected = [
+        _with_winners(history, winners.where(F.col("attr") == name))
+        for name, history in zip(attributes, histories)
+    ]
+    return snapshot(corrected, d, heavy=heavy_ids([cutoff(history, d) for history in histories]))
+
+
+def _winners(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    outcome = F.struct("op", *map(column, attributes))
+    # Grouped by id and t alone, the result would enter a join on them without a shuffle of its
+    # own, and Spark splits a hot key only between two shuffles.
+    return (
+        valid_changes(changes, attributes)
+        .groupBy("attr", "id", "t")
+        .agg(F.max_by(outcome, F.struct("recorded_at", "change_id")).alias("_winner"))
+        .select("attr", "id", "t", "_winner.*")
+    )
+
+
+def _with_winners(history: DataFrame, winners: DataFrame) -> DataFrame:
+    added = put_rows(winners).select(*map(column, history.columns))
+    return history.join(winners, ["id", "t"], "left_anti").unionByName(added)
 
 
 def _fault(attributes: Sequence[str]) -> Column:

@@ -12,37 +12,59 @@ from backthen.functions.time import Moment
 from backthen.history import attribute_of, versions_of
 from backthen.operators.calendar import Calendar
 from backthen.operators.lookup import asof
-from backthen.operators.series import snapshot_series
 from backthen.operators.skew import salted_join
-from backthen.operators.versions import fetch
+from backthen.operators.versions import date_marks, fetch
 from backthen.stores.scratch import materialize
 
 
-def closure(links: DataFrame, *scope: str) -> DataFrame:
+def closure(links: DataFrame) -> DataFrame:
     """Every `(id, ancestor)` joined by one or more links, with the fewest needed in `n_links`.
 
-    Links are followed only within equal values of the `scope` columns. Each pass extends the
-    longest shortest paths by all known ones, which doubles the length covered, so a depth of n
-    takes about log2(n) passes. Each pass's new paths are written to the shared folder.
+    Each pass extends the longest shortest paths by all known ones, which doubles the length
+    covered, so a depth of n takes about log2(n) passes. Each pass's new paths are written to the
+    shared folder.
     """
-    pair = [*scope, "id", "ancestor"]
     found = [materialize(links.distinct().withColumn("n_links", F.lit(1)), "paths")]
     covered = 1
     while not (longest := found[-1].where(F.col("n_links") == covered)).isEmpty():
         known = union_all(found)
-        onward = known.withColumnRenamed("id", "via")
         longer = (
-            longest.select(*scope, "id", F.col("ancestor").alias("via"))
-            .join(onward, [*scope, "via"])
-            .groupBy(*pair)
+            longest.select("id", F.col("ancestor").alias("via"))
+            .join(known.withColumnRenamed("id", "via"), "via")
+            .groupBy("id", "ancestor")
             .agg((F.min("n_links") + covered).alias("n_links"))
-            .join(known, pair, "left_anti")
+            .join(known, ["id", "ancestor"], "left_anti")
         )
         found.append(materialize(longer, "paths"))
         covered *= 2
     return union_all(found)
 
 
+def closure_over_time(links: DataFrame) -> DataFrame:
+    """The closure of `(id, ancestor, start, end)`: a path holds while all its links do.
+
+    So a part of the tree is closed once for as long as it stays unchanged. The passes double the
+    depth as in `closure`. The spans `[start, end)` of one pair may overlap.
+    """
+    found = [materialize(links.select("id", "ancestor", "start", "end").distinct(), "paths")]
+    while not found[-1].isEmpty():
+        known = union_all(found)
+        longer = follow(found[-1], known).distinct().alias("new")
+        covered = F.expr(
+            "new.id = old.id AND new.ancestor = old.ancestor"
+            " AND new.start >= old.start AND new.end <= old.end"
+        )
+        found.append(materialize(longer.join(known.alias("old"), covered, "left_anti"), "paths"))
+    return union_all(found)
+
+
+def follow(lower: DataFrame, upper: DataFrame) -> DataFrame:
+    """Continue each `(id, ancestor, start, end)` by each upper one, for the time they share."""
+    both = lower.toDF("id", "via", "a", "b").join(upper.toDF("via", "ancestor", "c", "d"), "via")
+    shared = both.selectExpr("id", "ancestor", "greatest(a, c) AS start", "least(b, d) AS end")
+    return shared.where("start < end")
+
+
 def ancestors(parents: DataFrame, d: Moment) -> DataFrame:
     """`(id, ancestor, n_links, is_root)` in the tree as it stood at `d`.
 
@@ -60,10 +82,12 @@ def subtree_headcounts(members: DataFrame, parents: DataFrame, calendar: Calenda
 
     `members` is a history whose value is a node of the tree. Each day uses its own tree.
     """
-    tree = snapshot_series([parents.toDF("id", "t", "ancestor")], calendar)
-    above = closure(tree.where("ancestor IS NOT NULL"), "as_of").where("id != ancestor")
-    direct = _direct_members(members, calendar)
-    inherited = direct.join(above.withColumnRenamed("id", "node"), ["as_of", "node"])
+    links = calendar.visible(parents.toDF("id", "t", "ancestor"))
+    runs = fetch(calendar.runs(date_marks([links])), [links]).where("ancestor IS NOT NULL")
+    paths = closure_over_time(runs.withColumnsRenamed({"_slot": "start", "_end": "end"}))
+    above = calendar.expand(paths.toDF("id", "ancestor", "_slot", "_end").where("id != ancestor"))
+    direct = materialize(_direct_members(members, calendar), "members")
+    inherited = direct.join(above.distinct().withColumnRenamed("id", "node"), ["as_of", "node"])
     reached = union_all(
         [
             direct.withColumn("n_direct", F.col("n")),

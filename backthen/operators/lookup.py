@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from backthen.functions.time import Moment, distance, moment
 from backthen.history import time_axis, usable
+from backthen.operators.ranking import latest_rows
 
 
 def cutoff(history: DataFrame, d: Moment) -> DataFrame:
@@ -36,7 +37,7 @@ def current(history: DataFrame, d: Moment, *, mirror: bool = False) -> DataFrame
     returned too. It exists to reproduce reports that were made that way.
     """
     if not mirror:
-        return cutoff(history, d).join(current_dates(history, d), ["id", "t"], "left_semi")
+        return latest_rows([cutoff(history, d)]).as_histories()[0]
     nearest = min_distance(history, d).withColumnRenamed("min_dist", "_dist")
     matched = with_distance(history, d, "_dist").join(nearest, ["id", "_dist"], "left_semi")
     return matched.drop("_dist")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backthen.history import attribute_of, versions_of
@@ -24,37 +24,49 @@ def overlaps(history: DataFrame, first: date, last: date, tile_size: int = 1024)
     large, ask `counts.headcount_daily` or `intervals.periods` instead.
     """
     held = clip(periods(versions_of(cutoff(history, last))), first, last)
-    spells = materialize(held.select("value", "id", "first_day", "last_day"), "spells")
+    # An entity has at most as many spells of a value as the period has days.
+    returns = (F.count("*").over(Window.partitionBy("id", "value")) > 1).alias("returns")
+    spells = materialize(held.select("value", "id", "first_day", "last_day", returns), "spells")
     # A value has at most as many start days as the period has days.
     layout = spells.groupBy("value").agg(
         F.collect_set("first_day").alias("start_days"),
         F.ceil(F.count("*") / tile_size).alias("n_tiles"),
     )
-    tiled = salted_join(spells, layout, "value", spread_by="id")
+    tiled = materialize(salted_join(spells, layout, "value", spread_by="id"), "tiled")
+    once, returning = tiled.where("NOT returns"), tiled.where("returns")
 
+    # Two entities with one spell each meet only once, so their pairs need no second shuffle.
+    repeated = _meetings(returning, tiled).union(_meetings(once, returning))
+    summed = repeated.groupBy("value", "id_a", "id_b").agg(
+        F.sum("n_days"), F.min("first_day"), F.max("last_day")
+    )
+    return _meetings(once, once).union(summed).withColumnRenamed("value", attribute_of(history))
+
+
+def _meetings(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """A row for each spell of `later` and each spell of `earlier` that runs when it begins."""
     own_tile = F.pmod(F.xxhash64("id"), "n_tiles")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
     witnessed = F.filter("start_days", lambda d: d.between(F.col("first_day"), F.col("last_day")))
     spell = F.struct("first_day", "id", "last_day")
-    running = tiled.withColumn("day", F.explode(witnessed)).select(
+    running = earlier.withColumn("day", F.explode(witnessed)).select(
         "value", "day", own_tile.alias("row"), every_tile.alias("col"), spell.alias("old")
     )
-    beginning = tiled.withColumn("day", F.col("first_day")).select(
+    beginning = later.withColumn("day", F.col("first_day")).select(
         "value", "day", every_tile.alias("row"), own_tile.alias("col"), spell.alias("new")
     )
 
     # Small tiles give many pairs, so a fixed count keeps Spark from merging them into few tasks.
     tile = ["value", "day", "row", "col"]
-    running = running.repartition(shuffle_partitions(history.sparkSession), *tile)
+    running = running.repartition(shuffle_partitions(earlier.sparkSession), *tile)
     # Spells that begin on the same day find each other twice, and each finds itself.
     met = running.join(beginning, tile).where("old < new")
     parted = F.least("old.last_day", "new.last_day")
-    return met.groupBy(
-        F.col("value").alias(attribute_of(history)),
+    return met.select(
+        "value",
         F.least("old.id", "new.id").alias("id_a"),
         F.greatest("old.id", "new.id").alias("id_b"),
-    ).agg(
-        F.sum(F.datediff(parted, "day") + 1).alias("n_days"),
-        F.min("day").alias("first_day"),
-        F.max(parted).alias("last_day"),
+        (F.datediff(parted, "day") + 1).cast("long").alias("n_days"),
+        F.col("day").alias("first_day"),
+        parted.alias("last_day"),
     )

@@ -1,9 +1,30 @@
-"""A join for keys that have no date to spread them by."""
+"""Finding the keys that hold very many rows, and joining on keys that may."""
+
+from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backthen.functions.columns import column, union_all
+
 SALTS = 4096
+MAX_HEAVY_IDS = 512
+MAX_BROADCAST_IDS = 1_000_000
+
+_SAMPLED_SHARE = 1 / 256
+# About 2,000 rows before sampling; fewer are no burden for one task.
+_HEAVY_HITS = 8
+
+
+def heavy_ids(tables: Sequence[DataFrame]) -> list:
+    """The ids with the most rows, if they have thousands, from one scan of the ids alone.
+
+    The list only decides which ids are spread over tasks, never a result, so a sample is enough.
+    """
+    ids = union_all(table.select("id") for table in tables).sample(_SAMPLED_SHARE, seed=0)
+    counts = ids.groupBy("id").agg(F.count("id").alias("hits")).where(F.col("hits") >= _HEAVY_HITS)
+    return [row.id for row in counts.orderBy(F.desc("hits")).limit(MAX_HEAVY_IDS).collect()]
 
 
 def salted_join(
@@ -18,3 +39,18 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     parts = salted.select(key, "_salt").distinct().join(facts, key)
     return salted.join(parts, [key, "_salt"], how).drop("_salt")
+
+
+def rows_of(
+    rows: DataFrame, ids: DataFrame, how: Literal["left_semi", "left_anti"] = "left_semi"
+) -> DataFrame:
+    """The rows whose `id` is, or with `left_anti` isn't, among stored and distinct `ids`.
+
+    Few ids are broadcast. Beyond that the rows are shuffled by id, except for those of heavy ids,
+    which stay where they are and meet their few ids by broadcast.
+    """
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(ids), "id", how).select(*map(column, rows.columns))
+    heavy = F.col("id").isNull() | F.col("id").isin(heavy_ids([rows]))
+    in_place = rows.where(heavy).join(F.broadcast(ids.where(heavy)), "id", how)
+    return rows.where(~heavy).join(ids, "id", how).union(in_place).select(*map(column, rows.columns))

@@ -3,21 +3,15 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, join_all
 from backthen.functions.time import Moment, distance
-from backthen.history import (
-    attribute_of,
-    attributes_of,
-    date_column,
-    time_axis,
-    usable,
-    versions_of,
-)
+from backthen.history import attribute_of, attributes_of, date_column, time_axis, versions_of
 from backthen.operators.lookup import current, cutoff, with_distance
-from backthen.operators.versions import date_marks, fetch, fetch_or_null, latest
+from backthen.operators.ranking import latest_rows
+from backthen.operators.versions import date_marks, latest
 
 
 def snapshot(
@@ -27,6 +21,7 @@ def snapshot(
     mirror: bool = False,
     keep_id: bool = True,
     keep_dates: bool = False,
+    heavy: Sequence | None = None,
 ) -> DataFrame:
     """`(id, a1..an)`: every combination of one entity's current rows from all histories.
 
@@ -34,12 +29,15 @@ def snapshot(
     dropped. `keep_dates` puts each value's own date after it, as `<attribute>_t`. `mirror` is
     explained at `lookup.current`.
 
-    A filter on the result tests current values only, and still reaches the scans that fetch them.
+    Each history is shuffled once; see `ranking`. Callers that know the `heavy` ids save the scan
+    that looks for them.
     """
     attributes = attributes_of(histories)
     known = [cutoff(history, d) for history in histories]
-    dates = latest(date_marks(known))
-    rows = _fetch_mirrored(dates, histories, d) if mirror else fetch(dates, known)
+    if mirror:
+        rows = _fetch_mirrored(latest(date_marks(known)), histories, d)
+    else:
+        rows = latest_rows(known, heavy).side_by_side("inner")
 
     names = ["id"] if keep_id else []
     for name in attributes:
@@ -47,18 +45,6 @@ def snapshot(
     return rows.select(*map(column, names))
 
 
-def snapshot_single_pass(histories: Sequence[DataFrame], d: Moment) -> DataFrame:
-    """The rows of `snapshot` from one scan and one shuffle per history.
-
-    For sources that are costly to read twice. An entity's candidate rows meet in one task, so use
-    it only on histories in which `sketches.hot_entities` finds nothing.
-    """
-    attributes_of(histories)
-    place = F.rank().over(Window.partitionBy("id").orderBy(F.desc("t")))
-    ranked = (usable(cutoff(history, d)).withColumn("_place", place) for history in histories)
-    return join_all((rows.where("_place = 1").drop("_place", "t") for rows in ranked), "id")
-
-
 def snapshot_outer(histories: Sequence[DataFrame], d: Moment) -> DataFrame:
     """A snapshot that keeps entities known to only some histories.
 
@@ -67,7 +53,7 @@ def snapshot_outer(histories: Sequence[DataFrame], d: Moment) -> DataFrame:
     attributes = attributes_of(histories)
     known = [cutoff(history, d) for history in histories]
     flags = (column(date_column(name)).isNotNull().alias(f"has_{name}") for name in attributes)
-    rows = fetch_or_null(latest(date_marks(known)), known)
+    rows = latest_rows(known).side_by_side("full")
     return rows.select("id", *map(column, attributes), *flags)
 
 
@@ -128,7 +114,7 @@ def snapshot_rollup(dimensions: Sequence[DataFrame], measure: DataFrame, d: Mome
 
 
 def _fetch_mirrored(dates: DataFrame, histories: Sequence[DataFrame], d: Moment) -> DataFrame:
-    """Like `fetch`, but matches rows on their distance from `d` instead of on their date."""
+    """Like `versions.fetch`, but matches rows on their distance from `d` instead of on their date."""
     for history in histories:
         stamp = date_column(attribute_of(history))
         wanted = dates.withColumn("_dist", distance(column(stamp), d, time_axis(history)))

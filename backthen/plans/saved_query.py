@@ -4,19 +4,22 @@ The text needs nothing from this library, so it can be edited, kept under versio
 run by any tool that speaks Spark SQL.
 """
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from backthen.functions.columns import quote
-from backthen.functions.time import Moment
-from backthen.history import attributes_of, bind_roles
+from backthen.functions.time import Moment, point_on
+from backthen.history import attributes_of
 from backthen.plans.settings import Settings
 from backthen.sources.tables import FoundTable
 from backthen.stores.location import Location
 
+_DECLARATION = re.compile(r"^-- The parameter d is of type (\S+)\.$", re.MULTILINE)
 _STATEMENT = """\
+-- The parameter d is of type {axis}.
 WITH latest AS (
   SELECT id, {latest_dates}
   FROM (
@@ -33,13 +36,13 @@ FROM latest
 def snapshot_sql(
     spark: SparkSession, settings: Settings, *, mirror: bool = False, keep_id: bool = True
 ) -> str:
-    """The statement that gives the rows of `snapshots.snapshot`, by the same plan, for any `:d`."""
+    """The statement that gives the rows of `snapshots.snapshot` for any `:d`."""
     tables = settings.find(spark)
-    attributes_of([bind_roles(found.rows, *found.role_columns) for found in tables])
+    names = attributes_of([found.bind(found.rows) for found in tables])
 
     known_dates, latest_dates, joins = [], [], []
     selected = ["latest.id"] if keep_id else []
-    for n, found in enumerate(tables, start=1):
+    for n, (found, name) in enumerate(zip(tables, names), start=1):
         table = settings.source.sql_name(found)
         entity, time, attribute = map(quote, found.role_columns)
         key = _distance_sql(found) if mirror else "{}"
@@ -51,8 +54,9 @@ def snapshot_sql(
             f"JOIN {table} AS h{n}\n  ON h{n}.{entity} = latest.id"
             f" AND {key.format(f'h{n}.{time}')} = {key.format(f'latest.t{n}')}"
         )
-        selected.append(f"h{n}.{attribute}")
+        selected.append(f"h{n}.{attribute} AS {quote(name)}")
     return _STATEMENT.format(
+        axis=tables[0].axis.simpleString(),
         latest_dates=", ".join(latest_dates),
         known_dates="\n    UNION ALL\n    ".join(known_dates),
         selected=", ".join(selected),
@@ -73,15 +77,21 @@ def save_query(
 
 
 def run_query(spark: SparkSession, path: str, d: Moment) -> DataFrame:
-    """Evaluate a saved query for one date. The date is bound as a parameter, never pasted in."""
+    """Evaluate a saved query for one date. The date is bound as a parameter, never pasted in.
+
+    It is checked as strictly as for `snapshot`, against the type that the text declares in a
+    comment; without that comment it must be a date.
+    """
+    text = Location(spark, path).read_text()
+    declared = _DECLARATION.search(text)
+    d = point_on(d, T.DataType.fromDDL(declared[1] if declared else "date"))
     # As text, a date or timestamp takes the time column's type, whatever Python's time zone is.
-    value = d.isoformat() if isinstance(d, date) else d
-    return spark.sql(Location(spark, path).read_text(), args={"d": value})
+    return spark.sql(text, args={"d": d.isoformat() if isinstance(d, date) else d})
 
 
 def _distance_sql(found: FoundTable) -> str:
     """The distance from `:d` on the table's time axis, with `{}` in place of the time."""
-    axis = found.rows.schema[found.role_columns[1]].dataType
+    axis = found.axis
     if isinstance(axis, T.DateType):
         return "abs(datediff({}, :d))"
     if isinstance(axis, T.NumericType):

@@ -23,10 +23,11 @@ DUMPED_TABLES = (
 )
 
 
-def history_load_dump(spark: SparkSession, folder: str) -> DataFrame:
+def history_load_dump(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load another register's text dump into typed histories; tell what became of each line."""
     lines = Register(spark, folder).table("dump_lines")
-    loaded = load_dump(lines, DUMPED_TABLES, scratch_path(spark, "loaded"), dump="dump_lines")
+    target = store or scratch_path(spark, "loaded")
+    loaded = load_dump(lines, DUMPED_TABLES, target, dump="dump_lines")
     accepted = union_all(loaded.tables.values()).withColumn("verdict", F.lit("ok"))
     outcomes = union_all([accepted, loaded.quarantine])
     return in_register_terms(outcomes, "line_id", "verdict", "id_stud", "dat", "fam", "rost")
@@ -55,11 +56,11 @@ SELECT line_id, verdict,
 FROM judged"""
 
 
-def roster_decompose(spark: SparkSession, folder: str) -> DataFrame:
+def roster_decompose(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Split the schools' yearly wide lists into histories that record only changes."""
     roster = Register(spark, folder).table("stud_roster")
     lists = roster.withColumnsRenamed({"id_stud": "id", "taken_on": "t"})
-    histories = decompose(lists, scratch_path(spark, "histories")).tables
+    histories = decompose(lists, store or scratch_path(spark, "histories")).tables
     as_text = (
         rows.select(F.lit(name).alias("attr"), "id", "t", F.col(name).cast("string").alias("val"))
         for name, rows in histories.items()
@@ -76,9 +77,9 @@ UNION ALL SELECT 'rost', id, dat, val::VARCHAR FROM {sql.changed_values("lists",
 UNION ALL SELECT 'status', id, dat, val FROM {sql.changed_values("lists", "status")}"""
 
 
-def history_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
+def history_merge_changes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the change feed into stored surname and height histories, and read them back."""
-    register, root = Register(spark, folder), scratch_path(spark, "histories")
+    register, root = Register(spark, folder), store or scratch_path(spark, "histories")
     stored = [_store(register, name, root) for name in ("stud_fam", "stud_rost")]
     merge_changes(stored, register.changes(), StoredTable(spark, f"{root}/quarantine"))
     return in_register_terms(stack([history.read() for history in stored]))
@@ -89,9 +90,9 @@ SELECT 'fam' AS attr, id AS id_stud, dat, fam, NULL::INT AS rost FROM {sql.after
 UNION ALL SELECT 'rost', id, dat, NULL, rost FROM {sql.after_changes("rost")}"""
 
 
-def history_compact(spark: SparkSession, folder: str) -> DataFrame:
+def history_compact(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Shrink a stored height history to the versions that change something."""
-    root = scratch_path(spark, "histories")
+    root = store or scratch_path(spark, "histories")
     heights = _store(Register(spark, folder), "stud_rost", root)
     compact_stored(heights, f"{root}/quarantine")
     return in_register_terms(heights.read())
@@ -102,10 +103,12 @@ SELECT id AS id_stud, dat, val AS rost
 FROM {sql.changed_values(sql.versions("stud_rost"), "rost")}"""
 
 
-def history_retention(spark: SparkSession, folder: str, horizon: date = YEAR_END_2020) -> DataFrame:
+def history_retention(
+    spark: SparkSession, folder: str, horizon: date = YEAR_END_2020, store: str | None = None
+) -> DataFrame:
     """Set apart the heights that no snapshot from the horizon onward can need."""
     heights = Register(spark, folder).history("stud_rost")
-    return in_register_terms(archive(heights, horizon, scratch_path(spark, "tiers")))
+    return in_register_terms(archive(heights, horizon, store or scratch_path(spark, "tiers")))
 
 
 HISTORY_RETENTION_SQL = """
@@ -117,10 +120,10 @@ FROM stud_rost"""
 
 
 def history_purge_leavers(
-    spark: SparkSession, folder: str, left_by: date = date(2019, 12, 31)
+    spark: SparkSession, folder: str, left_by: date = date(2019, 12, 31), store: str | None = None
 ) -> DataFrame:
     """Erase students who graduated or withdrew long ago from four stored histories."""
-    register, root = Register(spark, folder), scratch_path(spark, "histories")
+    register, root = Register(spark, folder), store or scratch_path(spark, "histories")
     stored = {
         name: StoredTable.create(register.table(name), f"{root}/{name}")
         for name in STUDENT_HISTORIES

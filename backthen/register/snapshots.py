@@ -5,8 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backthen.operators import series, snapshots
-from backthen.operators.changes import as_known
+from backthen.operators import changes, series, snapshots
 from backthen.register import plain_sql as sql
 from backthen.register.tables import (
     LAST_DAY,
@@ -17,7 +16,6 @@ from backthen.register.tables import (
     in_register_terms,
 )
 from backthen.stores.catalog import publish
-from backthen.stores.scratch import scratch_path
 
 
 def snapshot_join(spark: SparkSession, folder: str, d: date = YEAR_END_2020) -> DataFrame:
@@ -56,12 +54,19 @@ FULL JOIN {sql.current("stud_status", "2020-06-15")} s USING (id)"""
 
 
 def snapshot_one_row(
-    spark: SparkSession, folder: str, d: date = LAST_DAY, table: str = "student_snapshot"
+    spark: SparkSession,
+    folder: str,
+    d: date = LAST_DAY,
+    table: str = "student_snapshot",
+    store: str | None = None,
 ) -> DataFrame:
-    """Publish a table with exactly one row per student, showing where tied values disagreed."""
+    """Publish a table with exactly one row per student, showing where tied values disagreed.
+
+    Its files go to `store`, or else to the session's warehouse.
+    """
     histories = Register(spark, folder).histories("stud_fam", "stud_rost")
     rows = in_register_terms(snapshots.snapshot_one_row(histories, d))
-    return publish(rows, table, scratch_path(spark, "published"))
+    return publish(rows, table, store)
 
 
 SNAPSHOT_ONE_ROW_SQL = f"""
@@ -169,9 +174,8 @@ def snapshot_as_known(
 ) -> DataFrame:
     """Surnames and heights on a day as they were known at an instant, before later corrections."""
     register = Register(spark, folder)
-    changes = register.changes()
-    known = [as_known(h, changes, known_by) for h in register.histories("stud_fam", "stud_rost")]
-    return in_register_terms(snapshots.snapshot(known, d))
+    histories = register.histories("stud_fam", "stud_rost")
+    return in_register_terms(changes.snapshot_as_known(histories, register.changes(), d, known_by))
 
 
 SNAPSHOT_AS_KNOWN_SQL = f"""

@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from backthen.history import bind_roles
-from backthen.jobs.snapshots import backfill, restate, roll_forward, rolled_snapshot, stored_counts
+from backthen.jobs.snapshots import (
+    backfill,
+    day_reached,
+    restate,
+    roll_forward,
+    rolled_snapshot,
+    stored_counts,
+)
 from backthen.operators.intervals import timeline, valid_on
 from backthen.operators.snapshots import snapshot
 from backthen.register import plain_sql as sql
@@ -18,18 +25,19 @@ from backthen.register.tables import (
     in_register_terms,
 )
 from backthen.session import shuffle_partitions
-from backthen.sources.tables import Catalog, read_histories
 from backthen.sources.text_files import read_csv, read_json, write_csv, write_json
-from backthen.stores.catalog import publish_bucketed
+from backthen.stores.catalog import bucketed_snapshot, publish_bucketed
 from backthen.stores.parquet import write_parquet
 from backthen.stores.scratch import scratch_path
 from backthen.stores.snapshot_store import SnapshotStore
 from backthen.stores.stored_table import StoredTable
 
 
-def snapshot_from_files(spark: SparkSession, folder: str, d: date = LAST_DAY) -> DataFrame:
+def snapshot_from_files(
+    spark: SparkSession, folder: str, d: date = LAST_DAY, store: str | None = None
+) -> DataFrame:
     """Export surnames as CSV and heights as JSON lines, and take the snapshot from those files."""
-    register, exchange = Register(spark, folder), scratch_path(spark, "exchange")
+    register, exchange = Register(spark, folder), store or scratch_path(spark, "exchange")
     write_csv(register.table("stud_fam"), f"{exchange}/stud_fam")
     write_json(register.table("stud_rost"), f"{exchange}/stud_rost")
     surnames = read_csv(spark, f"{exchange}/stud_fam", "id_stud bigint, dat date, fam string")
@@ -41,13 +49,13 @@ SNAPSHOT_FROM_FILES_SQL = f"""
 SELECT id_stud, fam, rost FROM ({sql.dated_surnames_and_heights("2024-12-31")})"""
 
 
-def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_write(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the snapshots of two days, write the first again, and read the store back."""
     histories = Register(spark, folder).histories("stud_fam", "stud_rost")
-    store = _new_store(spark)
+    days = _snapshot_store(spark, store)
     for day in (YEAR_END_2020, NEW_YEAR_2022, YEAR_END_2020):
-        store.write_day(snapshot(histories, day), day)
-    return in_register_terms(store.read())
+        days.write_day(snapshot(histories, day), day)
+    return in_register_terms(days.read())
 
 
 SNAPSHOT_WRITE_SQL = f"""
@@ -58,14 +66,16 @@ SELECT id_stud, fam, rost, DATE '2022-01-01'
 FROM ({sql.dated_surnames_and_heights("2022-01-01")})"""
 
 
-def snapshot_backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_backfill_resume(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """Backfill all reporting days in a run that stops early and one that finishes; count them."""
     register = Register(spark, folder)
     histories = register.histories("stud_fam", "stud_status", "stud_group")
-    calendar, store = register.calendar(), _new_store(spark)
-    backfill(histories, calendar, store, max_days=len(calendar.days) // 2)
-    backfill(histories, calendar, store)
-    return in_register_terms(stored_counts(store))
+    calendar, days = register.calendar(), _snapshot_store(spark, store)
+    backfill(histories, calendar, days, max_days=len(calendar.days) // 2)
+    backfill(histories, calendar, days)
+    return in_register_terms(stored_counts(days))
 
 
 SNAPSHOT_BACKFILL_RESUME_SQL = f"""
@@ -77,25 +87,25 @@ FROM {sql.REPORT_DAYS} LEFT JOIN (
 GROUP BY as_of"""
 
 
-def snapshot_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_roll_forward(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the state of one year's end and advance it in two steps to the next year's end."""
     histories = Register(spark, folder).histories("stud_fam", "stud_rost")
-    state = StoredTable(spark, scratch_path(spark, "state"))
+    state = StoredTable(spark, store or scratch_path(spark, "state"))
     for day in (YEAR_END_2020, date(2020, 9, 1), YEAR_END_2021):
-        roll_forward(state, histories, day)
+        roll_forward(state, histories, max(day, day_reached(state) or day))
     return in_register_terms(rolled_snapshot(state))
 
 
 SNAPSHOT_ROLL_FORWARD_SQL = sql.dated_surnames_and_heights("2021-06-15")
 
 
-def snapshot_restate(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_restate(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Publish the surnames of all reporting days, restate them after the feed, and list how."""
     register = Register(spark, folder)
     surnames = register.histories("stud_fam")
-    calendar, store = register.calendar(), _new_store(spark)
-    backfill(surnames, calendar, store)
-    return in_register_terms(restate(surnames, register.changes(), calendar, store))
+    calendar, days = register.calendar(), _snapshot_store(spark, store)
+    backfill(surnames, calendar, days)
+    return in_register_terms(restate(surnames, register.changes(), calendar, days))
 
 
 SNAPSHOT_RESTATE_SQL = f"""
@@ -105,29 +115,31 @@ SELECT as_of, id AS id_stud, fam, sum(sign)::BIGINT AS delta FROM (
 GROUP BY ALL HAVING sum(sign) <> 0"""
 
 
-def snapshot_bucketed(spark: SparkSession, folder: str, d: date = YEAR_END_2020) -> DataFrame:
+def snapshot_bucketed(
+    spark: SparkSession, folder: str, d: date = YEAR_END_2020, store: str | None = None
+) -> DataFrame:
     """Publish surnames and heights as bucketed tables, and take the snapshot from the catalog.
 
-    This pays for histories that are asked often: no later snapshot shuffles their values.
+    This pays for histories that are asked often: later snapshots shuffle only the heavy ids.
     """
     register = Register(spark, folder)
     published = {f"{name}_bucketed": register.history(name) for name in ("stud_fam", "stud_rost")}
-    for name, history in published.items():
-        publish_bucketed(history, name, shuffle_partitions(spark), scratch_path(spark, name))
-    histories = read_histories(spark, Catalog(), published)
-    return in_register_terms(snapshot(histories, d, keep_dates=True))
+    publish_bucketed(published, shuffle_partitions(spark), store)
+    return in_register_terms(bucketed_snapshot(spark, list(published), d))
 
 
 SNAPSHOT_BUCKETED_SQL = sql.dated_surnames_and_heights("2020-06-15")
 
 
-def snapshot_from_timeline(spark: SparkSession, folder: str, d: date = NEW_YEAR_2022) -> DataFrame:
+def snapshot_from_timeline(
+    spark: SparkSession, folder: str, d: date = NEW_YEAR_2022, store: str | None = None
+) -> DataFrame:
     """Store the timeline of surname, status and group, and read a day from it with just a filter.
 
     This pays when many single days are asked for: none of them needs a join or a shuffle.
     """
     histories = Register(spark, folder).histories("stud_fam", "stud_status", "stud_group")
-    stored = write_parquet(timeline(histories), scratch_path(spark, "timeline"))
+    stored = write_parquet(timeline(histories), store or scratch_path(spark, "timeline"))
     return in_register_terms(valid_on(stored, d), "id_stud", "fam", "status", "id_unit")
 
 
@@ -138,5 +150,5 @@ JOIN {sql.current("stud_status", "2022-01-01")} USING (id)
 JOIN {sql.current("stud_group", "2022-01-01")} USING (id)"""
 
 
-def _new_store(spark: SparkSession) -> SnapshotStore:
-    return SnapshotStore(spark, scratch_path(spark, "snapshots"), id_name="id_stud")
+def _snapshot_store(spark: SparkSession, store: str | None) -> SnapshotStore:
+    return SnapshotStore(spark, store or scratch_path(spark, "snapshots"), id_name="id_stud")

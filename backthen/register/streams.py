@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from backthen.register import plain_sql as sql
-from backthen.register.tables import LAST_DAY, Register, in_register_terms
+from backthen.register.tables import LAST_DAY, STREAM_PARTITIONS, Register, in_register_terms
 from backthen.stores.scratch import scratch_path
 from backthen.stores.stored_table import StoredTable
 from backthen.streaming.changes import merge_stream, quarantine_stream, watch_backdating
@@ -14,14 +14,15 @@ from backthen.streaming.requests import answer_requests
 from backthen.streaming.versions import maintain_intervals, maintain_snapshot
 
 
-def stream_change_merge(spark: SparkSession, folder: str) -> DataFrame:
+def stream_change_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Keep a stored surname history up to date from the change stream."""
-    register, root = Register(spark, folder), scratch_path(spark, "histories")
-    surnames = StoredTable.create(register.history("stud_fam"), f"{root}/stud_fam")
+    register, root = Register(spark, folder), store or scratch_path(spark, "histories")
+    surnames = _stored(register, "stud_fam", root)
     replay(
         [register.changes()],
         lambda changes: merge_stream(changes, surnames),
         lambda changes: quarantine_stream(changes, "fam", f"{root}/quarantine"),
+        folder=f"{root}/deliveries",
     )
     return in_register_terms(surnames.read())
 
@@ -29,23 +30,32 @@ def stream_change_merge(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_CHANGE_MERGE_SQL = f"SELECT id AS id_stud, dat, fam FROM {sql.after_changes('fam')}"
 
 
-def stream_snapshot(spark: SparkSession, folder: str, d: date = LAST_DAY) -> DataFrame:
+def stream_snapshot(
+    spark: SparkSession, folder: str, d: date = LAST_DAY, store: str | None = None
+) -> DataFrame:
     """Maintain a stored snapshot while surnames and heights stream in."""
     histories = Register(spark, folder).histories("stud_fam", "stud_rost")
-    table = StoredTable(spark, scratch_path(spark, "snapshot"))
-    replay(histories, lambda *streams: maintain_snapshot(streams, d, table))
+    root = store or scratch_path(spark, "snapshot")
+    table = StoredTable(spark, f"{root}/snapshot", partitions=STREAM_PARTITIONS)
+    replay(
+        histories, lambda *streams: maintain_snapshot(streams, d, table), folder=f"{root}/deliveries"
+    )
     return in_register_terms(table.read())
 
 
 STREAM_SNAPSHOT_SQL = sql.dated_surnames_and_heights("2024-12-31")
 
 
-def stream_asof_requests(spark: SparkSession, folder: str) -> DataFrame:
+def stream_asof_requests(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Answer a stream of requests with surname and group, each request exactly once."""
-    register, output = Register(spark, folder), scratch_path(spark, "requests")
-    histories = register.histories("stud_fam", "stud_group")
-    replay([register.requests()], lambda requests: answer_requests(requests, histories, output))
-    return spark.read.parquet(f"{output}/answers").select("request_id", "fam", "id_unit")
+    register, root = Register(spark, folder), store or scratch_path(spark, "requests")
+    histories = [_stored(register, name, root) for name in ("stud_fam", "stud_group")]
+    replay(
+        [register.requests()],
+        lambda requests: answer_requests(requests, histories, root),
+        folder=f"{root}/deliveries",
+    )
+    return spark.read.parquet(f"{root}/answers").select("request_id", "fam", "id_unit")
 
 
 STREAM_ASOF_REQUESTS_SQL = f"""
@@ -55,11 +65,14 @@ JOIN {sql.spans("stud_fam")} f ON f.id = id_stud AND {sql.holds("f", "as_of")}
 JOIN {sql.spans("stud_group")} g ON g.id = id_stud AND {sql.holds("g", "as_of")}"""
 
 
-def stream_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_validity_intervals(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """Maintain the intervals of statuses, cutting them short when late versions arrive."""
     statuses = Register(spark, folder).history("stud_status")
-    table = StoredTable(spark, scratch_path(spark, "intervals"))
-    replay([statuses], lambda stream: maintain_intervals(stream, table))
+    root = store or scratch_path(spark, "intervals")
+    table = StoredTable(spark, f"{root}/intervals", partitions=STREAM_PARTITIONS)
+    replay([statuses], lambda stream: maintain_intervals(stream, table), folder=f"{root}/deliveries")
     return in_register_terms(table.read())
 
 
@@ -69,13 +82,15 @@ FROM {sql.spans("stud_status")}"""
 
 
 def stream_backdating_windows(
-    spark: SparkSession, folder: str, tolerance_days: int = 30
+    spark: SparkSession, folder: str, tolerance_days: int = 30, store: str | None = None
 ) -> DataFrame:
     """Count day by day the changes that reach back far enough to alter published snapshots."""
-    figures = StoredTable(spark, scratch_path(spark, "backdating"))
+    root = store or scratch_path(spark, "backdating")
+    figures = StoredTable(spark, f"{root}/figures")
     replay(
         [Register(spark, folder).changes()],
         lambda changes: watch_backdating(changes, ("fam", "rost"), figures, tolerance_days),
+        folder=f"{root}/deliveries",
     )
     return figures.read()
 
@@ -89,3 +104,7 @@ FROM (
     WHERE attr IN ('fam', 'rost') AND op IN ('put', 'del')
         AND id_stud IS NOT NULL AND dat IS NOT NULL)
 GROUP BY ALL"""
+
+
+def _stored(register: Register, name: str, root: str) -> StoredTable:
+    return StoredTable.create(register.history(name), f"{root}/{name}", STREAM_PARTITIONS)

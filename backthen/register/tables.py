@@ -21,6 +21,9 @@ PLAUSIBLE_HEIGHT = (50, 250)
 
 STUDENT_HISTORIES = ("stud_fam", "stud_rost", "stud_status", "stud_group")
 
+# Stored tables that streams change are divided so; a larger register needs more.
+STREAM_PARTITIONS = 8
+
 
 class Register:
     """A folder of register tables.

@@ -2,15 +2,18 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from backthen.functions.columns import quote, union_all
+from backthen.functions.columns import column, quote, union_all
+from backthen.functions.time import Moment
 from backthen.history import Roles, bind_roles
+from backthen.operators.lookup import cutoff
 from backthen.stores.location import Location
 
 log = logging.getLogger(__name__)
@@ -30,6 +33,16 @@ class FoundTable:
     name: str
     rows: DataFrame
     role_columns: list[str]
+    alias: str | None = None
+
+    @property
+    def axis(self) -> DataType:
+        """The type of the time column."""
+        return self.rows.schema[self.role_columns[1]].dataType
+
+    def bind(self, rows: DataFrame) -> DataFrame:
+        """Rows of this table as a history, with the attribute under its `alias` if it has one."""
+        return bind_roles(rows, *self.role_columns, alias=self.alias)
 
 
 class Source(ABC):
@@ -39,13 +52,23 @@ class Source(ABC):
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The table, unread. Raises `MissingTableError` only if it doesn't exist."""
 
-    def load(self, found: FoundTable) -> DataFrame:
-        """At least the table's role columns, fit for being scanned in parallel and repeatedly."""
+    def load(self, found: FoundTable, until: Moment = None) -> DataFrame:
+        """At least the table's role columns, fit for being scanned in parallel and repeatedly.
+
+        If `until` is given, rows that aren't dated on or before it may be left out.
+        """
         return found.rows
 
-    def history(self, found: FoundTable) -> DataFrame:
-        """The table as a history."""
-        return bind_roles(self.load(found), *found.role_columns)
+    def history(self, found: FoundTable, until: Moment = None) -> DataFrame:
+        """The table as a history: all of it, or the rows dated on or before `until`."""
+        history = found.bind(self.load(found, until))
+        return history if until is None else cutoff(history, until)
+
+    def extent(self, found: FoundTable) -> DataFrame:
+        """One row: the number of rows, that of usable rows, and the first and last usable time."""
+        entity, time, _ = map(column, found.role_columns)
+        usable = F.when(entity.isNotNull(), time)
+        return found.rows.agg(F.count("*"), F.count(usable), F.min(usable), F.max(usable))
 
     def sql_name(self, found: FoundTable) -> str:
         """How Spark SQL text names the table."""
@@ -96,11 +119,12 @@ def find_tables(
     names: TableNames,
     roles: Roles = Roles(),
     on_missing: OnMissing = "error",
+    aliases: Mapping[str, str] | None = None,
 ) -> list[FoundTable]:
     """Discover the listed tables and their role columns, in list order.
 
     With `on_missing='skip'` a table that doesn't exist is left out with a warning. Every other
-    problem raises.
+    problem raises. `aliases` gives the attributes of some tables, by table name, other names.
     """
     if on_missing not in ("error", "skip"):
         raise ValueError(f"on_missing must be 'error' or 'skip', not {on_missing!r}")
@@ -113,7 +137,7 @@ def find_tables(
                 raise
             log.warning("Skipping a history: %s", missing)
         else:
-            found.append(FoundTable(name, rows, roles.columns(rows)))
+            found.append(FoundTable(name, rows, roles.columns(rows), (aliases or {}).get(name)))
     return found
 
 
@@ -123,9 +147,12 @@ def read_histories(
     names: TableNames,
     roles: Roles = Roles(),
     on_missing: OnMissing = "error",
+    aliases: Mapping[str, str] | None = None,
+    until: Moment = None,
 ) -> list[DataFrame]:
-    """The listed tables as histories. See `find_tables`."""
-    return [source.history(found) for found in find_tables(spark, source, names, roles, on_missing)]
+    """The listed tables as histories; see `find_tables`. No row dated after `until` is read."""
+    tables = find_tables(spark, source, names, roles, on_missing, aliases)
+    return [source.history(found, until) for found in tables]
 
 
 def scan_tables(
@@ -136,13 +163,14 @@ def scan_tables(
     if not listed:
         raise ValueError("at least one table is needed")
     found = {table.name: table for table in find_tables(spark, source, listed, roles, "skip")}
-    nothing = spark.range(0).select("id", F.lit(None).cast("void" if found else "date").alias("t"))
+    no_count, no_date = F.lit(None).cast("long"), F.lit(None).cast("void" if found else "date")
+    nothing = spark.range(1, numPartitions=1).select(no_count, no_count, no_date, no_date)
 
     def describe(position: int, name: str) -> DataFrame:
         table = found.get(name)
         role_columns = table.role_columns if table else [None] * 3
-        usable_date = F.when(F.col("id").isNotNull(), F.col("t"))
-        return (source.history(table) if table else nothing).agg(
+        extent = source.extent(table) if table else nothing
+        return extent.toDF("n_rows", "n_usable", "first_date", "last_date").select(
             F.lit(name).alias("table_name"),
             F.lit(position).alias("list_pos"),
             F.lit(table is not None).alias("is_found"),
@@ -150,10 +178,7 @@ def scan_tables(
                 F.lit(own_name).cast("string").alias(f"{role}_column")
                 for role, own_name in zip(("id", "date", "attribute"), role_columns)
             ),
-            (F.count("*") if table else F.lit(None).cast("long")).alias("n_rows"),
-            (F.count(usable_date) if table else F.lit(None).cast("long")).alias("n_usable"),
-            F.min(usable_date).alias("first_date"),
-            F.max(usable_date).alias("last_date"),
+            "*",
         )
 
     return union_all(describe(position, name) for position, name in enumerate(listed, start=1))

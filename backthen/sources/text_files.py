@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from backthen.stores.location import Location
+from backthen.stores.parquet import replacing_output
 from backthen.stores.scratch import materialize
 
 _CSV_DIALECT = {
@@ -28,9 +28,9 @@ def write_csv(table: DataFrame, path: str, rows_per_file: int = 2_000_000) -> No
 
     A file with line breaks inside values can't be split between tasks, so files are kept small.
     """
-    Location(table.sparkSession, path).require_replaceable()
     writer = table.write.mode("overwrite").options(**_CSV_DIALECT)
-    writer.options(maxRecordsPerFile=rows_per_file).csv(path)
+    with replacing_output(table, path):
+        writer.options(maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -44,8 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
 
 def write_json(table: DataFrame, path: str) -> None:
     """Replace a folder of JSON-lines files."""
-    Location(table.sparkSession, path).require_replaceable()
-    table.write.mode("overwrite").json(path, ignoreNullFields=False)
+    with replacing_output(table, path):
+        table.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

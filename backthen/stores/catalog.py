@@ -1,35 +1,56 @@
-"""Tables that are published in the session's catalog under a name."""
+"""Tables that are published in the session's catalog under a name.
 
-from pyspark.sql import DataFrame, DataFrameWriter
+Their files go to a path that the caller gives, or else to the session's warehouse, and so outlast
+the job.
+"""
 
-from backthen.history import attribute_of
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from backthen.functions.time import Moment
+from backthen.history import attributes_of
+from backthen.operators.skew import heavy_ids
+from backthen.operators.snapshots import snapshot
 from backthen.stores.location import Location
+from backthen.stores.parquet import replacing_output
+
+_HEAVY = "_heavy"
 
 
 def publish(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Publish the rows as a named table in place of an earlier one, and return that table."""
-    _replacing(rows, path).saveAsTable(name)
+    _save(rows, rows.write, name, path)
     return rows.sparkSession.table(name)
 
 
 def publish_bucketed(
-    history: DataFrame, name: str, buckets: int, path: str | None = None
-) -> DataFrame:
-    """Publish a history bucketed by `(id, t)`, and return that table.
+    histories: Mapping[str, DataFrame], buckets: int, folder: str | None = None
+) -> None:
+    """Publish histories together, bucketed by id, for `bucketed_snapshot`.
 
-    That is the key on which every operator fetches values, so they are never shuffled again.
-    Unlike buckets by id alone, it spreads a catch-all id over all buckets. A single id and date
-    can't be split, though, so compact a history first if one date holds a large share of it.
+    A bucket can't be split between tasks. So the rows of an id that is heavy in any of the
+    histories go to a second table, `<name>_heavy`, that has no buckets.
     """
-    attribute_of(history)
-    writer = _replacing(history.repartition(buckets, "id", "t"), path)
-    writer.bucketBy(buckets, "id", "t").sortBy("id", "t").saveAsTable(name)
-    return history.sparkSession.table(name)
-
-
-def _replacing(rows: DataFrame, path: str | None) -> DataFrameWriter:
-    writer = rows.write.format("parquet").mode("overwrite")
-    if path is None:
-        return writer
-    Location(rows.sparkSession, path).require_replaceable()
-    return writer.option("path", path)
+    attributes_of(list(histories.values()))
+    heavy = F.col("id").isNull() | F.col("id").isin(heavy_ids(list(histories.values())))
+    for name, history in histories.items():
+        ordinary = history.where(~heavy).repartition(buckets, "id")
+        writer = ordinary.write.bucketBy(buckets, "id").sortBy("id", "t")
+        _save(ordinary, writer, name, folder and f"{folder}/{name}")
+        publish(history.where(heavy), name + _HEAVY, folder and f"{folder}/{name}{_HEAVY}")
+
+
+def bucketed_snapshot(spark: SparkSession, names: Sequence[str], d: Moment) -> DataFrame:
+    """The snapshot, with dates, of histories published together. Only heavy ids are shuffled."""
+    ordinary = snapshot([spark.table(name) for name in names], d, keep_dates=True, heavy=[])
+    heavy = snapshot([spark.table(name + _HEAVY) for name in names], d, keep_dates=True)
+    return ordinary.union(heavy)
+
+
+def _save(rows: DataFrame, writer: DataFrameWriter, name: str, path: str | None) -> None:
+    path = path or f"{rows.sparkSession.conf.get('spark.sql.warehouse.dir')}/published/{name}"
+    with replacing_output(rows, path):
+        qualified = Location(rows.sparkSession, path).qualified()
+        writer.format("parquet").mode("overwrite").option("path", qualified).saveAsTable(name)

@@ -7,8 +7,6 @@ from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 _CHECKSUM_FILE_SYSTEM = "org.apache.hadoop.fs.ChecksumFileSystem"
-# How the names of Spark's data files, of markers and of their checksums begin.
-_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
 
 
 class Location:
@@ -36,15 +34,6 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def require_replaceable(self) -> None:
-        """Raise `FileExistsError` if there is anything here but the output of a Spark write.
-
-        Spark's overwrite mode empties a folder whatever is in it, even after a mistyped path.
-        """
-        foreign = [name for name in self.names() if not name.startswith(_OUTPUT_PREFIXES)]
-        if foreign:
-            raise FileExistsError(f"{self._path} holds {foreign[0]!r}, which isn't earlier output")
-
     def read_text(self) -> str:
         """The file's content. Raises `FileNotFoundError` if there is no such file."""
         if not self.exists():

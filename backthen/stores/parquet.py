@@ -1,21 +1,57 @@
-"""The plainest stores: Parquet folders that are replaced as a whole or by partition."""
+"""The plainest stores: Parquet folders that are replaced as a whole or by partition.
 
-from collections.abc import Iterable
-from urllib.parse import quote
+Spark's overwrite mode empties a folder whatever is in it, even after a mistyped path. So the
+library marks its outputs, and replaces nothing that lacks the mark or is being read.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import quote, unquote, urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backthen.stores.location import Location
 
+_OUTPUT_MARK, _PARTITIONED_MARK = "_BACKTHEN_OUTPUT", "_BACKTHEN_PARTITIONS"
+
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of any earlier output, and return them as read from there."""
-    Location(rows.sparkSession, path).require_replaceable()
-    rows.write.mode("overwrite").parquet(path)
+    with replacing_output(rows, path):
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def replacing_output(rows: DataFrame, path: str) -> Iterator[None]:
+    """Guard a block that overwrites the path with the rows. Raises `FileExistsError` if it mustn't.
+
+    During the write the mark waits beside the folder, so a stopped job can be run again.
+    """
+    spark = rows.sparkSession
+    require_apart(spark, path, map(unquote, rows.inputFiles()))
+    parent, _, name = Location(spark, path).qualified().rpartition("/")
+    waiting = Location(spark, f"{parent}/.{name}{_OUTPUT_MARK}")
+    if not waiting.exists():
+        _require_mark(spark, path, _OUTPUT_MARK)
+        waiting.write_bytes(b"")
+    yield
+    waiting.move_to(f"{path}/{_OUTPUT_MARK}")
+
+
+def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Raise `FileExistsError` if one of the inputs, given as full URIs, lies at or under `output`."""
+
+    def place(uri: str) -> str:
+        scheme, authority, path, *_ = urlsplit(quote(uri, safe=":/@"))
+        return f"{scheme}://{authority}{path.rstrip('/')}/"
+
+    target = place(Location(spark, output).qualified())
+    if any(place(uri).startswith(target) for uri in inputs):
+        raise FileExistsError(f"{output} holds an input of this job")
+
+
 def partition_path(path: str, name: str, value: object) -> str:
     """The folder of one partition. No value can lead outside `path`."""
     return f"{path}/{name}={quote(str(value), safe='')}"
@@ -27,11 +63,25 @@ def replace_partitions(rows: DataFrame, path: str, name: str, values: Iterable[o
     Every row must have one of the values. The rows are staged and then swapped in, so they may be
     read from the same path, and a job that fails while computing them changes nothing.
     """
+    spark = rows.sparkSession
+    claim_partitioned(spark, path)
     folders = [partition_path(path, name, value) for value in values]
-    before = {folder: Location(rows.sparkSession, folder).names() for folder in folders}
+    before = {folder: Location(spark, folder).names() for folder in folders}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(name).parquet(path)
     for folder in folders:
         # A dynamic overwrite doesn't touch a partition that gets no rows.
-        if Location(rows.sparkSession, folder).names() == before[folder]:
-            write_parquet(rows.drop(name).where(F.lit(False)), folder)
+        if Location(spark, folder).names() == before[folder]:
+            rows.drop(name).where(F.lit(False)).write.mode("overwrite").parquet(folder)
+
+
+def claim_partitioned(spark: SparkSession, path: str) -> None:
+    """Mark a new folder as one for `replace_partitions`, or make sure that it is one."""
+    _require_mark(spark, path, _PARTITIONED_MARK)
+    Location(spark, f"{path}/{_PARTITIONED_MARK}").write_bytes(b"")
+
+
+def _require_mark(spark: SparkSession, path: str, mark: str) -> None:
+    names = Location(spark, path).names()
+    if names and mark not in names:
+        raise FileExistsError(f"{path} holds {names[-1]!r}, which isn't earlier output")

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from backthen.stores.location import OwnFolder
-from backthen.stores.parquet import write_parquet
 
 # The working folder of each Spark application that this process has run.
 _roots: dict[str, OwnFolder] = {}
@@ -47,7 +46,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and later joins are planned from
     the copy's real size rather than from an estimate.
     """
-    return write_parquet(rows, scratch_path(rows.sparkSession, label))
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

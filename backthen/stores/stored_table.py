@@ -1,49 +1,73 @@
 """A Parquet table that can be changed without readers ever seeing half of a change."""
 
 import json
-from dataclasses import asdict, dataclass
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backthen.functions.columns import column, union_all
+from backthen.operators.skew import rows_of
 from backthen.stores.location import Location, OwnFolder
 
+# The data folders that this process has made, by table. No others are ever deleted.
+_made: dict[str, list[OwnFolder]] = defaultdict(list)
+
 
 @dataclass(frozen=True)
 class _Commit:
     number: int
     schema: dict[str, Any]
+    n_partitions: int
     key: list[str]
-    folders: list[str]
+    # For each partition with rows, the folder of its base and then those of its patches.
+    folders: dict[str, list[str]]
     facts: dict[str, Any]
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """Files hold rows and, flagged, the keys whose rows of earlier revisions no longer count."""
+        return T.StructType.fromJson(self.schema).add("_is_key", "boolean").add("_revision", "long")
+
+    @property
+    def partition(self) -> Column:
+        if self.n_partitions == 1:
+            return F.lit(0)
+        entity = F.col("id").cast(self.stored_schema["id"].dataType)
+        return F.pmod(F.xxhash64(entity), F.lit(self.n_partitions))
+
 
 class StoredTable:
-    """A table of one base folder and a few later patches, for one writer at a time.
+    """A table whose partitions each have a base and a few later patches, for one writer at a time.
 
     Every change writes a new folder under `data/` and then, as its last step, a small file under
     `commits/` that lists the folders in use. A stop before that step leaves the table as it was.
     A change can record *facts*, such as how far a job has come, which appear together with it.
 
-    An upsert writes only its own rows, and more than `max_patches` of them are merged into one, so
-    neither costs more on a larger base. `table.replace(table.read())` folds them into the base.
+    A table with a column `id` can be divided into `partitions` by its hash; the first change fixes
+    their number. An upsert writes only its own rows, and a partition that has gathered more than
+    `max_patches` of them is folded into a new base without touching the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_patches: int = 16):
+    def __init__(self, spark: SparkSession, path: str, max_patches: int = 16, partitions: int = 1):
         self.spark = spark
         self.path = path
         self.max_patches = max_patches
         self._n_commits = len(Location(spark, f"{path}/commits").names())
-        self._written: list[OwnFolder] = []
+        self._made = _made[Location(spark, path).qualified()]
+        self.partitions = self._latest().n_partitions if self._n_commits else partitions
 
     @classmethod
-    def create(cls, rows: DataFrame, path: str) -> "StoredTable":
-        """Store the rows at the path and return the table."""
-        table = cls(rows.sparkSession, path)
-        table.replace(rows)
+    def create(cls, rows: DataFrame, path: str, partitions: int = 1) -> "StoredTable":
+        """The table at the path. It starts with these rows, unless an earlier run has made it."""
+        table = cls(rows.sparkSession, path, partitions=partitions)
+        if not table.exists():
+            table.replace(rows)
         return table
 
     def exists(self) -> bool:
@@ -59,84 +83,104 @@ class StoredTable:
         commit = self._latest()
         return commit.facts if commit else {}
 
+    def is_patched(self) -> bool:
+        """Whether there was an upsert since the table was last written whole."""
+        return bool(self._require_latest().key)
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes don't affect the returned frame."""
         commit = self._require_latest()
-        schema = T.StructType.fromJson(commit.schema)
-        base = self.spark.read.schema(schema).parquet(f"{self.path}/data/{commit.folders[0]}")
-        if not commit.key:
-            return base
-        patches = self._patches(commit)
-        rows = union_all([base.withColumn("_patch", F.lit(0)), patches.where("NOT _is_key")])
-        return _surviving(rows, patches, commit.key).drop("_is_key")
+        return self._rows(commit, commit.folders)
+
+    def read_ids(self, ids: DataFrame) -> DataFrame:
+        """The rows of these values of `id`. Only the partitions that they name are read."""
+        commit = self._require_latest()
+        named = {f"_part={n}" for (n,) in ids.select(commit.partition).distinct().collect()}
+        return rows_of(self._rows(commit, named & commit.folders.keys()), ids)
 
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make `rows` the table's content. They may be derived from the table itself."""
         last = self._latest()
-        self._commit(last, rows.schema.toNullable().jsonValue(), [], [self._write(rows)], facts)
+        number, earlier_facts = (last.number + 1, last.facts) if last else (0, {})
+        schema = rows.schema.toNullable().jsonValue()
+        blank = _Commit(number, schema, self.partitions, [], {}, earlier_facts | facts)
+        self._commit(self._write(blank, rows))
 
     def upsert(self, keys: DataFrame, rows: DataFrame, **facts: Any) -> None:
         """Remove all rows that match a row of `keys` on its columns, then add `rows`.
 
-        Patches share their key columns, so an upsert on other columns rewrites the table.
+        Patches share their key columns and lie in the partitions of their ids, so an upsert on
+        other columns rewrites the table.
         """
-        last = self._latest()
+        last, key = self._latest(), keys.columns
         if last is None:
             self.replace(rows, **facts)
             return
         schema = T.StructType.fromJson(last.schema)
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"the table has columns {schema.names}, not {rows.columns}")
-        key = keys.columns
-        if last.key not in ([], key):
+        if last.key not in ([], key) or (last.n_partitions > 1 and "id" not in key):
             kept = self.read().join(keys, key, "left_anti")
             self.replace(kept.unionByName(rows).to(schema), **facts)
             return
 
-        parts = [rows.withColumn("_is_key", F.lit(False)), keys.withColumn("_is_key", F.lit(True))]
-        patch, earlier = union_all(parts), last.folders
-        if len(earlier) > self.max_patches:
-            numbered = patch.withColumn("_patch", F.lit(len(earlier)))
-            patch, earlier = _merged(self._patches(last).unionByName(numbered), key), earlier[:1]
-        folder = self._write(patch.to(_patch_schema(schema)))
-        self._commit(last, last.schema, key, [*earlier, folder], facts)
+        commit = replace(last, number=last.number + 1, key=key, facts=last.facts | facts)
+        commit = self._write(commit, union_all([rows, keys.withColumn("_is_key", F.lit(True))]))
+        tidy = {part: own for part, own in commit.folders.items() if len(own) <= self.max_patches + 1}
+        if crowded := commit.folders.keys() - tidy.keys():
+            commit = self._write(replace(commit, folders=tidy), self._rows(commit, crowded))
+        self._commit(commit)
+
+    def record(self, **facts: Any) -> None:
+        """Record facts and leave the rows as they are."""
+        last = self._require_latest()
+        self._commit(replace(last, number=last.number + 1, facts=last.facts | facts))
 
     def drop_superseded(self) -> list[str]:
-        """Delete the folders that this object wrote and the table no longer uses.
+        """Delete the folders that this process wrote and the table no longer uses.
 
         Frames read before the last change stop working. Unused folders of earlier runs are left
         for the storage's owner to remove; their paths are returned.
         """
-        in_use = self._require_latest().folders
-        for folder in self._written:
+        in_use = {name for own in self._require_latest().folders.values() for name in own}
+        for folder in self._made:
             if folder.name not in in_use:
                 folder.remove()
-        self._written = [folder for folder in self._written if folder.name in in_use]
+        self._made[:] = [folder for folder in self._made if folder.name in in_use]
         present = Location(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in present if name not in in_use]
 
-    def _patches(self, commit: _Commit) -> DataFrame:
-        """All patches, numbered from 1 in `_patch`."""
-        reader = self.spark.read.schema(_patch_schema(T.StructType.fromJson(commit.schema)))
-        return union_all(
-            reader.parquet(f"{self.path}/data/{name}").withColumn("_patch", F.lit(number))
-            for number, name in enumerate(commit.folders[1:], start=1)
-        )
-
-    def _write(self, rows: DataFrame) -> str:
+    def _rows(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
+        def scan(first: int) -> DataFrame:
+            places = [f"{name}/{part}" for part in parts for name in commit.folders[part][first:]]
+            paths = (f"{self.path}/data/{place}" for place in places)
+            return self.spark.read.schema(commit.stored_schema).parquet(*paths)
+
+        rows = scan(0).where("_is_key IS NULL")
+        if any(len(commit.folders[part]) > 1 for part in parts):
+            keys = (column(name).alias(f"_key_{name}") for name in commit.key)
+            cleared = scan(1).where("_is_key").select(F.col("_revision").alias("_cleared"), *keys)
+            outdated = [column(name) == column(f"_key_{name}") for name in commit.key]
+            rows = rows.join(cleared, [*outdated, F.expr("_revision < _cleared")], "left_anti")
+        return rows.drop("_is_key", "_revision")
+
+    def _write(self, commit: _Commit, rows: DataFrame) -> _Commit:
+        """Write the rows to a new folder, and add it to each partition that got some."""
         folder = OwnFolder(self.spark, f"{self.path}/data", "rows")
-        self._written.append(folder)
-        rows.write.parquet(folder.path)
-        return folder.name
-
-    def _commit(
-        self, last: _Commit | None, schema: dict, key: list[str], folders: list[str], facts: dict
-    ) -> None:
-        number, earlier_facts = (last.number + 1, last.facts) if last else (0, {})
-        commit = _Commit(number, schema, key, folders, earlier_facts | facts)
-        draft = Location(self.spark, f"{self.path}/data/{folders[-1]}/_commit.json")
+        self._made.append(folder)
+        stored = rows.withColumn("_revision", F.lit(commit.number)).to(commit.stored_schema)
+        stored = stored.withColumn("_part", commit.partition)
+        if commit.n_partitions > 1:
+            stored = stored.hint("rebalance", "_part")
+        stored.write.partitionBy("_part").parquet(folder.path)
+        parts = (name for name in Location(self.spark, folder.path).names() if "_part=" in name)
+        grown = {part: [*commit.folders.get(part, []), folder.name] for part in parts}
+        return replace(commit, folders=commit.folders | grown)
+
+    def _commit(self, commit: _Commit) -> None:
+        draft = Location(self.spark, f"{self.path}/drafts/{uuid.uuid4().hex}.json")
         draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commit_path(number))
+        draft.move_to(self._commit_path(commit.number))
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:012d}.json"
@@ -155,24 +199,3 @@ class StoredTable:
         if commit is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return commit
-
-
-def _patch_schema(schema: T.StructType) -> T.StructType:
-    """A patch holds the rows to add and, flagged, the keys whose earlier rows no longer count."""
-    return T.StructType([*schema.fields, T.StructField("_is_key", T.BooleanType())])
-
-
-def _surviving(rows: DataFrame, patches: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key no patch after their own `_patch` has cleared."""
-    cleared = patches.where("_is_key").select(
-        F.col("_patch").alias("_cleared_in"), *(column(name).alias(f"_key_{name}") for name in key)
-    )
-    outdated = [column(name) == column(f"_key_{name}") for name in key]
-    outdated.append(F.col("_patch") < F.col("_cleared_in"))
-    return rows.join(cleared, outdated, "left_anti").drop("_patch")
-
-
-def _merged(patches: DataFrame, key: list[str]) -> DataFrame:
-    """One patch with the effect of several."""
-    keys = patches.where("_is_key").select("_is_key", *map(column, key)).distinct()
-    return union_all([_surviving(patches.where("NOT _is_key"), patches, key), keys])

@@ -3,4 +3,7 @@
 Each function returns a writer that is ready to start; the caller picks the trigger. A job's
 progress is saved inside its output folder, so the two can't drift apart. None uses a watermark:
 a correction may reach years back, and no row is dropped for being late.
+
+After each batch a job deletes the folders that it has superseded, so read a table anew for every
+query while its stream runs. Give a table so many partitions that a typical batch misses most.
 """

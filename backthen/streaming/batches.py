@@ -30,10 +30,7 @@ def for_each_batch(
 
 
 def ids_in(batch: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The batch's distinct ids, written out so that Spark knows their size.
-
-    Few ids are then broadcast, and a stored table is narrowed to them without being shuffled.
-    """
+    """The batch's distinct ids, written out, for `StoredTable.read_ids`."""
     return temporary_copy(batch.select("id").distinct(), "ids")
 
 

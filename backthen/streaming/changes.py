@@ -17,11 +17,16 @@ def merge_stream(changes: DataFrame, history: StoredTable) -> DataStreamWriter:
     """Apply the stream to a stored history.
 
     Spark's state remembers the winning change of every version, deletes included, so an older
-    change that arrives later loses. A batch writes only its own keys and never reads the history.
+    change that arrives later loses. A batch writes only its own keys, and reads a partition of the
+    history only when that is due to be folded.
     """
+
+    def merge(winners: DataFrame, _: int) -> None:
+        apply_winners(history, winners)
+        history.drop_superseded()
+
     winners = winning_changes(changes, attribute_of(history.read()))
-    writer = for_each_batch(winners, lambda batch, _: apply_winners(history, batch), history.path)
-    return writer.outputMode("update")
+    return for_each_batch(winners, merge, history.path).outputMode("update")
 
 
 def quarantine_stream(changes: DataFrame, attribute: str, output: str) -> DataStreamWriter:
@@ -55,5 +60,6 @@ def watch_backdating(
 
     def store(updated: DataFrame, _: int) -> None:
         figures.upsert(updated.select("recorded_on", "attr"), updated)
+        figures.drop_superseded()
 
     return for_each_batch(daily, store, figures.path).outputMode("update")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from backthen.stores.location import Location
-from backthen.stores.scratch import scratch_path
+from backthen.stores.parquet import replacing_output
 
 
 def drain(*writers: DataStreamWriter) -> None:
@@ -26,31 +26,34 @@ def drain(*writers: DataStreamWriter) -> None:
 def replay(
     tables: Sequence[DataFrame],
     *jobs: Callable[..., DataStreamWriter],
+    folder: str,
     deliveries: int = 3,
 ) -> None:
     """Deliver all rows of the tables as file streams, in several parts and out of order.
 
     Each job takes one stream per table. It is stopped after every delivery and resumed from its
-    saved progress for the next.
+    saved progress for the next. The deliveries are kept in `folder`, and a later call with the same
+    folder goes on where this one stopped.
     """
     spark = tables[0].sparkSession
-    folders = [_stage(table, deliveries) for table in tables]
+    sources = [_stage(table, f"{folder}/{n}", deliveries) for n, table in enumerate(tables)]
     streams = [
-        spark.readStream.schema(table.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
-        for table, folder in zip(tables, folders)
+        spark.readStream.schema(table.schema).parquet(f"{source}/inbox", recursiveFileLookup=True)
+        for table, source in zip(tables, sources)
     ]
     for number in range(deliveries):
-        for folder in folders:
-            part = Location(spark, f"{folder}/staged/delivery={number}")
+        for source in sources:
+            part = Location(spark, f"{source}/staged/delivery={number}")
             if part.exists():
-                part.move_to(f"{folder}/inbox/{number}")
+                part.move_to(f"{source}/inbox/{number}")
         drain(*(job(*streams) for job in jobs))
 
 
-def _stage(table: DataFrame, deliveries: int) -> str:
-    """A new folder with an `inbox` that has no rows yet, and every row in one `staged` part."""
-    folder = scratch_path(table.sparkSession, "replay")
-    table.where(F.lit(False)).write.parquet(f"{folder}/inbox")
-    dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/staged")
+def _stage(table: DataFrame, folder: str, deliveries: int) -> str:
+    """Put every row in one `staged` part and then open an empty `inbox`, unless there is one."""
+    if not Location(table.sparkSession, f"{folder}/inbox").exists():
+        dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+        with replacing_output(dealt, f"{folder}/staged"):
+            dealt.write.mode("overwrite").partitionBy("delivery").parquet(f"{folder}/staged")
+        table.where(F.lit(False)).write.parquet(f"{folder}/inbox")
     return folder

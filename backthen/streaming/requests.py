@@ -6,28 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from backthen.functions.columns import all_of, column
-from backthen.history import attributes_of, date_column
+from backthen.history import attributes_of, date_column, stack, unstack
 from backthen.operators.requests import with_current_dates
 from backthen.operators.versions import fetch
 from backthen.stores.parquet import write_parquet
 from backthen.stores.scratch import temporary_copy
+from backthen.stores.stored_table import StoredTable
 from backthen.streaming.batches import for_each_batch, ids_in
 
 
 def answer_requests(
-    requests: DataFrame, histories: Sequence[DataFrame], output: str
+    requests: DataFrame, histories: Sequence[StoredTable], output: str
 ) -> DataStreamWriter:
     """Add each request's current values to `<output>/answers`.
 
     A request that lacks a current row in some history goes to `<output>/unanswered`. Both folders
     have one partition per batch, which a replayed batch overwrites, so none is answered twice.
+    A batch reads the partitions that it names of each stored history, once.
     """
-    attributes = attributes_of(histories)
+    attributes = attributes_of([history.read() for history in histories])
     complete = all_of(column(date_column(name)).isNotNull() for name in attributes)
 
     def answer(batch: DataFrame, number: int) -> None:
-        with ids_in(batch) as ids:
-            relevant = [history.join(ids, "id", "left_semi") for history in histories]
+        with (
+            ids_in(batch) as ids,
+            temporary_copy(stack([history.read_ids(ids) for history in histories]), "rows") as rows,
+        ):
+            relevant = unstack(rows)
             with temporary_copy(with_current_dates(batch, relevant), "requests") as dated:
                 answers = fetch(dated, relevant).select(*map(column, batch.columns + attributes))
                 unanswered = dated.where(~complete).select(*map(column, batch.columns))

@@ -11,6 +11,7 @@ from backthen.functions.time import Moment
 from backthen.history import stack, unstack, usable
 from backthen.operators.intervals import as_intervals, validity_intervals
 from backthen.operators.lookup import cutoff
+from backthen.operators.ranking import latest_rows
 from backthen.operators.snapshots import snapshot
 from backthen.stores.scratch import temporary_copy
 from backthen.stores.stored_table import StoredTable
@@ -23,21 +24,24 @@ def maintain_snapshot(
     """Keep the snapshot at `d`, with dates, of several streaming histories in a stored table.
 
     Each history's current rows are stored beside the table, also for entities that still lack
-    another attribute. A batch rewrites only the entities that it names.
+    another attribute. A batch reads only the partitions, and rewrites only the entities, that it
+    names.
     """
-    state = StoredTable(table.spark, f"{table.path}/_current_rows")
+    state = StoredTable(table.spark, f"{table.path}/_current", table.max_patches, table.partitions)
     arrivals = stack([usable(cutoff(history, d)) for history in histories])
 
     def update(batch: DataFrame, number: int) -> None:
         if has_batch(state, number):
             return
         with ids_in(batch) as ids:
-            rows = batch.unionByName(_rows_of(ids, state)) if state.exists() else batch
-            newest = rows.groupBy("id", "attr").agg(F.max("t").alias("t"))
-            with temporary_copy(rows.join(newest, newest.columns, "left_semi"), "rows") as current:
+            rows = batch.unionByName(state.read_ids(ids)) if state.exists() else batch
+            latest = latest_rows(unstack(rows))
+            with temporary_copy(stack(latest.as_histories()), "rows") as current:
                 # The state comes last: until it has the batch, a replay repeats both steps.
-                table.upsert(ids, snapshot(unstack(current), d, keep_dates=True))
+                table.upsert(ids, snapshot(unstack(current), d, keep_dates=True, heavy=latest.heavy))
                 state.upsert(ids, current, batch=number)
+        table.drop_superseded()
+        state.drop_superseded()
 
     return for_each_batch(arrivals, update, table.path)
 
@@ -45,7 +49,8 @@ def maintain_snapshot(
 def maintain_intervals(history: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Keep the validity intervals of a streaming history in a stored table.
 
-    A batch rewrites only the intervals that it adds to or cuts short, not whole entities.
+    A batch reads only the partitions that it names, and rewrites only the intervals that it adds to
+    or cuts short, not whole entities.
     """
 
     def update(batch: DataFrame, number: int) -> None:
@@ -55,19 +60,16 @@ def maintain_intervals(history: DataFrame, table: StoredTable) -> DataStreamWrit
             table.replace(validity_intervals(batch), batch=number)
             return
         with ids_in(batch) as ids:
-            stored = _rows_of(ids, table).withColumnRenamed("valid_from", "t")
+            stored = table.read_ids(ids).withColumnRenamed("valid_from", "t")
             rows = batch.unionByName(stored.drop("valid_to")).withColumnRenamed("t", "valid_from")
             with temporary_copy(_changed_spans(batch, stored), "spans") as spans:
                 key = ["id", "valid_from"]
                 table.upsert(spans.select(*key), rows.join(spans, key), batch=number)
+        table.drop_superseded()
 
     return for_each_batch(usable(history), update, table.path)
 
 
-def _rows_of(ids: DataFrame, table: StoredTable) -> DataFrame:
-    return table.read().join(ids, "id", "left_semi")
-
-
 def _changed_spans(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """`(id, valid_from, valid_to)` for the dates that have new rows or a new end."""
     dates = union_all(

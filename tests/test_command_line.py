@@ -77,10 +77,36 @@ def test_a_bad_job_fails_before_it_touches_the_output(settings, tmp_path, option
     assert list(earlier.parent.iterdir()) == [earlier]
 
 
-def test_a_folder_that_is_not_earlier_output_is_never_replaced(settings, tables):
-    with pytest.raises(SystemExit, match="isn't earlier output"):
-        main(["snapshot", settings(), str(day(5)), str(tables)])
-    assert {folder.name for folder in tables.iterdir()} == {"surnames", "heights"}
+@pytest.mark.parametrize(
+    "target, complaint", [("", "an input"), ("surnames", "an input"), ("heights", "earlier output")]
+)
+def test_no_source_table_is_ever_replaced(settings, tables, target, complaint):
+    before = set(tables.rglob("*"))
+    with pytest.raises(SystemExit, match=complaint):
+        main(["snapshot", settings("surnames"), str(day(5)), str(tables / target)])
+    assert set(tables.rglob("*")) == before
+
+
+def test_settings_rename_equal_and_reserved_attributes(spark, history, settings, tmp_path):
+    for name, attribute in {"One": "v", "two": "v", "three": "t", "four": "_x"}.items():
+        history([(1, 0, name)]).toDF("key", "since", attribute).write.parquet(f"{tmp_path}/{name}")
+    source = f"[Files]\nfolder = {tmp_path}\n[Rename]\nOne = First\nthree = c\nfour = d\n"
+    job, query, output = settings("One, two, three, four", source), f"{tmp_path}/q", f"{tmp_path}/o"
+    main(["save-query", job, query])
+    for command in (["snapshot", job], ["run-query", query]):
+        main([*command, str(day(5)), output])
+        (row,) = spark.read.parquet(output).collect()
+        assert row.asDict() == {"id": 1, "First": "One", "v": "two", "c": "three", "d": "four"}
+    with pytest.raises(SettingsError, match="not a listed table"):
+        Settings.read(spark, settings("two", source))
+
+
+@pytest.mark.parametrize("text", ["2021", "2021-01-01 junk", "2021-01-01 12:00", "2021-1-1"])
+def test_a_saved_query_rejects_a_malformed_date(settings, tmp_path, text):
+    main(["save-query", settings(), f"{tmp_path}/q.sql"])
+    with pytest.raises(SystemExit, match="Invalid isoformat"):
+        main(["run-query", f"{tmp_path}/q.sql", text, f"{tmp_path}/rows"])
+    assert not (tmp_path / "rows").exists()
 
 
 def test_missing_arguments_settings_and_unwritable_output_fail(settings, tmp_path):
@@ -137,3 +163,20 @@ def test_backfill_continues_where_it_stopped(spark, table, settings, tmp_path):
 def test_a_register_job_runs_by_name(spark, data_dir, tmp_path):
     main(["register", "min_distance", f"{data_dir}/sf0.001", str(tmp_path / "rows")])
     assert spark.read.parquet(str(tmp_path / "rows")).columns == ["id_stud", "min_dist"]
+
+
+def test_a_published_table_keeps_its_rows_after_the_command(spark, data_dir, tmp_path):
+    main(["register", "snapshot_one_row", f"{data_dir}/sf0.001", f"{tmp_path}/rows"])
+    published = bag(spark.table("student_snapshot"))
+    assert published and published == bag(spark.read.parquet(f"{tmp_path}/rows"))
+
+
+@pytest.mark.parametrize(
+    "job", ["snapshot_backfill_resume", "snapshot_roll_forward", "stream_validity_intervals"]
+)
+def test_a_second_command_resumes_the_store_of_the_first(spark, data_dir, tmp_path, job):
+    runs, store = [], tmp_path / "store"
+    for _ in range(2):
+        main(["register", job, f"{data_dir}/sf0.001", f"{tmp_path}/rows", "--store", str(store)])
+        runs.append((bag(spark.read.parquet(f"{tmp_path}/rows")), set(store.rglob("*.parquet"))))
+    assert all(runs[0]) and runs[0] == runs[1]

@@ -1,8 +1,10 @@
 """Batch jobs give the same outcome when they are stopped, restarted and repeated."""
 
 import random
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from backthen import Calendar, SnapshotStore, StoredTable
@@ -49,14 +51,21 @@ def test_restating_rewrites_only_the_days_that_differ(spark, history, feed, tmp_
     assert files(tmp_path / f"as_of={day(3)}") == untouched
 
 
-def test_a_stopped_restatement_is_finished_by_the_next(spark, history, feed, tmp_path):
+@pytest.mark.parametrize("call", [1, 2, 3, 4])
+def test_a_stopped_restatement_is_finished_with_all_its_deltas(spark, history, feed, tmp_path, call):
     rows, changes = [history([(1, 1, "a"), (2, 1, "c")])], feed((1, "put", 1, 1, "b"))
-    calendar, store = Calendar(spark, [day(1)]), SnapshotStore(spark, str(tmp_path))
-    backfill(rows, calendar, store)
-    with stopping_at(Location, "write_text"), pytest.raises(Stop):
-        restate(rows, changes, calendar, store)
-    restate(rows, changes, calendar, store)
-    assert bag(store.read()) == bag([(1, "b", day(1)), (2, "c", day(1))])
+    days = [day(1), day(2)]
+    calendar = Calendar(spark, days)
+    backfill(rows, calendar, SnapshotStore(spark, str(tmp_path)))
+    with stopping_at(Location, "write_text", call), pytest.raises(Stop):
+        restate(rows, changes, calendar, SnapshotStore(spark, str(tmp_path)))
+    store = SnapshotStore(spark, str(tmp_path))
+    if call == 2:
+        with pytest.raises(ValueError, match="its own feed"):
+            restate(rows, feed((2, "del", 2, 1, None)), calendar, store)
+    deltas = restate(rows, changes, calendar, store)
+    assert bag(deltas) == bag((d, 1, v, n) for d in days for v, n in [("a", -1), ("b", 1)])
+    assert bag(store.read()) == bag((*row, d) for d in days for row in [(1, "b"), (2, "c")])
 
 
 def test_rolling_forward_needs_only_the_state_and_newer_versions(spark, history, tmp_path):
@@ -118,29 +127,36 @@ def test_archiving_the_archive_again_loses_no_row_and_leaves_no_stale_tier(histo
 def test_a_restarted_erasure_removes_the_same_entities_everywhere(spark, history, tmp_path):
     statuses = [(1, 0, "left"), (2, 0, "left"), (2, 0, None), (3, 0, "left"), (3, 9, "left")]
     notes = [(1, None, "x"), (1, 0, "y"), (2, 0, "z"), (None, 0, "z")]
-    tables = {
-        "statuses": StoredTable.create(history(statuses), f"{tmp_path}/statuses"),
-        "notes": StoredTable.create(history(notes).toDF("key", "t", "v"), f"{tmp_path}/notes"),
-    }
-    journal = StoredTable(spark, f"{tmp_path}/journal")
+    StoredTable.create(history(statuses), f"{tmp_path}/statuses")
+    StoredTable.create(history(notes).toDF("key", "t", "v"), f"{tmp_path}/notes")
+
+    def reopened():
+        return {name: StoredTable(spark, f"{tmp_path}/{name}") for name in ("statuses", "notes")}
 
     def run():
-        return erase(tables, leavers(tables["statuses"].read(), ["left"], day(5)), journal)
+        due = leavers(reopened()["statuses"].read(), ["left"], day(5))
+        return erase(reopened(), due, StoredTable(spark, f"{tmp_path}/journal"))
 
     with stopping_at(Location, "move_to", call=3), pytest.raises(Stop):
         run()
-    assert [table.read().count() for table in tables.values()] == [4, 4]
+    assert [table.read().count() for table in reopened().values()] == [4, 4]
     assert bag(run()) == bag([("statuses", 5, 4, 1), ("notes", 4, 2, 1)])
-    assert spark.read.parquet(f"{tmp_path}/notes/data/*").where("key = 1").isEmpty()
+    remaining = files(tmp_path)
+    assert not any(1 in pq.ParquetFile(file).read()[0].to_pylist() for file in remaining)
     assert bag(run()) == bag([("statuses", 4, 4, 0), ("notes", 2, 2, 0)])
+    assert files(tmp_path) == remaining
 
 
-def test_an_erasure_names_the_folders_of_earlier_runs(spark, history, table, tmp_path, caplog):
-    StoredTable.create(history([(1, 0, "a")]), f"{tmp_path}/notes")
-    (earlier,) = (tmp_path / "notes" / "data").iterdir()
-    notes, journal = (StoredTable(spark, f"{tmp_path}/{name}") for name in ("notes", "journal"))
-    erase({"notes": notes}, table("id bigint", [(1,)]), journal)
-    assert notes.read().isEmpty() and f"Remove {earlier}" in caplog.text
+def test_an_erasure_keeps_naming_the_folders_that_it_did_not_make(
+    spark, history, table, tmp_path, caplog
+):
+    StoredTable.create(history([(1, 0, "a")]), f"{tmp_path}/original")
+    (earlier,) = (shutil.copytree(tmp_path / "original", tmp_path / "notes") / "data").iterdir()
+    for _ in range(2):
+        notes, journal = (StoredTable(spark, f"{tmp_path}/{name}") for name in ("notes", "journal"))
+        erase({"notes": notes}, table("id bigint", [(1,)]), journal)
+        assert notes.read().isEmpty() and journal.facts()["to_remove"] == [str(earlier)]
+    assert caplog.text.count(f"Remove {earlier}") == 2
 
 
 def test_a_dump_loads_once_and_beside_other_dumps(spark, table, tmp_path):

@@ -4,24 +4,27 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from backthen import Calendar, asof, asof_join, snapshot, snapshot_series, timeline
 from backthen.operators.changes import apply_changes
 from backthen.operators.intervals import validity_intervals
 from backthen.operators.lookup import with_retention_tier
 from backthen.operators.overlap import overlaps
-from backthen.operators.snapshots import snapshot_outer, snapshot_single_pass
+from backthen.operators.snapshots import snapshot_outer
 from backthen.register.directory import JOBS
 from backthen.register.tables import YEAR_END_2020, Register
-from backthen.stores.catalog import publish_bucketed
-from tests.support import day, plan, session_settings
+from backthen.stores.catalog import bucketed_snapshot, publish_bucketed
+from tests.support import bag, day, plan, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 READ_ONLY_JOBS = [
     name
     for name, job in JOBS.items()
-    if job.__module__.endswith(("audits", "estimates", "lookups", "reports", "requests"))
+    if job.__module__.endswith(
+        ("audits", "estimates", "links", "lookups", "periods", "reports", "requests", "snapshots")
+    )
 ]
 
 
@@ -40,22 +43,23 @@ def test_no_job_compares_all_pairs_or_leaves_the_jvm(spark, data_dir, name):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", text)
 
 
-def test_the_cutoff_reaches_every_scan_and_values_are_read_once(histories):
-    text = plan(snapshot(histories, YEAR_END_2020))
-    assert len(re.findall(r"PushedFilters: .*LessThanOrEqual\(\w+,2020-06-15\)", text)) == 6
-    widths = sorted(schema.count(":") for schema in re.findall(r"ReadSchema: (.*)", text))
-    assert widths == [2, 2, 2, 3, 3, 3]
-    assert "Window" not in text
+def test_a_snapshot_takes_one_cut_off_scan_and_one_shuffle_per_history(histories):
+    rows = snapshot(histories, YEAR_END_2020)
+    assert [count(name, rows) for name in ("Scan", "Exchange", "SortMergeJoin")] == [3, 3, 2]
+    assert len(re.findall(r"PushedFilters: .*LessThanOrEqual\(\w+,2020-06-15\)", plan(rows))) == 3
+    assert len(re.findall(r"rank\(t#\d+\), 1, Partial", plan(rows))) == 3
 
 
-def test_a_filter_on_values_reaches_only_the_scan_that_fetches_them(histories):
-    text = plan(snapshot(histories, YEAR_END_2020).where("rost >= 180"))
-    assert text.count("GreaterThanOrEqual(rost,180)") == 1
+def test_heavy_ids_add_a_look_at_their_own_dates_and_no_shuffle_of_values(histories):
+    text = plan(snapshot(histories[:2], YEAR_END_2020, heavy=[1, 2]))
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", text)
+    assert [schema.count(":") for filters, schema in scans if "In(id_stud" not in filters] == [3, 3]
+    assert len(re.findall(r"\) Exchange\nInput .*(?:fam|rost)#", text)) == 2
 
 
-def test_the_single_pass_takes_one_scan_and_one_shuffle_per_history(histories):
-    rows = snapshot_single_pass(histories, YEAR_END_2020)
-    assert [count(name, rows) for name in ("Scan", "Exchange", "SortMergeJoin")] == [3, 3, 2]
+def test_a_snapshot_as_known_reads_the_stored_winners_and_never_the_feed(spark, data_dir):
+    text = plan(JOBS["snapshot_as_known"](spark, f"{data_dir}/sf0.001"))
+    assert "stud_changes" not in text and text.count("Join type: LeftAnti") == 2
 
 
 def test_a_longer_calendar_adds_no_scan_or_shuffle(spark, histories):
@@ -66,18 +70,54 @@ def test_a_longer_calendar_adds_no_scan_or_shuffle(spark, histories):
     assert "NestedLoop" not in plan(long)
 
 
-def test_the_values_of_a_bucketed_history_are_not_shuffled(histories, tmp_path):
-    bucketed = publish_bucketed(histories[0], "bucketed_surnames", 4, str(tmp_path))
-    plain, kept_in_place = (snapshot([h], YEAR_END_2020) for h in (histories[0], bucketed))
-    assert count("Exchange", kept_in_place) == count("Exchange", plain) - 1
-    assert not re.search(r"\) Exchange\nInput .*fam#", plan(kept_in_place))
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """A third of all rows on one id and date, in eight input partitions."""
+    return spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 997) AS id",
+        "DATE '2020-01-01' + IF(id % 3 = 0, 7, int(id % 41)) AS t",
+        "xxhash64(id) AS v",
+    )
+
+
+def largest_task_share(result: DataFrame) -> float:
+    sizes = [n for _, n in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def one_row_per_id(history: DataFrame) -> DataFrame:
+    return history.sparkSession.range(997).selectExpr("id", "DATE '2020-01-01' AS t", "id AS w")
+
+
+UNCOALESCED = {
+    "spark.sql.shuffle.partitions": "48",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+SINGLE_DAY_USES = {
+    "lookup": lambda h: asof(h, day(7)),
+    "snapshot": lambda h: snapshot([one_row_per_id(h), h], day(7)),
+    "outer": lambda h: snapshot_outer([h, one_row_per_id(h)], day(7)),
+}
+
+
+@pytest.mark.parametrize("use", SINGLE_DAY_USES)
+def test_exact_copies_on_one_id_and_date_are_spread_without_adaptive_splitting(spark, skewed, use):
+    with session_settings(spark, UNCOALESCED):
+        assert largest_task_share(SINGLE_DAY_USES[use](skewed.withColumn("v", F.lit(1)))) < 0.25
+
+
+def test_only_the_heavy_ids_of_bucketed_histories_are_shuffled(spark, skewed, tmp_path):
+    tables = {"bucketed_v": skewed, "bucketed_w": one_row_per_id(skewed)}
+    publish_bucketed(tables, 4, str(tmp_path))
+    assert count("Exchange", snapshot([spark.table(name) for name in tables], day(7))) == 0
+    with session_settings(spark, UNCOALESCED):
+        rows = bucketed_snapshot(spark, list(tables), day(7))
+        assert largest_task_share(rows) < 0.3
+    assert bag(rows) == bag(snapshot(list(tables.values()), day(7), keep_dates=True))
 
 
 SKEWED_USES = {
-    "lookup": lambda h: asof(h, day(50)),
     "mirror": lambda h: snapshot([h], day(50), mirror=True),
-    "snapshot": lambda h: snapshot([h], day(50)),
-    "outer": lambda h: snapshot_outer([h], day(50)),
     "series": lambda h: snapshot_series([h], Calendar(h.sparkSession, [day(20), day(50)])),
     "intervals": validity_intervals,
     "timeline": lambda h: timeline([h]),
@@ -90,12 +130,7 @@ SKEWED_USES = {
 
 
 @pytest.mark.parametrize("use", SKEWED_USES)
-def test_a_third_of_all_rows_on_one_id_and_date_is_split_between_tasks(spark, use):
-    skewed = spark.range(0, 30_000, numPartitions=8).selectExpr(
-        "IF(id % 3 = 0, 0, id % 997) AS id",
-        "DATE '2020-01-01' + IF(id % 3 = 0, 7, int(id % 41)) AS t",
-        "xxhash64(id) AS v",
-    )
+def test_a_third_of_all_rows_on_one_id_and_date_is_split_between_tasks(spark, skewed, use):
     scaled_down = {
         "spark.sql.shuffle.partitions": "24",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",

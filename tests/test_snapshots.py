@@ -8,7 +8,8 @@ from hypothesis import given
 
 from backthen import asof, current, min_distance, snapshot, with_distance
 from backthen.operators.lookup import with_retention_tier
-from backthen.operators.snapshots import snapshot_one_row, snapshot_outer, snapshot_single_pass
+from backthen.operators.ranking import latest_rows
+from backthen.operators.snapshots import snapshot_one_row, snapshot_outer
 from tests import brute_force
 from tests.support import bag, day, session_settings
 
@@ -91,7 +92,20 @@ def test_every_plan_agrees_with_brute_force(history, x, y, z):
         expected = brute_force.snapshot([x], 6, mirror)
         assert bag(asof(histories[0], day(6), mirror=mirror)) == bag(expected)
     assert bag(snapshot(histories[:1], day(6))) == bag(brute_force.snapshot([x], 6))
-    assert bag(snapshot_single_pass(histories, day(6))) == bag(brute_force.snapshot([x, y, z], 6))
+    heavy = sorted({row[0] for row in x + y} - {None})[::2]
+    assert bag(snapshot(histories, day(6), heavy=heavy)) == bag(brute_force.snapshot([x, y, z], 6))
+
+
+def test_spreading_heavy_ids_neither_adds_nor_loses_rows(history):
+    x = history([(1, 5, "a")] * 9000 + [(1, 2, "old"), (2, 1, "b"), (2, 1, "c"), (4, 1, "d")], "x")
+    y = history([(2, 3, "p")] * 9000 + [(3, 3, "q")] * 9000 + [(1, 0, "r"), (1, 9, "new")], "y")
+    both = [(1, "a", "r"), (2, "b", "p"), (2, "c", "p")] * 9000
+    assert bag(snapshot([x, y], day(6))) == bag(both)
+    outer = snapshot_outer([x, y], day(6)).select("id", "x", "y")
+    assert bag(outer) == bag(both + [(3, None, "q")] * 9000 + [(4, "d", None)])
+    latest = latest_rows([x, y])
+    assert sorted(latest.heavy) == [1, 2, 3]
+    assert [rows.count() for rows in latest.as_histories()] == [9003, 18001]
 
 
 def test_an_outer_snapshot_tells_missing_from_null(students, rows):

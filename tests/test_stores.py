@@ -1,5 +1,6 @@
 """Stored tables, stored snapshots and working space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from backthen import SnapshotStore, StoredTable, write_snapshot
+from backthen.operators import skew
 from backthen.stores import scratch
 from backthen.stores.catalog import publish
 from backthen.stores.location import Location
+from backthen.stores.parquet import write_parquet
 from tests.support import Stop, bag, day, stopping_at
 
 
@@ -29,7 +32,8 @@ def test_upserts_replace_and_remove_whole_keys_in_order(spark, table, pairs, tmp
     stored.upsert(table("id int", [(4,)]), pairs())
     assert bag(stored.read()) == bag([(1, "f"), (1, "f"), (2, "g"), (3, "d"), (None, "e")])
     assert first_read.count() == 5
-    assert set(first_read.inputFiles()) < set(stored.read().inputFiles())
+    folded = set(first_read.inputFiles()).isdisjoint(stored.read().inputFiles())
+    assert folded == (max_patches < 3)
 
 
 def test_upserts_may_use_different_keys(table, pairs, tmp_path):
@@ -64,9 +68,9 @@ def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(
 ):
     slow = StoredTable.create(pairs((1, "old")), str(tmp_path))
 
-    def overtaken(rows, write=slow._write):
+    def overtaken(commit, rows, write=slow._write):
         StoredTable(spark, str(tmp_path)).replace(pairs((1, "fast")))
-        return write(rows)
+        return write(commit, rows)
 
     monkeypatch.setattr(slow, "_write", overtaken)
     with pytest.raises(FileExistsError):
@@ -75,16 +79,65 @@ def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(
 
 
 def test_only_folders_of_the_same_run_are_ever_deleted(spark, pairs, tmp_path):
-    StoredTable.create(pairs((1, "earlier run")), str(tmp_path))
-    (earlier,) = (tmp_path / "data").iterdir()
-    stored = StoredTable(spark, str(tmp_path))
-    stored.replace(pairs((1, "superseded")))
+    StoredTable.create(pairs((1, "earlier run")), f"{tmp_path}/original")
+    path = shutil.copytree(tmp_path / "original", tmp_path / "found")
+    (earlier,) = (path / "data").iterdir()
+    StoredTable(spark, str(path)).replace(pairs((1, "superseded")))
+    stored = StoredTable(spark, str(path))
     stored.replace(pairs((1, "current")))
     assert stored.drop_superseded() == [str(earlier)]
-    on_disk = spark.read.parquet(f"{tmp_path}/data/*")
+    on_disk = spark.read.parquet(f"{path}/data", recursiveFileLookup=True).select("id", "v")
     assert bag(on_disk) == bag([(1, "earlier run"), (1, "current")])
 
 
+def test_small_changes_read_and_write_only_their_own_partitions(spark, table, pairs, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), max_patches=3, partitions=8)
+    stored.replace(spark.range(20_000).selectExpr("int(id)", "md5(string(id)) AS v"))
+    expected, seen = dict(stored.read().collect()), set(tmp_path.rglob("*.parquet"))
+    whole = sum(file.stat().st_size for file in seen)
+    for number in range(40):
+        entity = number * number % 11
+        expected[entity] = str(number)
+        stored.upsert(table("id bigint", [(entity,)]), pairs((entity, expected[entity])))
+        written = set(tmp_path.rglob("*.parquet")) - seen
+        assert sum(file.stat().st_size for file in written) < whole / 6
+        seen |= written
+        assert stored.drop_superseded() == [] and len(list(tmp_path.glob("data/*"))) < 20
+    assert bag(stored.read()) == bag(expected.items())
+    one = StoredTable(spark, str(tmp_path)).read_ids(table("id bigint", [(4,)]))
+    assert bag(one) == bag([(4, expected[4])])
+    assert len({Path(file).parent.name for file in one.inputFiles()}) == 1
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_rows_are_picked_alike_by_few_ids_and_by_too_many_to_broadcast(pairs, monkeypatch, how):
+    rows = pairs(*[(1, "a"), (2, "b")] * 5000, (3, "c"), (4, "d"), (None, "e"))
+    ids = pairs((1, ""), (3, ""), (None, "")).select("id")
+    expected = bag(rows.join(ids, "id", how))
+    assert bag(skew.rows_of(rows, ids, how)) == expected
+    monkeypatch.setattr(skew, "MAX_BROADCAST_IDS", 1)
+    assert bag(skew.rows_of(rows, ids, how)) == expected
+
+
+def test_only_marked_output_is_replaced_and_never_an_input(spark, pairs, tmp_path):
+    foreign, own = f"{tmp_path}/foreign", f"{tmp_path}/own 100%"
+    pairs((1, "a")).write.parquet(foreign)
+    for write in (write_parquet, lambda rows, path: write_snapshot(rows, path, day(1))):
+        with pytest.raises(FileExistsError, match="isn't earlier output"):
+            write(pairs((2, "b")), foreign)
+    with pytest.raises(FileExistsError, match="an input"):
+        write_parquet(write_parquet(pairs((1, "a")), own).limit(1), own)
+    assert bag(spark.read.parquet(foreign, own)) == bag([(1, "a")] * 2)
+
+
+def test_a_store_rejects_days_with_other_columns(spark, pairs, table, tmp_path):
+    write_snapshot(pairs((1, "a")), str(tmp_path), day(1))
+    for columns in ("id int, w string", "id int, v int", "id int"):
+        with pytest.raises(ValueError, match="has columns"):
+            write_snapshot(table(columns, []), str(tmp_path), day(2))
+    assert SnapshotStore(spark, str(tmp_path)).finished_days() == [day(1)]
+
+
 def test_a_rerun_replaces_its_own_day_and_an_empty_one_clears_it(spark, pairs, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     write_snapshot(pairs((1, "a")), store.path, day(1))

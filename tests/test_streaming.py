@@ -56,7 +56,7 @@ def test_a_change_counts_once_however_often_it_comes(spark, feed, deliver, tmp_p
 
 
 def test_ties_add_up_and_late_older_versions_change_nothing(spark, history, deliver, tmp_path):
-    table = StoredTable(spark, f"{tmp_path}/snapshot")
+    table = StoredTable(spark, f"{tmp_path}/snapshot", partitions=3)
     xs = [[(1, 5, "a"), (2, 1, "b"), (3, 1, "c")], [(1, 5, "a"), (1, 2, "late"), (2, 20, "future")]]
     ys = [[(1, 1, "p"), (3, 1, "q")], [(2, 1, "r"), (3, 2, None)]]
     for x, y in zip(xs, ys):
@@ -69,7 +69,7 @@ def test_ties_add_up_and_late_older_versions_change_nothing(spark, history, deli
 
 
 def test_a_late_version_splits_the_interval_it_falls_into(spark, history, deliver, tmp_path):
-    table = StoredTable(spark, f"{tmp_path}/intervals")
+    table = StoredTable(spark, f"{tmp_path}/intervals", partitions=3)
     parts = [[(1, 0, "a"), (1, 9, "c"), (2, 5, "x")], [(1, 4, "b"), (1, 9, "c"), (2, 1, None)]]
     for part in parts:
         drain_with_a_stop(maintain_intervals(deliver(history(part)), table))
@@ -77,7 +77,11 @@ def test_a_late_version_splits_the_interval_it_falls_into(spark, history, delive
 
 
 def test_no_request_is_answered_twice_or_lost(spark, table, history, deliver, tmp_path):
-    histories = [history([(1, 0, "a"), (2, 0, "b")], "x"), history([(1, 1, None)], "y")]
+    versions = {"x": [(1, 0, "a"), (2, 0, "b")], "y": [(1, 1, None)]}
+    histories = [
+        StoredTable.create(history(rows, name), f"{tmp_path}/{name}", partitions=3)
+        for name, rows in versions.items()
+    ]
     for asked in (
         [(1, 1, day(1)), (2, 1, day(0))],
         [(3, 2, day(1)), (4, None, None), (5, 1, day(1))],
