@@ -31,7 +31,7 @@ _PIECES = regex.compile(SPLIT_PATTERN)
 # No match of the split pattern crosses, or looks past, the place where white space begins.
 _NEXT_SEAM = regex.compile(r"(?<=\S)(?=\s)|\Z")
 _LAST_SEAM = regex.compile(r"(?r)(?<=\S)(?=\s)|\A")
-_CACHED_PIECES = 1 << 18
+_CACHED_PIECES = 1 << 19
 _LONGEST_CACHED_PIECE = 48
 _SLICE_BYTES = 1 << 20
 _DECODED_ROWS = 256
@@ -127,14 +127,16 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", self._vocabulary.encode(piece.encode())).tobytes()
         if len(self) >= _CACHED_PIECES:
-            self.clear()
+            # Frequent pieces turn up early, so the later half is the one to forget.
+            for _ in range(_CACHED_PIECES // 2):
+                self.popitem()
         if len(piece) <= _LONGEST_CACHED_PIECE:
             self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+        return b"".join(map(self.__getitem__, _PIECES.findall(text, concurrent=False)))
 
     def edit(self, text: str, ids: list[int] | None, start: int, end: int, insert: str) -> bytes:
         """The ids after `text[start:end]` is replaced, given those from before."""

@@ -10,9 +10,7 @@ import base64
 from collections.abc import Mapping
 from functools import lru_cache
 
-import ahocorasick
-
-_CACHED_PAIRS = 1 << 17
+_CACHED_PAIRS = 1 << 18
 
 
 def parse_ranks(content: str) -> dict[bytes, int]:
@@ -32,11 +30,17 @@ class Vocabulary:
         self._longest = max(self._sizes.values())
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
-        self._endings = ahocorasick.Automaton()
-        for token in sorted(ranks, key=ranks.get):
-            if len(token) == 1 or self._learn_merge(token):
-                self._endings.add_word(token.decode("latin-1"), (ranks[token], len(token)))
-        self._endings.make_automaton()
+        reachable = {
+            token: (ranks[token], len(token))
+            for token in sorted(ranks, key=ranks.get)
+            if len(token) == 1 or self._learn_merge(token)
+        }
+        beginnings = {token[:end] for token in reachable for end in range(1, len(token) + 1)}
+        # For whatever a token begins with, the tokens that it ends with, longest first.
+        self._endings = {
+            text: tuple(reachable[text[at:]] for at in range(len(text)) if text[at:] in reachable)
+            for text in beginnings
+        }
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
 
     def size(self, token: int) -> int:
@@ -54,12 +58,16 @@ class Vocabulary:
 
         Entries that are there already are kept, so the work follows the number of new bytes.
         """
-        known, may_follow = len(last_tokens), self._may_follow
-        start = max(0, known - self._longest)
-        for end, (token, size) in self._endings.iter(piece[start:].decode("latin-1")):
-            if start + end == known and (size > known or may_follow(last_tokens[-size], token)):
-                last_tokens.append(token)
-                known += 1
+        endings, may_follow = self._endings.get, self._may_follow
+        start = max(0, len(last_tokens) - self._longest)
+        for end in range(len(last_tokens) + 1, len(piece) + 1):
+            while not (candidates := endings(piece[start:end])):
+                start += 1
+            # Exactly one candidate is valid, so the last, a single byte, needs no test.
+            for token, size in candidates:
+                if size == 1 or size == end or may_follow(last_tokens[-size], token):
+                    last_tokens.append(token)
+                    break
 
     def read_back(self, last_tokens: list[int], piece: bytes) -> list[int]:
         """The ids of a piece, from its complete table. A piece that is a token is that token."""
