@@ -1,6 +1,6 @@
 """Connected components of a graph that is given as a table of links."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backthen.operators.skew import salted_join
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _survey(edges: DataFrame) -> tuple[DataFrame, bool]:
     """The lowest id around each node, and whether all components are stars around theirs.
 
-    They are when no node with a smaller neighbour has another one, which the write observes.
+    They are when no node with a smaller neighbour has another one. The flag is stored rather
+    than observed: in Spark 4.1 an `Observation` stops the session's ML models from serialising.
     """
     tangled = F.bool_or(F.col("other") < F.col("id")) & (F.count_if(F.expr("id != other")) > 1)
     nodes = (
@@ -35,9 +36,8 @@ def _survey(edges: DataFrame) -> tuple[DataFrame, bool]:
         .groupBy("id")
         .agg(F.min(F.least("id", "other")).alias("lowest"), tangled.alias("tangled"))
     )
-    seen = Observation()
-    watched = nodes.observe(seen, F.count_if("tangled").alias("tangled")).drop("tangled")
-    return materialize(watched, "lowest"), not seen.get["tangled"]
+    nodes = materialize(nodes, "lowest")
+    return nodes.drop("tangled"), nodes.where("tangled").isEmpty()
 
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def passes(monkeypatch) -> Counter:
         counts[label] += 1
         return write(rows, label)
 
-    for module in (hierarchy, identity):
+    for module in (hierarchy, components):
         monkeypatch.setattr(module, "materialize", counted)
     return counts
 
