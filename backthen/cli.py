@@ -8,10 +8,13 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from backthen.jobs.snapshots import backfill, run_snapshot
+from backthen.history import attribute_of
+from backthen.jobs.extraction import extract
+from backthen.jobs.snapshots import add_attribute, backfill, run_snapshot
 from backthen.operators.calendar import Calendar
 from backthen.plans.saved_query import run_query, save_query
 from backthen.plans.settings import Settings
@@ -75,6 +78,21 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill(histories, calendar, SnapshotStore(spark, args.store), max_days=args.max_days)
 
 
+def _add_attribute(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the listed histories that a store of snapshots lacks to all of its days."""
+    settings, store = _settings(spark, args), SnapshotStore(spark, args.store)
+    for found in settings.find(spark):
+        if attribute_of(found.bind(found.rows)) not in store.read().columns:
+            days = store.finished_days()
+            dropped = add_attribute(store, settings.source.history(found, until=days[-1]))
+            dropped.orderBy("as_of").show(len(days))
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch from a database the rows up to a date that the store doesn't have yet."""
+    extract(spark, _settings(spark, args), date.fromisoformat(args.cutoff), args.store)
+
+
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the student register's jobs and write its result as Parquet."""
     job, options = JOBS[args.job], {"store": args.store} if args.store else {}
@@ -129,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     saved.add_argument("--settings", help="needed if the query's tables are in a database")
     stored = command("backfill", _backfill, [tables], "calendar", "store")
     stored.add_argument("--max-days", type=int, help="stop after writing this many days")
+    command("add-attribute", _add_attribute, [tables], "store")
+    command("extract", _extract, [tables], "cutoff", "store")
     register = command("register", _register, [])
     register.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of: %(choices)s")
     register.add_argument("folder")

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, union_all
 from backthen.functions.time import Moment
-from backthen.history import attributes_of, stack, unstack
+from backthen.history import attribute_of, attributes_of, date_column, stack, unstack
 from backthen.operators.calendar import Calendar
 from backthen.operators.changes import apply_changes, valid_changes
 from backthen.operators.lookup import current
+from backthen.operators.requests import with_current_dates
 from backthen.operators.series import snapshot_series
 from backthen.operators.skew import rows_of
 from backthen.operators.snapshots import snapshot
+from backthen.operators.versions import fetch
 from backthen.plans.settings import Settings
-from backthen.stores.parquet import write_parquet
-from backthen.stores.scratch import materialize
+from backthen.stores.location import Location
+from backthen.stores.parquet import partition_path, write_parquet
+from backthen.stores.scratch import materialize, temporary_copy
 from backthen.stores.snapshot_store import SnapshotStore
 from backthen.stores.stored_table import StoredTable
 
@@ -94,7 +97,8 @@ def restate(
         if journal.facts()["feed"] != feed:
             raise ValueError(f"finish the stopped restatement of {store.path} with its own feed")
         differing = Calendar.read(journal.read())
-        rows = snapshot_series([apply_changes(history, changes) for history in histories], differing)
+        corrected = [apply_changes(history, changes) for history in histories]
+        rows = snapshot_series(corrected, differing)
     else:
         store.require_columns(snapshot_series(histories, calendar))
         backfill(histories, calendar, store)
@@ -107,6 +111,26 @@ def restate(
     return journal.read()
 
 
+def add_attribute(store: SnapshotStore, history: DataFrame) -> DataFrame:
+    """Add a history's attribute to every stored day, reading nothing but the store and it.
+
+    Rows of entities without a current row in it go. Returns `(as_of, n_dropped)` for every day.
+    The days change all at once, so a stopped run is simply repeated, and a repeat changes nothing.
+    """
+    name, rows = attribute_of(history), store.read()
+    report = partition_path(f"{store.path}/_dropped", "attr", name)
+    if name not in rows.columns:
+        with temporary_copy(with_current_dates(rows, [history]), "dated") as dated:
+            lacking = F.count_if(column(date_column(name)).isNull()).alias("n_dropped")
+            days = Calendar(store.spark, store.finished_days()).frame()
+            counts = days.join(dated.groupBy("as_of").agg(lacking), "as_of", "left").fillna(0)
+            write_parquet(counts, report)
+            store.replace_all(fetch(dated, [history]).select(*map(column, [*rows.columns, name])))
+    elif not Location(store.spark, report).exists():
+        raise ValueError(f"the store was built with an attribute {name!r}")
+    return store.spark.read.parquet(report)
+
+
 def roll_forward(state: StoredTable, histories: Sequence[DataFrame], day: date) -> None:
     """Advance the stored current rows of the histories to a later day.
 

@@ -126,8 +126,8 @@ def _likeliest(tallies: np.ndarray) -> Column:
     logs = np.log(_shares(tallies) + _RARE)
     # Every path has exactly one cell of the first term, so those can carry the cluster's size.
     logs[:, : tallies.shape[2]] += np.log(tallies[:, 0].sum(axis=1, keepdims=True))
-    ranked = F.transform(_constant(logs.tolist()), lambda own, n: F.struct(-_total(own), n.alias("n")))
-    return F.array_min(ranked).n
+    costs = F.transform(_constant((-logs).tolist()), _total)
+    return F.array_min(F.transform(costs, lambda cost, n: F.struct(cost, n.alias("n")))).n
 
 
 def _total(by_cell: Column) -> Column:

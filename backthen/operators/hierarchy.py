@@ -11,11 +11,15 @@ from backthen.functions.columns import union_all
 from backthen.functions.time import Moment
 from backthen.history import attribute_of, versions_of
 from backthen.operators.calendar import Calendar
+from backthen.operators.intervals import merge_overlapping, periods
 from backthen.operators.lookup import asof
 from backthen.operators.skew import salted_join
-from backthen.operators.versions import date_marks, fetch
+from backthen.operators.versions import along, date_marks, fetch
 from backthen.stores.scratch import materialize
 
+# Day numbers before and after every date.
+_DAWN, _NEVER = -(2**31), 2**31 - 1
+
 
 def closure(links: DataFrame) -> DataFrame:
     """Every `(id, ancestor)` joined by one or more links, with the fewest needed in `n_links`.
@@ -77,6 +81,29 @@ def ancestors(parents: DataFrame, d: Moment) -> DataFrame:
     return flagged.select("id", "ancestor", "n_links", F.isnull("inner").alias("is_root"))
 
 
+def root_periods(members: DataFrame, parents: DataFrame) -> DataFrame:
+    """`(id, root, valid_from, valid_to)`: each unbroken time that a member spent under a root.
+
+    `members` is a history whose value is a node. A node is a root while it has no parent, even if
+    the tree doesn't know it. Ties can give several roots at once, and a closed cycle gives none.
+    """
+    held, links = materialize(_spans(members), "held"), materialize(_spans(parents), "links")
+    nodes = held.union(links).select(F.col("ancestor").alias("id"), F.lit(_DAWN).alias("start"))
+    versions = versions_of(parents).select("id", F.unix_date("t").alias("start"), "value")
+    marks = union_all([nodes, versions])
+    days = marks.groupBy("id", "start").agg(F.count("value").alias("n_links"))
+    ended = days.withColumn("end", F.lead("start", default=_NEVER).over(along("start")))
+    roots = ended.where("n_links = 0").select("id", F.col("id").alias("ancestor"), "start", "end")
+    reach = roots.union(follow(closure_over_time(links), roots))
+    under = follow(held, merge_overlapping(reach, "id", "ancestor"))
+    return merge_overlapping(under, "id", "ancestor").select(
+        "id",
+        F.col("ancestor").alias("root"),
+        F.date_from_unix_date("start").alias("valid_from"),
+        F.date_from_unix_date(F.nullif("end", F.lit(_NEVER))).alias("valid_to"),
+    )
+
+
 def subtree_headcounts(members: DataFrame, parents: DataFrame, calendar: Calendar) -> DataFrame:
     """`(as_of, attribute, n_direct, n_entities)`: distinct members in and under every node.
 
@@ -106,6 +133,13 @@ def subtree_headcounts(members: DataFrame, parents: DataFrame, calendar: Calenda
     )
 
 
+def _spans(history: DataFrame) -> DataFrame:
+    """A history's spells as `(id, ancestor, start, end)`, in day numbers."""
+    start, end = F.unix_date("valid_from"), F.coalesce(F.unix_date("valid_to"), F.lit(_NEVER))
+    spells = periods(history.toDF("id", "t", "ancestor"))
+    return spells.select("id", "ancestor", start.alias("start"), end.alias("end"))
+
+
 def _direct_members(members: DataFrame, calendar: Calendar) -> DataFrame:
     """`(as_of, node, tied_id, n)`: members are counted before they are carried up the tree.
 

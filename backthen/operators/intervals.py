@@ -85,6 +85,34 @@ def merge_adjoining(intervals: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def merge_overlapping(spans: DataFrame, *keys: str) -> DataFrame:
+    """The maximal runs `[start, end)` of days that the spans of each key cover together."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.groupBy(*keys, "start")
+        .agg(F.max("end").alias("end"))
+        .withColumn("_gap", reached < F.col("start"))
+        .withColumn("_run", F.count_if("_gap").over(in_order))
+        .groupBy(*keys, "_run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("_run")
+    )
+
+
+def running_totals(intervals: DataFrame, amount: str) -> DataFrame:
+    """The history of the sum of `amount` over each `id`'s intervals, which may overlap.
+
+    It has a version on just the days on which the sum changes. Starts and ends are added up by day
+    first, so an entity's window has at most one row per date.
+    """
+    starts = F.struct(F.col("valid_from").alias("t"), column(amount).alias("_step"))
+    ends = F.struct(F.col("valid_to").alias("t"), (-column(amount)).alias("_step"))
+    steps = intervals.select("id", F.inline(F.array(starts, ends)))
+    days = usable(steps).groupBy("id", "t").agg(F.sum("_step").alias("_step")).where("_step != 0")
+    return days.select("id", "t", F.sum("_step").over(along()).alias(amount))
+
+
 def periods(history: DataFrame) -> DataFrame:
     """`(id, attribute, valid_from, valid_to)` for each unbroken spell of a non-null value."""
     spells = merge_adjoining(holdings(history), "id", "value")

@@ -53,4 +53,5 @@ def rows_of(
         return rows.join(F.broadcast(ids), "id", how).select(*map(column, rows.columns))
     heavy = F.col("id").isNull() | F.col("id").isin(heavy_ids([rows]))
     in_place = rows.where(heavy).join(F.broadcast(ids.where(heavy)), "id", how)
-    return rows.where(~heavy).join(ids, "id", how).union(in_place).select(*map(column, rows.columns))
+    shuffled = rows.where(~heavy).join(ids, "id", how)
+    return shuffled.union(in_place).select(*map(column, rows.columns))

@@ -114,7 +114,7 @@ def snapshot_rollup(dimensions: Sequence[DataFrame], measure: DataFrame, d: Mome
 
 
 def _fetch_mirrored(dates: DataFrame, histories: Sequence[DataFrame], d: Moment) -> DataFrame:
-    """Like `versions.fetch`, but matches rows on their distance from `d` instead of on their date."""
+    """Like `versions.fetch`, but matches rows on their distance from `d`, not on their date."""
     for history in histories:
         stamp = date_column(attribute_of(history))
         wanted = dates.withColumn("_dist", distance(column(stamp), d, time_axis(history)))

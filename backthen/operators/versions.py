@@ -1,4 +1,4 @@
-"""The two steps behind the operators that ask about many days: settle the dates, then fetch the values.
+"""The two steps behind operators that ask about many days: settle the dates, then fetch values.
 
 Ranking an entity's rows in a window would send all of them to one task, and one catch-all id can
 hold a large share of a history. So the first step looks at ids and dates only. They are combined

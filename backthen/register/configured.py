@@ -28,8 +28,7 @@ def snapshot_exact(spark: SparkSession, folder: str, d: date = YEAR_END_2020) ->
 
     This is `python -m backthen snapshot SETTINGS DATE OUTPUT --mirror --no-id`.
     """
-    with resources.as_file(resources.files(__package__) / "surname_and_height.ini") as file:
-        settings = replace(Settings.read(spark, f"file:{file}"), source=ParquetFolder(folder))
+    settings = _packaged_settings(spark, "surname_and_height.ini", folder)
     output = scratch_path(spark, "snapshot")
     return run_snapshot(spark, settings, d, output, mirror=True, keep_id=False)
 
@@ -40,6 +39,23 @@ FROM {sql.mirrored("stud_fam", "2020-06-15")}
 JOIN {sql.mirrored("stud_rost", "2020-06-15")} USING (id)"""
 
 
+def snapshot_renamed_attributes(
+    spark: SparkSession, folder: str, d: date = YEAR_END_2020
+) -> DataFrame:
+    """Write the register's and the schools' surnames side by side, renamed by the settings."""
+    settings = _packaged_settings(spark, "two_surnames.ini", folder)
+    return in_register_terms(run_snapshot(spark, settings, d, scratch_path(spark, "snapshot")))
+
+
+SNAPSHOT_RENAMED_ATTRIBUTES_SQL = f"""
+SELECT id AS id_stud, fam AS register_fam, school_fam, rost
+FROM {sql.current("stud_fam", "2020-06-15")}
+JOIN {sql.current("stud_rost", "2020-06-15")} USING (id)
+JOIN (
+    SELECT id_stud AS id, fam AS school_fam FROM stud_roster WHERE taken_on <= DATE '2020-06-15'
+    QUALIFY taken_on = max(taken_on) OVER (PARTITION BY id_stud)) USING (id)"""
+
+
 def snapshot_saved_query(
     spark: SparkSession,
     folder: str,
@@ -123,3 +139,8 @@ SELECT listed.*,
     min(dat) FILTER (id IS NOT NULL) AS first_date, max(dat) FILTER (id IS NOT NULL) AS last_date
 FROM listed LEFT JOIN {sql.STUDENT_ROWS} r ON r.table_name = listed.table_name
 GROUP BY 1, 2, 3, 4, 5, 6"""
+
+
+def _packaged_settings(spark: SparkSession, name: str, folder: str) -> Settings:
+    with resources.as_file(resources.files(__package__) / name) as file:
+        return replace(Settings.read(spark, f"file:{file}"), source=ParquetFolder(folder))

@@ -50,6 +50,39 @@ SELECT as_of, id_unit, count(DISTINCT student) FILTER (direct) AS n_direct,
 FROM under GROUP BY ALL"""
 
 
+def top_unit_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """When each student was under which top unit, through all group moves and reorganisations."""
+    groups, parents = Register(spark, folder).histories("stud_group", "unit_parent")
+    found = hierarchy.root_periods(groups, parents)
+    return in_register_terms(found.withColumnRenamed("root", "id_top"))
+
+
+TOP_UNIT_PERIODS_SQL = f"""
+WITH RECURSIVE links AS (
+    SELECT DISTINCT id, id_parent, dat, coalesce(next_dat, DATE 'infinity') AS next_dat
+    FROM {sql.spans("unit_parent")} WHERE id_parent IS NOT NULL),
+under(student, unit, a, b) AS (
+    SELECT id, id_unit, dat, coalesce(next_dat, DATE 'infinity') FROM {sql.spans("stud_group")}
+    WHERE id_unit IS NOT NULL
+    UNION
+    SELECT student, id_parent, greatest(a, dat), least(b, next_dat)
+    FROM under JOIN links ON id = unit AND dat < b AND a < next_dat),
+turns AS (
+    SELECT DISTINCT student, unit, unnest([a, b, dat, next_dat]) AS day
+    FROM under LEFT JOIN links ON id = unit),
+states AS (
+    SELECT *, EXISTS (
+            FROM under u WHERE u.student = t.student AND u.unit = t.unit AND a <= day AND day < b)
+        AND NOT EXISTS (FROM links WHERE id = t.unit AND dat <= day AND day < next_dat) AS is_top
+    FROM turns t WHERE day IS NOT NULL),
+flips AS (
+    FROM states
+    QUALIFY is_top IS DISTINCT FROM lag(is_top) OVER (PARTITION BY student, unit ORDER BY day))
+SELECT student AS id_stud, unit AS id_top, day AS valid_from,
+    nullif(lead(day) OVER (PARTITION BY student, unit ORDER BY day), DATE 'infinity') AS valid_to
+FROM flips QUALIFY is_top"""
+
+
 def alias_resolve_asof(spark: SparkSession, folder: str, d: date = LAST_DAY) -> DataFrame:
     """Resolve the chains of duplicate-record links of a day to one id per person."""
     aliases = Register(spark, folder).history("stud_alias")

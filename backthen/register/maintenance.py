@@ -5,15 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backthen.functions.columns import union_all
+from backthen.functions.columns import all_of, union_all
 from backthen.functions.text import parse_int, parse_text
 from backthen.history import bind_roles, stack
 from backthen.jobs.erasure import erase, leavers
 from backthen.jobs.ingest import decompose, load_dump
 from backthen.jobs.upkeep import archive, compact_stored, merge_changes
+from backthen.operators.intervals import running_totals
 from backthen.register import plain_sql as sql
 from backthen.register.tables import STUDENT_HISTORIES, YEAR_END_2020, Register, in_register_terms
 from backthen.sources.dump import DumpedTable
+from backthen.stores.parquet import write_parquet
 from backthen.stores.scratch import scratch_path
 from backthen.stores.stored_table import StoredTable
 
@@ -77,6 +79,45 @@ UNION ALL SELECT 'rost', id, dat, val::VARCHAR FROM {sql.changed_values("lists",
 UNION ALL SELECT 'status', id, dat, val FROM {sql.changed_values("lists", "status")}"""
 
 
+def history_from_intervals(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Turn overlapping fixed-term grants into a history of each holder's total monthly amount.
+
+    A grant without a term, or with one beyond the calendar, never ends. One that lacks a holder, a
+    booking or an amount, or whose term isn't positive, is quarantined.
+    """
+    grants = Register(spark, folder).table("stud_grant")
+    root = store or scratch_path(spark, "totals")
+    months, start = F.col("terms.n_months"), F.to_date("booked_at")
+    filled = all_of(F.col(name).isNotNull() for name in ("holder_id", "booked_at", "amount"))
+    usable = filled & (months.isNull() | (months > 0))
+    write_parquet(grants.where(~usable), f"{root}/quarantine")
+    months_left = (date.max.year - F.year(start)) * 12 + 12 - F.month(start)
+    intervals = grants.where(usable).select(
+        F.col("holder_id").alias("id"),
+        start.alias("valid_from"),
+        F.when(months <= months_left, F.add_months(start, months)).alias("valid_to"),
+        "amount",
+    )
+    total = F.col("amount").cast("decimal(20,2)").alias("total_amount")
+    totals = running_totals(intervals, "amount").select("id", "t", total)
+    return in_register_terms(write_parquet(totals, f"{root}/totals"))
+
+
+HISTORY_FROM_INTERVALS_SQL = """
+WITH grants AS (
+    SELECT holder_id, amount, booked_at::DATE AS first_day,
+        (first_day + to_months(least(terms.n_months, 200000)))::DATE AS end_day
+    FROM stud_grant
+    WHERE holder_id IS NOT NULL AND booked_at IS NOT NULL AND amount IS NOT NULL
+        AND coalesce(terms.n_months, 1) > 0),
+days AS (SELECT holder_id, first_day AS dat FROM grants UNION SELECT holder_id, end_day FROM grants)
+SELECT holder_id AS id_stud, dat,
+    sum(if(first_day <= dat AND dat < end_day, amount, 0))::DECIMAL(20, 2) AS total_amount
+FROM days JOIN grants USING (holder_id)
+WHERE dat <= DATE '9999-12-31'
+GROUP BY ALL HAVING total_amount <> sum(if(first_day < dat AND dat <= end_day, amount, 0))"""
+
+
 def history_merge_changes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the change feed into stored surname and height histories, and read them back."""
     register, root = Register(spark, folder), store or scratch_path(spark, "histories")

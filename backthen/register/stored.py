@@ -1,11 +1,13 @@
 """Snapshots that go through files, or are stored and kept right."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from backthen.history import bind_roles
 from backthen.jobs.snapshots import (
+    add_attribute,
     backfill,
     day_reached,
     restate,
@@ -14,6 +16,7 @@ from backthen.jobs.snapshots import (
     stored_counts,
 )
 from backthen.operators.intervals import timeline, valid_on
+from backthen.operators.series import snapshot_series
 from backthen.operators.snapshots import snapshot
 from backthen.register import plain_sql as sql
 from backthen.register.tables import (
@@ -32,6 +35,8 @@ from backthen.stores.scratch import scratch_path
 from backthen.stores.snapshot_store import SnapshotStore
 from backthen.stores.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def snapshot_from_files(
     spark: SparkSession, folder: str, d: date = LAST_DAY, store: str | None = None
@@ -87,6 +92,26 @@ FROM {sql.REPORT_DAYS} LEFT JOIN (
 GROUP BY as_of"""
 
 
+def snapshot_add_attribute(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store surnames and heights for all reporting days, and then add the status to the store."""
+    register = Register(spark, folder)
+    *listed, statuses = register.histories("stud_fam", "stud_rost", "stud_status")
+    calendar, days = register.calendar(), _snapshot_store(spark, store)
+    if not calendar.days:
+        return in_register_terms(snapshot_series([*listed, statuses], calendar))
+    backfill(listed, calendar, days)
+    for day, n_dropped in add_attribute(days, statuses).orderBy("as_of").collect():
+        log.info("%d stored rows of %s had no status and were dropped", n_dropped, day)
+    return in_register_terms(days.read(), "as_of", "id_stud", "fam", "rost", "status")
+
+
+SNAPSHOT_ADD_ATTRIBUTE_SQL = f"""
+SELECT as_of, id AS id_stud, fam, rost, status
+FROM {sql.on_report_days(sql.versions("stud_fam"))}
+JOIN {sql.on_report_days(sql.versions("stud_rost"))} USING (as_of, id)
+JOIN {sql.on_report_days(sql.versions("stud_status"))} USING (as_of, id)"""
+
+
 def snapshot_roll_forward(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the state of one year's end and advance it in two steps to the next year's end."""
     histories = Register(spark, folder).histories("stud_fam", "stud_rost")

@@ -38,7 +38,9 @@ def stream_snapshot(
     root = store or scratch_path(spark, "snapshot")
     table = StoredTable(spark, f"{root}/snapshot", partitions=STREAM_PARTITIONS)
     replay(
-        histories, lambda *streams: maintain_snapshot(streams, d, table), folder=f"{root}/deliveries"
+        histories,
+        lambda *streams: maintain_snapshot(streams, d, table),
+        folder=f"{root}/deliveries",
     )
     return in_register_terms(table.read())
 
@@ -72,7 +74,7 @@ def stream_validity_intervals(
     statuses = Register(spark, folder).history("stud_status")
     root = store or scratch_path(spark, "intervals")
     table = StoredTable(spark, f"{root}/intervals", partitions=STREAM_PARTITIONS)
-    replay([statuses], lambda stream: maintain_intervals(stream, table), folder=f"{root}/deliveries")
+    replay([statuses], lambda rows: maintain_intervals(rows, table), folder=f"{root}/deliveries")
     return in_register_terms(table.read())
 
 

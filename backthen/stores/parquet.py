@@ -41,7 +41,7 @@ def replacing_output(rows: DataFrame, path: str) -> Iterator[None]:
 
 
 def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
-    """Raise `FileExistsError` if one of the inputs, given as full URIs, lies at or under `output`."""
+    """Raise `FileExistsError` if an input, given as a full URI, lies at or under `output`."""
 
     def place(uri: str) -> str:
         scheme, authority, path, *_ = urlsplit(quote(uri, safe=":/@"))

@@ -31,7 +31,7 @@ class _Commit:
 
     @property
     def stored_schema(self) -> T.StructType:
-        """Files hold rows and, flagged, the keys whose rows of earlier revisions no longer count."""
+        """Files hold rows and, flagged, keys whose rows of earlier revisions no longer count."""
         return T.StructType.fromJson(self.schema).add("_is_key", "boolean").add("_revision", "long")
 
     @property
@@ -126,7 +126,8 @@ class StoredTable:
 
         commit = replace(last, number=last.number + 1, key=key, facts=last.facts | facts)
         commit = self._write(commit, union_all([rows, keys.withColumn("_is_key", F.lit(True))]))
-        tidy = {part: own for part, own in commit.folders.items() if len(own) <= self.max_patches + 1}
+        longest = self.max_patches + 1
+        tidy = {part: own for part, own in commit.folders.items() if len(own) <= longest}
         if crowded := commit.folders.keys() - tidy.keys():
             commit = self._write(replace(commit, folders=tidy), self._rows(commit, crowded))
         self._commit(commit)

@@ -38,7 +38,8 @@ def maintain_snapshot(
             latest = latest_rows(unstack(rows))
             with temporary_copy(stack(latest.as_histories()), "rows") as current:
                 # The state comes last: until it has the batch, a replay repeats both steps.
-                table.upsert(ids, snapshot(unstack(current), d, keep_dates=True, heavy=latest.heavy))
+                joined = snapshot(unstack(current), d, keep_dates=True, heavy=latest.heavy)
+                table.upsert(ids, joined)
                 state.upsert(ids, current, batch=number)
         table.drop_superseded()
         state.drop_superseded()

@@ -160,6 +160,18 @@ def test_backfill_continues_where_it_stopped(spark, table, settings, tmp_path):
     assert SnapshotStore(spark, store).read().count() == 2
 
 
+def test_a_newly_listed_table_is_added_to_the_store(spark, table, settings, tmp_path):
+    calendar, store = f"{tmp_path}/calendar", f"{tmp_path}/store"
+    table("as_of date", [(day(5),), (day(10),)]).write.parquet(calendar)
+    main(["backfill", settings("heights"), calendar, store, "--max-days", "1"])
+    with pytest.raises(SystemExit, match="has columns"):
+        main(["backfill", settings(), calendar, store])
+    main(["add-attribute", settings(), store])
+    main(["backfill", settings(), calendar, store])
+    stored = SnapshotStore(spark, store).read().select("as_of", "fam", "rost")
+    assert bag(stored) == bag([(day(5), "Ash", 170), (day(10), "Elm", 170)])
+
+
 def test_a_register_job_runs_by_name(spark, data_dir, tmp_path):
     main(["register", "min_distance", f"{data_dir}/sf0.001", str(tmp_path / "rows")])
     assert spark.read.parquet(str(tmp_path / "rows")).columns == ["id_stud", "min_dist"]

@@ -10,7 +10,14 @@ import pytest
 from backthen import Calendar, SnapshotStore, StoredTable
 from backthen.jobs.erasure import erase, leavers
 from backthen.jobs.ingest import decompose, load_dump
-from backthen.jobs.snapshots import backfill, restate, roll_forward, rolled_snapshot, stored_counts
+from backthen.jobs.snapshots import (
+    add_attribute,
+    backfill,
+    restate,
+    roll_forward,
+    rolled_snapshot,
+    stored_counts,
+)
 from backthen.jobs.upkeep import archive, compact_stored, merge_changes
 from backthen.register.maintenance import DUMPED_TABLES
 from backthen.stores.location import Location
@@ -52,7 +59,7 @@ def test_restating_rewrites_only_the_days_that_differ(spark, history, feed, tmp_
 
 
 @pytest.mark.parametrize("call", [1, 2, 3, 4])
-def test_a_stopped_restatement_is_finished_with_all_its_deltas(spark, history, feed, tmp_path, call):
+def test_a_restarted_restatement_gives_all_its_deltas(spark, history, feed, tmp_path, call):
     rows, changes = [history([(1, 1, "a"), (2, 1, "c")])], feed((1, "put", 1, 1, "b"))
     days = [day(1), day(2)]
     calendar = Calendar(spark, days)
@@ -68,6 +75,22 @@ def test_a_stopped_restatement_is_finished_with_all_its_deltas(spark, history, f
     assert bag(store.read()) == bag((*row, d) for d in days for row in [(1, "b"), (2, "c")])
 
 
+def test_an_added_attribute_appears_on_all_days_at_once(spark, history, tmp_path):
+    x, y = history([(1, 1, "a"), (2, 1, "b")], "x"), history([(1, 0, "p"), (2, 2, None)], "y")
+    store = SnapshotStore(spark, str(tmp_path))
+    backfill([x], Calendar(spark, map(day, range(3))), store)
+    before = bag(store.read())
+    with stopping_at(Location, "write_text", call=4), pytest.raises(Stop):
+        add_attribute(store, y)
+    assert bag(store.read()) == before
+    for _ in range(2):
+        dropped = add_attribute(SnapshotStore(spark, store.path), y)
+        assert bag(dropped) == bag([(day(0), 0), (day(1), 1), (day(2), 0)])
+    backfill([x, y], Calendar(spark, [day(3)]), store)
+    later = [(*row, day(n)) for n in (2, 3) for row in [(1, "a", "p"), (2, "b", None)]]
+    assert bag(store.read()) == bag([(1, "a", "p", day(1)), *later])
+
+
 def test_rolling_forward_needs_only_the_state_and_newer_versions(spark, history, tmp_path):
     rng = random.Random(3)
     x, y = brute_force.random_rows(rng), brute_force.random_rows(rng, n=60)

@@ -139,7 +139,7 @@ def test_scores_change_smoothly_with_the_number_of_an_entitys_dates(history):
     rows = [(entity, 7 * n, 150) for entity in range(100, 200) for n in range(40)]
     rows += [(dates, 7 * n, 150 + 10 * (n % 2)) for dates in range(15, 27) for n in range(dates)]
     scored = anomaly_scores(history(rows, kind="int"), (50, 250)).where("id < 100")
-    scores = np.array([r.score for r in scored.where(F.col("t") == day(35)).orderBy("id").collect()])
+    scores = np.array([r.score for r in sorted(scored.collect()) if r.t == day(35)])
     assert len(scores) == 12 and np.all(np.diff(scores) < 0)
     assert np.all(scores[1:] > 0.95 * scores[:-1])
 
@@ -162,7 +162,8 @@ def test_paths_are_looked_up_term_by_term_from_each_real_start_to_the_end(histor
 def test_a_pattern_of_recent_entities_alone_gets_a_cluster(table):
     kinds = ["aaaaaacccc"] * 150 + ["aabbbbbbbb"] * 100 + ["aaa"] * 80 + ["cbc"] * 30
     rows = table("id int, path array<string>", enumerate(map(list, kinds)))
-    found = {"".join(r.path): "".join(r.typical_path) for r in cluster_paths(rows, "abc", 3).collect()}
+    clustered = cluster_paths(rows, "abc", k=3).collect()
+    found = {"".join(r.path): "".join(r.typical_path) for r in clustered}
     assert found == {kind: kind for kind in kinds} | {"aaa": "aaaaaacccc"}
 
 
