@@ -10,16 +10,18 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import column
 from backthen.llm.runtime import ship_package, text_of
-from backthen.llm.words import WORD
+from backthen.llm.words import WORD, to_numpy
 from backthen.stores.scratch import materialize
 
 _COPIES_PER_ROW = 1 << 16
+_CONFLICT_WEIGHT = 4
 
 
 @dataclass(slots=True)
@@ -80,7 +82,8 @@ def pack(items: DataFrame, capacity: int, shard_size: int = 4096) -> DataFrame:
 
     Returns a row per piece: `doc_id`, `piece` (from 0), `bin_id`, `bin_offset`, `doc_offset`,
     `n_tokens`, `source` and `cluster`. Shards hold about `shard_size` pieces and are packed by
-    best fit, longest piece first; ties go by id, so the result is the same in every run.
+    best fit, long pieces and those with many conflicts first. Ties go by id, so the result is the
+    same in every run.
 
     A null source or cluster conflicts with nothing. A document whose length is null or not
     positive takes no room: it has one row, without a bin. Null ids and repeated rows are packed
@@ -171,6 +174,7 @@ def _each_copy(kinds: DataFrame) -> DataFrame:
 def _pack_shard(shard: pa.Table, capacity: int, shards: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
     shard = shard.sort_by([("n_tokens", "descending"), *ties])
+    shard = shard.take(np.argsort(-_difficulty(shard, capacity), kind="stable"))
     first_id, bins = shard["bin_id"][0].as_py(), OpenBins(capacity)
     pieces = zip(shard["n_tokens"].to_pylist(), _bits(shard["source"]), _bits(shard["cluster"]))
     places = [bins.place(*piece) if piece[0] else None for piece in pieces]
@@ -183,7 +187,22 @@ def _pack_shard(shard: pa.Table, capacity: int, shards: int) -> pa.Table:
     return shard
 
 
+def _difficulty(shard: pa.Table, capacity: int) -> np.ndarray:
+    """A piece's share of a bin, plus a term for the share of all bins that its rivals will block.
+
+    By length alone, the short pieces of a hot source would come last and each open a bin.
+    """
+    shares = to_numpy(shard["n_tokens"]) / capacity
+    rivals = np.zeros(len(shard))
+    for codes in (_codes(shard["source"]), _codes(shard["cluster"])):
+        rivals = np.maximum(rivals, np.bincount(codes)[codes] * (codes > 0))
+    return shares + _CONFLICT_WEIGHT * np.square(rivals / max(shares.sum(), 1))
+
+
 def _bits(values: pa.ChunkedArray) -> Sequence[int]:
     """A bit of its own for each different value in the shard, and none for null."""
-    codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
-    return [0 if code is None else 1 << code for code in codes]
+    return [1 << code >> 1 for code in _codes(values).tolist()]
+
+
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    return to_numpy(values.combine_chunks().dictionary_encode().indices.fill_null(-1)) + 1
