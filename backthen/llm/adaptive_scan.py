@@ -83,9 +83,10 @@ class Geometry:
         # With share = sin(angle) ** 2, the beta density is smooth at both ends.
         angles = np.linspace(0, np.pi / 2, _QUADRATURE_POINTS + 1)
         middles = (angles[1:] + angles[:-1]) / 2
+        log_sines, log_cosines = np.log(np.sin(middles)), np.log(np.cos(middles))
         shares = []
         for seen in self.block_ends[:-1]:
-            logs = (seen - 1) * np.log(np.sin(middles)) + (dims - seen - 1) * np.log(np.cos(middles))
+            logs = (seen - 1) * log_sines + (dims - seen - 1) * log_cosines
             mass = np.cumsum(np.exp(logs - logs.max()))
             cut = np.searchsorted(mass, (1 - significance) * mass[-1], side="right")
             shares.append(float(np.sin(angles[min(cut + 1, _QUADRATURE_POINTS)]) ** 2))
@@ -96,7 +97,12 @@ class Scan:
     """The best `k` candidates so far for a block of queries; list after list improves them."""
 
     def __init__(
-        self, geometry: Geometry, shares: Sequence[float], ids: np.ndarray, vectors: np.ndarray, k: int
+        self,
+        geometry: Geometry,
+        shares: Sequence[float],
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
     ):
         self._shares, self._own_ids, self._vectors = shares, ids, vectors
         self._blocks = geometry.column_blocks(geometry.place_queries(vectors))

@@ -101,7 +101,8 @@ def with_known_names(text: Column) -> Column:
     """`MENTION` for one text, extended to find its names also where they stand alone."""
     names = F.array_distinct(F.array_remove(F.regexp_extract_all(text, F.lit(MENTION), 2), ""))
     choices = F.array_join(F.array_append(F.sort_array(names, asc=False), "(?!)"), "|")
-    return F.concat(F.lit(rf"{MENTION}|{_WORD_START}(?=\p{{Lu}})(?:"), choices, F.lit(r")(?!\p{L})"))
+    alone = F.format_string(rf"|{_WORD_START}(?=\p{{Lu}})(?:%s)(?!\p{{L}})", choices)
+    return F.concat(F.lit(MENTION), alone)
 
 
 def kind_of(mention: Column, assigned: Column) -> Column:
@@ -110,7 +111,8 @@ def kind_of(mention: Column, assigned: Column) -> Column:
     checks = {"card": _luhn_sum(bare) % 10 == 0, "iban": _iban_remainder(bare) == 1}
     kind = F.when(assigned, "secret")
     for name, shape in _SHAPES.items():
-        kind = kind.when(mention.rlike(f"^(?:{shape})$"), F.when(checks.get(name, F.lit(True)), name))
+        checked = F.when(checks.get(name, F.lit(True)), name)
+        kind = kind.when(mention.rlike(f"^(?:{shape})$"), checked)
     return kind.when(mention.rlike(f"^{_GIVEN}$"), "given_name").otherwise("surname")
 
 
@@ -269,7 +271,8 @@ def _iban(value: Column, scrambled: Column) -> Column:
 def _ipv4(value: Column, seed: Column) -> Column:
     def replace(octet: Column, position: Column) -> Column:
         least = F.element_at(F.lit([1, 10, 100]), F.length(octet))
-        return (least + _draw(seed, position, F.least(least * 10, F.lit(255)) - least)).cast("string")
+        choices = F.least(least * 10, F.lit(255)) - least
+        return (least + _draw(seed, position, choices)).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), replace), ".")
 

@@ -102,7 +102,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source, label in zip(batch["html"], batch["label"]):
             page = Page.parse(source.as_py())
             plain, marked = Tokens.plain(page), Tokens.marked(page)
-            start, end = _align(plain, label.as_py()) if label.is_valid else marked.article or (0, 0)
+            region = _align(plain, label.as_py()) if label.is_valid else marked.article
+            start, end = region or (0, 0)
             for tokens in (plain, marked):
                 if start < end and tokens.counts[start] and tokens.counts[end - 1]:
                     row = {"kinds": tokens.kinds.tolist(), "counts": tokens.counts.tolist()}

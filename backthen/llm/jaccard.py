@@ -128,7 +128,9 @@ def _signed(docs: DataFrame, similarity: Similarity, id: str, text: str) -> Data
     )
 
 
-def _tiles(texts: DataFrame, similarity: Similarity, block_bytes: int, space: Workspace) -> DataFrame:
+def _tiles(
+    texts: DataFrame, similarity: Similarity, block_bytes: int, space: Workspace
+) -> DataFrame:
     """`(low_block, high_block, block, node)`: the tiles in which each node has a candidate."""
     width = 2 * similarity.band_size
     keys = [

@@ -44,7 +44,8 @@ _KINDS = {
     name: kind
     for kind, names in {
         Kind.BREAK_TAG: "br",
-        Kind.PARAGRAPH_TAG: "address blockquote caption figcaption h1 h2 h3 h4 h5 h6 hr p pre summary",
+        Kind.PARAGRAPH_TAG: "address blockquote caption figcaption h1 h2 h3 h4 h5 h6 hr p pre "
+        "summary",
         Kind.LIST_TAG: "dd dl dt figure hgroup li ol table tbody td tfoot th thead tr ul",
         Kind.BOX_TAG: "article aside body center details dialog div fieldset footer form header "
         "html main menu nav section",

@@ -76,7 +76,8 @@ def build_index(
     spark = candidates.sparkSession
     ship_package(spark)
     norm = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
-    total, dims, largest = candidates.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+    extent = candidates.agg(F.count("*"), F.max(F.size("vector")), F.max(norm))
+    total, dims, largest = extent.first()
     if not total:
         raise ValueError("there is no vector to index")
     sample = _matrix(_sample(candidates, sample_size, total)["vector"], dims)
@@ -99,7 +100,7 @@ def build_index(
         for number, size in listed.groupBy("list").count().collect():
             sizes[number] = size
         starts = bounds_of(sizes)
-        first, size = (F.get(F.lit(by_list), F.col("list").cast("int")) for by_list in (starts, sizes))
+        first, size = (F.get(F.lit(own), F.col("list").cast("int")) for own in (starts, sizes))
         segment = F.floor((first + F.pmod(F.xxhash64("row"), size)) / segment_rows)
         cells = listed.withColumn("segment", segment).groupBy("segment").applyInArrow(pack, _CELLS)
         return VectorIndex(geometry, materialize(cells, "cells"), starts, segment_rows)
@@ -120,7 +121,8 @@ def recall_by_probes(
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _true_lists(batches, *shared.value, k)
 
-    found = index.cells.drop("blocks").mapInArrow(compare_all, "query long, list long, score double")
+    originals = index.cells.drop("blocks")
+    found = originals.mapInArrow(compare_all, "query long, list long, score double")
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "list"))
     truth = found.withColumn("place", place).where(F.col("place") <= k).toArrow()
     ranks = np.argsort(geometry.probe_order(vectors), axis=1)
@@ -213,7 +215,8 @@ def _true_lists(
             best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
             scores, lists = np.take_along_axis(scores, best, 1), np.take_along_axis(lists, best, 1)
     found = scores > -np.inf
-    return pa.record_batch({"query": found.nonzero()[0], "list": lists[found], "score": scores[found]})
+    askers = found.nonzero()[0]
+    return pa.record_batch({"query": askers, "list": lists[found], "score": scores[found]})
 
 
 def _routes(

@@ -107,7 +107,10 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page written to web archives and read back: its record's type and its payload."""
     pages = read_table(spark, sf_dir, "pages")
     archives = web_archive.write_archives(pages, scratch_path(spark, "archives"))
-    summary = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    summary = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
     records = web_archive.read_records(web_archive.read_index(archives)).withColumns(summary)
     records = materialize(records.drop("payload", "date"), "records")
     resolved = web_archive.resolve_revisits(records, list(summary))
@@ -118,7 +121,8 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's main text, with weights learnt from the pages that mark their article."""
     pages = read_table(spark, sf_dir, "pages")
     extracted = extraction.extract_main_text(pages, extraction.fit_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

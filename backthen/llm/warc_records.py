@@ -52,7 +52,8 @@ def format_record(capture: Capture, content: bytes | Capture, date: datetime) ->
     """A gzip member with a response for a payload, or with a revisit of another capture."""
     revisit = isinstance(content, Capture)
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    block = http + (b"\r\n" if revisit else b"Content-Length: %d\r\n\r\n%b" % (len(content), content))
+    body = b"\r\n" if revisit else b"Content-Length: %d\r\n\r\n%b" % (len(content), content)
+    block = http + body
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": capture.record_id,

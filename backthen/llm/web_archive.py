@@ -191,7 +191,7 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
+    revisits = F.expr("original IS NOT NULL AND page_id IS DISTINCT FROM original.page_id")
     return salted_join(pages, originals, "digest", spread_by="page_id", how="left").select(
         "page_id",
         "url",
