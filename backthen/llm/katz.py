@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, union_all
 from backthen.llm import ngram_blocks as blocks
-from backthen.llm.ngram_blocks import ABSENT, Chunk
-from backthen.llm.runtime import Workspace, workspace
-from backthen.llm.words import is_first, to_numpy
+from backthen.llm.ngram_blocks import ABSENT, BLOCKS, Groups
+from backthen.llm.runtime import Workspace, ship_package, workspace
+from backthen.llm.word_chunks import Chunk, count_words, each_row, tokenize, with_word_ids
+from backthen.llm.words import to_numpy
 from backthen.operators.skew import salted_join
 from backthen.stores.location import Location
 from backthen.stores.parquet import write_parquet
@@ -33,6 +34,8 @@ from backthen.stores.scratch import temporary_copy
 # Counts above this one are trusted as they are.
 LAST_DISCOUNTED = 5
 
+_PARTITIONS = "shard long, block binary, frequencies array<long>, n long"
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -58,13 +61,30 @@ class KatzModel:
         """What a word's count plus a half is divided by."""
         return self.n_tokens + 0.5 * (self.n_types + 1)
 
+    def discounted(self, n: int, counts: np.ndarray) -> np.ndarray:
+        """What seen n-grams keep of their counts; for single words that is more."""
+        if n == 1:
+            return counts + 0.5
+        return counts * np.take(self.discounts[n - 2], counts, mode="clip")
+
     def vocabulary(self, spark: SparkSession) -> DataFrame:
         """`(word, id, count)`; the empty word is the end of a text."""
         return spark.read.parquet(f"{self.path}/vocabulary")
 
+    def partitions(self, spark: SparkSession) -> DataFrame:
+        """A row for each order `n` from 2 and each shard, with its `ngrams` in a packed block."""
+        return _read_partitions(spark, self.path)
+
     def ngrams(self, spark: SparkSession) -> DataFrame:
-        """`(w0.., count, suffix_count, n)` for n from 2, partitioned by `n` and then by shard."""
-        return _read_ngrams(spark, self.path, self.order)
+        """`(w0.., count, suffix_count)`; the suffix is the n-gram less its first word."""
+        names = [*word_columns(self.order), "count", "suffix_count"]
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in each_row(batches):
+                yield pa.record_batch(blocks.unpack(row["block"][0]), names)
+
+        ship_package(spark)
+        return self.partitions(spark).mapInArrow(unpack, ", ".join(f"{n} long" for n in names))
 
     def contexts(self, spark: SparkSession) -> DataFrame:
         """`(w0.., total, backoff)` for everything that was followed by a word, by its length."""
@@ -91,22 +111,23 @@ def fit_and_encode(
         raise ValueError("a backoff model needs an order of at least 2")
     if Location(spark, path).names():
         raise FileExistsError(f"{path} is not empty")
-    with temporary_copy(blocks.tokenize(docs, id, text, learn), "tokens") as tokenized:
-        vocabulary = write_parquet(blocks.count_words(tokenized), f"{path}/vocabulary")
-        chunks = space.table(blocks.with_word_ids(tokenized, vocabulary), "chunks")
+    with temporary_copy(tokenize(docs, id, text, learn), "tokens") as tokenized:
+        vocabulary = write_parquet(count_words(tokenized), f"{path}/vocabulary")
+        chunks = space.table(with_word_ids(tokenized, vocabulary), "chunks")
     n_tokens, n_types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
-    counted = _count_ngrams(chunks, order, blocks.shards_for(spark, n_tokens))
-    counted.write.partitionBy("n").parquet(f"{path}/ngrams")
-    rare = _read_ngrams(spark, path, order).where(F.col("count") <= LAST_DISCOUNTED + 1)
+    shards = blocks.shards_for(spark, n_tokens)
+    _count_ngrams(chunks, order, shards).write.partitionBy("n").parquet(f"{path}/ngrams")
+    tallies = _read_partitions(spark, path).select("n", F.posexplode("frequencies"))
     frequencies = np.zeros((order - 1, LAST_DISCOUNTED + 2))
-    for n, count, n_ngrams in rare.groupBy("n", "count").agg(F.count("*")).collect():
+    for n, count, n_ngrams in tallies.groupBy("n", "pos").sum("col").collect():
         frequencies[n - 2, count] = n_ngrams
     model = KatzModel(path, order, n_tokens, n_types, list(map(good_turing, frequencies)))
 
     shorter = None
     for n in range(2, order + 1):
-        shorter = write_parquet(_backoffs(spark, model, n, shorter), model.contexts_path(n - 1))
+        weighted = _with_backoffs(_context_sums(spark, model, n, shards), model, n, shorter)
+        shorter = write_parquet(weighted, model.contexts_path(n - 1))
     Location(spark, f"{path}/model.json").write_text(json.dumps(asdict(model)))
     return model, chunks
 
@@ -126,63 +147,74 @@ def word_columns(order: int) -> list[str]:
     return [f"w{back}" for back in range(order)]
 
 
-def _ngram_schema(order: int) -> str:
-    return ", ".join(f"{name} long" for name in [*word_columns(order), "count", "suffix_count", "n"])
-
-
-def _read_ngrams(spark: SparkSession, path: str, order: int) -> DataFrame:
-    return spark.read.schema(_ngram_schema(order)).parquet(f"{path}/ngrams")
+def _read_partitions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_PARTITIONS).parquet(f"{path}/ngrams")
 
 
 def _count_ngrams(chunks: DataFrame, order: int, shards: int) -> DataFrame:
-    """All orders from one shuffle, each n-gram with the count of itself less its first word."""
+    """All orders from one shuffle, with how many n-grams have each of the low counts."""
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in blocks.each_row(batches):
+        for row in each_row(batches):
             chunk = Chunk.of(row).only(to_numpy(row["learn"][0].values))
-            windows = chunk.windows(order)
-            *_, codes = blocks.suffix_codes(windows)
-            first = is_first(codes)
-            counts = [np.bincount(codes), chunk.word_counts[chunk.tokens[first]]]
-            yield blocks.blocks_by_shard([*windows[:, first], *counts], shards)
+            windows, codes = chunk.windows(order), chunk.tokens
+            for earlier in windows[1:]:
+                codes, firsts = Groups.within(codes, earlier)
+            counts = [np.bincount(codes), chunk.word_counts[chunk.tokens[firsts]]]
+            yield blocks.blocks_by_shard([ids[firsts] for ids in windows] + counts, shards)
 
     def count_shard(shard: pa.Table) -> pa.Table:
-        *ids, counts, suffix_counts = blocks.unpack(shard["block"])
-        _, *codes_by_order = blocks.suffix_codes(ids)
-        tables = []
-        for n, codes in enumerate(codes_by_order, 2):
-            totals = np.bincount(codes, counts).astype(np.int64)[codes]
-            rows = np.flatnonzero(is_first(codes) & (ids[n - 1] != ABSENT))
-            rows = rows[np.argsort(ids[1][rows])]
-            words = [ids[back][rows] * (back < n) for back in range(order)]
-            columns = [*words, totals[rows], suffix_counts[rows], np.full(len(rows), n)]
-            tables.append(pa.table(columns, [*word_columns(order), "count", "suffix_count", "n"]))
+        *ids, counts, suffix_counts = blocks.unpack_all(shard["block"])
+        groups, partitions = Groups.of(ids[0]), []
+        for n in range(2, order + 1):
+            groups = Groups.within(groups.codes, ids[n - 1])
+            totals = groups.sums(counts)[groups.codes]
+            rows = groups.firsts[ids[n - 1][groups.firsts] != ABSENT]
+            words = [own[rows] for own in ids[:n]] + [np.full(len(rows), ABSENT)] * (order - n)
+            block = blocks.pack([*words, totals[rows], suffix_counts[rows]])
+            frequencies, _ = np.histogram(totals[rows], np.arange(LAST_DISCOUNTED + 3) - 0.5)
+            partitions.append((shard["shard"][0].as_py(), block, frequencies, n))
             suffix_counts = totals
-        return pa.concat_tables(tables)
+        return pa.table(list(zip(*partitions)), ["shard", "block", "frequencies", "n"])
+
+    partial = chunks.drop("doc_ids").mapInArrow(count_chunks, BLOCKS)
+    return partial.groupBy("shard").applyInArrow(count_shard, _PARTITIONS)
+
+
+def _context_sums(spark: SparkSession, model: KatzModel, n: int, shards: int) -> DataFrame:
+    """For each context of the n-grams of one order, three sums over the words seen after it.
+
+    They are the counts, what the discounts free, and what those words take in the shorter context.
+    """
+    names = word_columns(model.order)
+
+    def summed(contexts: list[np.ndarray], amounts: list[np.ndarray]) -> list[np.ndarray]:
+        groups = Groups.of(*contexts[: n - 1])
+        return [ids[groups.firsts] for ids in contexts] + [groups.sums(own) for own in amounts]
 
-    partial = chunks.drop("doc_ids").mapInArrow(count_chunks, "shard long, block binary")
-    return partial.groupBy("shard").applyInArrow(count_shard, _ngram_schema(order))
+    def sum_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            _, *contexts, counts, suffix_counts = blocks.unpack(row["block"][0])
+            freed = counts - model.discounted(n, counts)
+            taken = model.discounted(n - 1, suffix_counts)
+            sums = summed([*contexts, np.full(len(counts), ABSENT)], [counts, freed, taken])
+            yield blocks.blocks_by_shard([values.view(np.int64) for values in sums], shards)
 
+    def sum_shard(shard: pa.Table) -> pa.Table:
+        *contexts, seen, freed, taken = blocks.unpack_all(shard["block"])
+        sums = summed(contexts, [seen, freed.view(np.float64), taken.view(np.float64)])
+        return pa.table(sums, [*names, "seen", "freed", "taken"])
 
-def _backoffs(spark: SparkSession, model: KatzModel, n: int, shorter: DataFrame | None) -> DataFrame:
-    """The total and the backoff weight of each context of the n-grams of one order."""
+    schema = ", ".join(f"{name} long" for name in names) + ", seen long, freed double, taken double"
+    partial = model.partitions(spark).where(F.col("n") == n).mapInArrow(sum_partitions, BLOCKS)
+    return partial.groupBy("shard").applyInArrow(sum_shard, schema)
 
-    def discounted(count: str, n: int) -> Column:
-        place = F.least(count, F.lit(LAST_DISCOUNTED + 1)).cast("int")
-        return F.col(count) * F.get(F.lit(model.discounts[n - 2]), place)
 
+def _with_backoffs(
+    sums: DataFrame, model: KatzModel, n: int, shorter: DataFrame | None
+) -> DataFrame:
+    """Each context's total, and the weight that gives exactly its freed share to unseen words."""
     names = word_columns(model.order)
-    taken = discounted("suffix_count", n - 1) if n > 2 else F.col("suffix_count") + 0.5
-    sums = (
-        model.ngrams(spark)
-        .where(F.col("n") == n)
-        .groupBy(*(F.col(earlier).alias(name) for name, earlier in zip(names, names[1:])))
-        .agg(
-            F.sum("count").alias("seen"),
-            F.sum(F.col("count") - discounted("count", n)).alias("freed"),
-            F.sum(taken).alias("taken"),
-        )
-    )
     if shorter is None:
         sums = sums.withColumn("shorter_total", F.lit(model.smoothed_tokens))
     else:
@@ -193,9 +225,5 @@ def _backoffs(spark: SparkSession, model: KatzModel, n: int, shorter: DataFrame
     spare = (F.col("freed") == 0).cast("long")
     total = F.col("seen") + spare
     left_below = (F.col("shorter_total") - F.col("taken")) / F.col("shorter_total")
-    return sums.select(
-        *names[:-1],
-        F.lit(ABSENT).cast("long").alias(names[-1]),
-        total.alias("total"),
-        ((F.col("freed") + spare) / total / left_below).alias("backoff"),
-    )
+    backoff = (F.col("freed") + spare) / total / left_below
+    return sums.select(*names, total.alias("total"), backoff.alias("backoff"))

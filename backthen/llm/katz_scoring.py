@@ -9,14 +9,15 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backthen.llm import ngram_blocks as blocks
-from backthen.llm.katz import LAST_DISCOUNTED, KatzModel, fit_and_encode, word_columns
-from backthen.llm.ngram_blocks import ABSENT, Chunk
-from backthen.llm.runtime import workspace
-from backthen.llm.words import is_first, run_sums, to_numpy
+from backthen.llm.katz import KatzModel, fit_and_encode
+from backthen.llm.ngram_blocks import ABSENT, BLOCKS, Groups
+from backthen.llm.runtime import Workspace, workspace
+from backthen.llm.word_chunks import Chunk, each_row, tokenize, with_word_ids
+from backthen.llm.words import run_sums, to_numpy
 from backthen.stores.scratch import materialize, temporary_copy
 
 _BATCHES_PER_BLOCK = 32
@@ -31,10 +32,10 @@ def score_documents(
     `n_known` counts the tokens that the model has seen. See `katz` for nulls and repeated rows.
     """
     with workspace(docs.sparkSession) as space:
-        with temporary_copy(blocks.tokenize(docs, id, text, F.lit(False)), "tokens") as tokenized:
+        with temporary_copy(tokenize(docs, id, text, F.lit(False)), "tokens") as tokenized:
             vocabulary = model.vocabulary(docs.sparkSession)
-            chunks = space.table(blocks.with_word_ids(tokenized, vocabulary), "chunks")
-        return materialize(_scores(model, chunks), "scores")
+            chunks = space.table(with_word_ids(tokenized, vocabulary), "chunks")
+        return materialize(_scores(model, chunks, space), "scores")
 
 
 def fit_and_score(
@@ -43,32 +44,25 @@ def fit_and_score(
     """Fit on the rows where `learn` is true and score all rows, reading each text only once."""
     with workspace(docs.sparkSession) as space:
         model, chunks = fit_and_encode(docs, path, order, id, text, learn, space)
-        return model, materialize(_scores(model, chunks), "scores")
+        return model, materialize(_scores(model, chunks, space), "scores")
 
 
-def _scores(model: KatzModel, chunks: DataFrame) -> DataFrame:
+def _scores(model: KatzModel, chunks: DataFrame, space: Workspace) -> DataFrame:
     spark, order = chunks.sparkSession, model.order
-    n_asked = chunks.select(F.explode("lengths")).agg(F.sum("col")).first()[0] or 0
+    n_asked = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     shards = blocks.shards_for(spark, max(n_asked, model.n_tokens))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in blocks.each_row(batches):
-            asked = blocks.blocks_by_shard(_questions(Chunk.of(row).windows(order))[0], shards)
+        for row in each_row(batches):
+            asked = blocks.blocks_by_shard(_questions(Chunk.of(row), order)[0], shards)
             yield asked.append_column("asker", pa.repeat(row["chunk"][0], len(asked)))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for several in batched(batches, _BATCHES_PER_BLOCK):
-            columns = pa.Table.from_batches(several).columns
-            yield blocks.blocks_by_shard([to_numpy(c).view(np.int64) for c in columns], shards)
-
     def evaluate(row: pa.Table, answers: pa.Table) -> pa.Table:
         return _evaluate(model, shards, row, answers)
 
-    entries = model.ngrams(spark).unionByName(model.contexts(spark), allowMissingColumns=True)
-    entries = entries.select(*word_columns(order), "count", "total", "backoff").fillna(0)
-    known = entries.mapInArrow(deal, "shard long, block binary").groupBy("shard")
-    asked = chunks.drop("doc_ids").mapInArrow(ask, "shard long, block binary, asker long")
-    answers = asked.groupBy("shard").cogroup(known).applyInArrow(_answer, asked.schema)
+    asked = chunks.drop("doc_ids").mapInArrow(ask, f"{BLOCKS}, asker long")
+    paired = asked.groupBy("shard").cogroup(_facts(spark, model, shards).groupBy("shard"))
+    answers = space.table(paired.applyInArrow(_answer, asked.schema), "answers")
     schema = (
         f"doc_id {chunks.schema['doc_ids'].dataType.elementType.simpleString()}, "
         "n_tokens long, n_known long, base_score double, score double"
@@ -76,26 +70,47 @@ def _scores(model: KatzModel, chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(evaluate, schema)
 
 
-def _questions(windows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def _facts(spark: SparkSession, model: KatzModel, shards: int) -> DataFrame:
+    """Both of the model's tables as blocks of n-gram, count, total and backoff weight."""
+
+    def deal_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            *ids, counts, _ = blocks.unpack(row["block"][0])
+            none = np.zeros_like(counts)
+            yield blocks.blocks_by_shard([*ids, counts, none, none], shards)
+
+    def deal_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for several in batched(batches, _BATCHES_PER_BLOCK):
+            *ids, totals, backoffs = map(to_numpy, pa.Table.from_batches(several).columns)
+            none = np.zeros_like(totals)
+            yield blocks.blocks_by_shard([*ids, none, totals, backoffs.view(np.int64)], shards)
+
+    counted = model.partitions(spark).mapInArrow(deal_ngrams, BLOCKS)
+    return counted.union(model.contexts(spark).mapInArrow(deal_contexts, BLOCKS))
+
+
+def _questions(chunk: Chunk, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """A chunk's different n-grams of all orders, and per order the one that ends at each token."""
-    ngrams, places = [], []
-    for n, codes in enumerate(blocks.suffix_codes(windows), 1):
-        places.append(codes + sum(earlier.shape[1] for earlier in ngrams))
-        ngrams.append(windows.compress(is_first(codes), axis=1))
-        ngrams[-1][n:] = ABSENT
-    return np.hstack(ngrams), places
+    windows, codes = chunk.windows(order), chunk.tokens
+    by_order, places = [[chunk.word_ids]], [codes]
+    for n in range(2, order + 1):
+        codes, firsts = Groups.within(codes, windows[n - 1])
+        places.append(codes + sum(len(shorter[0]) for shorter in by_order))
+        by_order.append([ids[firsts] for ids in windows[:n]])
+    padded = [own + [np.full(len(own[0]), ABSENT)] * (order - len(own)) for own in by_order]
+    return list(map(np.concatenate, zip(*padded))), places
 
 
 def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
     """Replace each block of n-grams with their counts, totals and weights; zero where unknown."""
     if not len(asked):
         return asked
-    questions = [blocks.unpack_block(block) for block in asked["block"]]
+    questions = [blocks.unpack(block) for block in asked["block"]]
     order, sizes = len(questions[0]), [len(ngrams[0]) for ngrams in questions]
-    entries = blocks.unpack(known["block"]) or [np.empty(0, np.int64)] * (order + 3)
-    *_, codes = blocks.suffix_codes(list(map(np.concatenate, zip(entries[:order], *questions))))
+    entries = blocks.unpack_all(known["block"]) or [np.empty(0, np.int64)] * (order + 3)
+    codes, firsts = Groups.of(*map(np.concatenate, zip(entries[:order], *questions)))
     entry_codes, *asked_codes = np.split(codes, np.cumsum([len(entries[0]), *sizes[:-1]]))
-    facts = np.zeros((3, codes.max() + 1), np.int64)
+    facts = np.zeros((3, len(firsts)), np.int64)
     for fact, values in zip(facts, entries[order:]):
         np.maximum.at(fact, entry_codes, values)
     replies = pa.array([blocks.pack(facts.take(own, axis=1)) for own in asked_codes], pa.binary())
@@ -104,32 +119,36 @@ def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
 
 def _evaluate(model: KatzModel, shards: int, row: pa.Table, answers: pa.Table) -> pa.Table:
     chunk = Chunk.of(row)
-    windows = chunk.windows(model.order)
-    questions, places = _questions(windows)
-    answered_at = np.empty(questions.shape[1], np.int32)
-    answered_at[blocks.shard_order(questions, shards)[0]] = np.arange(len(answered_at))
-    counts, totals, backoffs = blocks.unpack(answers.sort_by("shard")["block"])
-    word_counts = chunk.word_counts[chunk.tokens]
+    places = _places_among_answers(chunk, model.order, shards)
+    counts, totals, backoffs = blocks.unpack_all(answers.sort_by("shard")["block"])
+    within_text = [ids != ABSENT for ids in chunk.windows(model.order)]
 
     def probability(n: int) -> np.ndarray:
         """Of each token after the `n - 1` tokens before it."""
         if n == 1:
-            return (word_counts + 0.5) / model.smoothed_tokens
-        count = counts[answered_at[places[n - 1]]]
-        context = np.roll(answered_at[places[n - 2]], 1)
-        known = (windows[n - 1] != ABSENT) & (totals[context] > 0)
+            return (model.discounted(1, chunk.word_counts) / model.smoothed_tokens)[chunk.tokens]
+        count, context = counts[places[n - 1]], np.roll(places[n - 2], 1)
+        known = within_text[n - 1] & (totals[context] > 0)
         result = probability(n - 1) * np.where(known, backoffs.view(np.float64)[context], 1)
-        seen = np.flatnonzero(known & (count > 0))
-        discounts = np.take(model.discounts[n - 2], np.minimum(count[seen], LAST_DISCOUNTED + 1))
-        result[seen] = discounts * count[seen] / totals[context[seen]]
+        seen = known & (count > 0)
+        result[seen] = model.discounted(n, count[seen]) / totals[context[seen]]
         return result
 
     return pa.table(
         {
             "doc_id": row["doc_ids"][0].values,
             "n_tokens": chunk.lengths,
-            "n_known": run_sums(word_counts > 0, chunk.lengths),
+            "n_known": run_sums((chunk.word_counts > 0)[chunk.tokens], chunk.lengths),
             "base_score": run_sums(np.log10(probability(1)), chunk.lengths),
             "score": run_sums(np.log10(probability(model.order)), chunk.lengths),
         }
     )
+
+
+def _places_among_answers(chunk: Chunk, order: int, shards: int) -> list[np.ndarray]:
+    """Answers come without their n-grams, shard by shard in the order of asking."""
+    questions, places = _questions(chunk, order)
+    asking_order = np.argsort(blocks.shard_numbers(questions, shards), kind="stable")
+    answered_at = np.empty(len(asking_order), np.int32)
+    answered_at[asking_order] = np.arange(len(asking_order))
+    return [answered_at[own] for own in places]

@@ -1,149 +1,91 @@
-"""A corpus as chunks of word ids, and n-grams as compressed blocks that are cheap to shuffle.
+"""N-grams as columns of word ids, grouped by sorting and shuffled as compressed blocks.
 
-An n-gram is a column of ids, last word first, padded with `ABSENT`. Its shard follows from its
-last two words, so that it lies with all its shorter forms (Brants et al., "Large Language Models in
-Machine Translation", 2007). A chunk sends each of its n-grams once, however often it has it.
+An n-gram has its last word first and is padded with `ABSENT`. Its shard follows from its last two
+words, so that it lies with all its shorter forms (Brants et al., "Large Language Models in Machine
+Translation", 2007). A block has the different n-grams that one sender has for one shard, so the
+most frequent n-gram weighs no more than any other.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from backthen.functions.columns import column
-from backthen.llm.runtime import ship_package, text_of
-from backthen.llm.words import Words, bounds_of, dense_codes, pair_codes, slices, to_numpy
 from backthen.session import shuffle_partitions
 
-ABSENT, UNKNOWN = 0, 1
-# No word is empty, so the empty word can mark where one text ends and the next begins.
-BOUNDARY = ""
+ABSENT = 0
+BLOCKS = "shard long, block binary"
 
-_CHUNK_BYTES = 10 << 20
-_TOKENS_PER_SHARD = 1 << 20
+_ENTRIES_PER_SHARD = 1 << 20
 # An odd number with well-mixed bits: 2 ** 64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokenize(docs: DataFrame, id: str, text: str, learn: Column) -> DataFrame:
-    """A row per chunk of whole texts: its different `words`, and its tokens as places among them.
-
-    `counts` has how often each word occurs in the texts for which `learn` is true. The result must
-    be stored before use, as that fixes the numbers of the chunks.
-    """
-    ship_package(docs.sparkSession)
-    rows = docs.select(
-        column(id).alias("id"), text_of(text).alias("text"), learn.eqNullSafe(True).alias("learn")
-    )
-    schema = (
-        f"doc_ids array<{rows.schema['id'].dataType.simpleString()}>, learn array<boolean>, "
-        "lengths array<long>, tokens binary, words array<string>, counts array<long>"
-    )
-    return rows.mapInArrow(_chunks, schema).withColumn("chunk", F.monotonically_increasing_id())
-
-
-def count_words(chunks: DataFrame) -> DataFrame:
-    """`(word, id, count)` for every learnt word. Frequent words get small ids, which pack well."""
-    groups = shuffle_partitions(chunks.sparkSession) * 8
-    counted = (
-        chunks.select(F.inline(F.arrays_zip("words", "counts")))
-        .where("counts > 0")
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("counts").alias("count"))
-        .withColumn("group", F.pmod(F.xxhash64("word"), F.lit(groups)))
-    )
-    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "word"))
-    number = (rank.cast("long") - 1) * groups + F.col("group") + UNKNOWN + 1
-    return counted.select("word", number.alias("id"), "count")
-
-
-def with_word_ids(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The chunks with the vocabulary's `word_ids` and `word_counts` in place of their words."""
-    entry = F.struct(
-        "place",
-        F.coalesce("id", F.lit(UNKNOWN)).alias("id"),
-        F.coalesce("count", F.lit(0)).alias("count"),
-    )
-    entries = (
-        chunks.select("chunk", F.posexplode("words").alias("place", "word"))
-        .join(vocabulary, "word", "left")
-        .groupBy("chunk")
-        .agg(F.collect_list(entry).alias("entries"))
-    )
-    return chunks.drop("words", "counts").join(entries, "chunk")
-
-
-@dataclass(frozen=True)
-class Chunk:
-    """A row of `with_word_ids`. Each text's tokens end with the boundary."""
-
-    tokens: np.ndarray
-    lengths: np.ndarray
-    word_ids: np.ndarray
-    word_counts: np.ndarray
+class Groups(NamedTuple):
+    """Equal rows: for each row the number of its group, and for each group its first row."""
 
-    @classmethod
-    def of(cls, row: pa.Table | pa.RecordBatch) -> "Chunk":
-        """Unpack the first row of a table."""
-        places, ids, counts = map(to_numpy, row["entries"][0].values.flatten())
-        order = np.argsort(places)
-        (tokens,) = unpack(row["tokens"][:1])
-        return cls(tokens, to_numpy(row["lengths"][0].values), ids[order], counts[order])
-
-    def only(self, texts: np.ndarray) -> "Chunk":
-        """The texts that a mask selects."""
-        tokens = self.tokens[np.repeat(texts, self.lengths)]
-        return Chunk(tokens, self.lengths[texts], self.word_ids, self.word_counts)
-
-    def windows(self, order: int) -> np.ndarray:
-        """For each token, its id and those before it, back to the boundary that starts its text."""
-        ids = self.word_ids[self.tokens]
-        position = np.arange(len(ids)) - np.repeat(bounds_of(self.lengths)[:-1], self.lengths)
-        return np.stack(
-            [np.where(position >= back - 1, np.roll(ids, back), ABSENT) for back in range(order)]
-        )
+    codes: np.ndarray
+    firsts: np.ndarray
 
+    @classmethod
+    def of(cls, *columns: np.ndarray) -> "Groups":
+        """Group by columns of non-negative integers."""
+        groups = cls._by_key(columns[0].astype(np.int64))
+        for values in columns[1:]:
+            groups = cls.within(groups.codes, values)
+        return groups
 
-def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut into single rows."""
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-
+    @classmethod
+    def within(cls, codes: np.ndarray, values: np.ndarray) -> "Groups":
+        """Split densely numbered groups by one more column."""
+        return cls._by_key(codes.astype(np.int64) * (int(values.max(initial=0)) + 1) + values)
 
-def shards_for(spark: SparkSession, n_tokens: int) -> int:
+    @classmethod
+    def _by_key(cls, keys: np.ndarray) -> "Groups":
+        row_bits = len(keys).bit_length()
+        if int(keys.max(initial=0)).bit_length() + row_bits < 64:
+            # Sorting keys that carry their row numbers is several times faster than an argsort.
+            keys = np.sort(keys << row_bits | np.arange(len(keys)))
+            order, keys = keys & ((1 << row_bits) - 1), keys >> row_bits
+        else:
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+        starts = np.diff(keys, prepend=-1) > 0
+        codes = np.empty(len(keys), np.int32)
+        codes[order] = np.cumsum(starts, dtype=np.int32) - 1
+        return cls(codes, order[starts])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values in each group."""
+        return np.bincount(self.codes, values).astype(values.dtype)
+
+
+def shards_for(spark: SparkSession, n_entries: int) -> int:
     """So many shards that each fits a task's memory, and every task has one."""
-    return max(n_tokens // _TOKENS_PER_SHARD + 1, shuffle_partitions(spark))
+    return max(n_entries // _ENTRIES_PER_SHARD + 1, shuffle_partitions(spark))
 
 
-def suffix_codes(ngrams: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    """The `dense_codes` of the n-grams' last word, last two words, and so on."""
-    codes = dense_codes(ngrams[0])
-    yield codes
-    for earlier in ngrams[1:]:
-        codes = pair_codes(codes, earlier)
-        yield codes
+def shard_numbers(ngrams: Sequence[np.ndarray], shards: int) -> np.ndarray:
+    """The shard of each n-gram."""
+    mixed = (ngrams[0].view(np.uint64) * _MIXER ^ ngrams[1].view(np.uint64)) * _MIXER
+    return ((mixed >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
 
 
-def shard_order(ngrams: Sequence[np.ndarray], shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order that sorts n-grams by shard, and their shards in that order."""
-    mixed = (ngrams[0].view(np.uint64) * _MIXER ^ ngrams[1].view(np.uint64)) * _MIXER
-    numbers = ((mixed >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+def rows_by_shard(numbers: np.ndarray) -> tuple[pa.Array, list[np.ndarray]]:
+    """The shards that occur, in order, and for each its rows, in order."""
     order = np.argsort(numbers, kind="stable")
-    return order, numbers[order]
+    starts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+    return pa.array(numbers[order[starts]], pa.int64()), np.split(order, starts)[1:]
 
 
 def blocks_by_shard(columns: Sequence[np.ndarray], shards: int) -> pa.RecordBatch:
-    """`(shard, block)` for n-grams that are followed by any further columns."""
-    order, numbers = shard_order(columns, shards)
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    blocks = [pack([values[rows] for values in columns]) for rows in np.split(order, starts)[1:]]
-    return pa.record_batch(
-        {"shard": pa.array(numbers[starts], pa.int64()), "block": pa.array(blocks, pa.binary())}
-    )
+    """`BLOCKS` for n-grams that are followed by any further columns."""
+    numbers, parts = rows_by_shard(shard_numbers(columns, shards))
+    blocks = [pack([values[rows] for values in columns]) for rows in parts]
+    return pa.record_batch({"shard": numbers, "block": pa.array(blocks, pa.binary())})
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -158,12 +100,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     return b"".join(parts) + stream.flush()
 
 
-def unpack(blocks: Iterable[pa.Scalar]) -> list[np.ndarray]:
-    """The columns of one or more packed blocks, end to end."""
-    return [np.concatenate(parts) for parts in zip(*map(unpack_block, blocks))]
-
-
-def unpack_block(block: pa.Scalar) -> list[np.ndarray]:
+def unpack(block: pa.Scalar) -> list[np.ndarray]:
     """The columns that were given to `pack`."""
     packed = block.as_py()
     widths = list(packed[1 : 1 + packed[0]])
@@ -177,26 +114,6 @@ def unpack_block(block: pa.Scalar) -> list[np.ndarray]:
     return columns
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"], _CHUNK_BYTES):
-            docs = batch[part]
-            words = Words.of(pc.ascii_lower(docs["text"]))
-            entries = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([BOUNDARY])])
-            tokens = np.insert(words.ids, np.cumsum(words.lengths), len(entries) - 1)
-            lengths = words.lengths + 1
-            learnt = tokens[np.repeat(to_numpy(docs["learn"]), lengths)]
-            yield pa.record_batch(
-                {
-                    "doc_ids": _one_list(docs["id"]),
-                    "learn": _one_list(docs["learn"]),
-                    "lengths": _one_list(pa.array(lengths)),
-                    "tokens": [pack([tokens])],
-                    "words": _one_list(entries),
-                    "counts": _one_list(pa.array(np.bincount(learnt, minlength=len(entries)))),
-                }
-            )
-
-
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(values)], values)
+def unpack_all(blocks: Iterable[pa.Scalar]) -> list[np.ndarray]:
+    """The columns of several packed blocks, end to end."""
+    return [np.concatenate(parts) for parts in zip(*map(unpack, blocks))]
