@@ -1,18 +1,5 @@
 """Operators that turn raw pages and documents into training data for language models.
 
-| Module | What it does |
-| --- | --- |
-| `web_archive` | Writes pages to ZIP-packaged web archives and range-reads records from them |
-| `extraction` | Finds a page's main text as its maximum-scoring subsequence |
-| `discriminant` | Scores quality with a regularised quadratic discriminant |
-| `rules` | Keeps a bitmask ledger of failed quality rules, with policies and ablations |
-| `jaccard` | Joins near duplicates by the Jaccard similarity of word shingles |
-| `surrogates` | Replaces personal data with keyed look-alikes, in Spark SQL only |
-| `katz` | Fits a Katz backoff language model and scores texts with it |
-| `bpe` | Encodes and decodes byte-level BPE, with exact appends and edits |
-| `packing` | Packs documents into sequences by best fit, keeping conflicting ones apart |
-| `neighbours` | Searches embeddings with an adaptive scan of dimensions |
-
-`queries` applies each of them to a folder of tables. Nothing else in the library imports this
-package.
+`README.md` in this folder gives an overview, and `queries` applies each operator to a folder of
+tables. Nothing else in the library imports this package.
 """

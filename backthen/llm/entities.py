@@ -61,7 +61,7 @@ _SHAPES = {
     "ipv6": rf"(?:{_HEXTET}+:){{2}}(?:(?:{_HEXTET}:){{5}}|(?:{_HEXTET}:){{0,4}}:"
     rf"(?:{_HEXTET}:){{0,4}}){_HEXTET}(?![\p{{L}}\d])",
     "ssn": rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}",
-    "card": rf"(?<!\d\.)\d{{4}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}})"
+    "card": rf"(?<!\d\.)[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}})"
     rf"{_NUMBER_END}",
     "phone": r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     rf"|\+\d(?:\)?[ -]?\(?\d){{8,14}}){_NUMBER_END}",

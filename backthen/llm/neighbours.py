@@ -138,13 +138,14 @@ def search(
     A score is the exact inner product of the original vectors, and ties go to the smaller id. A
     candidate with the query's id is skipped. Repeated queries are answered once, and repeated
     candidates each count. Each test abandons a true neighbour with chance `significance` at most.
+    A query probes further lists for as long as its lists hold no more than `2 * k` rows.
     """
     geometry, starts, segment_rows = index.geometry, index.starts, index.segment_rows
     shares = geometry.value.critical_shares(significance)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _routes(batch, geometry.value, starts, segment_rows, n_probes)
+            yield from _routes(batch, geometry.value, starts, segment_rows, n_probes, 2 * k)
 
     def scan(asked: pa.Table, cells: pa.Table) -> pa.Table:
         return _scan_tile(asked, cells, geometry.value, shares, k)
@@ -220,18 +221,26 @@ def _true_lists(
 
 
 def _routes(
-    batch: pa.RecordBatch, geometry: Geometry, starts: np.ndarray, segment_rows: int, n_probes: int
+    batch: pa.RecordBatch,
+    geometry: Geometry,
+    starts: np.ndarray,
+    segment_rows: int,
+    n_probes: int,
+    least_rows: int,
 ) -> Iterator[pa.RecordBatch]:
     """A row for each query and segment that holds some of its lists, with those lists."""
     firsts, lasts = starts[:-1] // segment_rows, (starts[1:] - 1) // segment_rows
-    spans = np.where(np.diff(starts) > 0, lasts - firsts + 1, 0)
+    sizes = np.diff(starts)
+    spans = np.where(sizes > 0, lasts - firsts + 1, 0)
     lists = np.repeat(np.arange(len(spans)), spans)
     segments = firsts[lists] + np.arange(len(lists)) - bounds_of(spans)[lists]
     step = max(_ROUTES_AT_ONCE // len(lists), 1)
     for start in range(0, len(batch), step):
         part = batch.slice(start, step)
-        ranks = np.argsort(geometry.probe_order(_matrix(part["vector"], geometry.dims)), axis=1)
-        rows, stops = np.nonzero(ranks[:, lists] < n_probes)
+        order = geometry.probe_order(_matrix(part["vector"], geometry.dims))
+        too_few = np.cumsum(sizes[order], axis=1) <= least_rows
+        depths = np.maximum(too_few.sum(axis=1, keepdims=True) + 1, n_probes)
+        rows, stops = np.nonzero(np.argsort(order, axis=1)[:, lists] < depths)
         new = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(segments[stops], prepend=-1))
         wanted = pa.ListArray.from_arrays(np.append(new, len(rows)).astype(np.int32), lists[stops])
         routed = part.take(rows[new]).append_column("segment", pa.array(segments[stops[new]]))

@@ -89,13 +89,16 @@ def _furniture(page: Page, words: np.ndarray) -> np.ndarray:
 def _landmark(page: Page, words: np.ndarray, role: Role) -> Span | None:
     """From the first to the last word of the wordiest element of a role, with its headline.
 
-    An element that only a class name recommends must hold a good part of the page's words.
+    An element that only a class name recommends must hold a good part of the page's words, and
+    counts half, as it often wraps the real one together with other things.
     """
     before = bounds_of(words)
 
-    def size(element: Element) -> int:
+    def size(element: Element) -> float:
         held = before[element.end] - before[element.start]
-        return held if element.name in ("article", "main") or 3 * held > before[-1] else 0
+        if element.name in ("article", "main"):
+            return held
+        return held / 2 if 3 * held > before[-1] else 0
 
     best = max((element for element in page.marked if element.role is role), key=size, default=None)
     if best is None or not size(best):

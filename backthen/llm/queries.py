@@ -112,9 +112,21 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "payload_digest": F.sha1("payload"),
     }
     records = web_archive.read_records(web_archive.read_index(archives)).withColumns(summary)
-    records = materialize(records.drop("payload", "date"), "records")
+    records = materialize(records.drop("payload", "date", "url"), "records")
     resolved = web_archive.resolve_revisits(records, list(summary))
-    return resolved.select("page_id", *summary, "record_type", "refers_to", "url")
+    return resolved.select("page_id", *summary, "record_type", "refers_to")
+
+
+# What the round trip must give, for DuckDB.
+ARCHIVE_ROUND_TRIP_SQL = """
+SELECT page_id, payload_bytes, sha1(payload) AS payload_digest,
+    if(payload_bytes < 1000 OR page_id IS NOT DISTINCT FROM last_id, 'response', 'revisit')
+        AS record_type,
+    if(record_type = 'revisit', last_id, NULL) AS refers_to
+FROM (
+    SELECT page_id, coalesce(html, '') AS payload, strlen(payload) AS payload_bytes,
+        max(page_id) OVER (PARTITION BY payload) AS last_id
+    FROM pages)"""
 
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

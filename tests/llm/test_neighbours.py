@@ -35,6 +35,7 @@ def test_probing_every_list_without_risk_is_exact_despite_ties_and_a_crowded_lis
     assert sum(size for _, size in sizes) == len(rows) and max(size for _, size in sizes) < 150
     found = neighbours.search(index, asked, 10, n_probes=len(index.starts), significance=0)
     assert bag(found) == bag(brute_force(asking[1:], rows, 10))
+    assert neighbours.search(index, asked, 60, n_probes=1).count() == 60 * len(asking[1:])
 
 
 def test_recall_on_the_sample_embeddings(spark, data_dir):

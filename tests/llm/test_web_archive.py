@@ -1,7 +1,6 @@
 """Pages survive the trip through ZIP-packaged archives, and foreign packages can be read."""
 
 import gzip
-import hashlib
 import io
 import json
 import random
@@ -15,6 +14,7 @@ from pyspark.errors import PythonException
 from backthen.llm import queries, web_archive, zip_directory
 from backthen.llm.zip_directory import ArchiveError
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, prose, write_tables
+from tests.sql_support import assert_matches_sql
 from tests.support import bag
 
 
@@ -73,11 +73,9 @@ def test_payloads_come_back_exactly_from_standard_packages(table, tmp_path, page
 
 
 def test_the_summary_describes_the_full_payload_of_revisits_too(spark, tmp_path, pages):
-    found = queries.archive_round_trip(spark, write_tables(tmp_path, pages=pages)).drop("url")
-    assert bag(found) == bag(
-        (page_id, len(payload), hashlib.sha1(payload).hexdigest(), *rest)
-        for page_id, payload, *rest in expected_records(pages)
-    )
+    folder = write_tables(tmp_path, pages=pages)
+    found = queries.archive_round_trip(spark, folder).toArrow()
+    assert_matches_sql(found, queries.ARCHIVE_ROUND_TRIP_SQL, folder)
 
 
 def test_a_foreign_zip64_package_with_a_gzipped_index(spark, tmp_path, monkeypatch):
