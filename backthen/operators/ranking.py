@@ -65,7 +65,10 @@ def latest_rows(histories: Sequence[DataFrame], heavy: Sequence | None = None) -
 
 def _heavy_facts(tables: Sequence[DataFrame], heavy: Sequence) -> DataFrame:
     """A row per heavy id: its latest date in each table, and which table has most rows on it."""
-    rows = union_all(t.select("id", "t", F.lit(n).alias("number")) for n, t in enumerate(tables))
+    rows = union_all(
+        table.select("id", "t", F.lit(number).alias("number"))
+        for number, table in enumerate(tables)
+    )
     days = rows.where(F.col("id").isin(*heavy)).groupBy("id", "t", "number").count()
     latest = [
         F.max(F.when(F.col("number") == number, F.struct("t", "count")))
