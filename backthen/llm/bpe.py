@@ -5,11 +5,9 @@ without special tokens. Nothing is shuffled. The only thing broadcast is the ran
 """
 
 import os
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from backthen.functions.columns import column
 from backthen.llm.bpe_vocabulary import Vocabulary, parse_ranks
 from backthen.llm.runtime import ship_package, text_of
-from backthen.llm.words import bounds_of, slices
+from backthen.llm.words import bounds_of, slices, to_numpy
 from backthen.stores.location import Location
 
 # The split pattern of the 50,000-token byte-level vocabularies.
@@ -31,9 +29,9 @@ _PIECES = regex.compile(SPLIT_PATTERN)
 # No match of the split pattern crosses, or looks past, the place where white space begins.
 _NEXT_SEAM = regex.compile(r"(?<=\S)(?=\s)|\Z")
 _LAST_SEAM = regex.compile(r"(?r)(?<=\S)(?=\s)|\A")
-_CACHED_PIECES = 1 << 19
-_LONGEST_CACHED_PIECE = 48
-_SLICE_BYTES = 1 << 20
+# The bytes with which white space begins in UTF-8.
+_MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+_SLICE_BYTES = 8 << 20
 _DECODED_ROWS = 256
 
 
@@ -58,10 +56,10 @@ class Tokenizer:
         ranks = self._ranks
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(ranks.value)
+            vocabulary = _vocabulary(ranks.value)
             for batch in batches:
                 for part in slices(batch, _SLICE_BYTES):
-                    yield _id_lists([encoder.encode(text) for text in batch[part].to_pylist()])
+                    yield _encode(vocabulary, batch[part])
 
         return docs.withColumn(ids, F.arrow_udf(encode_batches, "array<int>")(text_of(text)))
 
@@ -101,11 +99,12 @@ class Tokenizer:
         end = F.greatest(F.least(end, size), start)
         insert = F.coalesce(insert, F.lit(""))
 
-        def edit_batch(*columns: pa.Array) -> pa.Array:
-            encoder = _encoder(ranks.value)
-            return _id_lists([encoder.edit(*(v.as_py() for v in row)) for row in zip(*columns)])
+        def edit_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for columns in batches:
+                for part in slices(columns[0], _SLICE_BYTES):
+                    yield _edit(_vocabulary(ranks.value), *(values[part] for values in columns))
 
-        new_ids = F.arrow_udf(edit_batch, "array<int>")(old, column(ids), start, end, insert)
+        new_ids = F.arrow_udf(edit_batches, "array<int>")(old, column(ids), start, end, insert)
         new_text = F.concat(F.left(old, start), insert, F.right(old, size - end))
         return docs.withColumns({text: new_text, ids: new_ids})
 
@@ -117,43 +116,9 @@ class Tokenizer:
         return self.edit(docs, end, end, suffix, text, ids)
 
 
-class Encoder(dict):
-    """Encodes texts to packed 32-bit ids. As a mapping, it remembers recent short pieces."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._vocabulary.encode(piece.encode())).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            # Frequent pieces turn up early, so the later half is the one to forget.
-            for _ in range(_CACHED_PIECES // 2):
-                self.popitem()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, _PIECES.findall(text, concurrent=False)))
-
-    def edit(self, text: str, ids: list[int] | None, start: int, end: int, insert: str) -> bytes:
-        """The ids after `text[start:end]` is replaced, given those from before."""
-        if ids is None:
-            return self.encode(text[:start] + insert + text[end:])
-        left = _LAST_SEAM.search(text, 0, start).start()
-        right = _NEXT_SEAM.search(text, min(end + 1, len(text))).start()
-        offsets = [0, *accumulate(map(self._vocabulary.size, ids))]
-        before = ids[: bisect_left(offsets, len(text[:left].encode()))]
-        after = ids[bisect_left(offsets, len(text[:right].encode())) :]
-        around = self.encode(text[left:start] + insert + text[end:right])
-        return array("i", before).tobytes() + around + array("i", after).tobytes()
-
-
 @lru_cache(maxsize=1)
-def _encoder(ranks: str) -> Encoder:
-    return Encoder(Vocabulary(parse_ranks(ranks)))
+def _vocabulary(ranks: str) -> Vocabulary:
+    return Vocabulary(parse_ranks(ranks))
 
 
 @lru_cache(maxsize=1)
@@ -162,9 +127,49 @@ def _token_table(ranks: str) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
-def _id_lists(packed: list[bytes]) -> pa.Array:
-    offsets = bounds_of(np.array([len(ids) // 4 for ids in packed], np.int64)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
+    """The ids of whole texts. Each different word is split, and each piece encoded, only once."""
+    words, text_bounds = _cut_before_words(texts)
+    split = [_PIECES.findall(word, concurrent=False) for word in to_numpy(words.dictionary)]
+    pieces = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
+    by_piece = vocabulary.encode(pieces.dictionary).take(pieces.indices)
+    by_word = _concatenated(by_piece, bounds_of(np.fromiter(map(len, split), np.int64)))
+    return _concatenated(by_word.take(words.indices), text_bounds)
+
+
+def _cut_before_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut at each space that no white space follows, and where each text's parts start.
+
+    A match of the split pattern always starts there, and those before it don't look beyond it.
+    """
+    content = pa.py_buffer(b"".join(to_numpy(texts.cast(pa.binary()))))
+    codes, ends = np.frombuffer(content, np.uint8), bounds_of(to_numpy(pc.binary_length(texts)))
+    is_cut = np.zeros(len(codes) + 1, bool)
+    is_cut[:-2] = (codes[:-1] == ord(" ")) & ~_MAY_BE_SPACE[codes[1:]]
+    is_cut[ends] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return words.dictionary_encode(), np.searchsorted(cuts, ends)
+
+
+def _concatenated(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
+def _edit(vocabulary: Vocabulary, *columns: pa.Array) -> pa.ListArray:
+    """Keep the ids up to the last seam before each edit and from the first one after it."""
+    kept, changed = [], []
+    for text, ids, start, end, insert in zip(*(values.to_pylist() for values in columns)):
+        left, right, ids = 0, len(text), ids or []
+        if ids:
+            left = _LAST_SEAM.search(text, 0, start).start()
+            right = _NEXT_SEAM.search(text, min(end + 1, len(text))).start()
+        seams = [len(text[:seam].encode()) for seam in (left, right)]
+        before, after = np.searchsorted(bounds_of(vocabulary.sizes[ids]), seams)
+        kept.append((ids[:before], ids[after:]))
+        changed.append(text[left:start] + insert + text[end:right])
+    encoded = _encode(vocabulary, pa.array(changed)).to_pylist()
+    return pa.array([a + new + b for (a, b), new in zip(kept, encoded)], pa.list_(pa.int32()))
 
 
 def _decode(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:

@@ -7,10 +7,17 @@ once, and appending bytes never changes an entry.
 """
 
 import base64
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Callable, Mapping
 
-_CACHED_PAIRS = 1 << 18
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from backthen.llm.words import bounds_of, run_sums, to_numpy
+
+_REMEMBERED_ANSWERS = 1 << 19
+# Fewer pieces than this are quicker to finish one by one than side by side.
+_FEWEST_ABREAST = 64
 
 
 def parse_ranks(content: str) -> dict[bytes, int]:
@@ -19,78 +26,118 @@ def parse_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+class _Memo(dict):
+    """A function of a number that remembers a bounded number of its answers."""
+
+    def __init__(self, function: Callable[[int], int]):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, key: int) -> int:
+        if len(self) >= _REMEMBERED_ANSWERS:
+            self.clear()
+        return self.setdefault(key, self._function(key))
+
+    def of_all(self, keys: np.ndarray) -> np.ndarray:
+        encoded = pa.array(keys).dictionary_encode()
+        answers = map(self.__getitem__, to_numpy(encoded.dictionary).tolist())
+        return np.fromiter(answers, np.int64)[to_numpy(encoded.indices)]
+
+
 class Vocabulary:
-    """Tokens by rank; a token's id is its rank, and lower ranks merge first."""
+    """Tokens by rank; a token's id is its rank, and lower ranks merge first.
+
+    The *tail* of a prefix is its longest end that some token begins with. It tells the longest
+    token that the prefix ends with, and each token tells the next shorter one.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._ranks = ranks
-        self._sizes = {rank: len(token) for token, rank in ranks.items()}
-        self._longest = max(self._sizes.values())
+        self._ranks, self._n_ids = ranks, max(ranks.values()) + 1
+        self.sizes = np.zeros(self._n_ids, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
-        reachable = {
-            token: (ranks[token], len(token))
-            for token in sorted(ranks, key=ranks.get)
-            if len(token) == 1 or self._learn_merge(token)
-        }
-        beginnings = {token[:end] for token in reachable for end in range(1, len(token) + 1)}
-        # For whatever a token begins with, the tokens that it ends with, longest first.
-        self._endings = {
-            text: tuple(reachable[text[at:]] for at in range(len(text)) if text[at:] in reachable)
-            for text in beginnings
-        }
-        self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-
-    def size(self, token: int) -> int:
-        """The number of bytes that a token stands for."""
-        return self._sizes[token]
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of one match of the split pattern."""
-        last_tokens: list[int] = []
-        self.extend(last_tokens, piece)
-        return self.read_back(last_tokens, piece)
+        self._reachable = {token: rank for token, rank in ranks.items() if len(token) == 1}
+        for token in sorted(ranks, key=ranks.get):
+            self._learn_merge(token)
+        self._unreachable = pa.array(ranks.keys() - self._reachable.keys(), pa.binary())
+
+        tails = list({token[:end] for token in self._reachable for end in range(len(token) + 1)})
+        self._tails = {tail: number for number, tail in enumerate(tails)}
+        self._longest = np.array([_longest_end(tail, self._reachable) for tail in tails])
+        self._shorter = np.zeros(self._n_ids, np.int64)
+        for token, rank in self._reachable.items():
+            self._shorter[rank] = _longest_end(token[1:], self._reachable)
+        self._next_tail = _Memo(
+            lambda key: _longest_end(tails[key >> 8] + bytes([key & 0xFF]), self._tails)
+        )
+        self._may_follow = _Memo(lambda key: self._stay_apart(*divmod(key, self._n_ids)))
 
     def extend(self, last_tokens: list[int], piece: bytes) -> None:
         """Complete the table of a piece: entry `i` is the last token of its first `i + 1` bytes.
 
         Entries that are there already are kept, so the work follows the number of new bytes.
         """
-        endings, may_follow = self._endings.get, self._may_follow
-        start = max(0, len(last_tokens) - self._longest)
-        for end in range(len(last_tokens) + 1, len(piece) + 1):
-            while not (candidates := endings(piece[start:end])):
-                start += 1
-            # Exactly one candidate is valid, so the last, a single byte, needs no test.
-            for token, size in candidates:
-                if size == 1 or size == end or may_follow(last_tokens[-size], token):
-                    last_tokens.append(token)
+        sizes, shorter, longest = self.sizes.data, self._shorter.data, self._longest.data
+        known = len(last_tokens)
+        tail = _longest_end(piece[max(known - self.sizes.max(), 0) : known], self._tails)
+        for end, byte in enumerate(piece[known:], known + 1):
+            tail = self._next_tail[tail << 8 | byte]
+            token = longest[tail]
+            # Exactly one token is valid, so the last, a single byte, needs no test.
+            while 1 < (size := sizes[token]) < end:
+                if self._may_follow[last_tokens[-size] * self._n_ids + token]:
                     break
-
-    def read_back(self, last_tokens: list[int], piece: bytes) -> list[int]:
-        """The ids of a piece, from its complete table. A piece that is a token is that token."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        ids, end = [], len(piece)
-        while end:
-            token = last_tokens[end - 1]
-            ids.append(token)
-            end -= self._sizes[token]
-        ids.reverse()
-        return ids
-
-    def _learn_merge(self, token: bytes) -> bool:
-        """Find the two earlier tokens whose merge makes this one. False if no merge reaches it."""
+                token = shorter[token]
+            last_tokens.append(token)
+
+    def encode(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """Each piece's ids, read back from its table. A piece that is a token is that token."""
+        lengths = to_numpy(pc.binary_length(pieces))
+        bounds = bounds_of(lengths)
+        last_tokens = self._tables(b"".join(to_numpy(pieces)), bounds)
+        for number in np.flatnonzero(to_numpy(pc.is_in(pieces, self._unreachable)) & (lengths > 0)):
+            last_tokens[bounds[number + 1] - 1] = self._ranks[pieces[number].as_py()]
+        chosen, starts, ends = np.zeros(len(last_tokens), bool), bounds[:-1], bounds[1:]
+        while (unfinished := ends > starts).any():
+            starts, ends = starts[unfinished], ends[unfinished]
+            chosen[ends - 1] = True
+            ends -= self.sizes[last_tokens[ends - 1]]
+        offsets = bounds_of(run_sums(chosen, lengths)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, last_tokens[chosen].astype(np.int32))
+
+    def _tables(self, content: bytes, bounds: np.ndarray) -> np.ndarray:
+        """`extend` for many pieces end to end, which advance side by side, a byte at a time."""
+        codes, last_tokens = np.frombuffer(content, np.uint8), np.empty(len(content), np.int64)
+        places, ends, depth = bounds[:-1], bounds[1:], 0
+        tails = np.full(len(ends), self._tails[b""])
+        while np.count_nonzero(unfinished := places < ends) >= _FEWEST_ABREAST:
+            places, ends, depth = places[unfinished], ends[unfinished], depth + 1
+            tails = self._next_tail.of_all(tails[unfinished] << 8 | codes[places])
+            at, tokens = places, self._longest[tails]
+            while len(at):
+                last_tokens[at], sizes = tokens, self.sizes[tokens]
+                tested = np.flatnonzero((sizes > 1) & (sizes < depth))
+                pairs = last_tokens[(at - sizes)[tested]] * self._n_ids + tokens[tested]
+                refused = tested[self._may_follow.of_all(pairs) == 0]
+                at, tokens = at[refused], self._shorter[tokens[refused]]
+            places += 1
+        for start, end in zip(places[unfinished] - depth, ends[unfinished]):
+            table = last_tokens[start : start + depth].tolist()
+            self.extend(table, content[start:end])
+            last_tokens[start:end] = table
+        return last_tokens
+
+    def _learn_merge(self, token: bytes) -> None:
+        """Find the two earlier tokens whose merge makes this one, if any merge does."""
         for cut in range(1, len(token)):
-            halves = self._ranks.get(token[:cut]), self._ranks.get(token[cut:])
-            reached = all(half in self._halves or self._sizes.get(half) == 1 for half in halves)
-            if reached and self._stay_apart(*halves):
+            halves = self._reachable.get(token[:cut]), self._reachable.get(token[cut:])
+            if None not in halves and self._stay_apart(*halves):
+                self._reachable[token] = self._merges[halves] = self._ranks[token]
                 self._halves[self._ranks[token]] = halves
-                self._merges[halves] = self._ranks[token]
-                return True
-        return False
+                return
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the bytes of two tokens, joined, encode as those two tokens.
@@ -108,3 +155,10 @@ class Vocabulary:
             else:
                 return True
         return False
+
+
+def _longest_end(text: bytes, numbers: Mapping[bytes, int]) -> int:
+    """The number of the longest end of the text that has one; zero if none has."""
+    while text and text not in numbers:
+        text = text[1:]
+    return numbers.get(text, 0)
