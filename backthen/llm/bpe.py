@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column
 from backthen.llm.bpe_vocabulary import Vocabulary, parse_ranks
-from backthen.llm.runtime import ship_package, text_of
+from backthen.llm.runtime import prepare_workers, text_of
 from backthen.llm.words import bounds_of, slices, to_numpy
 from backthen.stores.location import Location
 
@@ -31,7 +31,7 @@ _NEXT_SEAM = regex.compile(r"(?<=\S)(?=\s)|\Z")
 _LAST_SEAM = regex.compile(r"(?r)(?<=\S)(?=\s)|\A")
 # The bytes with which white space begins in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 5 << 20
 _DECODED_ROWS = 256
 
 
@@ -39,7 +39,7 @@ class Tokenizer:
     """A rank file, read from any file system that Spark reaches and sent to the executors."""
 
     def __init__(self, spark: SparkSession, path: str):
-        ship_package(spark)
+        prepare_workers(spark)
         self._ranks = spark.sparkContext.broadcast(Location(spark, path).read_text())
 
     @classmethod

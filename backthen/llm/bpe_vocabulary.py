@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from backthen.llm.words import bounds_of, run_sums, to_numpy
 
-_REMEMBERED_ANSWERS = 1 << 19
+_REMEMBERED_ANSWERS = 1 << 18
 # Fewer pieces than this are quicker to finish one by one than side by side.
 _FEWEST_ABREAST = 64
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column
 from backthen.llm.measurements import measurements
-from backthen.llm.runtime import ship_package
+from backthen.llm.runtime import prepare_workers
 from backthen.llm.words import to_numpy
 from backthen.stores.scratch import materialize
 
@@ -113,7 +113,7 @@ def fit_discriminant(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1]")
-    ship_package(measured.sparkSession)
+    prepare_workers(measured.sparkSession)
     marks = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     examples = measured.join(marks.distinct(), "doc_id").select("label", "measured")
     partial = examples.mapInArrow(_moments, "cell long, total double")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from backthen.functions.columns import column
 from backthen.llm.markup import Kind, Page
 from backthen.llm.page_tokens import Span, Tokens
-from backthen.llm.runtime import bounded_sample, ship_package, text_of
+from backthen.llm.runtime import bounded_sample, prepare_workers, text_of
 
 Weights = Mapping[Kind, float]
 
@@ -52,7 +52,7 @@ def fit_weights(
     pages that have an `<article>` element are labelled by it. Pages are tokenised by the executors.
     With no labelled page the result is `PRIOR_WEIGHTS`.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     known = column(label) if label else F.lit(None).cast("string")
     labelled = pages.select(text_of(html).alias("html"), known.alias("label")).where(
         F.col("label").isNotNull() if label else F.col("html").contains("<article")
@@ -80,7 +80,7 @@ def extract_main_text(
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array([main_text(source.as_py(), vector) for source in batch], pa.string())
 
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     return pages.withColumn(text, F.arrow_udf(extract, "string")(text_of(html)))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column
 from backthen.llm.minhash import Similarity
-from backthen.llm.runtime import Workspace, ship_package, text_of, workspace
+from backthen.llm.runtime import Workspace, prepare_workers, text_of, workspace
 from backthen.llm.words import to_numpy
 from backthen.operators.components import connected_components
 from backthen.operators.skew import salted_join
@@ -118,7 +118,7 @@ def _signed(docs: DataFrame, similarity: Similarity, id: str, text: str) -> Data
         for batch in batches:
             yield pa.array(map(similarity.signature, similarity.shingles(batch)), pa.binary())
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(column(id).alias("doc_id"), text_of(text).alias("text"))
     return rows.select(
         "doc_id",

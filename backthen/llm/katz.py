@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from backthen.functions.columns import column, union_all
 from backthen.llm import ngram_blocks as blocks
 from backthen.llm.ngram_blocks import ABSENT, BLOCKS, Groups
-from backthen.llm.runtime import Workspace, ship_package, workspace
+from backthen.llm.runtime import Workspace, prepare_workers, workspace
 from backthen.llm.word_chunks import Chunk, count_words, each_row, tokenize, with_word_ids
 from backthen.llm.words import to_numpy
 from backthen.operators.skew import salted_join
@@ -83,7 +83,7 @@ class KatzModel:
             for row in each_row(batches):
                 yield pa.record_batch(blocks.unpack(row["block"][0]), names)
 
-        ship_package(spark)
+        prepare_workers(spark)
         return self.partitions(spark).mapInArrow(unpack, ", ".join(f"{n} long" for n in names))
 
     def contexts(self, spark: SparkSession) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from backthen.llm.runtime import ship_package, text_of
+from backthen.llm.runtime import prepare_workers, text_of
 from backthen.llm.words import WORD, Words, is_first, pair_codes, run_sums, slices, to_numpy
 
 MEASUREMENTS = {
@@ -38,7 +38,7 @@ _WINDOW = 5
 
 def measurements(docs: DataFrame, text: str = "text") -> Column:
     """A struct of all `MEASUREMENTS` of the whole text. All are zero for a null or empty text."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return F.arrow_udf(_measure_batches, _SCHEMA)(text_of(text))
 
 

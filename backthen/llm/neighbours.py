@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column
 from backthen.llm.adaptive_scan import Geometry, Scan
-from backthen.llm.runtime import bounded_sample, ship_package, workspace
+from backthen.llm.runtime import bounded_sample, prepare_workers, workspace
 from backthen.llm.words import bounds_of, to_numpy
 from backthen.session import shuffle_partitions
 from backthen.stores.scratch import materialize
@@ -74,7 +74,7 @@ def build_index(
 ) -> VectorIndex:
     """Index all `usable_vectors`, with centres fitted on at most `sample_size` of them."""
     spark = candidates.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     norm = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
     extent = candidates.agg(F.count("*"), F.max(F.size("vector")), F.max(norm))
     total, dims, largest = extent.first()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import column
-from backthen.llm.runtime import ship_package, text_of
+from backthen.llm.runtime import prepare_workers, text_of
 from backthen.llm.words import WORD, to_numpy
 from backthen.stores.scratch import materialize
 
@@ -91,7 +91,7 @@ def pack(items: DataFrame, capacity: int, shard_size: int = 4096) -> DataFrame:
     """
     if capacity < 1 or shard_size < 1:
         raise ValueError("capacity and shard_size must be positive")
-    ship_package(items.sparkSession)
+    prepare_workers(items.sparkSession)
     length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")
     kinds = materialize(items.groupBy("doc_id", length, "source", "cluster").count(), "items")
     n_pieces = F.greatest(F.ceil(F.col("length") / capacity), F.lit(1))

@@ -14,14 +14,26 @@ from backthen.stores.location import Location, OwnFolder
 from backthen.stores.scratch import shared_folder, temporary_copy
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAWS = 1 << 62
 
 # The Spark applications whose workers have been sent the package.
 _supplied: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, once per application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Get the session's Python workers ready for the corpus operators.
+
+    Each worker holds several copies of a batch outside the JVM's heap, so batches are made smaller
+    than Spark's default, unless the session has a size of its own.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Make the library importable in the workers, once per application.
 
     A library that was itself imported from an archive came with `--py-files` and is there already.
     """

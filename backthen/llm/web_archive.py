@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from backthen.functions.columns import column
 from backthen.llm import zip_directory
-from backthen.llm.runtime import ship_package, text_of
+from backthen.llm.runtime import prepare_workers, text_of
 from backthen.llm.warc_records import (
     GZIP,
     Capture,
@@ -88,7 +88,7 @@ def write_archives(
     spark, date = pages.sparkSession, (captured_at or datetime.now(UTC)).astimezone(UTC)
     if Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    ship_package(spark)
+    prepare_workers(spark)
     folder = Location(spark, folder).qualified()
 
     def write_packages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +125,7 @@ def read_index(archives: DataFrame) -> DataFrame:
                 for entries in batched(_index_entries(path, file), _INDEX_ROWS):
                     yield _batch(entries, _INDEX)
 
-    ship_package(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
     paths = archives.select("path").repartition(shuffle_partitions(archives.sparkSession), "path")
     return paths.mapInArrow(index_packages, from_arrow_schema(_INDEX))
 
@@ -146,7 +146,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     stored = (content[start - base : end - base] for start, end in spans)
                     yield _batch(list(map(parse_record, stored)), _RECORDS)
 
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     ranges = index.select("path", "offset", "length").repartition(
         shuffle_partitions(index.sparkSession), "path", F.floor(F.col("offset") / _RANGE_BYTES)
     )

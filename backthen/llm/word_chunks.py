@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column
 from backthen.llm.ngram_blocks import ABSENT, pack, rows_by_shard, shards_for, unpack, unpack_all
-from backthen.llm.runtime import ship_package, text_of
+from backthen.llm.runtime import prepare_workers, text_of
 from backthen.llm.words import Words, bounds_of, slices, to_numpy
 
 UNKNOWN = 1
 # No word is empty, so the empty word can mark where one text ends and the next begins.
 BOUNDARY = ""
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 9 << 20
 
 
 def tokenize(docs: DataFrame, id: str, text: str, learn: Column) -> DataFrame:
@@ -28,7 +28,7 @@ def tokenize(docs: DataFrame, id: str, text: str, learn: Column) -> DataFrame:
     `counts` has how often each word occurs in the texts for which `learn` is true. The result must
     be stored before use, as that fixes the numbers of the chunks.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(
         column(id).alias("id"), text_of(text).alias("text"), learn.eqNullSafe(True).alias("learn")
     )

@@ -74,9 +74,14 @@ def is_first(codes: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut a batch into runs of about `max_bytes`, to bound a task's memory. No text is cut."""
+    """Cut a batch into runs of about `max_bytes`, to bound a task's memory. No text is cut.
+
+    Workers outlive their tasks, so after the last run the memory that was freed is handed back.
+    """
     ends = np.cumsum(to_numpy(pc.binary_length(texts)).astype(np.int64) + 1)
     if len(ends):
         parts = -(-int(ends[-1]) // max_bytes)
         cuts = np.unique(np.searchsorted(ends, np.linspace(0, ends[-1], parts + 1), side="right"))
         yield from map(slice, cuts[:-1].tolist(), cuts[1:].tolist())
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
