@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, union_all
+from backthen.session import shuffle_partitions
 
 SALTS = 4096
 MAX_HEAVY_IDS = 512
@@ -15,16 +16,21 @@ MAX_BROADCAST_IDS = 1_000_000
 _SAMPLED_SHARE = 1 / 256
 # About 2,000 rows before sampling; fewer are no burden for one task.
 _HEAVY_HITS = 8
+_FEWEST_TASKS = 8
 
 
 def heavy_ids(tables: Sequence[DataFrame]) -> list:
-    """The ids with the most rows, if they have thousands, from one scan of the ids alone.
+    """The ids with thousands of rows and more than one task's share of all rows, heaviest first.
 
-    The list only decides which ids are spread over tasks, never a result, so a sample is enough.
+    The list only decides which ids are spread over tasks, never a result, so it comes from a sample
+    of the ids alone.
     """
-    ids = union_all(table.select("id") for table in tables).sample(_SAMPLED_SHARE, seed=0)
-    counts = ids.groupBy("id").agg(F.count("id").alias("hits")).where(F.col("hits") >= _HEAVY_HITS)
-    return [row.id for row in counts.orderBy(F.desc("hits")).limit(MAX_HEAVY_IDS).collect()]
+    ids = union_all(table.select("id") for table in tables).where("id IS NOT NULL")
+    counts = ids.sample(_SAMPLED_SHARE, seed=0).rollup("id").count()
+    found = counts.orderBy(F.desc("count")).limit(MAX_HEAVY_IDS + 1).collect()
+    total = max((hits for _, hits in found), default=0)
+    least = max(total / max(shuffle_partitions(ids.sparkSession), _FEWEST_TASKS), _HEAVY_HITS)
+    return [entity for entity, hits in found if entity is not None and hits >= least]
 
 
 def salted_join(
