@@ -18,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     distinct = materialize(ordered.distinct(), "links")
     edges, loops = distinct.where("id != other"), distinct.where("id = other")
     while True:
-        lowest, settled = _survey(edges.union(loops))
+        lowest, settled = _lowest_neighbours(edges.union(loops))
         if settled:
             return lowest.toDF("id", "component")
         edges = materialize(_small_star(_large_star(edges, lowest)), "links")
 
 
-def _survey(edges: DataFrame) -> tuple[DataFrame, bool]:
+def _lowest_neighbours(edges: DataFrame) -> tuple[DataFrame, bool]:
     """The lowest id around each node, and whether all components are stars around theirs.
 
     They are when no node with a smaller neighbour has another one. The flag is stored rather
