@@ -32,6 +32,10 @@ GIVEN_NAMES = {
 }
 # Forms of address that announce a name.
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra г-н г-жа".split()
+# The last word of an English street's name.
+_STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St|Terrace"
+# Words that announce a date of birth.
+_BIRTH_CUES = "born|born on|date of birth|birth date|birthday|dob|geboren am|née? le|nacid[oa] el"
 
 # The lower-case letters that replace those of each script; any other letter gets a Latin one.
 _ALPHABETS = {
@@ -52,6 +56,7 @@ _CREDENTIAL_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _NUMBER_END = r"(?!\d|\.\d)"
+_CAPITALISED = r"\p{Lu}['’]?\p{L}++(?:-\p{Lu}\p{L}++)?"
 # Entities that their own shape gives away. The first that fits decides.
 _SHAPES = {
     "email": r"[\p{L}\d_][\p{L}\d_.%+-]{0,63}+@[\p{L}\d-]++(?:\.[\p{L}\d-]++){1,8}",
@@ -65,7 +70,19 @@ _SHAPES = {
     rf"{_NUMBER_END}",
     "phone": r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     rf"|\+\d(?:\)?[ -]?\(?\d){{8,14}}){_NUMBER_END}",
+    "street": rf"[1-9]\d{{0,4}}+ (?:{_CAPITALISED} ){{1,3}}(?:{_STREET_TYPES})(?!\p{{L}})",
 }
+# Ways to write a date: its shape, its groups as year, month and day, and its format. The first that
+# fits decides, so with slashes the month comes first wherever it can.
+_DATE_LAYOUTS = (
+    (r"(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3", "yyyy-MM-dd"),
+    (r"(\d\d?)\.(\d\d?)\.(\d{4})", "$3-$2-$1", "dd.MM.yyyy"),
+    (r"(0?\d|1[0-2])/(\d\d?)/(\d{4})", "$3-$1-$2", "MM/dd/yyyy"),
+    (r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$2-$1", "dd/MM/yyyy"),
+)
+_YEAR = r"(?:19|20)\d\d"
+_DATE = rf"(?:{_YEAR}-\d\d-\d\d|\d\d?[./]\d\d?[./]{_YEAR}){_NUMBER_END}"
+_BIRTH_DATE = rf"(?={_DATE})(?<=(?<!\p{{L}})(?i:{_BIRTH_CUES}):? ){_DATE}"
 _SETTING = r"""(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']? ?"""
 # The value of a setting such as `password=...`; after a bare colon it must hold a digit.
 _ASSIGNED = (
@@ -75,7 +92,6 @@ _ASSIGNED = (
 )
 _GIVEN = "(?:" + "|".join(name for pool in GIVEN_NAMES.values() for name in pool) + ")"
 _TITLE = "(?:" + "|".join(_TITLES) + r")\.?"
-_CAPITALISED = r"\p{Lu}['’]?\p{L}++(?:-\p{Lu}\p{L}++)?"
 # A known given name before a capitalised word, and such a word after a given name or a title.
 _NAME = (
     rf"(?=\p{{Lu}})(?:(?=\p{{L}}++ \p{{Lu}}['’]?\p{{L}}){_GIVEN}(?= )"
@@ -86,7 +102,11 @@ _NAME = (
 _WORD_START = r"(?<![\p{L}\d_])"
 
 # Matches every mention. Group 1 is filled for the value of a setting, and group 2 for a name.
-MENTION = rf"{_WORD_START}(?=\S)(?:({_ASSIGNED})|{'|'.join(_SHAPES.values())}|({_NAME}))"
+MENTION = (
+    rf"{_WORD_START}(?=\S)(?:({_ASSIGNED})|{'|'.join(_SHAPES.values())}|{_BIRTH_DATE}|({_NAME}))"
+)
+# Kinds with so few values that a large corpus has them all. They are permuted, not drawn.
+PERMUTED = ("birth_date", "given_name")
 
 # The start of a mention that tells its format rather than its owner, and so stays.
 _KEPT_PREFIXES = {
@@ -106,13 +126,14 @@ def with_known_names(text: Column) -> Column:
 
 
 def kind_of(mention: Column, assigned: Column) -> Column:
-    """The kind of a match of `MENTION`; null for a number whose check digits are wrong."""
+    """The kind of a match of `MENTION`; null for wrong check digits and impossible dates."""
     bare = _bare(mention)
     checks = {"card": _luhn_sum(bare) % 10 == 0, "iban": _iban_remainder(bare) == 1}
     kind = F.when(assigned, "secret")
     for name, shape in _SHAPES.items():
         checked = F.when(checks.get(name, F.lit(True)), name)
         kind = kind.when(mention.rlike(f"^(?:{shape})$"), checked)
+    kind = kind.when(mention.rlike(f"^{_DATE}$"), F.when(_date(mention).isNotNull(), "birth_date"))
     return kind.when(mention.rlike(f"^{_GIVEN}$"), "given_name").otherwise("surname")
 
 
@@ -121,15 +142,19 @@ def value_of(kind: Column, mention: Column) -> Column:
     return (
         F.when(kind.isin(*_GROUPED), _bare(_after_prefix(kind, mention)))
         .when(kind == "secret", _after_prefix(kind, mention))
+        .when(kind == "birth_date", _date(mention).cast("string"))
         .otherwise(F.lower(mention))
     )
 
 
 def written_like(kind: Column, mention: Column, value: Column) -> Column:
     """Another value with the prefix, separators and capitals of this mention."""
+    day = value.try_cast("date")
+    dates = {f"^{shape}$": F.date_format(day, written) for shape, _, written in _DATE_LAYOUTS}
     return F.concat(
         _prefix(kind, mention),
         F.when(kind.isin(*_GROUPED), _laid_out(value, _after_prefix(kind, mention)))
+        .when(kind == "birth_date", _choose(mention.rlike, dates))
         .when((kind == "secret") | (mention == F.lower(mention)), value)
         .when(mention == F.upper(mention), F.upper(value))
         .otherwise(F.initcap(value)),
@@ -143,13 +168,16 @@ def look_alike(kind: Column, value: Column, key: str, attempt: int) -> Column:
         scrambled = _scrambled(value, seed)
         top_level = F.regexp_extract(value, r"\.[^.]*$", 0)
         mailbox = F.left(scrambled, F.length(value) - F.length(top_level))
+        surname = _surname(value, seed, syllables=2 + attempt // 2)
         drawn = {
             "email": F.concat(mailbox, top_level),
             "card": _card(value, scrambled),
             "iban": _iban(value, scrambled),
             "ipv4": _ipv4(value, seed),
             "given_name": _lookup(value, _given_name_cycles(key)),
-            "surname": _surname(value, seed, syllables=2 + attempt // 2),
+            "surname": surname,
+            "street": _street(value, seed, surname),
+            "birth_date": _same_year(value.try_cast("date"), key).cast("string"),
         }
         return _choose(kind.eqNullSafe, drawn).otherwise(scrambled)
 
@@ -277,6 +305,28 @@ def _ipv4(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), replace), ".")
 
 
+def _date(mention: Column) -> Column:
+    ordered = {
+        f"^{shape}$": F.regexp_replace(mention, shape, groups) for shape, groups, _ in _DATE_LAYOUTS
+    }
+    return _choose(mention.rlike, ordered).try_cast("date")
+
+
+def _same_year(day: Column, key: str) -> Column:
+    """Another day, by a keyed rotation of its year: ages stay, and different days stay apart."""
+    first = F.trunc(day, "year")
+    n_days = F.datediff(F.add_months(first, 12), first)
+    seed = _seed(F.lit("birth_date"), first.cast("string"), key, "rotation")
+    return F.date_add(first, (F.dayofyear(day) + _draw(seed, F.lit(0), n_days - 1)) % n_days)
+
+
+def _street(value: Column, seed: Column, name: Column) -> Column:
+    """A house number of the same length, in a street of the same type."""
+    least = F.pow(F.lit(10), F.length(F.substring_index(value, " ", 1)) - 1).cast("int")
+    number = least + _draw(seed, F.lit(-1), 9 * least)
+    return F.concat_ws(" ", number, name, F.substring_index(value, " ", -1))
+
+
 def _surname(value: Column, seed: Column, syllables: int) -> Column:
     invented = {
         form: F.concat(

@@ -1,10 +1,9 @@
 """Replace personal data with keyed surrogates, using nothing but Spark SQL functions.
 
-Names, e-mail and network addresses, telephone, card, account and social security numbers, and
-credentials each get a look-alike from `entities`. One entity has one surrogate in the whole
-corpus, however it is written, and no two entities share one. Only the documents with a mention are
-shuffled. Their working copies still hold the real data, so the shared folder needs the protection
-of the input, until `stores.scratch.clear_scratch` removes them.
+Names, dates of birth, street, e-mail and network addresses, telephone, card, account and social
+security numbers, and credentials each get a look-alike from `entities`. One entity has one
+surrogate in the whole corpus, however it is written, and no two entities share one. Only the
+documents with a mention are shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import quote, union_all
 from backthen.llm import entities
-from backthen.llm.runtime import text_of
+from backthen.llm.runtime import Workspace, text_of, workspace
 from backthen.operators.skew import salted_join
 from backthen.stores.scratch import materialize
 
@@ -27,12 +26,37 @@ def replace_personal_data(
     `count` names a column, added or replaced, for the number of mentions that were replaced. Null
     and empty texts, texts without a mention and all other columns stay exactly as they are.
     Repeated rows stay repeated, and an empty table stays empty.
+
+    The working tables hold real values beside their surrogates. They are deleted before the call
+    returns, also if it fails, and only the rewritten documents stay in the shared folder.
     """
     docs = docs.withColumn(count, F.lit(0).cast("long")) if count else docs
     suspect = text_of(text).rlike(entities.MENTION)
-    found = materialize(_cut_at_mentions(docs.where(suspect), text), "found")
-    mentions = materialize(_mentions(found), "mentions")
-    table = surrogate_table(mentions.select("entity.*").where("kind IS NOT NULL"), key)
+    with workspace(docs.sparkSession) as space:
+        rewritten = materialize(_rewritten(docs.where(suspect), key, text, count, space), "texts")
+    return docs.where(~suspect).union(rewritten)
+
+
+def surrogate_table(found: DataFrame, key: str, attempts: int = ATTEMPTS) -> DataFrame:
+    """`(kind, value, surrogate, formatted)` for each different `(kind, value)`.
+
+    A drawn surrogate collides if it is a real value of the corpus or is taken; of several entities
+    that draw it at once the smallest gets it. The others draw again. An entity that fails in all
+    `attempts`, because its format has run out of values, gets a keyed label that is not
+    `formatted`. Real values are not barred for the kinds in `entities.PERMUTED`.
+
+    This table undoes the replacement, so it needs the protection of the input.
+    """
+    with workspace(found.sparkSession) as space:
+        return materialize(_settled(found, key, attempts, space), "surrogates")
+
+
+def _rewritten(
+    docs: DataFrame, key: str, text: str, count: str | None, space: Workspace
+) -> DataFrame:
+    found = space.table(_cut_at_mentions(docs, text), "found")
+    mentions = space.table(_mentions(found), "mentions")
+    table = _settled(mentions.select("entity.*").where("kind IS NOT NULL"), key, ATTEMPTS, space)
     table = table.select(F.struct("kind", "value").alias("entity"), "surrogate", "formatted")
 
     mention, surrogate = F.col("mention"), F.col("surrogate")
@@ -50,21 +74,13 @@ def replace_personal_data(
     pieces = F.zip_with("gaps", "new.replacement", lambda gap, new: F.concat_ws("", gap, new))
     row = F.col("row").withField(quote(text), F.array_join(pieces, ""))
     row = row.withField(quote(count), F.col("n_replaced")) if count else row
-    rewritten = found.join(replacements, "row_number").select(row.alias("row")).select("row.*")
-    return docs.where(~suspect).union(rewritten)
+    return found.join(replacements, "row_number").select(row.alias("row")).select("row.*")
 
 
-def surrogate_table(found: DataFrame, key: str, attempts: int = ATTEMPTS) -> DataFrame:
-    """`(kind, value, surrogate, formatted)` for each different `(kind, value)`.
-
-    A drawn surrogate collides if it is a real value of the corpus or is taken; of several entities
-    that draw it at once the smallest gets it. The others draw again. An entity that fails in all
-    `attempts`, because its format has run out of values, gets a keyed label that is not
-    `formatted`. Given names are permuted within their pools, so real ones are not barred.
-    """
-    pending = materialize(found.select("kind", "value").distinct(), "entities")
-    real = pending.where("kind != 'given_name'").toDF("kind", "surrogate")
+def _settled(found: DataFrame, key: str, attempts: int, space: Workspace) -> DataFrame:
+    pending = space.table(found.select("kind", "value").distinct(), "entities")
     kind, value = F.col("kind"), F.col("value")
+    real = pending.where(~kind.isin(*entities.PERMUTED)).toDF("kind", "surrogate")
     n_pending, settled = pending.count(), []
     for attempt in range(attempts):
         taken = union_all([real, *(winners.select("kind", "surrogate") for winners in settled)])
@@ -75,11 +91,11 @@ def surrogate_table(found: DataFrame, key: str, attempts: int = ATTEMPTS) -> Dat
             .join(taken, ["kind", "surrogate"], "left_anti")
             .select("kind", "value", "surrogate", F.lit(True).alias("formatted"))
         )
-        settled.append(materialize(winners, "surrogates"))
+        settled.append(space.table(winners, "surrogates"))
         n_pending -= settled[-1].count()
         if not n_pending:
             return union_all(settled)
-        pending = materialize(pending.join(settled[-1], ["kind", "value"], "left_anti"), "entities")
+        pending = space.table(pending.join(settled[-1], ["kind", "value"], "left_anti"), "entities")
     labelled = pending.withColumns(
         {"surrogate": entities.label(kind, value, key), "formatted": F.lit(False)}
     )
