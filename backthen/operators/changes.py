@@ -14,7 +14,7 @@ from backthen.functions.columns import column
 from backthen.functions.time import Moment, moment
 from backthen.history import attribute_of, attributes_of
 from backthen.operators.lookup import cutoff
-from backthen.operators.skew import heavy_ids
+from backthen.operators.skew import Crowds, heavy_ids
 from backthen.operators.snapshots import snapshot
 from backthen.stores.scratch import materialize
 
@@ -41,7 +41,8 @@ def put_rows(winners: DataFrame) -> DataFrame:
 
 def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The history after the feed. Rows that no valid change names stay exactly as they are."""
-    return _with_winners(history, winning_changes(changes, attribute_of(history)))
+    winners = winning_changes(changes, attribute_of(history))
+    return _with_winners(history, winners, Crowds.of([history]))
 
 
 def snapshot_as_known(
@@ -56,11 +57,14 @@ def snapshot_as_known(
     limit = moment(instant, changes.schema["recorded_at"].dataType)
     known = cutoff(changes, d).where(F.col("recorded_at") <= limit)
     winners = materialize(_winners(known, attributes), "winners")
+    past = [cutoff(history, d) for history in histories]
+    heavy = heavy_ids(past)
+    crowds = Crowds.of(past) if heavy else Crowds()
     corrected = [
-        _with_winners(history, winners.where(F.col("attr") == name))
-        for name, history in zip(attributes, histories)
+        _with_winners(history, winners.where(F.col("attr") == name), crowds)
+        for name, history in zip(attributes, past)
     ]
-    return snapshot(corrected, d, heavy=heavy_ids([cutoff(history, d) for history in histories]))
+    return snapshot(corrected, d, heavy=heavy)
 
 
 def _winners(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -75,9 +79,9 @@ def _winners(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_winners(history: DataFrame, winners: DataFrame) -> DataFrame:
+def _with_winners(history: DataFrame, winners: DataFrame, crowds: Crowds) -> DataFrame:
     added = put_rows(winners).select(*map(column, history.columns))
-    return history.join(winners, ["id", "t"], "left_anti").unionByName(added)
+    return crowds.join(history, winners, "left_anti").unionByName(added)
 
 
 def _fault(attributes: Sequence[str]) -> Column:

@@ -12,6 +12,7 @@ from backthen.history import attribute_of, versions_of
 from backthen.operators.intervals import as_intervals, clip, holdings
 from backthen.operators.lookup import cutoff
 from backthen.operators.requests import with_current_dates, with_neighbours
+from backthen.operators.skew import Crowds
 from backthen.operators.versions import along, fetch
 
 
@@ -73,7 +74,7 @@ def cohort_counts(history: DataFrame, entry_value: object, years: int, last: dat
     )
     values = versions.where("value IS NOT NULL").distinct()
     return (
-        fetch(with_current_dates(anniversaries, [versions]), [values])
+        fetch(with_current_dates(anniversaries, [versions]), [values], Crowds())
         .groupBy(F.year("start").alias("cohort_year"), "years_after", "value")
         .agg(F.count("*").alias("n_entities"))
         .withColumnRenamed("value", attribute_of(history))

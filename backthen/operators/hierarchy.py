@@ -13,7 +13,7 @@ from backthen.history import attribute_of, versions_of
 from backthen.operators.calendar import Calendar
 from backthen.operators.intervals import merge_overlapping, periods
 from backthen.operators.lookup import asof
-from backthen.operators.skew import salted_join
+from backthen.operators.skew import Crowds, salted_join
 from backthen.operators.versions import along, date_marks, fetch
 from backthen.stores.scratch import materialize
 
@@ -151,7 +151,7 @@ def _direct_members(members: DataFrame, calendar: Calendar) -> DataFrame:
     days = versions.groupBy("id", "t").agg(F.col("t").alias("node_t"), tied_on.alias("tied_t"))
     tied_id = F.when(F.col("tied_t") == F.col("node_t"), F.col("id")).alias("tied_id")
     tallies = (
-        fetch(calendar.runs(days), [versions.where("node IS NOT NULL").distinct()])
+        fetch(calendar.runs(days), [versions.where("node IS NOT NULL").distinct()], Crowds())
         .groupBy("node", tied_id, "_slot", "_end")
         .count()
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from backthen.functions.columns import column
 from backthen.history import attribute_of, attributes_of, require_dates, usable, versions_of
 from backthen.operators.lookup import cutoff
+from backthen.operators.skew import Crowds
 from backthen.operators.versions import along, carry_forward, date_marks, fetch
 
 
@@ -24,17 +25,20 @@ def date_spans(history: DataFrame) -> DataFrame:
     return as_intervals(usable(history).select("id", "t").distinct())
 
 
-def validity_intervals(history: DataFrame) -> DataFrame:
-    """`(id, attribute, valid_from, valid_to)` for every usable row; tied rows share an interval."""
+def validity_intervals(history: DataFrame, crowds: Crowds | None = None) -> DataFrame:
+    """`(id, attribute, valid_from, valid_to)` for every usable row; tied rows share an interval.
+
+    `crowds` is explained at `versions.fetch`.
+    """
     name = attribute_of(history)
-    starts = history.withColumnRenamed("t", "valid_from")
-    rows = starts.join(date_spans(history), ["id", "valid_from"])
-    return rows.select("id", column(name), "valid_from", "valid_to")
+    spans = date_spans(history).withColumnRenamed("valid_from", "t")
+    rows = (crowds or Crowds.of([history])).join(history, spans, "inner")
+    return rows.select("id", column(name), F.col("t").alias("valid_from"), "valid_to")
 
 
 def holdings(history: DataFrame) -> DataFrame:
     """`(id, value, valid_from, valid_to)` once for each distinct non-null value of a date."""
-    return validity_intervals(versions_of(history).distinct()).where("value IS NOT NULL")
+    return validity_intervals(versions_of(history).distinct(), Crowds()).where("value IS NOT NULL")
 
 
 def valid_on(intervals: DataFrame, day: date) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from backthen.functions.time import Moment, distance, moment
 from backthen.history import time_axis, usable
-from backthen.operators.ranking import latest_rows
+from backthen.operators.ranking import latest_rows, mirrored_rows
+from backthen.operators.skew import Crowds
 
 
 def cutoff(history: DataFrame, d: Moment) -> DataFrame:
@@ -36,11 +37,8 @@ def current(history: DataFrame, d: Moment, *, mirror: bool = False) -> DataFrame
     often does: if the current rows lie k days before `d`, the rows exactly k days after `d` are
     returned too. It exists to reproduce reports that were made that way.
     """
-    if not mirror:
-        return latest_rows([cutoff(history, d)]).as_histories()[0]
-    nearest = min_distance(history, d).withColumnRenamed("min_dist", "_dist")
-    matched = with_distance(history, d, "_dist").join(nearest, ["id", "_dist"], "left_semi")
-    return matched.drop("_dist")
+    rows = mirrored_rows([history], d) if mirror else latest_rows([cutoff(history, d)])
+    return rows.as_histories()[0]
 
 
 def asof(history: DataFrame, d: Moment, *, mirror: bool = False) -> DataFrame:
@@ -59,5 +57,5 @@ def with_retention_tier(history: DataFrame, horizon: Moment) -> DataFrame:
         .when(F.col("_current") | (F.col("t") > moment(horizon, time_axis(history))), "live")
         .otherwise("archive")
     )
-    flagged = history.join(needed, ["id", "t"], "left")
+    flagged = Crowds.of([history]).join(history, needed, "left")
     return flagged.select("*", tier.alias("tier")).drop("_current")

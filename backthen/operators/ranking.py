@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import any_of, column, union_all
-from backthen.history import attribute_of, date_column, usable
+from backthen.functions.time import Moment, distance, moment
+from backthen.history import attribute_of, date_column, time_axis, usable
 from backthen.operators.skew import heavy_ids
 from backthen.session import shuffle_partitions
 
@@ -55,7 +56,10 @@ def latest_rows(histories: Sequence[DataFrame], heavy: Sequence | None = None) -
     heavy = heavy_ids(tables) if heavy is None else heavy
     if heavy:
         key, facts = ["id", "_part"], _heavy_facts(tables, heavy)
-        tables = [_spread(table, number, facts) for number, table in enumerate(tables)]
+        tables = [
+            _spread(table, number, facts, F.col("t") == F.col("_dates")[number]).drop("_heavy")
+            for number, table in enumerate(tables)
+        ]
     else:
         key, tables = ["id"], [table.withColumn("_own", F.lit(True)) for table in tables]
     place = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("t")))
@@ -63,6 +67,35 @@ def latest_rows(histories: Sequence[DataFrame], heavy: Sequence | None = None) -
     return LatestRows(histories, heavy, [table.drop("_place") for table in ranked], key)
 
 
+def mirrored_rows(
+    histories: Sequence[DataFrame], d: Moment, heavy: Sequence | None = None
+) -> LatestRows:
+    """Each entity's latest rows up to `d`, and those that lie equally far after `d`."""
+    tables = [usable(history) for history in histories]
+    heavy = heavy_ids(tables) if heavy is None else heavy
+    key = ["id", "_part"] if heavy else ["id"]
+    # Future rows count without a date, so that a heavy id with no others is dropped unshuffled.
+    past = [F.when(F.col("t") <= moment(d, time_axis(table)), F.col("t")) for table in tables]
+    dated = [table.withColumn("t", t) for table, t in zip(tables, past)]
+    facts = _heavy_facts(dated, heavy) if heavy else None
+
+    def matching(number: int, table: DataFrame) -> DataFrame:
+        def as_far_as(latest: Column) -> Column:
+            axis = time_axis(table)
+            return distance(F.col("t"), d, axis) == distance(latest.cast(axis), d, axis)
+
+        latest = F.max(past[number]).over(Window.partitionBy(*key))
+        kept = as_far_as(F.col("_latest"))
+        if heavy:
+            table = _spread(table, number, facts, as_far_as(F.col("_dates")[number]))
+            kept |= F.col("_heavy").isNotNull()
+        else:
+            table = table.withColumn("_own", F.lit(True))
+        return table.withColumn("_latest", latest).where(kept).drop("_latest", "_heavy")
+
+    return LatestRows(histories, heavy, [matching(*each) for each in enumerate(tables)], key)
+
+
 def _heavy_facts(tables: Sequence[DataFrame], heavy: Sequence) -> DataFrame:
     """A row per heavy id: its latest date in each table, and which table has most rows on it."""
     rows = union_all(
@@ -84,8 +117,11 @@ def _heavy_facts(tables: Sequence[DataFrame], heavy: Sequence) -> DataFrame:
     )
 
 
-def _spread(table: DataFrame, number: int, facts: DataFrame) -> DataFrame:
-    """Add the `_part` that a row is ranked in, and whether it is the row itself or a copy."""
+def _spread(table: DataFrame, number: int, facts: DataFrame, wanted: Column) -> DataFrame:
+    """Add the `_part` that a row is ranked in, and whether it is the row itself or a copy.
+
+    Of a heavy id, which `_heavy` then repeats, only the `wanted` rows stay.
+    """
     ordinary, leads = F.col("_heavy").isNull(), F.col("_lead") == number
     parts = (
         F.when(ordinary, F.array(F.lit(0).cast("long")))
@@ -94,8 +130,8 @@ def _spread(table: DataFrame, number: int, facts: DataFrame) -> DataFrame:
     )
     return (
         table.join(F.broadcast(facts), F.col("id") == F.col("_heavy"), "left")
-        .where(ordinary | (F.col("t") == F.col("_dates")[number]))
+        .where(ordinary | wanted)
         .select("*", (ordinary | leads).alias("_own"), parts.alias("_part"))
         .withColumn("_part", F.explode("_part"))
-        .drop(*facts.columns)
+        .drop("_dates", "_lead", "_parts")
     )

@@ -10,6 +10,7 @@ from backthen.functions.columns import all_of, any_of, column, join_all
 from backthen.functions.time import mirror_image
 from backthen.history import attribute_of, attributes_of, date_column, versions_of
 from backthen.operators.calendar import Calendar
+from backthen.operators.skew import Crowds
 from backthen.operators.versions import along, date_marks, fetch
 
 
@@ -88,7 +89,7 @@ def flows(history: DataFrame, calendar: Calendar) -> DataFrame:
     )
     values = versions.where("value IS NOT NULL").distinct()
     ends = [values.withColumnRenamed("value", end) for end in ("from", "to")]
-    tallies = fetch(steps, ends).groupBy("from", "to", "_slot", "_end").count()
+    tallies = fetch(steps, ends, Crowds()).groupBy("from", "to", "_slot", "_end").count()
     return (
         calendar.expand(tallies)
         .withColumnRenamed("as_of", "from_date")
@@ -101,9 +102,10 @@ def flows(history: DataFrame, calendar: Calendar) -> DataFrame:
 
 def _fetch_mirrored(days: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
     """Like `fetch`, for each date and for its mirror image beyond `as_of`."""
+    crowds = Crowds.of(histories)
     for history in histories:
         stamp = date_column(attribute_of(history))
         both = F.array_distinct(F.array(column(stamp), mirror_image(column(stamp), "as_of")))
         dated = days.where(column(stamp).isNotNull())
-        days = fetch(dated.withColumn(stamp, F.explode(both)), [history])
+        days = fetch(dated.withColumn(stamp, F.explode(both)), [history], crowds)
     return days

@@ -1,9 +1,10 @@
 """Finding the keys that hold very many rows, and joining on keys that may."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, union_all
@@ -26,11 +27,57 @@ def heavy_ids(tables: Sequence[DataFrame]) -> list:
     of the ids alone.
     """
     ids = union_all(table.select("id") for table in tables).where("id IS NOT NULL")
-    counts = ids.sample(_SAMPLED_SHARE, seed=0).rollup("id").count()
-    found = counts.orderBy(F.desc("count")).limit(MAX_HEAVY_IDS + 1).collect()
-    total = max((hits for _, hits in found), default=0)
-    least = max(total / max(shuffle_partitions(ids.sparkSession), _FEWEST_TASKS), _HEAVY_HITS)
-    return [entity for entity, hits in found if entity is not None and hits >= least]
+    return _heavy_keys(ids, F.col("id"))
+
+
+@dataclass(frozen=True)
+class Crowds:
+    """The few pairs of id and time that each hold more than one task's share of some histories.
+
+    Adaptive execution judges skew by compressed bytes, so it hardly splits exact copies. For a join
+    on id and time, a history is `dealt` into parts, the other side is `copied` to each of them, and
+    `key` is added to the join's columns. Without crowds, all three change nothing.
+    """
+
+    ids: Sequence = ()
+    times: Sequence[Column] = ()
+
+    @classmethod
+    def of(cls, histories: Sequence[DataFrame]) -> "Crowds":
+        """Find them in a sample of ids and times. As with `heavy_ids`, no result depends on it."""
+        keys = union_all(history.select("id", "t") for history in histories).dropna()
+        found = _heavy_keys(keys, F.struct("id", F.col("t").cast("string")))
+        axis = keys.schema["t"].dataType
+        return cls([entity for entity, _ in found], [F.lit(t).cast(axis) for _, t in found])
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that `dealt` and `copied` add."""
+        return ["_share"] if self.ids else []
+
+    def dealt(self, history: DataFrame) -> DataFrame:
+        """Every row once. In a crowd, the rows of each input partition go their own way."""
+        if not self.ids:
+            return history
+        part = F.spark_partition_id() % shuffle_partitions(history.sparkSession)
+        return history.withColumn("_share", F.when(self._holds("t"), part).otherwise(0))
+
+    def copied(self, rows: DataFrame, time: str = "t") -> DataFrame:
+        """Every row, and those that name a crowd once for each of its parts."""
+        if not self.ids:
+            return rows
+        last = F.when(self._holds(time), shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+        return rows.withColumn("_share", F.explode(F.sequence(F.lit(0), last)))
+
+    def join(
+        self, history: DataFrame, facts: DataFrame, how: Literal["inner", "left", "left_anti"]
+    ) -> DataFrame:
+        """Join a history with facts about its ids and times."""
+        joined = self.dealt(history).join(self.copied(facts), ["id", "t", *self.key], how)
+        return joined.drop(*self.key)
+
+    def _holds(self, time: str) -> Column:
+        return F.col("id").isin(*self.ids) & column(time).isin(*self.times)
 
 
 def salted_join(
@@ -61,3 +108,11 @@ def rows_of(
     in_place = rows.where(heavy).join(F.broadcast(ids.where(heavy)), "id", how)
     shuffled = rows.where(~heavy).join(ids, "id", how)
     return shuffled.union(in_place).select(*map(column, rows.columns))
+
+
+def _heavy_keys(rows: DataFrame, key: Column) -> list:
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key")).rollup("key").count()
+    found = counts.orderBy(F.desc("count")).limit(MAX_HEAVY_IDS + 1).collect()
+    total = max((hits for _, hits in found), default=0)
+    least = max(total / max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS), _HEAVY_HITS)
+    return [value for value, hits in found if value is not None and hits >= least]

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, join_all
-from backthen.functions.time import Moment, distance
-from backthen.history import attribute_of, attributes_of, date_column, time_axis, versions_of
-from backthen.operators.lookup import current, cutoff, with_distance
-from backthen.operators.ranking import latest_rows
-from backthen.operators.versions import date_marks, latest
+from backthen.functions.time import Moment
+from backthen.history import attributes_of, date_column, versions_of
+from backthen.operators.lookup import current, cutoff
+from backthen.operators.ranking import latest_rows, mirrored_rows
 
 
 def snapshot(
@@ -33,16 +32,15 @@ def snapshot(
     that looks for them.
     """
     attributes = attributes_of(histories)
-    known = [cutoff(history, d) for history in histories]
     if mirror:
-        rows = _fetch_mirrored(latest(date_marks(known)), histories, d)
+        latest = mirrored_rows(histories, d, heavy)
     else:
-        rows = latest_rows(known, heavy).side_by_side("inner")
+        latest = latest_rows([cutoff(history, d) for history in histories], heavy)
 
     names = ["id"] if keep_id else []
     for name in attributes:
         names += [name, date_column(name)] if keep_dates else [name]
-    return rows.select(*map(column, names))
+    return latest.side_by_side("inner").select(*map(column, names))
 
 
 def snapshot_outer(histories: Sequence[DataFrame], d: Moment) -> DataFrame:
@@ -111,13 +109,3 @@ def snapshot_rollup(dimensions: Sequence[DataFrame], measure: DataFrame, d: Mome
             ),
         )
     )
-
-
-def _fetch_mirrored(dates: DataFrame, histories: Sequence[DataFrame], d: Moment) -> DataFrame:
-    """Like `versions.fetch`, but matches rows on their distance from `d`, not on their date."""
-    for history in histories:
-        stamp = date_column(attribute_of(history))
-        wanted = dates.withColumn("_dist", distance(column(stamp), d, time_axis(history)))
-        rows = with_distance(history, d, "_dist").withColumnRenamed("t", stamp)
-        dates = wanted.drop(stamp).join(rows, ["id", "_dist"])
-    return dates

@@ -3,8 +3,8 @@
 Ranking an entity's rows in a window would send all of them to one task, and one catch-all id can
 hold a large share of a history. So the first step looks at ids and dates only. They are combined
 before the shuffle, and a window sees at most one row per entity and day. The second step joins
-the values back on `(id, date)`, which spreads a hot id over its dates and lets adaptive execution
-split a single hot date. Values are only passed through, so they may be of any type.
+the values back on `(id, date)`, which spreads a hot id over its dates; a single hot date is split by
+`skew.Crowds`. Values are only passed through, so they may be of any type.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, union_all
 from backthen.history import attribute_of, attributes_of, date_column, usable
+from backthen.operators.skew import Crowds
 
 _BLANKS = 4096
 
@@ -57,14 +58,20 @@ def carry_forward(marks: DataFrame, position: str = "t") -> DataFrame:
     return steps.select("id", position, *carried)
 
 
-def fetch(dates: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
+def fetch(
+    dates: DataFrame, histories: Sequence[DataFrame], crowds: Crowds | None = None
+) -> DataFrame:
     """Add each history's attribute to rows that name an `id` and a date in `<attribute>_t`.
 
-    A row is repeated for tied versions, and dropped if one of its dates is null.
+    A row is repeated for tied versions, and dropped if one of its dates is null. Callers that know
+    the `crowds` save the scan for them. Distinct rows need none, as adaptive execution sees their
+    true size.
     """
+    crowds = crowds or Crowds.of(histories)
     for history in histories:
         stamp = date_column(attribute_of(history))
-        dates = dates.join(history.withColumnRenamed("t", stamp), ["id", stamp])
+        rows = crowds.dealt(history).withColumnRenamed("t", stamp)
+        dates = crowds.copied(dates, stamp).join(rows, ["id", stamp, *crowds.key]).drop(*crowds.key)
     return dates
 
 
@@ -75,14 +82,17 @@ def fetch_or_null(dates: DataFrame, histories: Sequence[DataFrame]) -> DataFrame
     and the rows without a date are spread over blank rows that are added to the history.
     """
     blanks = dates.sparkSession.range(_BLANKS, numPartitions=1).toDF("_blank")
+    crowds = Crowds.of(histories)
     for history in histories:
-        stamp = column(date_column(attribute_of(history)))
-        rows = usable(history).withColumnsRenamed({"id": "_id", "t": "_t"})
+        stamp_name = date_column(attribute_of(history))
+        stamp = column(stamp_name)
+        rows = crowds.dealt(union_all([usable(history), blanks]))
+        rows = rows.withColumnsRenamed({name: f"_{name}" for name in ("id", "t", *crowds.key)})
         wanted = {
             "_id": F.when(stamp.isNotNull(), F.col("id")),
             "_t": stamp,
             "_blank": F.when(stamp.isNull(), F.pmod(F.xxhash64("id"), F.lit(_BLANKS))),
-        }
+        } | {f"_{name}": F.col(name) for name in crowds.key}
         matches = [key.eqNullSafe(F.col(name)) for name, key in wanted.items()]
-        dates = dates.join(union_all([rows, blanks]), matches).drop(*wanted)
+        dates = crowds.copied(dates, stamp_name).join(rows, matches).drop(*wanted, *crowds.key)
     return dates

@@ -11,6 +11,7 @@ from backthen.operators.changes import apply_changes
 from backthen.operators.intervals import validity_intervals
 from backthen.operators.lookup import with_retention_tier
 from backthen.operators.overlap import overlaps
+from backthen.operators.skew import Crowds
 from backthen.operators.snapshots import snapshot_outer
 from backthen.register.directory import JOBS
 from backthen.register.tables import YEAR_END_2020, Register
@@ -50,6 +51,11 @@ def test_a_snapshot_takes_one_cut_off_scan_and_one_shuffle_per_history(histories
     assert len(re.findall(r"rank\(t#\d+\), 1, Partial", plan(rows))) == 3
 
 
+def test_a_mirrored_snapshot_takes_one_scan_and_one_shuffle_per_history(histories):
+    rows = snapshot(histories, YEAR_END_2020, mirror=True)
+    assert [count(name, rows) for name in ("Scan", "Exchange", "SortMergeJoin")] == [3, 3, 2]
+
+
 def test_heavy_ids_add_a_look_at_their_own_dates_and_no_shuffle_of_values(histories):
     text = plan(snapshot(histories[:2], YEAR_END_2020, heavy=[1, 2]))
     scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", text)
@@ -96,6 +102,8 @@ UNCOALESCED = {
 SINGLE_DAY_USES = {
     "lookup": lambda h: asof(h, day(7)),
     "snapshot": lambda h: snapshot([one_row_per_id(h), h], day(7)),
+    "mirrored lookup": lambda h: asof(h, day(7), mirror=True),
+    "mirrored snapshot": lambda h: snapshot([one_row_per_id(h), h], day(7), mirror=True),
     "outer": lambda h: snapshot_outer([h, one_row_per_id(h)], day(7)),
 }
 
@@ -116,21 +124,39 @@ def test_only_the_heavy_ids_of_bucketed_histories_are_shuffled(spark, skewed, tm
     assert bag(rows) == bag(snapshot(list(tables.values()), day(7), keep_dates=True))
 
 
+def puts(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "v AS change_id", "t AS recorded_at", "'v' AS attr", "'put' AS op")
+
+
 SKEWED_USES = {
-    "mirror": lambda h: snapshot([h], day(50), mirror=True),
     "series": lambda h: snapshot_series([h], Calendar(h.sparkSession, [day(20), day(50)])),
+    "mirrored series": lambda h: snapshot_series(
+        [h], Calendar(h.sparkSession, [day(20)]), mirror=True
+    ),
     "intervals": validity_intervals,
     "timeline": lambda h: timeline([h]),
     "retention": lambda h: with_retention_tier(h, day(50)),
-    "requests": lambda h: asof_join(h.selectExpr("id", "t AS as_of").where("id > 0"), [h]),
-    "changes": lambda h: apply_changes(
-        h, h.selectExpr("*", "v AS change_id", "t AS recorded_at", "'v' AS attr", "'put' AS op")
-    ),
+    "requests": lambda h: asof_join(h.selectExpr("id", "t AS as_of").distinct(), [h]),
+    "changes": lambda h: apply_changes(h, puts(h)),
+    "changes elsewhere": lambda h: apply_changes(h, puts(h.where("id > 900"))),
 }
 
 
 @pytest.mark.parametrize("use", SKEWED_USES)
-def test_a_third_of_all_rows_on_one_id_and_date_is_split_between_tasks(spark, skewed, use):
+def test_a_third_of_all_rows_on_one_id_and_date_is_spread_with_the_same_result(
+    spark, skewed, use, monkeypatch
+):
+    copies = skewed.withColumn("v", F.lit(1))
+    with session_settings(spark, UNCOALESCED):
+        result = SKEWED_USES[use](copies)
+        assert largest_task_share(result) < 0.25
+    monkeypatch.setattr(Crowds, "of", lambda histories: Crowds())
+    assert bag(result) == bag(SKEWED_USES[use](copies))
+
+
+@pytest.mark.parametrize("use", SKEWED_USES)
+def test_adaptive_execution_splits_a_crowd_that_the_sample_missed(spark, skewed, use, monkeypatch):
+    monkeypatch.setattr(Crowds, "of", lambda histories: Crowds())
     scaled_down = {
         "spark.sql.shuffle.partitions": "24",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",

@@ -93,7 +93,16 @@ def test_every_plan_agrees_with_brute_force(history, x, y, z):
         assert bag(asof(histories[0], day(6), mirror=mirror)) == bag(expected)
     assert bag(snapshot(histories[:1], day(6))) == bag(brute_force.snapshot([x], 6))
     heavy = sorted({row[0] for row in x + y} - {None})[::2]
-    assert bag(snapshot(histories, day(6), heavy=heavy)) == bag(brute_force.snapshot([x, y, z], 6))
+    for mirror in (False, True):
+        expected = brute_force.snapshot([x, y, z], 6, mirror)
+        assert bag(snapshot(histories, day(6), mirror=mirror, heavy=heavy)) == bag(expected)
+
+
+def test_mirror_mode_keeps_a_heavy_id_s_future_rows_only_beside_their_image(history):
+    future = [(1, 8, "ahead"), (1, 9, "too far"), (2, 8, "no past")] * 9000
+    x = history([*future, (1, 4, "now"), (1, 3, "old"), (3, 6, "plain")], "x")
+    expected = [(1, "ahead")] * 9000 + [(1, "now"), (3, "plain")]
+    assert bag(asof(x, day(6), mirror=True)) == bag(expected)
 
 
 def test_spreading_heavy_ids_neither_adds_nor_loses_rows(history):
