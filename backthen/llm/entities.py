@@ -99,12 +99,13 @@ _NAME = (
     rf"(?<=(?<!\p{{L}})(?=[\p{{Lu}}г])(?:{_GIVEN}|{_TITLE}(?: \p{{Lu}}\p{{L}}{{1,11}})?) )"
     rf"{_CAPITALISED})"
 )
-_WORD_START = r"(?<![\p{L}\d_])"
+# The first test is implied by the second, but rules out most positions at a fraction of its cost.
+_WORD_START = r"(?<![a-z])(?<![\p{L}\d_])"
+# No shape begins with an ordinary word, so one test saves trying each of them there.
+_SHAPED = rf"(?!\p{{L}}\p{{Ll}}*+[.,]?\s)(?:{'|'.join(_SHAPES.values())}|{_BIRTH_DATE})"
 
 # Matches every mention. Group 1 is filled for the value of a setting, and group 2 for a name.
-MENTION = (
-    rf"{_WORD_START}(?=\S)(?:({_ASSIGNED})|{'|'.join(_SHAPES.values())}|{_BIRTH_DATE}|({_NAME}))"
-)
+MENTION = rf"{_WORD_START}(?=\S)(?:({_ASSIGNED})|{_SHAPED}|({_NAME}))"
 # Kinds with so few values that a large corpus has them all. They are permuted, not drawn.
 PERMUTED = ("birth_date", "given_name")
 
