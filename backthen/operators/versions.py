@@ -3,8 +3,8 @@
 Ranking an entity's rows in a window would send all of them to one task, and one catch-all id can
 hold a large share of a history. So the first step looks at ids and dates only. They are combined
 before the shuffle, and a window sees at most one row per entity and day. The second step joins
-the values back on `(id, date)`, which spreads a hot id over its dates; a single hot date is split by
-`skew.Crowds`. Values are only passed through, so they may be of any type.
+the values back on `(id, date)`, which spreads a hot id over its dates; a single hot date is split
+by `skew.Crowds`. Values are only passed through, so they may be of any type.
 """
 
 from collections.abc import Sequence
