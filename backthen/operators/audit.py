@@ -10,11 +10,12 @@ from backthen.functions.columns import column, union_all
 from backthen.functions.time import Moment, mirror_image, moment
 from backthen.history import attributes_of, time_axis, versions_of
 from backthen.operators.calendar import Calendar
+from backthen.operators.skew import Workload
 from backthen.operators.versions import date_marks, value_marks
 
 
 def profile(history: DataFrame) -> DataFrame:
-    """One row of figures about a history, from a single scan.
+    """One row of figures about a history.
 
     `n_rows`, `n_null_id`, `n_null_date` and `n_null_value` cover all rows. The others cover the
     usable ones: `n_entities`; `n_repeats`, the rows that copy another; `n_conflicts`, the ids and
@@ -24,19 +25,24 @@ def profile(history: DataFrame) -> DataFrame:
     def total(name: str, where: str = "true") -> Column:
         return F.coalesce(F.sum(F.when(F.expr(where), F.col(name))), F.lit(0))
 
-    values = history.toDF("id", "t", "value").groupBy("id", "t", "value").count()
-    days = values.groupBy("id", "t").agg(
-        total("count").alias("rows"),
-        total("count", "value IS NULL").alias("nulls"),
-        F.count("*").alias("variants"),
-    )
-    entities = days.groupBy("id").agg(
-        total("rows").alias("rows"),
-        total("nulls").alias("nulls"),
-        total("rows", "t IS NOT NULL").alias("dated"),
-        total("variants", "t IS NOT NULL").alias("variants"),
-        F.count_if(F.expr("t IS NOT NULL AND variants > 1")).alias("conflicts"),
-    )
+    def figures(rows: DataFrame) -> DataFrame:
+        values = rows.groupBy("id", "t", "value").count()
+        days = values.groupBy("id", "t").agg(
+            total("count").alias("rows"),
+            total("count", "value IS NULL").alias("nulls"),
+            F.count("*").alias("variants"),
+        )
+        return days.groupBy("id").agg(
+            total("rows").alias("rows"),
+            total("nulls").alias("nulls"),
+            total("rows", "t IS NOT NULL").alias("dated"),
+            total("variants", "t IS NOT NULL").alias("variants"),
+            F.count_if(F.expr("t IS NOT NULL AND variants > 1")).alias("conflicts"),
+        )
+
+    history = history.toDF("id", "t", "value")
+    nameless = figures(history.where("id IS NULL"))
+    entities = Workload.of([history]).per_entity(history, figures).union(nameless)
     known = "id IS NOT NULL"
     return entities.agg(
         total("rows").alias("n_rows"),

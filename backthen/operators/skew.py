@@ -1,6 +1,7 @@
-"""Finding the keys that hold very many rows, and joining on keys that may."""
+"""Finding the keys that hold very many rows, and grouping or joining on keys that may."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -13,6 +14,7 @@ from backthen.session import shuffle_partitions
 SALTS = 4096
 MAX_HEAVY_IDS = 512
 MAX_BROADCAST_IDS = 1_000_000
+ROWS_PER_TASK = 500_000
 
 _SAMPLED_SHARE = 1 / 256
 # About 2,000 rows before sampling; fewer are no burden for one task.
@@ -30,6 +32,45 @@ def heavy_ids(tables: Sequence[DataFrame]) -> list:
     return _heavy_keys(ids, F.col("id"))
 
 
+@dataclass(frozen=True)
+class Workload:
+    """How to divide work on whole entities so that a task's memory doesn't grow with the input.
+
+    Grouping by id and date combines few rows, yet holds a task's whole input in memory, and Spark
+    sizes that input by compressed bytes. So ordinary ids are `gathered` first, into a number of
+    `tasks` that follows the number of rows. Grouping and windows by id then need no further
+    shuffle. The `heavy` ids, each too much for one such task, are `set_apart`.
+    """
+
+    tasks: int
+    heavy: Sequence = ()
+
+    @classmethod
+    def of(cls, tables: Sequence[DataFrame]) -> "Workload":
+        """Estimate it from a sample of the ids. As with `heavy_ids`, no result depends on it."""
+        ids = union_all(table.select("id") for table in tables).where("id IS NOT NULL")
+        total, found = _sample_keys(ids, F.col("id"))
+        needed = math.ceil(total / _SAMPLED_SHARE / ROWS_PER_TASK)
+        tasks = max(needed, shuffle_partitions(ids.sparkSession))
+        return cls(tasks, _beyond_share(total, found, tasks))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows of ordinary ids, partitioned by id."""
+        return rows.where(F.col("id").isNotNull() & ~self._is_heavy()).repartition(self.tasks, "id")
+
+    def set_apart(self, rows: DataFrame) -> DataFrame:
+        """The rows of heavy ids, left where they are."""
+        return rows.where(self._is_heavy())
+
+    def per_entity(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a step to the rows with an id. It must treat each id alone, and bear heavy ones."""
+        ordinary = step(self.gathered(rows))
+        return ordinary.union(step(self.set_apart(rows))) if self.heavy else ordinary
+
+    def _is_heavy(self) -> Column:
+        return F.col("id").isin(list(self.heavy))
+
+
 @dataclass(frozen=True)
 class Crowds:
     """The few pairs of id and time that each hold more than one task's share of some histories.
@@ -111,8 +152,16 @@ def rows_of(
 
 
 def _heavy_keys(rows: DataFrame, key: Column) -> list:
+    return _beyond_share(*_sample_keys(rows, key), shuffle_partitions(rows.sparkSession))
+
+
+def _sample_keys(rows: DataFrame, key: Column) -> tuple[int, list]:
+    """The size of a sample of the rows, and its most frequent keys with their counts."""
     counts = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key")).rollup("key").count()
     found = counts.orderBy(F.desc("count")).limit(MAX_HEAVY_IDS + 1).collect()
-    total = max((hits for _, hits in found), default=0)
-    least = max(total / max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS), _HEAVY_HITS)
+    return max((hits for _, hits in found), default=0), found
+
+
+def _beyond_share(total: int, found: list, tasks: int) -> list:
+    least = max(total / max(tasks, _FEWEST_TASKS), _HEAVY_HITS)
     return [value for value, hits in found if value is not None and hits >= least]
