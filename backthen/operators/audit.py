@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, union_all
 from backthen.functions.time import Moment, mirror_image, moment
-from backthen.history import attributes_of, time_axis, versions_of
+from backthen.history import attributes_of, stack, time_axis, usable, versions_of
 from backthen.operators.calendar import Calendar
 from backthen.operators.skew import Workload
-from backthen.operators.versions import date_marks, value_marks
+from backthen.operators.versions import date_marks
 
 
 def profile(history: DataFrame) -> DataFrame:
@@ -63,19 +63,21 @@ def tie_conflicts(histories: Sequence[DataFrame], calendar: Calendar) -> DataFra
     product of the numbers of distinct values: 1 means mere repeats. The rows are only counted.
     """
     attributes = attributes_of(histories)
-    tally = F.struct(F.sum("count").alias("rows"), F.count("*").alias("variants"))
-    tallies = [
-        versions_of(history)
-        .groupBy("id", "t", "value")
-        .count()
-        .groupBy("id", "t")
-        .agg(tally.alias(name))
-        for name, history in zip(attributes, histories)
-    ]
-    rows = {f"n_{name}": column(name)["value"]["rows"] for name in attributes}
+
+    def mark(name: str) -> Column:
+        own = F.when(F.col("attr") == name, F.col("_copies"))
+        tally = F.struct("t", F.sum(own).alias("rows"), F.count(own).alias("variants"))
+        return F.when(F.count(own) > 0, tally).alias(name)
+
+    def tallied_runs(versions: DataFrame) -> DataFrame:
+        values = versions.groupBy(*map(column, versions.columns)).agg(F.count("*").alias("_copies"))
+        return calendar.runs(values.groupBy("id", "t").agg(*map(mark, attributes)))
+
+    runs = Workload.of(histories).per_entity(usable(stack(histories)), tallied_runs)
+    rows = {f"n_{name}": column(name)["rows"] for name in attributes}
     n_rows = math.prod(rows.values())
-    n_distinct = math.prod(column(name)["value"]["variants"] for name in attributes)
-    return calendar.expand(calendar.runs(value_marks(tallies)).where(n_rows > 1)).select(
+    n_distinct = math.prod(column(name)["variants"] for name in attributes)
+    return calendar.expand(runs.where(n_rows > 1)).select(
         "as_of",
         "id",
         *(count.alias(name) for name, count in rows.items()),

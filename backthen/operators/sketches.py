@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from backthen.history import versions_of
 from backthen.operators.calendar import Calendar
 from backthen.operators.series import snapshot_series
+from backthen.operators.skew import Workload
 from backthen.operators.versions import value_marks
 
 
@@ -39,7 +40,9 @@ def quantiles(
     Each entity contributes its greatest non-null current value. A quantile is one of the day's
     values, and its rank is off by a share of at most `1 / accuracy`.
     """
-    runs = calendar.runs(value_marks([versions_of(history)]))
+    versions = versions_of(calendar.visible(history))
+    workload = Workload.of([versions])
+    runs = workload.per_entity(versions, lambda rows: calendar.runs(value_marks([rows])))
     levels = runs.select("_slot", "_end", F.col("value.value").alias("level"))
     cuts = F.percentile_approx("level", list(shares.values()), accuracy)
     return (

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backthen.operators import audit, skew
-from tests.support import bag, plan
+from backthen.operators.calendar import Calendar
+from backthen.operators.sketches import quantiles
+from tests.support import bag, day, plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -62,3 +64,16 @@ def test_the_profile_of_a_larger_history_takes_more_tasks(spark):
 
 def test_heavy_ids_have_the_same_profile(untidy, monkeypatch):
     assert_heavy_ids_change_nothing(lambda: audit.profile(untidy), monkeypatch)
+
+
+def test_ties_and_quantiles_take_one_shuffle_of_the_versions(spark, even):
+    calendar = Calendar(spark, [day(100), day(900)])
+    ties = audit.tie_conflicts([even, even.toDF("id", "t", "w")], calendar)
+    assert shuffles(ties) == ["id, 8"]
+    assert shuffles(quantiles(even, calendar, {"median": 0.5})) == ["id, 8", "as_of, 8"]
+
+
+def test_heavy_ids_have_the_same_ties(spark, untidy, monkeypatch):
+    histories = [untidy, untidy.selectExpr("id", "t + 2 AS t", "string(v) AS count")]
+    calendar = Calendar(spark, map(day, (1, 5, 6, 30)))
+    assert_heavy_ids_change_nothing(lambda: audit.tie_conflicts(histories, calendar), monkeypatch)
