@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from backthen.functions.time import DAYS_PER_YEAR
 from backthen.history import versions_of
 from backthen.models.cuts import seen_from_cuts
+from backthen.operators.skew import Workload
 from backthen.stores.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,7 +32,9 @@ def forecast(history: DataFrame, cut: date, horizon_days: int = DAYS_PER_YEAR) -
     horizon back to the history's start, how to blend an entity's own recent trend with the usual
     growth at its level. Without any example to learn from, the last value is carried forward.
     """
-    examples = materialize(_examples(history, cut, horizon_days), "examples")
+    measured = versions_of(history).where("value IS NOT NULL")
+    summarise = partial(_examples, cut=cut, horizon_days=horizon_days)
+    examples = materialize(Workload.of([measured]).per_entity(measured, summarise), "examples")
     past, present = examples.where(F.col("cut") < cut), examples.where(F.col("cut") == cut)
     past = past.withColumn("label", F.col("actual") - F.col("last"))
     centre, spread, lowest, highest = past.agg(
@@ -58,9 +62,8 @@ def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
     return errors.first().asDict()
 
 
-def _examples(history: DataFrame, cut: date, horizon_days: int) -> DataFrame:
+def _examples(measured: DataFrame, cut: date, horizon_days: int) -> DataFrame:
     """One row per entity and cut: a weighted line through its past, and the value to predict."""
-    measured = versions_of(history).where("value IS NOT NULL")
     days = measured.groupBy("id", "t").agg(F.avg("value").alias("y"))
 
     known, y = F.col("ahead") <= 0, F.col("y")

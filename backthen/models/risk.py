@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from backthen.functions.time import DAYS_PER_YEAR, years_between
 from backthen.history import versions_of
 from backthen.models.cuts import seen_from_cuts
+from backthen.operators.skew import Workload
 from backthen.stores.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -35,8 +36,12 @@ def state_risk(
     logistic model learns from the labelled rows of the last `earlier_cuts` cuts, whose outcomes are
     all known by `cut`; `None` takes all cuts. Without any example, every risk is one half.
     """
-    rows = seen_from_cuts(versions_of(history), cut, horizon_days, earlier_cuts)
-    examples = materialize(_examples(rows, at_risk, outcome), "examples")
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return _examples(seen_from_cuts(rows, cut, horizon_days, earlier_cuts), at_risk, outcome)
+
+    versions = versions_of(history)
+    examples = materialize(Workload.of([versions]).per_entity(versions, summarise), "examples")
     examples = examples.withColumn("features", array_to_vector(F.col("features")))
     past, present = examples.where(F.col("cut") < cut), examples.where(F.col("cut") == cut)
     if past.isEmpty():

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backthen.models import forecast, risk
 from backthen.operators import audit, skew
 from backthen.operators.calendar import Calendar
 from backthen.operators.sketches import quantiles
+from backthen.stores.scratch import materialize
 from tests.support import bag, day, plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -20,6 +22,18 @@ def shuffles(result: DataFrame) -> list[str]:
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
 
 
+def stored_by(module, monkeypatch) -> list[DataFrame]:
+    """A list that receives every frame that the module materializes."""
+    frames = []
+
+    def recording(rows: DataFrame, label: str) -> DataFrame:
+        frames.append(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(module, "materialize", recording)
+    return frames
+
+
 @pytest.fixture(scope="module")
 def even(spark):
     """A hundred entities with thirty versions each, over five years."""
@@ -77,3 +91,11 @@ def test_heavy_ids_have_the_same_ties(spark, untidy, monkeypatch):
     histories = [untidy, untidy.selectExpr("id", "t + 2 AS t", "string(v) AS count")]
     calendar = Calendar(spark, map(day, (1, 5, 6, 30)))
     assert_heavy_ids_change_nothing(lambda: audit.tie_conflicts(histories, calendar), monkeypatch)
+
+
+def test_versions_are_copied_to_their_cuts_only_after_the_shuffle(even, monkeypatch):
+    heights, states = stored_by(forecast, monkeypatch), stored_by(risk, monkeypatch)
+    forecast.forecast(even, day(1400))
+    statuses = even.selectExpr("id", "t", "IF(v > 130 + id, 'out', 'in') AS v")
+    risk.state_risk(statuses, day(1400), ["in"], "out")
+    assert [shuffles(examples) for examples in heights + states] == [["id, 8"]] * 2
