@@ -7,17 +7,36 @@ from pyspark.sql import functions as F
 
 from backthen.functions.columns import union_all
 from backthen.history import attribute_of, attributes_of, require_dates, versions_of
+from backthen.operators.skew import Workload
 from backthen.operators.versions import along
 
 
 def compact(history: DataFrame) -> DataFrame:
-    """The smallest history that gives the same distinct current values on every day.
+    """The smallest history that gives the same distinct current values on every day."""
+    require_dates(history)
+    versions = versions_of(history)
+    workload = Workload.of([versions])
+    kept = _compact_gathered(workload.gathered(versions).distinct())
+    if workload.heavy:
+        kept = kept.unionByName(_compact_spread(workload.set_apart(versions).distinct()))
+    return kept.withColumnRenamed("value", attribute_of(history))
+
+
+def _compact_gathered(values: DataFrame) -> DataFrame:
+    """Compact the distinct rows of ordinary ids, by comparing each date's list with the last."""
+    listed = F.sort_array(F.collect_list(F.struct("value")))
+    days = values.groupBy("id", "t").agg(listed.alias("values"))
+    repeats = F.col("values").eqNullSafe(F.lag("values").over(along()))
+    changes = days.withColumn("repeats", repeats).where("NOT repeats")
+    return changes.select("id", "t", F.inline("values"))
+
+
+def _compact_spread(values: DataFrame) -> DataFrame:
+    """Compact the distinct rows of heavy ids.
 
     A date is dropped if it has as many distinct values as the entity's previous date and each of
     them was there too. That compares the two sets exactly without gathering either in one place.
     """
-    require_dates(history)
-    values = versions_of(history).distinct()
     last_seen = F.lag("t").over(Window.partitionBy("id", "value").orderBy("t"))
     days = (
         values.withColumn("last_seen", last_seen)
@@ -30,8 +49,7 @@ def compact(history: DataFrame) -> DataFrame:
     same_size = F.col("n_values") == F.lag("n_values").over(along())
     same_values = F.col("all_seen") == F.lag("t").over(along())
     repeats = days.withColumn("repeats", same_size & same_values).where("repeats")
-    kept = values.join(repeats, ["id", "t"], "left_anti")
-    return kept.withColumnRenamed("value", attribute_of(history))
+    return values.join(repeats, ["id", "t"], "left_anti")
 
 
 def change_log(histories: Sequence[DataFrame]) -> DataFrame:

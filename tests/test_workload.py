@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from backthen.models import forecast, risk
 from backthen.operators import audit, skew
 from backthen.operators.calendar import Calendar
+from backthen.operators.compaction import compact
 from backthen.operators.sketches import quantiles
 from backthen.stores.scratch import materialize
 from tests.support import bag, day, plan
@@ -99,3 +100,11 @@ def test_versions_are_copied_to_their_cuts_only_after_the_shuffle(even, monkeypa
     statuses = even.selectExpr("id", "t", "IF(v > 130 + id, 'out', 'in') AS v")
     risk.state_risk(statuses, day(1400), ["in"], "out")
     assert [shuffles(examples) for examples in heights + states] == [["id, 8"]] * 2
+
+
+def test_compaction_takes_one_shuffle(even):
+    assert shuffles(compact(even)) == ["id, 8"]
+
+
+def test_heavy_ids_are_compacted_alike(untidy, monkeypatch):
+    assert_heavy_ids_change_nothing(lambda: compact(untidy), monkeypatch)
