@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import column
-from backthen.history import attribute_of, attributes_of, require_dates, usable, versions_of
+from backthen.history import attribute_of, attributes_of, require_dates, stack, usable, versions_of
 from backthen.operators.lookup import cutoff
-from backthen.operators.skew import Crowds
+from backthen.operators.skew import Crowds, Workload
 from backthen.operators.versions import along, carry_forward, date_marks, fetch
 
 
@@ -69,8 +69,35 @@ def timeline(histories: Sequence[DataFrame]) -> DataFrame:
     A new interval starts whenever any of the entity's histories has a version.
     """
     attributes = attributes_of(histories)
+    columns = ["id", "valid_from", "valid_to", *map(column, attributes)]
+    workload = Workload.of(histories)
+    rows = _timeline_gathered(workload.gathered(usable(stack(histories))), attributes)
+    if not workload.heavy:
+        return rows.select(columns)
+    heavy = _timeline_spread([workload.set_apart(usable(history)) for history in histories])
+    return rows.select(columns).union(heavy.select(columns))
+
+
+def _timeline_gathered(stacked: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The timeline of ordinary ids: each date's values are carried forward as lists, unjoined."""
+
+    def listed(name: str) -> Column:
+        own = F.collect_list(F.when(F.col("attr") == name, F.struct(column(name).alias("value"))))
+        return F.when(F.size(own) > 0, own).alias(name)
+
+    so_far = along().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = {name: F.last(column(name), ignorenulls=True).over(so_far) for name in attributes}
+    days = stacked.groupBy("id", "t").agg(*map(listed, attributes))
+    rows = as_intervals(days.withColumns(carried))
+    for name in attributes:
+        rows = rows.withColumn(name, F.inline(column(name)))
+    return rows
+
+
+def _timeline_spread(histories: Sequence[DataFrame]) -> DataFrame:
+    """The timeline of heavy ids. Their largest history is joined last, so it is shuffled once."""
     spans = as_intervals(carry_forward(date_marks(histories)))
-    return fetch(spans, histories).select("id", "valid_from", "valid_to", *map(column, attributes))
+    return fetch(spans, sorted(histories, key=lambda history: history.count()))
 
 
 def merge_adjoining(intervals: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ from backthen.models import forecast, risk
 from backthen.operators import audit, skew
 from backthen.operators.calendar import Calendar
 from backthen.operators.compaction import compact
+from backthen.operators.intervals import timeline
 from backthen.operators.sketches import quantiles
 from backthen.stores.scratch import materialize
 from tests.support import bag, day, plan
@@ -108,3 +109,12 @@ def test_compaction_takes_one_shuffle(even):
 
 def test_heavy_ids_are_compacted_alike(untidy, monkeypatch):
     assert_heavy_ids_change_nothing(lambda: compact(untidy), monkeypatch)
+
+
+def test_a_timeline_takes_one_shuffle_for_all_its_histories(even):
+    assert shuffles(timeline([even.toDF("id", "t", name) for name in "xyz"])) == ["id, 8"]
+
+
+def test_heavy_ids_have_the_same_timeline_for_values_of_any_type(untidy, monkeypatch):
+    maps = untidy.where("v = 1").selectExpr("id", "t + 2 AS t", "map('on', t) AS w")
+    assert_heavy_ids_change_nothing(lambda: timeline([untidy, maps]), monkeypatch)
