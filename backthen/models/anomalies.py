@@ -3,6 +3,7 @@
 Growth and noise are learned as quantiles, so mistakes in the data don't bend what counts as normal.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from backthen.functions.columns import any_of
 from backthen.functions.time import years_between
 from backthen.history import attribute_of, require_dates, versions_of
+from backthen.operators.skew import Workload
 from backthen.operators.versions import along
 from backthen.stores.scratch import materialize
 
@@ -57,11 +59,14 @@ def anomaly_scores(
     require_dates(history)
     versions = versions_of(history)
     credible = F.when(F.col("value").between(*plausible), F.col("value").cast("double"))
-    levels = versions.groupBy("id", "t").agg(
-        F.avg(credible).alias("level"), F.var_pop(credible).alias("variance")
-    )
-    days = materialize(_with_scatter(_with_witnesses(levels)), "days")
 
+    def describe_days(rows: DataFrame) -> DataFrame:
+        levels = rows.groupBy("id", "t").agg(
+            F.avg(credible).alias("level"), F.var_pop(credible).alias("variance")
+        )
+        return _with_scatter(_with_witnesses(levels))
+
+    days = materialize(Workload.of([versions]).per_entity(versions, describe_days), "days")
     growth = _learn_growth(days, (plausible[1] - plausible[0]) / _BANDS)
     judged = materialize(_with_expectation(days, growth), "expectations")
     # Values recorded in whole units are never more exact than half a unit.
@@ -143,14 +148,13 @@ def _with_expectation(days: DataFrame, growth: _Growth) -> DataFrame:
     """
     seen = [(F.col(years), F.col(level)) for years, level in _WITNESSES.values()]
     band = F.floor(F.coalesce(*(level for _, level in seen)) / growth.band_width)
-    steps = [
-        F.struct((y2 - y1).alias("rise"), (x1 - x2).alias("years"))
+    slopes = [
+        _slope(y2 - y1, x1 - x2, growth.leeway)
         for (x1, y1), (x2, y2) in [*pairwise(seen), *zip(seen, seen[2:])]
     ]
-    slopes = F.transform(F.array(*steps), lambda step: _slope(step.rise, step.years, growth.leeway))
-    guesses = F.array(*(level + F.col("rate") * years for years, level in seen))
+    guesses = [level + F.col("rate") * years for years, level in seen]
     days = days.withColumn("usual", F.coalesce(_lookup(growth.rate_by_band, band), F.lit(0.0)))
-    days = _with_median(days, "rate", F.array_append(slopes, F.col("usual")))
+    days = _with_median(days, "rate", [*slopes, F.col("usual")])
     days = _with_median(days, "expected", guesses)
     nearest = F.floor(F.least(*(F.abs(years) for years, _ in seen)))
     return days.select(
@@ -174,11 +178,22 @@ def _slope(rise: Column, years: Column, leeway: float) -> Column:
     return F.when(F.abs(surplus) <= leeway, F.col("usual") + surplus)
 
 
-def _with_median(rows: DataFrame, name: str, terms: Column) -> DataFrame:
-    """Add the median of each row's non-null terms."""
-    filled = F.array_compact(terms)
-    low, high = (F.get("_sorted", F.shiftright(F.size("_sorted") - n, 1)) for n in (1, 0))
-    return rows.withColumn("_sorted", F.sort_array(filled)).withColumn(name, (low + high) / 2)
+def _with_median(rows: DataFrame, name: str, terms: Sequence[Column]) -> DataFrame:
+    """Add the median of each row's non-null terms.
+
+    Spark interprets array functions that take a lambda, such as a filter, instead of compiling
+    them. So nulls stay in the array as NaN, which sorts last, and the first NaN ends the terms.
+    Exploding the one median starts a new generated method: in a single one, the expectation is too
+    long for the JVM to compile, and several times slower.
+    """
+    end = F.lit(float("nan"))
+    ordered = F.sort_array(F.array(*(F.coalesce(term, end) for term in terms), end))
+    low, high = (F.get("_sorted", F.shiftright(F.col("_filled") - n, 1)) for n in (1, 0))
+    return (
+        rows.withColumn("_sorted", ordered)
+        .withColumn("_filled", F.array_position("_sorted", end).cast("int") - 1)
+        .withColumn(name, F.explode(F.array((low + high) / 2)))
+    )
 
 
 def _learn_noise(judged: DataFrame) -> dict[int, float]:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backthen.models import forecast, risk
+from backthen.models import anomalies, forecast, risk
 from backthen.operators import audit, skew
 from backthen.operators.calendar import Calendar
 from backthen.operators.compaction import compact
@@ -118,3 +118,15 @@ def test_a_timeline_takes_one_shuffle_for_all_its_histories(even):
 def test_heavy_ids_have_the_same_timeline_for_values_of_any_type(untidy, monkeypatch):
     maps = untidy.where("v = 1").selectExpr("id", "t + 2 AS t", "map('on', t) AS w")
     assert_heavy_ids_change_nothing(lambda: timeline([untidy, maps]), monkeypatch)
+
+
+def test_expectations_take_one_shuffle_and_run_as_compiled_code(even, monkeypatch, capsys):
+    stored = stored_by(anomalies, monkeypatch)
+    anomalies.anomaly_scores(even, (50, 250))
+    days, expectations = stored
+    assert shuffles(days) == ["id, 8"]
+    assert "lambdafunction" not in plan(expectations)
+    expectations.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert sizes and max(map(int, sizes)) < 8000
