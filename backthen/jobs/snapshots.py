@@ -120,12 +120,13 @@ def add_attribute(store: SnapshotStore, history: DataFrame) -> DataFrame:
     name, rows = attribute_of(history), store.read()
     report = partition_path(f"{store.path}/_dropped", "attr", name)
     if name not in rows.columns:
-        with temporary_copy(with_current_dates(rows, [history]), "dated") as dated:
-            lacking = F.count_if(column(date_column(name)).isNull()).alias("n_dropped")
-            days = Calendar(store.spark, store.finished_days()).frame()
-            counts = days.join(dated.groupBy("as_of").agg(lacking), "as_of", "left").fillna(0)
-            write_parquet(counts, report)
-            store.replace_all(fetch(dated, [history]).select(*map(column, [*rows.columns, name])))
+        days = Calendar(store.spark, store.finished_days())
+        added = [days.visible(history)]
+        with temporary_copy(with_current_dates(rows, added, calendar=days), "dated") as dated:
+            lacking = dated.where(column(date_column(name)).isNull())
+            counts = lacking.groupBy("as_of").agg(F.count("*").alias("n_dropped"))
+            write_parquet(days.frame().join(counts, "as_of", "left").fillna(0), report)
+            store.replace_all(fetch(dated, added).select(*map(column, [*rows.columns, name])))
     elif not Location(store.spark, report).exists():
         raise ValueError(f"the store was built with an attribute {name!r}")
     return store.spark.read.parquet(report)

@@ -1,5 +1,6 @@
 """A reporting calendar, and the means to evaluate histories on all of its days at once."""
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -81,3 +82,17 @@ class Calendar:
         slots = runs.withColumn("_slot", F.explode(F.sequence("_slot", F.col("_end") - 1)))
         days = F.broadcast(self._slots.select("_slot", "as_of"))
         return slots.join(days, "_slot").drop("_slot", "_end")
+
+    def join_runs(self, rows: DataFrame, runs: DataFrame) -> DataFrame:
+        """Every row once, with the marks of the run that holds for its `id` on `as_of`, or nulls.
+
+        They meet by id and block of days. So a run isn't copied to each of its days, a row isn't
+        compared with all of its entity's runs, and a hot id is spread over the blocks.
+        """
+        size = max(math.isqrt(len(self.days)), 1)
+        blocks = F.explode(F.expr(f"sequence(_slot DIV {size}, (_end - 1) DIV {size})"))
+        parts = runs.withColumn("_block", blocks).withColumnRenamed("id", "_id")
+        days = F.broadcast(self._slots.selectExpr("as_of", "_slot AS _asked"))
+        holds = f"id = _id AND _asked DIV {size} = _block AND _slot <= _asked AND _asked < _end"
+        joined = rows.join(days, "as_of", "left").join(parts, F.expr(holds), "left")
+        return joined.drop("_id", "_block", "_asked", "_slot", "_end")

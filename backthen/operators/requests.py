@@ -19,14 +19,23 @@ from backthen.history import (
     usable,
     versions_of,
 )
+from backthen.operators.calendar import Calendar
 from backthen.operators.versions import along, carry_forward, date_marks, fetch, fetch_or_null
 
 
-def with_current_dates(requests: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
-    """Every request once, with each history's current date in `<attribute>_t`, or null."""
+def with_current_dates(
+    requests: DataFrame, histories: Sequence[DataFrame], *, calendar: Calendar | None = None
+) -> DataFrame:
+    """Every request once, with each history's current date in `<attribute>_t`, or null.
+
+    Given a `calendar` that has all the requests' days, the dates follow from the histories alone,
+    and the requests are read only once.
+    """
     require_dates(*histories)
-    asked = _questions(requests).withColumn("as_of", F.col("t"))
-    days = carry_forward(union_all([asked, date_marks(histories)]))
+    asked, marks = _questions(requests).withColumn("as_of", F.col("t")), date_marks(histories)
+    if calendar:
+        return calendar.join_runs(requests, calendar.runs(marks))
+    days = carry_forward(union_all([asked, marks]))
     return requests.join(days.where("as_of = t").drop("t"), ["id", "as_of"], "left")
 
 

@@ -6,9 +6,10 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -78,6 +79,33 @@ def plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of the frames that are written as Parquet or collected within the block."""
+    frame, plans = type(spark.range(0)), []
+    write, collect = DataFrameWriter.parquet, frame.collect
+
+    def written(writer, *args, **kwargs):
+        plans.append(plan(writer._df))
+        return write(writer, *args, **kwargs)
+
+    def collected(rows):
+        plans.append(plan(rows))
+        return collect(rows)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", written),
+        patch.object(frame, "collect", collected),
+    ):
+        yield plans
+
+
+def scans_of(folder: str, plans: Iterable[str]) -> int:
+    """How many scans in the plans read from a path that contains `folder`."""
+    lines = (line for text in plans for line in text.splitlines())
+    return sum(line.startswith("Location:") and folder in line for line in lines)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in values}

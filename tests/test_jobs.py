@@ -22,7 +22,7 @@ from backthen.jobs.upkeep import archive, compact_stored, merge_changes
 from backthen.register.maintenance import DUMPED_TABLES
 from backthen.stores.location import Location
 from tests import brute_force
-from tests.support import Stop, bag, day, stopping_at
+from tests.support import Stop, bag, day, executed_plans, scans_of, stopping_at
 
 
 def files(folder: Path) -> dict[Path, int]:
@@ -91,6 +91,36 @@ def test_an_added_attribute_appears_on_all_days_at_once(spark, history, tmp_path
     assert bag(store.read()) == bag([(1, "a", "p", day(1)), *later])
 
 
+def test_adding_an_attribute_scans_the_stored_days_once(spark, history, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    backfill([history([(1, 1, "a")], "x")], Calendar(spark, map(day, [1, 2])), store)
+    with executed_plans(spark) as plans:
+        add_attribute(store, history([(1, 2, "p")], "y"))
+    assert scans_of(f"{tmp_path}/as_of=", plans) == 1
+
+
+@pytest.mark.parametrize("n_versions", [0, 90])
+def test_an_attribute_is_added_despite_nulls_ties_and_repeats(spark, history, tmp_path, n_versions):
+    rng, days = random.Random(5), [-1, 0, 4, 5, 9]
+    x, y = brute_force.random_rows(rng), brute_force.random_rows(rng, n=n_versions) * 2
+    store = SnapshotStore(spark, str(tmp_path))
+    backfill([history(x, "x")], Calendar(spark, map(day, days)), store)
+    store.write_day(history([(None, 0, "a"), (3, 0, None)], "x").drop("t"), day(7))
+    stored = {d: brute_force.snapshot([x], d) for d in days} | {7: [(None, "a"), (3, None)]}
+
+    dropped = add_attribute(store, history(y, "y"))
+    assert bag(dropped) == bag(
+        (day(d), sum(not brute_force.current(y, entity, d) for entity, _ in rows))
+        for d, rows in stored.items()
+    )
+    assert bag(store.read()) == bag(
+        (entity, old, new, day(d))
+        for d, rows in stored.items()
+        for entity, old in rows
+        for new in brute_force.values(y, entity, d)
+    )
+
+
 def test_rolling_forward_needs_only_the_state_and_newer_versions(spark, history, tmp_path):
     rng = random.Random(3)
     x, y = brute_force.random_rows(rng), brute_force.random_rows(rng, n=60)
