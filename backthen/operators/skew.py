@@ -22,14 +22,14 @@ _HEAVY_HITS = 8
 _FEWEST_TASKS = 8
 
 
-def heavy_ids(tables: Sequence[DataFrame]) -> list:
+def heavy_ids(tables: Sequence[DataFrame], counts: DataFrame | None = None) -> list:
     """The ids with thousands of rows and more than one task's share of all rows, heaviest first.
 
     The list only decides which ids are spread over tasks, never a result, so it comes from a sample
-    of the ids alone.
+    of the ids alone. Further rows need no scan if their `counts` are given, as `(id, count)`.
     """
     ids = union_all(table.select("id") for table in tables).where("id IS NOT NULL")
-    return _heavy_keys(ids, F.col("id"))
+    return _heavy_keys(ids, F.col("id")) if counts is None else _heavy_with_counts(ids, counts)
 
 
 @dataclass(frozen=True)
@@ -155,6 +155,17 @@ def _heavy_keys(rows: DataFrame, key: Column) -> list:
     return _beyond_share(*_sample_keys(rows, key), shuffle_partitions(rows.sparkSession))
 
 
+def _heavy_with_counts(ids: DataFrame, counts: DataFrame) -> list:
+    sampled = ids.sample(_SAMPLED_SHARE, seed=0).withColumn("hits", F.lit(1.0))
+    hits = F.col("count") * _SAMPLED_SHARE
+    # Light ids matter only for the total, so they are pooled before the shuffle.
+    counted = counts.select(F.when(hits >= 1, F.col("id")), hits)
+    sums = sampled.union(counted).rollup("id").agg(F.sum("hits").alias("hits"))
+    found = sums.orderBy(F.desc("hits")).limit(MAX_HEAVY_IDS + 1).collect()
+    total = max((row.hits for row in found), default=0)
+    return _beyond_share(total, found, shuffle_partitions(ids.sparkSession))
+
+
 def _sample_keys(rows: DataFrame, key: Column) -> tuple[int, list]:
     """The size of a sample of the rows, and its most frequent keys with their counts."""
     counts = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key")).rollup("key").count()

@@ -29,9 +29,13 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output}/_progress")
 
 
-def ids_in(batch: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The batch's distinct ids, written out, for `StoredTable.read_ids`."""
-    return temporary_copy(batch.select("id").distinct(), "ids")
+def ids_in(batch: DataFrame, *, counted: bool = False) -> AbstractContextManager[DataFrame]:
+    """The batch's distinct ids, written out, for `StoredTable.read_ids`.
+
+    With `counted`, the same pass adds each id's number of rows in `count`.
+    """
+    ids = batch.groupBy("id").count() if counted else batch.select("id").distinct()
+    return temporary_copy(ids, "ids")
 
 
 def has_batch(table: StoredTable, number: int) -> bool:

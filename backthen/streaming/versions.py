@@ -1,6 +1,7 @@
 """Jobs on streams of new versions, which may arrive in any order."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from backthen.history import stack, unstack, usable
 from backthen.operators.intervals import as_intervals, validity_intervals
 from backthen.operators.lookup import cutoff
 from backthen.operators.ranking import latest_rows
+from backthen.operators.skew import heavy_ids
 from backthen.operators.snapshots import snapshot
 from backthen.stores.scratch import temporary_copy
 from backthen.stores.stored_table import StoredTable
@@ -33,9 +35,12 @@ def maintain_snapshot(
     def update(batch: DataFrame, number: int) -> None:
         if has_batch(state, number):
             return
-        with ids_in(batch) as ids:
-            rows = batch.unionByName(state.read_ids(ids)) if state.exists() else batch
-            latest = latest_rows(unstack(rows))
+        with ids_in(batch, counted=True) as counts, ExitStack() as copies:
+            ids, stored = counts.select("id"), batch.limit(0)
+            if state.exists():
+                # Applying the state's patches takes joins, which every use would repeat.
+                stored = copies.enter_context(temporary_copy(state.read_ids(ids), "stored"))
+            latest = latest_rows(unstack(batch.unionByName(stored)), heavy_ids([stored], counts))
             with temporary_copy(stack(latest.as_histories()), "rows") as current:
                 # The state comes last: until it has the batch, a replay repeats both steps.
                 joined = snapshot(unstack(current), d, keep_dates=True, heavy=latest.heavy)

@@ -1,15 +1,20 @@
 """Streaming jobs under disorder, redelivery and batches that are replayed after a stop."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from backthen import StoredTable, snapshot, validity_intervals
+from backthen.operators.skew import heavy_ids
 from backthen.stores.location import Location, OwnFolder
+from backthen.streaming.batches import ids_in
 from backthen.streaming.changes import merge_stream, quarantine_stream, watch_backdating
 from backthen.streaming.replay import drain
 from backthen.streaming.requests import answer_requests
 from backthen.streaming.versions import maintain_intervals, maintain_snapshot
-from tests.support import bag, day, stopping_at
+from tests import brute_force
+from tests.support import bag, day, executed_plans, scans_of, stopping_at
 
 
 @pytest.fixture
@@ -68,6 +73,40 @@ def test_ties_add_up_and_late_older_versions_change_nothing(spark, history, deli
     assert table.read().count() == 4
 
 
+def test_a_batch_reads_the_state_once_and_is_not_scanned_for_heavy_ids(
+    spark, history, deliver, tmp_path
+):
+    table = StoredTable(spark, f"{tmp_path}/snapshot")
+    for number in range(2):
+        streams = [deliver(history([(1, number, "a")], name), name) for name in "xy"]
+        with executed_plans(spark) as plans:
+            drain(maintain_snapshot(streams, day(10), table))
+    assert scans_of("/_current/", plans) == 1
+    # Once for its ids, and once for each history's rows.
+    assert scans_of("/batch-", plans) == 3
+
+
+def test_a_streamed_snapshot_bears_nulls_repeats_a_heavy_id_and_an_empty_batch(
+    spark, history, deliver, tmp_path
+):
+    table, rng = StoredTable(spark, f"{tmp_path}/snapshot", partitions=3), random.Random(4)
+    xs = [brute_force.random_rows(rng) + [(1, 10, "a")] * 5000, [], brute_force.random_rows(rng)]
+    ys = [brute_force.random_rows(rng), [(None, None, None)], brute_force.random_rows(rng) * 2]
+    for x, y in zip(xs, ys):
+        streams = [deliver(history(x, "x"), "x"), deliver(history(y, "y"), "y")]
+        drain(maintain_snapshot(streams, day(10), table))
+    expected = brute_force.snapshot([sum(xs, []), sum(ys, [])], 10)
+    assert bag(table.read().select("id", "x", "y")) == bag(expected)
+
+
+def test_heavy_ids_are_found_among_counted_and_stored_rows_together(spark):
+    batch = spark.range(40_000).selectExpr("IF(id < 20000, -1, IF(id < 26000, -2, id)) AS id")
+    stored = spark.range(40_000).selectExpr("IF(id < 30000, -3, id) AS id")
+    with ids_in(batch, counted=True) as counts:
+        assert heavy_ids([stored.limit(0)], counts) == [-1, -2]
+        assert heavy_ids([stored], counts) == [-3, -1]
+
+
 def test_a_late_version_splits_the_interval_it_falls_into(spark, history, deliver, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/intervals", partitions=3)
     parts = [[(1, 0, "a"), (1, 9, "c"), (2, 5, "x")], [(1, 4, "b"), (1, 9, "c"), (2, 1, None)]]
