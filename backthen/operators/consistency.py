roster_reconcile: compare lists and histories in one shuffle

Symptom: Each history was shuffled twice for its dates and twice for its values, and the list once more for every join.
Evidence: At 10 times sf0.1, 0.06 GB of input caused 617 MB of shuffle written and 617 MB read in 13 exchanges, with 1022 CPU s a GB and 101 MB in the largest task.
Fix: Gather the list and the versions of ordinary ids once, into a number of tasks that follows the rows, and compare them with windows. Heavy and null ids keep the joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1164 -> 851 s, shuffle 6.83 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.84 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 5186 -> 3575 s, shuffle 41.58 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 11.04 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 1041 -> 930 s, shuffle 5.95 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 2.10 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backthen.functions.columns import column, union_all
@@ -11,7 +11,8 @@ from backthen.history import attribute_of, attributes_of, date_column, versions_
 from backthen.operators.intervals import as_intervals, clip, date_spans, merge_adjoining
 from backthen.operators.lookup import cutoff
 from backthen.operators.requests import with_current_dates, with_neighbours
-from backthen.operators.versions import carry_forward
+from backthen.operators.skew import Workload
+from backthen.operators.versions import along, carry_forward
 
 
 def reconcile(listed: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
@@ -19,21 +20,18 @@ def reconcile(listed: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
 
     Adds `<attribute>_check`: 'no_version', 'match' if any current row has the listed value (null
     equals null), else 'differs'. The list keeps its rows; ties never multiply them.
+
+    Ordinary ids are shuffled once and compared in place. Heavy and null ids, which may be too much
+    for one task, are compared by joins.
     """
-    attributes = attributes_of(histories)
-    checked = with_current_dates(listed, histories)
-    for name, history in zip(attributes, histories):
-        stamp = column(date_column(name))
-        stored = versions_of(history).distinct().toDF("_id", "_t", "_value")
-        same = [F.expr("id = _id"), stamp == F.col("_t"), column(name).eqNullSafe(F.col("_value"))]
-        verdict = (
-            F.when(stamp.isNull(), "no_version")
-            .when(F.col("_id").isNotNull(), "match")
-            .otherwise("differs")
-        )
-        checked = checked.join(stored, same, "left").withColumn(f"{name}_check", verdict)
-        checked = checked.drop(*stored.columns)
-    return checked.select(*map(column, listed.columns + [f"{name}_check" for name in attributes]))
+    names = listed.columns + [f"{name}_check" for name in attributes_of(histories)]
+    workload = Workload.of([listed, *histories], sorts=len(histories) + 1)
+    apart = _compare_by_joins(
+        listed.where(F.col("id").isNull() | F.col("id").isin(workload.heavy)),
+        [workload.set_apart(history) for history in histories],
+    )
+    ordinary = _compare_in_place(listed, histories, workload)
+    return ordinary.select(*map(column, names)).union(apart.select(*map(column, names)))
 
 
 def dangling_periods(links: DataFrame, targets: DataFrame) -> DataFrame:
@@ -83,3 +81,47 @@ def stale_periods(
     return clip(merge_adjoining(stale, "id"), first, last).select(
         "id", "first_day", "last_day", length.alias("n_days")
     )
+
+
+def _compare_in_place(
+    listed: DataFrame, histories: Sequence[DataFrame], workload: Workload
+) -> DataFrame:
+    """A listed value is current if the history last had it on the history's own latest date."""
+    values = {name: f"_value{n}" for n, name in enumerate(attributes_of(histories))}
+    # The union may widen types, so the list's own id and values pass through beside those compared.
+    asked = listed.select(
+        "*", F.col("id").alias("_id"), *(column(name).alias(values[name]) for name in values)
+    )
+    versions = (
+        versions_of(history).toDF("id", "as_of", value).withColumn("_history", F.lit(number))
+        for number, (value, history) in enumerate(zip(values.values(), histories))
+    )
+    dates = [F.when(F.col("_history") == number, F.col("as_of")) for number in range(len(values))]
+    rows = workload.gathered(union_all([asked, *versions])).withColumns(
+        {date_column(name): F.max(dated).over(along("as_of")) for name, dated in zip(values, dates)}
+    )
+    for number, (name, value) in enumerate(values.items()):
+        last_had = F.max(dates[number]).over(Window.partitionBy("id", value).orderBy("as_of"))
+        rows = _with_verdict(rows, name, last_had == column(date_column(name)))
+        rows = rows.where(~F.col("_history").eqNullSafe(number))
+    return rows.withColumn("id", F.col("_id"))
+
+
+def _compare_by_joins(listed: DataFrame, histories: Sequence[DataFrame]) -> DataFrame:
+    checked = with_current_dates(listed, histories)
+    for name, history in zip(attributes_of(histories), histories):
+        stamp = column(date_column(name))
+        stored = versions_of(history).distinct().toDF("_id", "_t", "_value")
+        same = [F.expr("id = _id"), stamp == F.col("_t"), column(name).eqNullSafe(F.col("_value"))]
+        checked = _with_verdict(checked.join(stored, same, "left"), name, F.col("_id").isNotNull())
+        checked = checked.drop(*stored.columns)
+    return checked
+
+
+def _with_verdict(rows: DataFrame, name: str, matches: Column) -> DataFrame:
+    verdict = (
+        F.when(column(date_column(name)).isNull(), "no_version")
+        .when(matches, "match")
+        .otherwise("differs")
+    )
+    return rows.withColumn(f"{name}_check", verdict)

@@ -46,11 +46,14 @@ class Workload:
     heavy: Sequence = ()
 
     @classmethod
-    def of(cls, tables: Sequence[DataFrame]) -> "Workload":
-        """Estimate it from a sample of the ids. As with `heavy_ids`, no result depends on it."""
+    def of(cls, tables: Sequence[DataFrame], sorts: int = 1) -> "Workload":
+        """Estimate it from a sample of the ids. As with `heavy_ids`, no result depends on it.
+
+        Each of a task's `sorts` holds the rows anew, so more of them make the tasks smaller.
+        """
         ids = union_all(table.select("id") for table in tables).where("id IS NOT NULL")
         total, found = _sample_keys(ids, F.col("id"))
-        needed = math.ceil(total / _SAMPLED_SHARE / ROWS_PER_TASK)
+        needed = math.ceil(total * sorts / _SAMPLED_SHARE / ROWS_PER_TASK)
         tasks = max(needed, shuffle_partitions(ids.sparkSession))
         return cls(tasks, _beyond_share(total, found, tasks))
 
